@@ -57,7 +57,7 @@ def stitched_site_history(hours: DataFrame, register: DataFrame) -> DataFrame:
             *named(
                 n_sites="count(*)",
                 n_flow_hours="sum(n_flow_hours)",
-                flow_sum="CAST(sum(flow_sum) AS decimal(28,6))",
+                flow_sum=measures.sum_of_sums("flow_sum"),
                 weighted_speed=_WEIGHTED_SPEED,
             )
         )

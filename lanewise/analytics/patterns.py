@@ -93,8 +93,8 @@ def category_shares(facts: DataFrame) -> DataFrame:
     hour = "PARTITION BY period_start, site_id, lane"
     figures = named(
         n_hours="count(*)",
-        category_flow="CAST(sum(flow) AS decimal(28,6))",
-        total_flow="CAST(sum(total) AS decimal(28,6))",
+        category_flow=measures.sum_of_sums("flow"),
+        total_flow=measures.sum_of_sums("total"),
         share=ratio("sum(flow)", "sum(total)"),
     )
     return (

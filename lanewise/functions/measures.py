@@ -15,6 +15,11 @@ def percentage(part: str, whole: str) -> str:
     return f"CAST(({hundredths}) * 0.01 AS decimal(5,2))"
 
 
+def sum_of_sums(column: str) -> str:
+    """Decimal sums added up, in the type that they already have."""
+    return f"CAST(sum({column}) AS decimal(28,6))"
+
+
 def flow_sum(rows: str = "true") -> str:
     """The exact sum of usable flows."""
     return f"sum(IF({rows} AND flow_usable, flow, NULL))"

@@ -1,0 +1,134 @@
+"""How speed depends on flow, and speeds estimated from that."""
+
+from pyspark.sql import DataFrame
+
+from lanewise.functions.expressions import named
+from lanewise.functions.measures import ratio
+from lanewise.models.fields import SERIES
+from lanewise.operators.joins import join_null_safe
+from lanewise.operators.lineage import checkpoint
+
+# Record ids are hashes, so this holds out a random eighth of the hours, the same on every run.
+HELD_OUT = "left(record_id, 1) IN ('0', '1')"
+
+_NEGLIGIBLE_RMSE = 0.001
+# Load is flow over the series' mean flow; beyond this it is a sensor spike, not traffic.
+_MAX_LOAD = 6
+_BANDS_PER_LOAD = 4
+
+
+def speed_flow_curve(hours: DataFrame, min_hours: int = 48, min_flows: int = 10) -> DataFrame:
+    """Per series, the least-squares quadratic of speed in flow, read off at three flows.
+
+    The first pass finds polynomials that are orthogonal over the series' flows, and the second
+    fits speed to them. Raw powers of flow would lose the fit to rounding.
+    """
+    points = checkpoint(
+        hours.where("flow_usable AND speed_usable").selectExpr(*SERIES, "flow", "double(speed) AS y")
+    )
+    shape = {
+        "n_hours": "count(*)",
+        "min_flow": "min(flow)",
+        "mean_flow": "avg(double(flow))",
+        "max_flow": "max(flow)",
+        "spread": "stddev_pop(flow)",
+        "skew": "skewness(flow)",
+    }
+    bases = (
+        points.groupBy(*SERIES)
+        .agg(*named(**shape, n_flows="count(DISTINCT flow)"))
+        .where(f"n_hours >= {min_hours} AND n_flows >= {min_flows}")
+    )
+
+    def linear(flow: str) -> str:
+        return ratio(f"{flow} - mean_flow", "spread")
+
+    def square(flow: str) -> str:
+        return f"({linear(flow)} * ({linear(flow)} - skew) - 1)"
+
+    def curve_at(flow: str) -> str:
+        return f"y + a * ({linear(flow)} - u) + b * ({square(flow)} - v) AS speed_at_{flow}"
+
+    moments = {name: f"avg({name})" for name in "uvy"} | {
+        pair: f"covar_pop({pair[0]}, {pair[1]})" for pair in ("uu", "uv", "vv", "uy", "vy", "yy")
+    }
+    determinant = "uu * vv - uv * uv"
+    rmse = "sqrt(greatest(yy - a * uy - b * vy, 0))"
+    return (
+        join_null_safe(points, bases, SERIES)
+        .select("*", *named(u=linear("flow"), v=square("flow")))
+        .groupBy(*SERIES, *shape)
+        .agg(*named(**moments))
+        .select(
+            "*",
+            *named(a=ratio("uy * vv - vy * uv", determinant), b=ratio("vy * uu - uy * uv", determinant)),
+        )
+        .selectExpr(
+            *(*SERIES, "n_hours", "max_flow"),
+            *map(curve_at, ("min_flow", "mean_flow", "max_flow")),
+            f"IF({rmse} < {_NEGLIGIBLE_RMSE}, 0, {rmse}) AS rmse",
+        )
+    )
+
+
+def speed_imputation(
+    hours: DataFrame, min_training_hours: int = 48, held_out: str = HELD_OUT
+) -> DataFrame:
+    """Estimate speed where flow is usable but speed isn't (``gap``) or is held out (``test``).
+
+    Three parts are learned in turn from the other hours: a line in the cube of the series' load,
+    as speed holds up until a road fills; a correction per band of load; and what the site's
+    other lanes did in that very hour, which catches incidents and weather. Corrections that
+    rest on few hours are shrunk towards zero.
+    """
+    role = f"CASE WHEN NOT speed_usable THEN 'gap' WHEN {held_out} THEN 'test' ELSE 'train' END"
+    rows = checkpoint(
+        hours.where("flow_usable").selectExpr(
+            *SERIES, "period_start", "double(flow) AS flow", "speed", f"{role} AS role"
+        )
+    )
+    levels = rows.groupBy(*SERIES).agg(*named(mean_flow="avg(flow)"))
+    load = f"least(coalesce({ratio('flow', 'mean_flow')}, 0), {_MAX_LOAD})"
+    loaded = join_null_safe(rows, levels, SERIES).selectExpr(
+        "*",
+        f"pow({load}, 3) AS x",
+        f"int({load} * {_BANDS_PER_LOAD}) AS band",
+        "IF(role = 'train', double(speed), NULL) AS y",
+    )
+    site_hour = "OVER (PARTITION BY period_start, site_id)"
+    others = f"coalesce(sum(y - own) {site_hour}, 0) / (count(y) {site_hour} + 0.5)"
+    return (
+        join_null_safe(loaded, _load_response(loaded), [*SERIES, "band"])
+        .selectExpr("*", "offset + slope * least(x, max_x) AS own")
+        .selectExpr("*", f"greatest(own + {others}, 0) AS estimated_speed")
+        .where(f"role <> 'train' AND n_training >= {min_training_hours}")
+        .selectExpr(
+            *(*SERIES, "period_start", "role"),
+            *("IF(role = 'test', speed, NULL) AS actual_speed", "estimated_speed"),
+        )
+    )
+
+
+def _load_response(loaded: DataFrame) -> DataFrame:
+    """Per series and band, ``y`` as ``offset + slope * x``, trusted up to ``max_x``."""
+    series = f"OVER (PARTITION BY {', '.join(SERIES)})"
+
+    def mean(total: str) -> str:
+        return ratio(f"sum({total}) {series}", f"sum(n) {series}")
+
+    x = "IF(y IS NULL, NULL, x)"
+    bands = loaded.groupBy(*SERIES, "band").agg(
+        *named(
+            n="count(y)", sx=f"sum({x})", sy="sum(y)", sxx=f"sum({x} * x)", sxy="sum(x * y)", top=f"max({x})"
+        )
+    )
+    # The small ridge gives a series with constant flow a flat line instead of none.
+    slope = f"({mean('sxy')} - {mean('sx')} * {mean('sy')}) / ({mean('sxx')} - pow({mean('sx')}, 2) + 1e-6)"
+    return (
+        bands.select("*", *named(slope=slope, n_training=f"sum(n) {series}", max_x=f"max(top) {series}"))
+        .selectExpr("*", f"{mean('sy - slope * sx')} AS intercept")
+        .selectExpr(
+            *(*SERIES, "band", "n_training", "slope", "max_x"),
+            "intercept + coalesce(sy - slope * sx - n * intercept, 0) / (n + 5) AS offset",
+        )
+    )

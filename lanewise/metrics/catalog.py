@@ -7,7 +7,7 @@ from pyspark.sql import Column
 
 from lanewise.functions.clock import calendar_parts, month_start
 from lanewise.functions.expressions import named
-from lanewise.functions.measures import ratio
+from lanewise.functions.measures import ratio, sum_of_sums
 from lanewise.models.fields import MEASUREMENT_KEY, SERIES
 
 CALENDAR = {**calendar_parts("measure_date"), "month_start": month_start("measure_date")}
@@ -53,7 +53,8 @@ def _sums(*columns: str) -> dict[str, str]:
 
 
 _SPEED = {
-    **_sums("speed_numerator", "speed_weight"),
+    "speed_numerator": "sum(speed_numerator)",
+    "speed_weight": sum_of_sums("speed_weight"),
     "weighted_speed": ratio("sum(speed_numerator)", "sum(speed_weight)"),
 }
 
@@ -70,7 +71,7 @@ METRIC_SETS = {
     ),
     "daily_total": MetricSet(
         {
-            "total_flow": "sum(flow_sum)",
+            "total_flow": sum_of_sums("flow_sum"),
             **_SPEED,
             **_sums("n_flow_hours", "n_speed_hours", "n_full_hours"),
             "flow_coverage": ratio("100 * sum(n_flow_hours)", "sum(n_full_hours)"),
@@ -79,7 +80,7 @@ METRIC_SETS = {
         SERIES,
     ),
     "daily_category": MetricSet(
-        {"category_flow": "sum(flow_sum)", **_SPEED},
+        {"category_flow": sum_of_sums("flow_sum"), **_SPEED},
         [*SERIES, "vehicle_category"],
         required=["vehicle_category"],
     ),

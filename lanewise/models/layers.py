@@ -11,10 +11,9 @@ from lanewise.sources.dataset import Dataset
 class Layers(Dataset):
     """Silver and gold straight from the raw records, for jobs that need no stored tables."""
 
-    def measurements(self, keep: Sequence[str] = (), before: str | None = None) -> DataFrame:
-        """The measurements of all loaded batches, or of those loaded before an instant."""
-        ledger = self.ledger if before is None else silver.loaded_batches(self.ledger, before)
-        return silver.measurements(self.records, ledger, keep=keep)
+    def measurements(self, keep: Sequence[str] = ()) -> DataFrame:
+        """The measurements of all loaded batches, with the further columns in ``keep``."""
+        return silver.measurements(self.records, self.ledger, keep=keep)
 
     def facts(self, keep: Sequence[str] = ()) -> DataFrame:
         """The latest version of every measurement."""

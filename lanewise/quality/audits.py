@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from lanewise.functions.clock import local_time
 from lanewise.functions.expressions import key_hash, named, one_of
 from lanewise.models import silver
 from lanewise.models.fields import CORE_FIELDS, MEASUREMENT_KEY, TEST_FILES, VERSION_ORDER
@@ -70,6 +71,42 @@ def layer_reconciliation(records: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def request_completeness(requests: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Per ordered site, the days that its request delivered and the days that gold has at all.
+
+    The measurements need their batch's ``request_id``. Every version of a measurement has the
+    same site and date, so gold's days follow without ranking the versions.
+    """
+    ordered = requests.where("period_from <= period_to").selectExpr(
+        "request_id",
+        "explode(array_distinct(array_compact(site_ids))) AS site_id",
+        f"date({local_time('period_from')}) AS first_day",
+        f"date({local_time('period_to')}) AS last_day",
+    )
+    present = checkpoint(
+        measurements.groupBy("request_id", "site_id", "measure_date").agg(
+            *named(in_gold=f"max(NOT {one_of('file_name', TEST_FILES)})")
+        )
+    )
+
+    def days(rows: DataFrame, name: str, *key: str) -> DataFrame:
+        return rows.groupBy(*key).agg(*named(**{name: "collect_set(measure_date)"}))
+
+    def in_order(name: str) -> str:
+        within = f"filter({name}, day -> day >= first_day AND day <= last_day)"
+        return f"bigint(coalesce(array_size({within}), 0)) AS days_{name}"
+
+    return (
+        ordered.join(days(present.where("in_gold"), "available", "site_id"), "site_id", "left")
+        .join(days(present, "delivered", "request_id", "site_id"), ["request_id", "site_id"], "left")
+        .selectExpr(
+            *("request_id", "site_id", "datediff(last_day, first_day) + 1L AS days_ordered"),
+            *map(in_order, ("delivered", "available")),
+        )
+        .selectExpr("*", "days_delivered = days_ordered AS fulfilled")
+    )
+
+
 def audit_sample(facts: DataFrame, records: DataFrame, per_stratum: int = 5) -> DataFrame:
     """A few facts of every date and quality status, each with its raw payload.
 

@@ -78,6 +78,12 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.layer_reconciliation(data.records, data.ledger)
 
 
+def request_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites and days ordered in every export request, against what was delivered."""
+    data = Layers(spark, data_dir)
+    return audits.request_completeness(data.requests, data.measurements(["request_id"]))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable stratified sample of facts, each with its source record."""
     data = Layers(spark, data_dir)
