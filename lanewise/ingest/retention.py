@@ -30,14 +30,22 @@ def retention_plan(ledger: DataFrame, facts: DataFrame, days: int = 30) -> DataF
     )
 
 
-def archive_batches(warehouse: Warehouse, facts: DataFrame, days: int = 30) -> DataFrame:
+def archive_batches(
+    warehouse: Warehouse, facts: DataFrame, days: int = 30, built: DataFrame | None = None
+) -> DataFrame:
     """Carry out the ``retention_plan``, and return it with the records in each store.
 
+    If the facts may lag behind the ledger, ``built`` lists the batches that they were built
+    from. Other batches are then left alone, since they have yet to supply their facts.
+
     Records are archived before they leave the live store, and a batch is archived whole or
     not at all. After a stop in between, the next run only finishes the move.
     """
     live, archive = warehouse.records, warehouse.archive
-    plan = checkpoint(retention_plan(warehouse.ledger.read(), facts, days))
+    ledger = warehouse.ledger.read()
+    if built is not None:
+        ledger = ledger.join(built, "batch_id", "left_semi")
+    plan = checkpoint(retention_plan(ledger, facts, days))
     due = KeySet(plan.where("action = 'archive'"), "batch_id")
     if due and (parts := live.parts_holding(due.only)):
         archived = archive.read().select("batch_id").distinct()

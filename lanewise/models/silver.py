@@ -12,9 +12,10 @@ from lanewise.models.fields import CORE_FIELDS, EXTRA_FIELDS, FIELD_MAP
 from lanewise.operators.joins import fits_broadcast, salted_join
 
 RECORD_ID = "md5(concat(batch_id, ':', source_row_number))"
+# When the ledger is too large to broadcast, a batch is joined in stretches of this many rows.
+ROWS_PER_SALT = 250_000
 
 _BATCH_COLUMNS = ("object_key", "file_name", "checksum_sha256", "batch_time")
-_ROWS_PER_SALT = 250_000
 _TYPED_FIELDS = {field: kind for field, kind in CORE_FIELDS.items() if kind != TEXT}
 
 
@@ -48,7 +49,7 @@ def field_texts(
     texts = _unpack(records, field_map, fields)
     if records.isStreaming:
         return texts.join(batches, "batch_id")
-    return salted_join(texts, batches, "batch_id", f"source_row_number DIV {_ROWS_PER_SALT}", records)
+    return salted_join(texts, batches, "batch_id", f"source_row_number DIV {ROWS_PER_SALT}", records)
 
 
 def _unpack(records: DataFrame, field_map: Mapping[str, str], fields: Sequence[str]) -> DataFrame:

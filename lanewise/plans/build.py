@@ -132,7 +132,7 @@ def _publish(
             return publish_view("gold", model, warehouse.facts.read())
         case _:
             refresh_daily(warehouse, [model])
-            return publish_view("gold", model, getattr(warehouse, model).read())
+            return publish_view("gold", model, warehouse.gold_table(model).read())
 
 
 def _test(tables: Mapping[str, DataFrame], names: Sequence[str]) -> list[Row]:

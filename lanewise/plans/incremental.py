@@ -169,7 +169,7 @@ def refresh_daily(warehouse: Warehouse, names: Collection[str] = DAILY_MODELS) -
 
 
 def _refresh_days(warehouse: Warehouse, name: str) -> None:
-    facts, table, model = warehouse.facts, getattr(warehouse, name), DAILY_MODELS[name]
+    facts, table, model = warehouse.facts, warehouse.gold_table(name), DAILY_MODELS[name]
     now, then = facts.version().number, table.version().notes.get("facts_version")
     if then == now:
         return

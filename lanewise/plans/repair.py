@@ -75,4 +75,4 @@ def withdraw_batches(
 
 
 def _refresh_published_days(warehouse: Warehouse) -> None:
-    refresh_daily(warehouse, [name for name in DAILY_MODELS if getattr(warehouse, name).exists()])
+    refresh_daily(warehouse, [name for name in DAILY_MODELS if warehouse.gold_table(name).exists()])

@@ -61,6 +61,10 @@ class Warehouse:
         self.records.attach(dataset.path("raw_records"))
         return self
 
+    def gold_table(self, model: str) -> Table:
+        """The table of the facts or of a daily model, by the model's name."""
+        return self.facts if model == "hourly_facts" else getattr(self, model)
+
     def stream_progress(self, stream: str) -> str:
         """The checkpoint folder of a stream that writes to this warehouse."""
         return f"{self.root}/streams/{stream}"

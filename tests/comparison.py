@@ -22,18 +22,18 @@ class PlainSql:
     """The statements' results on one dataset folder; each is computed once."""
 
     def __init__(self, folder: str):
-        self._connection = duckdb.connect()
-        self._connection.execute("SET TimeZone = 'UTC'")
+        self.connection = duckdb.connect()
+        self.connection.execute("SET TimeZone = 'UTC'")
         for table in SOURCE_TABLES:
             path = Path(folder, f"{table}.parquet")
-            self._connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(table)
+            self.connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(table)
 
     def query(self, sql: str) -> pa.Table:
         for name in plain_sql.inputs(sql):
-            self._connection.execute(
+            self.connection.execute(
                 f"CREATE TABLE IF NOT EXISTS {name} AS {plain_sql.statements()[name]}"
             )
-        return self._connection.sql(sql).to_arrow_table()
+        return self.connection.sql(sql).to_arrow_table()
 
     def __getitem__(self, name: str) -> pa.Table:
         return self.query(f"SELECT * FROM {name}")
@@ -67,5 +67,6 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _is_close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
     return got == wanted
