@@ -64,9 +64,9 @@ def _is_flag(text: str) -> str:
 
 
 def _to_time(text: str) -> str:
-    # The cast drops an offset by itself, but only one that follows seconds.
-    clock = f"IF(substr({text}, 17, 1) = ':', {text}, substr({text}, 1, 16))"
-    return f"try_cast({clock} AS timestamp_ntz)"
+    # Offsets are cut off: the cast ignores one too, but slowly, and only after seconds.
+    length = f"IF(substr({text}, 17, 1) <> ':', 16, IF(substr({text}, 20, 1) <> '.', 19, 32))"
+    return f"try_cast(substr({text}, 1, {length}) AS timestamp_ntz)"
 
 
 def _is_time(text: str) -> str:

@@ -8,6 +8,7 @@ Large files are read by many tasks at once, quoted line breaks or not:
 4. The spans of sound files are parsed. Records themselves are never shuffled.
 """
 
+import codecs
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,9 @@ _EARLIER = f"{_FILE} ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECE
 
 def scan_spans(files: DataFrame) -> DataFrame:
     """Cut landed files into spans. Each has its file's columns, shape and verdict."""
-    block_bytes = int(files.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
+    configured = int(files.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
+    # The header must begin in the first block, even behind a byte order mark.
+    block_bytes = max(configured, len(codecs.BOM_UTF8) + 1)
     usable = r"""length(field_delimiter) = 1 AND field_delimiter NOT IN ('"', '\n', '\r')"""
     files = files.selectExpr("*", f"IF({usable}, field_delimiter, NULL) AS delimiter")
     is_large = f"(delimiter IS NOT NULL AND n_bytes > {block_bytes})"

@@ -10,6 +10,7 @@ import hashlib
 import io
 import re
 import sys
+from codecs import BOM_UTF8
 from collections import Counter, deque
 from collections.abc import Callable, Iterator
 from itertools import islice
@@ -24,7 +25,6 @@ from pyspark.sql.types import StructType
 # Tasks receive this module's code with their work, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BOM = b"\xef\xbb\xbf"
 _LINE_BREAK = re.compile(rb"[\r\n]")
 _READ_BYTES = 1024 * 1024
 _RECORDS_PER_ROW = 1_000
@@ -109,7 +109,7 @@ def checksum(landing: str, file: str) -> Iterator[tuple]:
 def _next_line(stream: pa.NativeFile, position: int, limit: int) -> int:
     """The first line start from ``position`` on; ``limit`` if there is none before it."""
     if position == 0:
-        return len(_BOM) if stream.read_at(len(_BOM), 0) == _BOM else 0
+        return len(BOM_UTF8) if stream.read_at(len(BOM_UTF8), 0) == BOM_UTF8 else 0
     for offset in range(position - 1, limit, _READ_BYTES):
         if found := _LINE_BREAK.search(stream.read_at(min(_READ_BYTES, limit - offset), offset)):
             return offset + found.end()
@@ -146,7 +146,7 @@ def _read_span(landing: str, file: str, start: int, end: int) -> str:
 def _split(text: str, delimiter: str, opens_file: bool) -> tuple[list[str] | None, Iterator]:
     """The header, if the text opens a file, and the records. Empty lines are no records."""
     csv.field_size_limit(sys.maxsize)
-    lines = io.StringIO(text.removeprefix(_BOM.decode()) if opens_file else text, newline="")
+    lines = io.StringIO(text.removeprefix(BOM_UTF8.decode()) if opens_file else text, newline="")
     reader = csv.reader(lines, delimiter=delimiter)
     return next(reader, []) if opens_file else None, filter(None, reader)
 

@@ -10,6 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._streams = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         root = self._new_path(str(path))
         self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._system.makeQualified(root)
@@ -43,7 +44,7 @@ class Folder:
         """The content of a small text file."""
         stream = self._system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._streams.toString(stream, "UTF-8")
         finally:
             stream.close()
 

@@ -61,14 +61,16 @@ class Table:
         self._sort_by = sort_by
         self._declared = schema
         self._folder = Folder(spark, path)
+        self._versions = {0: Version()}
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. Version 0 is the table before any write."""
         if number is None:
             number = int((self._folder.last_name("versions/*.json") or "0").partition(".")[0])
-        if not number:
-            return Version()
-        return Version(**json.loads(self._folder.read_text(_version_file(number))))
+        if number not in self._versions:
+            text = self._folder.read_text(_version_file(number))
+            self._versions[number] = Version(**json.loads(text))
+        return self._versions[number]
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -205,6 +207,7 @@ class Table:
     def _publish(self, base: Version, schema: StructType, parts: dict, notes: dict) -> None:
         version = Version(base.number + 1, schema.jsonValue(), parts, notes)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._versions[version.number] = version
 
 
 def on_dates(column: str, parts: Collection[str]) -> str:

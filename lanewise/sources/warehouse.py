@@ -71,6 +71,6 @@ class Warehouse:
 
 
 def publish_view(layer: str, name: str, rows: DataFrame) -> DataFrame:
-    """Offer rows to SQL in this session as ``<layer>_<name>``, and return that view."""
+    """Offer rows to SQL in this session as ``<layer>_<name>``, and return them."""
     rows.createOrReplaceTempView(f"{layer}_{name}")
-    return rows.sparkSession.table(f"{layer}_{name}")
+    return rows

@@ -48,7 +48,8 @@ def frame(spark, rows: list, schema: str) -> DataFrame:
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some columns or expressions of all rows, sorted."""
     chosen = rows.selectExpr(*(columns or "*"))
-    return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+    names = [f"c{n}" for n in range(len(chosen.columns))]
+    return [tuple(row) for row in chosen.toDF(*names).repartition(1).sortWithinPartitions(names).collect()]
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

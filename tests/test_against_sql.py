@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement must return exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lanewise import plain_sql
@@ -30,26 +32,53 @@ WITH_LARGE_ROUTE = [
 ]
 
 
+def run_selected(request, spark, folder: str) -> dict:
+    """Run the jobs of a test class together; each is too small to keep the cores busy."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="class")
+def on_sample(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="class")
+def on_awkward(request, spark, awkward_dir):
+    return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="class")
+def as_if_large(request, spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, 0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(CROWDED_SETTING, 2)
+    session.conf.set(BLOCK_SETTING, 97)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("lanewise.operators.joins.MAX_LISTED_KEYS", 0)
+        patch.setattr("lanewise.models.silver.ROWS_PER_SALT", 50)
+        return run_selected(request, session, awkward_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, sample_sql, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), sample_sql[name])
+class TestSampleData:
+    def test_job_equals_sql(self, on_sample, sample_sql, name):
+        assert_same_rows(on_sample[name].result(), sample_sql[name])
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data(spark, awkward_dir, awkward_sql, name):
-    assert awkward_sql[name].num_rows > 0
-    assert_same_rows(JOBS[name](spark, awkward_dir), awkward_sql[name])
+class TestAwkwardData:
+    def test_job_equals_sql(self, on_awkward, awkward_sql, name):
+        assert awkward_sql[name].num_rows > 0
+        assert_same_rows(on_awkward[name].result(), awkward_sql[name])
 
 
 @pytest.mark.parametrize("name", WITH_LARGE_ROUTE)
-def test_on_the_routes_for_large_data(spark, awkward_dir, awkward_sql, setting, monkeypatch, name):
-    setting(BROADCAST_SETTING, 0)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting(CROWDED_SETTING, 2)
-    setting(BLOCK_SETTING, 97)
-    monkeypatch.setattr("lanewise.operators.joins.MAX_LISTED_KEYS", 0)
-    monkeypatch.setattr("lanewise.models.silver.ROWS_PER_SALT", 50)
-    assert_same_rows(JOBS[name](spark, awkward_dir), awkward_sql[name])
+class TestRoutesForLargeData:
+    def test_job_equals_sql(self, as_if_large, awkward_sql, name):
+        assert_same_rows(as_if_large[name].result(), awkward_sql[name])
 
 
 def test_a_statement_can_stand_alone(awkward_dir, awkward_sql):
