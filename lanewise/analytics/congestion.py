@@ -1,10 +1,11 @@
-"""Spells of slow traffic on one series, and jams that span several sites."""
+"""Slow traffic: spells and lost time on one series, and jams that span several sites."""
 
 from pyspark.sql import DataFrame
 
-from lanewise.functions.clock import hours_between
+from lanewise.functions.clock import hours_between, month_start
 from lanewise.functions.expressions import named
 from lanewise.functions.geo import NETWORK_AREA, Area, distance_metres
+from lanewise.functions.measures import ratio
 from lanewise.models.fields import SERIES
 from lanewise.models.sites import current_sites
 from lanewise.operators.graph import connected_components
@@ -49,6 +50,29 @@ def congestion_episodes(hours: DataFrame) -> DataFrame:
     )
 
 
+def travel_time_reliability(hours: DataFrame) -> DataFrame:
+    """Per series and month, how much longer than at free speed it took to pass.
+
+    ``travel_time_index`` is the mean of that factor and ``planning_time_index`` the factor that
+    95 percent of the hours stayed within. ``lost_hours_per_km`` is the delay of all vehicles
+    together. An hour of complete standstill has no travel time and is left out.
+    """
+    months = (
+        with_free_speed(hours)
+        .where("speed > 0 AND free_speed > 0")
+        .selectExpr("*", f"greatest({ratio('free_speed', 'speed')}, 1) AS stretch")
+        .groupBy(*SERIES, *named(month_start=month_start("measure_date")), "free_speed")
+    )
+    return months.agg(
+        *named(
+            n_hours="count(*)",
+            travel_time_index="avg(stretch)",
+            planning_time_index="percentile_disc(0.95) WITHIN GROUP (ORDER BY stretch)",
+            lost_hours_per_km=ratio("sum(vehicles * (stretch - 1))", "free_speed"),
+        )
+    )
+
+
 def congestion_spread(
     hours: DataFrame, register: DataFrame, reach_m: float = 3_000, area: Area = NETWORK_AREA
 ) -> DataFrame:

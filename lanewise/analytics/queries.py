@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.analytics import calibration, congestion, continuity, network, patterns, sensors
+from lanewise.analytics import (
+    calibration,
+    capacity,
+    congestion,
+    continuity,
+    network,
+    patterns,
+    sensors,
+)
 from lanewise.models.layers import Layers
 
 
@@ -51,6 +59,16 @@ def speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.speed_percentiles(Layers(spark, data_dir).total_hours())
 
 
+def design_hour_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirtieth busiest hour of every site and year."""
+    return capacity.design_hour_volume(Layers(spark, data_dir).total_hours())
+
+
+def peak_hour_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly traffic came within the busiest hour of every day."""
+    return capacity.peak_hour_factor(Layers(spark, data_dir).facts())
+
+
 def road_direction_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily flow and speed per road and direction."""
     data = Layers(spark, data_dir)
@@ -74,6 +92,11 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion.congestion_episodes(Layers(spark, data_dir).total_hours())
 
 
+def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly travel time indexes and lost vehicle hours per series."""
+    return congestion.travel_time_reliability(Layers(spark, data_dir).total_hours())
+
+
 def congestion_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every jam, traced back to the site where it began, with how far it spread."""
     data = Layers(spark, data_dir)

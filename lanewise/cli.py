@@ -22,7 +22,7 @@ from lanewise.session import build_session
 from lanewise.sources import schemas
 from lanewise.sources.dataset import Dataset
 from lanewise.sources.warehouse import Warehouse
-from lanewise.streaming.bronze import stream_exports
+from lanewise.streaming.bronze import stream_exports, watch_folder
 from lanewise.streaming.increments import file_stream
 
 
@@ -48,11 +48,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> int:
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Load exports as notices of their upload arrive."""
-    notices = file_stream(spark, args.notices, schemas.UPLOADS)
-    stream_exports(
-        Warehouse(spark, args.warehouse), args.landing, notices, every=args.every, **_loading(spark, args)
-    ).awaitTermination()
+    """Load exports as they land."""
+    if args.notices:
+        uploads = file_stream(spark, args.notices, schemas.UPLOADS)
+    else:
+        uploads = watch_folder(spark, args.landing)
+    warehouse, loading = Warehouse(spark, args.warehouse), _loading(spark, args)
+    stream_exports(warehouse, args.landing, uploads, every=args.every, **loading).awaitTermination()
 
 
 def _build(spark: SparkSession, args: Namespace) -> int:
@@ -91,6 +93,14 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     _deliver(plan.where("action = 'archive'"), args)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge small parts, and list the folders that no table uses any more."""
+    for table in Warehouse(spark, args.warehouse).tables():
+        table.compact()
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """List the batches, newest first, with the records stored for each."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -169,11 +179,12 @@ def _parser() -> ArgumentParser:
     command(_ingest, _warehouse_argument, _load_arguments, _uploads_argument)
     command(_build, _warehouse_argument, _build_arguments)
     command(_run, _warehouse_argument, _load_arguments, _uploads_argument, _build_arguments)
+    command(_compact, _warehouse_argument)
     command(_audit, _warehouse_argument, _output_arguments)
     command(_explore, _warehouse_argument, _explore_arguments, _output_arguments)
 
     sub = command(_watch, _warehouse_argument, _load_arguments)
-    sub.add_argument("notices", help="folder in which Parquet upload notices arrive")
+    sub.add_argument("--notices", help="folder in which Parquet upload notices arrive")
     sub.add_argument("--every", help="such as '1 minute'; without it, stop when all is loaded")
 
     sub = command(_backfill, _warehouse_argument, _excluded_argument)

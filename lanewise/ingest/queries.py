@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.functions.expressions import literal
 from lanewise.functions.parsing import json_object
-from lanewise.ingest import ledger
+from lanewise.ingest import freshness, ledger
 from lanewise.ingest.loader import Load, ingest_folder
 from lanewise.ingest.retention import archive_batches
 from lanewise.models.layers import Layers
@@ -77,6 +77,11 @@ def batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.batch_audit(data.ledger, data.records)
 
 
+def export_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which recurring exports have been silent for longer than they usually are."""
+    return freshness.export_freshness(Dataset(spark, data_dir).ledger)
+
+
 def ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all exports, and report what became of each."""
     data = Dataset(spark, data_dir)

@@ -11,6 +11,9 @@ BROADCAST_SETTING = "spark.lanewise.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_LISTED_KEYS = 1_000
 
+# Spark estimates from compressed files; rows in memory are many times larger.
+_EXPANSION = 16
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
@@ -28,7 +31,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     that look too large are measured.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate * _EXPANSION <= limit:
         return True
     measured = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
     return (measured or 0) <= limit

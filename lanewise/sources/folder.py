@@ -40,6 +40,10 @@ class Folder:
         found = self._matches(pattern)
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._child(name))

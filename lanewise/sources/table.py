@@ -26,6 +26,7 @@ from lanewise.operators.upsert import ColumnChanges, column_changes, conform, up
 from lanewise.sources.folder import Folder
 
 NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
+SMALL_PART_BYTES = 128 * 1024 * 1024
 
 _WRITE = r"/write=(\w+)"
 
@@ -39,6 +40,10 @@ class Version:
     parts: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    def without(self, parts: Collection[str]) -> dict[str, str]:
+        """The folders of all other parts."""
+        return {part: folder for part, folder in self.parts.items() if part not in parts}
+
 
 class Table:
     """A table made of named parts that are replaced independently.
@@ -61,16 +66,16 @@ class Table:
         self._sort_by = sort_by
         self._declared = schema
         self._folder = Folder(spark, path)
-        self._versions = {0: Version()}
+        self._last_written = Version()
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. Version 0 is the table before any write."""
         if number is None:
             number = int((self._folder.last_name("versions/*.json") or "0").partition(".")[0])
-        if number not in self._versions:
-            text = self._folder.read_text(_version_file(number))
-            self._versions[number] = Version(**json.loads(text))
-        return self._versions[number]
+        known = self._last_written if number else Version()
+        if known.number == number:
+            return known
+        return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -100,7 +105,7 @@ class Table:
     ) -> None:
         """Swap some parts for new rows. The files of all other parts stay as they are."""
         base = self.version()
-        kept = {part: folder for part, folder in base.parts.items() if part not in parts}
+        kept = base.without(parts)
         if kept and not self.fits(rows.schema):
             raise ValueError(f"The rows don't fit {self._folder.path}; call sync_columns first.")
         written = self._write(rows, name)
@@ -111,7 +116,7 @@ class Table:
     def drop_parts(self, parts: Collection[str]) -> None:
         """Take parts out of the table, if it has them."""
         base = self.version()
-        kept = {part: folder for part, folder in base.parts.items() if part not in parts}
+        kept = base.without(parts)
         if kept != base.parts:
             self._publish(base, self._schema(base), kept, base.notes)
 
@@ -164,6 +169,18 @@ class Table:
         then, now = self.version(since).parts, self.version().parts
         return {part for part in then | now if then.get(part) != now.get(part)}
 
+    def compact(self, smaller_than: int = SMALL_PART_BYTES) -> None:
+        """Merge the small parts that frequent appends leave behind.
+
+        The newest part keeps its name and place, since a restarted job may still replace it.
+        """
+        base = self.version()
+        settled = [] if self.partition_by else list(base.parts.items())[:-1]
+        small = {part for part, folder in settled if self._folder.size(folder) < smaller_than}
+        if len(small) > 1:
+            merged = self._write(self._scan(base, small).hint("rebalance"), None)
+            self._publish(base, self._schema(base), merged | base.without(small), base.notes)
+
     def superseded_folders(self) -> list[str]:
         """The table's own data folders that the current version doesn't use."""
         folders = [f"data/{write}" for write in self._folder.names("data/write=*")]
@@ -207,7 +224,7 @@ class Table:
     def _publish(self, base: Version, schema: StructType, parts: dict, notes: dict) -> None:
         version = Version(base.number + 1, schema.jsonValue(), parts, notes)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
-        self._versions[version.number] = version
+        self._last_written = version
 
 
 def on_dates(column: str, parts: Collection[str]) -> str:

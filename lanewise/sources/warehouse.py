@@ -65,6 +65,11 @@ class Warehouse:
         """The table of the facts or of a daily model, by the model's name."""
         return self.facts if model == "hourly_facts" else getattr(self, model)
 
+    def tables(self) -> list[Table]:
+        """The tables that have been written."""
+        declared = (name for name, kind in vars(Warehouse).items() if isinstance(kind, cached_property))
+        return [table for name in declared if (table := getattr(self, name)).exists()]
+
     def stream_progress(self, stream: str) -> str:
         """The checkpoint folder of a stream that writes to this warehouse."""
         return f"{self.root}/streams/{stream}"

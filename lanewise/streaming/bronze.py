@@ -1,15 +1,38 @@
 """Loading exports as they land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewise.functions.expressions import literal
 from lanewise.ingest.ledger import RequestDefaults
 from lanewise.ingest.loader import Load
+from lanewise.sources.folder import Folder
 from lanewise.sources.landing import announced_files
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.increments import start
 
 
+def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 1_000) -> DataFrame:
+    """A stream of uploads for a landing folder whose files come without announcements.
+
+    Files must appear whole, by a rename. Spark passes over empty files and names that begin
+    with a dot or underscore; a batch load of the folder picks those up.
+    """
+    listing = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment, maxFileAge="36500d")
+        .load(str(folder))
+    )
+    return listing.selectExpr(
+        f"substr(path, length({literal(Folder(spark, folder).path)}) + 2) AS object_key",
+        f"{literal(None)} AS request_id",
+        f"{literal(None)} AS field_delimiter",
+        "length AS size_bytes",
+        "modificationTime AS uploaded_at",
+    )
+
+
 def stream_exports(
     warehouse: Warehouse,
     folder: str,
@@ -22,8 +45,8 @@ def stream_exports(
 ) -> StreamingQuery:
     """Load each file of a landing folder when the stream of ``uploads`` announces it.
 
-    An announcement says that a file is complete, which a listing cannot. The outcome of every
-    file, good or bad, is added to the warehouse's load reports.
+    That is a stream of the uploader's own notices, or else ``watch_folder``. The outcome of
+    every file, good or bad, is added to the warehouse's load reports.
     """
 
     def load(announced: DataFrame, number: int) -> None:

@@ -4,34 +4,35 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from lanewise.models.layers import Layers
-from lanewise.session import tune
+from lanewise.session import build_session
 from lanewise.sources.folder import Folder
 from lanewise.sources.warehouse import Warehouse
 from tests import awkward
 from tests.builders import Stopped
 from tests.comparison import PlainSql
 
+JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        # The tests' jobs are too short for the optimising compiler to pay off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        # A zone with clock changes, neither UTC nor the roads' own, exposes any dependence on it.
-        .config("spark.sql.session.timeZone", "Europe/Lisbon")
-        .getOrCreate()
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            # A zone with clock changes, neither UTC nor the roads' own, exposes any use of it.
+            "spark.sql.session.timeZone": "Europe/Lisbon",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return tune(session)
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -93,7 +93,7 @@ def test_a_day_at_the_command_line(spark, warehouse, tmp_path, capsys):
     assert run("withdraw", warehouse.ledger.read().where("file_name = 'b.csv'").first().batch_id) == 0
     assert run("backfill", "2025-01-01", "2025-01-31") == 0
     assert total_flow(tmp_path / "after") == [("A", 100)]
-    assert run("archive") == run("audit") == 0
+    assert run("archive") == run("compact") == run("audit") == 0
 
     (folder / "empty.csv").touch()
     assert run("ingest", folder, "--delimiter", ";") == 1

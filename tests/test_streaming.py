@@ -127,3 +127,15 @@ def test_exports_are_loaded_once_as_they_land(spark, warehouse, tmp_path, run_wi
     ]
     assert tuples(warehouse.records.read(), "source_row_number") == [(2,), (3,)]
     assert tuples(warehouse.load_reports.read(), "outcome") == [("failed",), ("resumed",)]
+
+
+def test_a_plain_folder_can_be_watched(spark, warehouse, tmp_path):
+    folder = tmp_path / "lán ding"
+    (folder / "2025").mkdir(parents=True)
+    keys = ["2025/week 1%20é.csv", "late.csv"]
+    for key in keys:
+        (folder / key).write_bytes(csv_bytes([reading()]))
+        bronze.stream_exports(warehouse, folder, bronze.watch_folder(spark, folder)).awaitTermination()
+    assert tuples(warehouse.load_reports.read(), "object_key", "outcome") == [
+        (key, "loaded") for key in keys
+    ]

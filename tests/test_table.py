@@ -77,6 +77,16 @@ def test_a_named_append_can_be_repeated(spark, tmp_path):
     assert tuples(Table(spark, tmp_path).read()) == [(0,), (0,)]
 
 
+def test_compaction_keeps_the_rows_and_the_newest_part(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    for number in range(4):
+        table.append(spark.range(number, number + 1), f"run {number}", run=number)
+    table.compact()
+    assert list(table.version().parts)[1:] == ["run 3"]
+    assert table.version().notes == {"run": 3}
+    assert tuples(table.read()) == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_version_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.create_text("1.json", "é")
