@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-from lanewise.analytics.sensors import IS_WORKDAY, PEERS
+from lanewise.analytics.peers import PEERS, with_peer_keys
 from lanewise.functions.expressions import named
 from lanewise.functions.measures import ratio
 from lanewise.models.fields import SERIES
@@ -85,17 +85,16 @@ def sensor_level_shifts(
         *SERIES,
         "IF(is_jump, 'jump', 'drift') AS kind",
         "IF(is_jump, jump.measure_date, first_date) AS shift_date",
-        *("last_date", "n_days", "exp(change) AS level_ratio", "exp(road_change) AS road_ratio"),
-        *("score", "is_jump AND jump.refitted AS register_changed"),
+        "last_date", "n_days", "exp(change) AS level_ratio", "exp(road_change) AS road_ratio",
+        "score", "is_jump AND jump.refitted AS register_changed",
     )
 
 
 def _daily_levels(hours: DataFrame, register: DataFrame) -> DataFrame:
     """Per series and date, in logarithms: its ``level`` and that of its road's other sites."""
     days = checkpoint(
-        hours.where("flow_usable")
-        .selectExpr(*SERIES, "measure_date", "measure_hour", IS_WORKDAY, "double(flow) AS flow")
-        .selectExpr("*", f"avg(flow) OVER ({PEERS}) AS habit")
+        with_peer_keys(hours.where("flow_usable"))
+        .selectExpr("*", f"avg(double(flow)) OVER ({PEERS}) AS habit")
         .groupBy(*SERIES, "measure_date")
         .agg(*named(n_hours="count(*)", own=f"ln({ratio('sum(flow)', 'sum(habit)')})"))
         .where(f"n_hours >= {_MIN_HOURS_PER_DAY} AND own IS NOT NULL")
@@ -114,7 +113,7 @@ def _daily_levels(hours: DataFrame, register: DataFrame) -> DataFrame:
         roads, ["road_number", "measure_date"], "left"
     )
     return days.join(surroundings, ["site_id", "measure_date"]).selectExpr(
-        *(*SERIES, "measure_date", "unix_date(measure_date) AS day", "own - network AS level"),
+        *SERIES, "measure_date", "unix_date(measure_date) AS day", "own - network AS level",
         f"{ratio('road_sum - site', 'road_sites - 1')} - network AS road_level",
         "struct(equipment, lane_count) AS fitting",
     )

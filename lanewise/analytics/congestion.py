@@ -45,8 +45,8 @@ def congestion_episodes(hours: DataFrame) -> DataFrame:
     )
     return episodes.selectExpr(
         *SERIES,
-        *("period_start AS episode_start", "period_end AS episode_end", "n_hours", "free_speed"),
-        *("speed AS min_speed", "CAST(vehicles AS decimal(28,6)) AS vehicles"),
+        "period_start AS episode_start", "period_end AS episode_end", "n_hours", "free_speed",
+        "speed AS min_speed", "CAST(vehicles AS decimal(28,6)) AS vehicles",
     )
 
 
@@ -102,9 +102,9 @@ def congestion_spread(
         )
     )
     return jams.selectExpr(
-        *("origin.site_id AS origin_site_id", "road_number", "direction"),
-        *("origin.start AS jam_start", "jam_end", "n_sites", "n_site_hours", "min_speed"),
-        *("spread_m", "farthest.site_id AS farthest_site_id"),
+        "origin.site_id AS origin_site_id", "road_number", "direction",
+        "origin.start AS jam_start", "jam_end", "n_sites", "n_site_hours", "min_speed",
+        "spread_m", "farthest.site_id AS farthest_site_id",
         f"{hours_between('origin.start', 'farthest.start')} AS hours_to_farthest",
     )
 

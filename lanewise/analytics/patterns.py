@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.analytics.peers import HOUR_OF_SERIES, SAME_HOUR, with_peer_keys
 from lanewise.functions import measures
 from lanewise.functions.clock import calendar_parts, is_workday, month_start
 from lanewise.functions.expressions import named
@@ -17,14 +18,22 @@ _IDENTIFIED = "measure_date IS NOT NULL AND site_id IS NOT NULL"
 
 def weekly_profile(hours: DataFrame) -> DataFrame:
     """Typical flow and speed per series and hour of the week; a group has one row per week."""
-    weekday = named(iso_weekday=calendar_parts("measure_date")["iso_weekday"])
-    return hours.groupBy(*SERIES, *weekday, "measure_hour").agg(
-        *named(
-            n_flow_hours=measures.flow_count(),
-            flow_mean=measures.flow_mean(),
-            flow_median="median(IF(flow_usable, double(flow), NULL))",
-            weighted_speed=measures.weighted_speed(),
-        )
+    slot = f"{SAME_HOUR}, iso_weekday ORDER BY flow_usable DESC, flow"
+    whole = f"{slot} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    past_middle = f"2 * row_number() OVER ({slot}) - count_if(flow_usable) OVER ({whole})"
+    figures = {
+        "n_flow_hours": measures.flow_count(),
+        "flow_mean": measures.flow_mean(),
+        "flow_median": "avg(IF(flow_usable AND past_middle IN (0, 1, 2), double(flow), NULL))",
+        "weighted_speed": measures.weighted_speed(),
+    }
+    return (
+        with_peer_keys(hours)
+        .selectExpr("*", f"{calendar_parts('measure_date')['iso_weekday']} AS iso_weekday")
+        .selectExpr("*", f"{past_middle} AS past_middle")
+        .groupBy(*HOUR_OF_SERIES, "iso_weekday")
+        .agg(*named(**figures))
+        .select(*SERIES, "iso_weekday", "measure_hour", *figures)
     )
 
 
@@ -43,8 +52,8 @@ def peak_hours(hours: DataFrame) -> DataFrame:
         .selectExpr("*", f"row_number() OVER ({day}, half ORDER BY peak_flow DESC, period_start) AS n")
         .where("n = 1")
         .selectExpr(
-            *("site_id", "measure_date", "half", "period_start AS peak_start"),
-            *("peak_flow", "n_series", f"{ratio('peak_flow', 'day_flow')} AS day_share"),
+            "site_id", "measure_date", "half", "period_start AS peak_start",
+            "peak_flow", "n_series", f"{ratio('peak_flow', 'day_flow')} AS day_share",
         )
     )
 

@@ -2,20 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from lanewise.functions.clock import is_workday
+from lanewise.analytics.peers import PEERS, with_peer_keys
 from lanewise.functions.expressions import named
 from lanewise.functions.geo import NETWORK_AREA, Area
 from lanewise.functions.measures import ratio
 from lanewise.models.fields import SERIES
 from lanewise.models.sites import current_sites
 from lanewise.operators.lineage import checkpoint
-from lanewise.operators.spatial import nearby_pairs
+from lanewise.operators.spatial import nearby_pairs, with_search_cells
 from lanewise.operators.timeline import unbroken_runs
 
-# The same hour of the same series on the same kind of day: one row per day.
-PEERS = f"PARTITION BY measure_hour, {', '.join(SERIES)}, is_workday"
-IS_WORKDAY = f"{is_workday('measure_date')} AS is_workday"
-
 
 def sensor_fault_runs(hours: DataFrame, min_hours: int = 3) -> DataFrame:
     """Unbroken runs without usable flow (``outage``) or with one flow above zero (``stuck``)."""
@@ -29,8 +25,8 @@ def sensor_fault_runs(hours: DataFrame, min_hours: int = 3) -> DataFrame:
         keep=f"n_hours >= {min_hours} AND NOT stuck_flow <=> 0",
     )
     return runs.selectExpr(
-        *(*SERIES, "period_start AS run_start", "period_end AS run_end"),
-        *("IF(stuck_flow IS NULL, 'outage', 'stuck') AS kind", "n_hours", "stuck_flow"),
+        *SERIES, "period_start AS run_start", "period_end AS run_end",
+        "IF(stuck_flow IS NULL, 'outage', 'stuck') AS kind", "n_hours", "stuck_flow",
     )
 
 
@@ -43,11 +39,8 @@ def flow_anomalies(hours: DataFrame, min_peers: int = 8, max_deviations: int = 6
         return marked.selectExpr(*rows.columns, f"max(middle) OVER ({PEERS}) AS {name}")
 
     peers = (
-        hours.where("flow_usable")
-        .selectExpr(
-            *(*SERIES, "period_start", "measure_hour", IS_WORKDAY, "flow"),
-            "deviation IS NOT NULL AS explained",
-        )
+        with_peer_keys(hours.where("flow_usable"))
+        .selectExpr("*", "deviation IS NOT NULL AS explained")
         .selectExpr("*", f"count(*) OVER ({PEERS}) AS n_peers")
         .where(f"n_peers >= {min_peers}")
     )
@@ -56,8 +49,8 @@ def flow_anomalies(hours: DataFrame, min_peers: int = 8, max_deviations: int = 6
         with_lower_median(centred, "abs(flow - typical_flow)", "mad")
         .where(f"mad > 0 AND abs(flow - typical_flow) > {max_deviations} * mad")
         .selectExpr(
-            *(*SERIES, "period_start", "flow", "typical_flow", "CAST(mad AS decimal(18,6)) AS mad"),
-            *(f"{ratio('flow - typical_flow', 'mad')} AS score", "explained"),
+            *SERIES, "period_start", "flow", "typical_flow", "CAST(mad AS decimal(18,6)) AS mad",
+            f"{ratio('flow - typical_flow', 'mad')} AS score", "explained",
         )
     )
 
@@ -69,39 +62,33 @@ def neighbour_flow_agreement(
     min_hours: int = 24,
     area: Area = NETWORK_AREA,
 ) -> DataFrame:
-    """The correlation and ratio of hourly flow for nearby sites on the same road."""
+    """The correlation and ratio of hourly flow for nearby sites on the same road.
+
+    Neighbours meet per road, grid cell and hour, which spreads a crowded junction over its
+    hours, and their sums are taken in the task where they meet.
+    """
     # Whole millionths are exact as doubles, so equal means stay equal over any number of lanes.
-    flows = checkpoint(
+    flows = (
         hours.where("flow_usable")
         .groupBy("site_id", "period_start")
         .agg(*named(flow="double(sum(flow) * 1000000) / count(*)"))
     )
-    measured = flows.groupBy("site_id").agg(
-        *named(n="count(*)", since="min(period_start)", until="max(period_start)")
-    )
-    candidates = (
+    sites = (
         current_sites(register)
         .where(f"road_number IS NOT NULL AND {area.holds()}")
-        .join(measured.where(f"n >= {min_hours}"), "site_id")
-        .select("site_id", "road_number", "latitude", "longitude", "since", "until")
-    )
-    pairs = (
-        nearby_pairs(candidates, "site_id", radius_m, area, same=["road_number"])
-        .where("a.since <= b.until AND b.since <= a.until")
-        .selectExpr("a.site_id AS site_a", "b.site_id AS site_b", "a.road_number", "distance_m")
+        .select("site_id", "road_number", "latitude", "longitude")
     )
-    varies = "min(flow_a) < max(flow_a) AND min(flow_b) < max(flow_b)"
-    correlation = ratio("covar_pop(flow_a, flow_b)", "stddev_pop(flow_a) * stddev_pop(flow_b)")
+    placed = checkpoint(flows.join(with_search_cells(sites, radius_m, area, ["road_number"]), "site_id"))
+    varies = "min(a.flow) < max(a.flow) AND min(b.flow) < max(b.flow)"
+    correlation = ratio("covar_pop(a.flow, b.flow)", "stddev_pop(a.flow) * stddev_pop(b.flow)")
     return (
-        flows.toDF("site_a", "period_start", "flow_a")
-        .join(pairs, "site_a")
-        .join(flows.toDF("site_b", "period_start", "flow_b"), ["period_start", "site_b"])
-        .groupBy(*pairs.columns)
+        nearby_pairs(placed, "site_id", radius_m, same=["period_start", "road_number"])
+        .groupBy(*named(site_a="a.site_id", site_b="b.site_id", road_number="a.road_number"), "distance_m")
         .agg(
             *named(
                 n_hours="count(*)",
                 correlation=f"IF({varies}, {correlation}, NULL)",
-                flow_ratio=ratio("sum(flow_a)", "sum(flow_b)"),
+                flow_ratio=ratio("sum(a.flow)", "sum(b.flow)"),
             )
         )
         .where(f"n_hours >= {min_hours}")

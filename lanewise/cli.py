@@ -16,7 +16,7 @@ from lanewise.jobs import ready_made
 from lanewise.metrics.catalog import METRIC_SETS, InvalidRequest
 from lanewise.metrics.explore import DASHBOARD_ROWS, explore
 from lanewise.models.fields import FIELD_MAP, TEST_FILES
-from lanewise.plans.build import BuildOptions, BuildReport, build, load_and_build
+from lanewise.plans.build import BuildOptions, BuildReport, build, load_and_build, publish_views
 from lanewise.plans.repair import backfill, withdraw_batches
 from lanewise.session import build_session
 from lanewise.sources import schemas
@@ -114,6 +114,12 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
     _deliver(explore(rows, args.table, args.metrics, args.by, args.where, args.sort, args.limit), args)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the warehouse's views, such as gold_daily_total."""
+    publish_views(Warehouse(spark, args.warehouse))
+    _deliver(spark.sql(args.statement), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job over a folder of source tables."""
     _deliver(ready_made()[args.name](spark, args.dataset), args)
@@ -197,6 +203,9 @@ def _parser() -> ArgumentParser:
     sub = command(_archive, _warehouse_argument, _output_arguments)
     sub.add_argument("--days", type=int, default=30, help="how long batches stay live")
 
+    sub = command(_sql, _warehouse_argument, _output_arguments)
+    sub.add_argument("statement")
+
     sub = command(_query, _output_arguments)
     sub.add_argument("name", choices=list(ready_made()), metavar="name", help="%(choices)s")
     _dataset_argument(sub)

@@ -26,5 +26,8 @@ def one_of(expression: str, values: Iterable[str]) -> str:
 
 
 def key_hash(columns: Iterable[str]) -> str:
-    """A 64-bit hash of a composite key in which a null keeps its place."""
+    """A 64-bit hash of a composite key in which a null keeps its place.
+
+    Ids share long prefixes, so a window sorts much faster if such a hash leads its key.
+    """
     return f"xxhash64({', '.join(f'{column}, isnull({column})' for column in columns)})"

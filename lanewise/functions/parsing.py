@@ -108,11 +108,10 @@ def non_negative(number: str) -> str:
 
 
 def utc_offset(text: str) -> str:
-    """The offset written in readable time text, as an interval; null if it has none."""
+    """The offset written in readable time text, as -130 for -01:30; null if it has none."""
     return (
-        f"CASE WHEN endswith({text}, 'Z') THEN INTERVAL '0:00' HOUR TO MINUTE"
-        f" WHEN substr({text}, -6, 1) IN ('+', '-')"
-        f" THEN try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE) END"
+        f"CASE WHEN endswith({text}, 'Z') THEN 0 WHEN substr({text}, -6, 1) IN ('+', '-')"
+        f" THEN try_cast(replace(substr({text}, -6), ':') AS int) END"
     )
 
 

@@ -126,7 +126,7 @@ def resume_points(ledger: DataFrame, records: DataFrame) -> DataFrame:
     """Where every unfinished batch stopped. It can go on only if its rows have no gap."""
     gapless = "n_stored = last_row - 1"
     return _with_stored_counts(ledger.where("status <> 'loaded'"), records).selectExpr(
-        *("batch_id", "object_key", "status", "n_stored", "last_row"),
+        "batch_id", "object_key", "status", "n_stored", "last_row",
         f"{gapless} AS resumable",
         f"IF({gapless}, last_row + 1, NULL) AS next_row",
     )
@@ -137,6 +137,6 @@ def batch_audit(ledger: DataFrame, records: DataFrame) -> DataFrame:
     columns = ["batch_id", "file_name", "checksum_sha256", "rows_read", "rows_loaded", "status"]
     numbered = with_position(ledger.select(*columns, "batch_time"), [F.desc("batch_time"), "batch_id"])
     return _with_stored_counts(numbered, records).selectExpr(
-        *("position", *columns, "batch_time", "n_stored"),
+        "position", *columns, "batch_time", "n_stored",
         "rows_read <=> n_stored AND rows_loaded <=> n_stored AS counts_agree",
     )

@@ -83,6 +83,7 @@ class Load:
         defaults: RequestDefaults | None = None,
     ):
         self._warehouse, self._requests, self._defaults = warehouse, requests, defaults
+        self._ledger_version = warehouse.ledger.version().number
         decided = self._decide(files)
         self._spans = checkpoint(csv_exports.scan_spans(decided.where("outcome IS NULL")))
         counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES}
@@ -120,9 +121,14 @@ class Load:
     def settle(self) -> None:
         """Mark the batches ``loaded``, which makes their records visible, or ``failed``."""
         ended = (*ACCEPTED, "failed")
-        if any(self._report.counts[outcome] for outcome in ended):
-            results = self._report.files.where(one_of("outcome", ended))
-            self._warehouse.ledger.replace(ledger.settled(self._warehouse.ledger.read(), results))
+        n_ended = sum(self._report.counts[outcome] for outcome in ended)
+        if not n_ended:
+            return
+        # Unless an earlier batch was taken up again, only this load's own rows are rewritten.
+        table = self._warehouse.ledger
+        parts = table.changed_parts(since=self._ledger_version if n_ended == self._n_new else 0)
+        results = self._report.files.where(one_of("outcome", ended))
+        table.replace_parts(parts, ledger.settled(table.read(parts), results))
 
     def _decide(self, files: DataFrame) -> DataFrame:
         batches = self._warehouse.ledger.read()
@@ -151,7 +157,7 @@ class Load:
             "action = 'load' AS is_new",
         )
         unopened = decided.where("outcome IS NOT NULL").selectExpr(
-            *("object_key", "batch_id", "outcome", "ledger_status AS status"),
+            "object_key", "batch_id", "outcome", "ledger_status AS status",
             _EXPLANATION.format(reason="outcome", bad_row="NULL"),
         )
         return parsed.unionByName(unopened, allowMissingColumns=True)

@@ -5,12 +5,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.analytics.sensors import IS_WORKDAY, PEERS
+from lanewise.analytics.peers import PEERS, with_peer_keys
 from lanewise.functions.expressions import named
 from lanewise.operators.lineage import checkpoint, checkpoint_with_totals
 
 HELD_OUT = "day(measure_date) % 5 = 0"
 
+# There are at most 61 x 61 x 21 combinations per label, however many hours there are.
+_TRAINING_TASKS = 2
+
 
 def _missing_minutes(minutes: str) -> str:
     return f"60 - least(greatest(coalesce(round({minutes}), 0), 0), 60)"
@@ -30,10 +33,8 @@ def data_error_classifier(hours: DataFrame, held_out: str = HELD_OUT) -> DataFra
     It looks at how many minutes lack data, and at how unusual the flow is for that hour.
     """
     examples = checkpoint(
-        hours.where("flow IS NOT NULL")
-        .selectExpr("*", IS_WORKDAY)
-        .select(
-            *("record_id", "site_id", "period_start"),
+        with_peer_keys(hours.where("flow IS NOT NULL")).select(
+            "record_id", "site_id", "period_start",
             *named(label="flow_error <=> 1 OR speed_error <=> 1", is_held_out=held_out),
             *named(**{name: f"double({sql})" for name, sql in _FEATURES.items()}),
         )
@@ -54,7 +55,7 @@ def _fit(training: DataFrame) -> str:
     if totals["n_faulty"] in (0, totals["n_all"]):
         return f"{(totals['n_faulty'] + 1) / (totals['n_all'] + 2)!r}D"
     model = LogisticRegression(weightCol="n", regParam=1e-4, tol=1e-4).fit(
-        combinations.select(
+        combinations.coalesce(_TRAINING_TASKS).select(
             array_to_vector(F.array(*_FEATURES)).alias("features"), F.expr("double(label) AS label"), "n"
         )
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from lanewise.functions.clock import is_workday
+from lanewise.analytics.peers import PEERS, SAME_HOUR, with_peer_keys
 from lanewise.functions.expressions import named
 from lanewise.models.fields import SERIES
 from lanewise.operators.joins import join_null_safe
@@ -26,24 +26,24 @@ def flow_forecast(
     split = join_null_safe(flows, ends, SERIES).selectExpr(
         "*",
         f"IF({held_back}, NULL, double(flow)) AS known",
-        "hour(period_start) AS hour",
+        "date(period_start) AS measure_date",
+        "hour(period_start) AS measure_hour",
         "weekday(date(period_start)) AS weekday",
-        f"{is_workday('date(period_start)')} AS is_workday",
     )
     trained = (
         split.groupBy(*SERIES)
         .agg(*named(n_known="count(known)", series_mean="avg(known)"))
         .where(f"n_known >= {min_training_hours}")
     )
-    # One row per day and series falls in this window; the finer ones need no further shuffle.
-    same_hour = f"PARTITION BY hour, {', '.join(SERIES)}"
-    weekly = f"OVER ({same_hour}, is_workday, weekday)"
+    # From the finest window to the coarsest, one shuffle and one sort serve all three.
+    weekly = f"OVER ({PEERS}, weekday)"
+    by_week = f"IF(count(known) {weekly} >= {_MIN_WEEKS}, median(known) {weekly}, NULL)"
     patterns = (
-        split.selectExpr("*", f"avg(known) OVER ({same_hour}) AS by_hour")
-        .selectExpr(
-            "*", f"IF(count(known) {weekly} >= {_MIN_WEEKS}, median(known) {weekly}, NULL) AS by_week"
-        )
-        .selectExpr("*", f"median(known) OVER ({same_hour}, is_workday) AS by_kind")
+        with_peer_keys(split)
+        .repartition("hour_hash")
+        .selectExpr("*", f"{by_week} AS by_week")
+        .selectExpr("*", f"median(known) OVER ({PEERS}) AS by_kind")
+        .selectExpr("*", f"avg(known) OVER ({SAME_HOUR}) AS by_hour")
     )
     return join_null_safe(patterns.where("known IS NULL"), trained, SERIES).selectExpr(
         *SERIES,

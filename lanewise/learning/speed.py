@@ -64,7 +64,7 @@ def speed_flow_curve(hours: DataFrame, min_hours: int = 48, min_flows: int = 10)
             *named(a=ratio("uy * vv - vy * uv", determinant), b=ratio("vy * uu - uy * uv", determinant)),
         )
         .selectExpr(
-            *(*SERIES, "n_hours", "max_flow"),
+            *SERIES, "n_hours", "max_flow",
             *map(curve_at, ("min_flow", "mean_flow", "max_flow")),
             f"IF({rmse} < {_NEGLIGIBLE_RMSE}, 0, {rmse}) AS rmse",
         )
@@ -103,8 +103,8 @@ def speed_imputation(
         .selectExpr("*", f"greatest(own + {others}, 0) AS estimated_speed")
         .where(f"role <> 'train' AND n_training >= {min_training_hours}")
         .selectExpr(
-            *(*SERIES, "period_start", "role"),
-            *("IF(role = 'test', speed, NULL) AS actual_speed", "estimated_speed"),
+            *SERIES, "period_start", "role",
+            "IF(role = 'test', speed, NULL) AS actual_speed", "estimated_speed",
         )
     )
 
@@ -128,7 +128,7 @@ def _load_response(loaded: DataFrame) -> DataFrame:
         bands.select("*", *named(slope=slope, n_training=f"sum(n) {series}", max_x=f"max(top) {series}"))
         .selectExpr("*", f"{mean('sy - slope * sx')} AS intercept")
         .selectExpr(
-            *(*SERIES, "band", "n_training", "slope", "max_x"),
+            *SERIES, "band", "n_training", "slope", "max_x",
             "intercept + coalesce(sy - slope * sx - n * intercept, 0) / (n + 5) AS offset",
         )
     )

@@ -64,9 +64,9 @@ METRIC_SETS = {
         {"n_hourly_records": "count(*)"},
         [
             *MEASUREMENT_KEY,
-            *("measure_hour", "duration_minutes", "is_full_hour", "is_total", "quality_status"),
-            *("flow_usable", "speed_usable", "flow_error", "speed_error", "exclusion"),
-            *("batch_id", "object_key", "file_name"),
+            "measure_hour", "duration_minutes", "is_full_hour", "is_total", "quality_status",
+            "flow_usable", "speed_usable", "flow_error", "speed_error", "exclusion",
+            "batch_id", "object_key", "file_name",
         ],
     ),
     "daily_total": MetricSet(

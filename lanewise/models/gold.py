@@ -45,16 +45,16 @@ def as_facts(measurements: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     minutes = f"{seconds_between('period_start', 'period_end')} / 60"
     return measurements.selectExpr(
         f"md5(to_json(array({key}))) AS natural_key",
-        *("record_id", "batch_id", "source_row_number", "object_key", "file_name", "batch_time"),
-        *("site_id", "site_index", "period_start", "period_end"),
+        "record_id", "batch_id", "source_row_number", "object_key", "file_name", "batch_time",
+        "site_id", "site_index", "period_start", "period_end",
         "CAST(period_start AS date) AS measure_date",
         "CAST(hour(period_start) AS smallint) AS measure_hour",
         f"CAST({minutes} AS decimal(18,6)) AS duration_minutes",
         "period_end - period_start = INTERVAL 1 HOUR AS is_full_hour",
-        *("lane", "vehicle_category", f"{IS_TOTAL} AS is_total"),
-        *("flow", "speed", "weighted_speed", "flow_obs", "speed_obs"),
-        *("flow_minutes", "speed_minutes", "flow_usable", "speed_usable", "quality_status"),
-        *("flow_error", "speed_error", "exclusion", "deviation"),
+        "lane", "vehicle_category", f"{IS_TOTAL} AS is_total",
+        "flow", "speed", "weighted_speed", "flow_obs", "speed_obs",
+        "flow_minutes", "speed_minutes", "flow_usable", "speed_usable", "quality_status",
+        "flow_error", "speed_error", "exclusion", "deviation",
         *keep,
     )
 

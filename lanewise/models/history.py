@@ -45,7 +45,7 @@ def kpi_restatement(measurements: DataFrame, was_known: str) -> DataFrame:
 
     Both states are ranked and summed in one pass, told apart by ``is_old``.
     """
-    states = gold.outside_files(measurements).selectExpr(
+    states = gold.outside_files(measurements.where(gold.IS_TOTAL)).selectExpr(
         "*", f"explode(IF({was_known}, array(true, false), array(false))) AS is_old"
     )
     facts = gold.as_facts(latest(states, [*MEASUREMENT_KEY, "is_old"], VERSION_ORDER), ["is_old"])
@@ -64,7 +64,7 @@ def kpi_restatement(measurements: DataFrame, was_known: str) -> DataFrame:
         .selectExpr(
             "measure_date",
             *SERIES,
-            *("old_n_delivered", "new_n_delivered", "old_flow_sum", "new_flow_sum"),
+            "old_n_delivered", "new_n_delivered", "old_flow_sum", "new_flow_sum",
             "CAST(new_flow_sum - old_flow_sum AS decimal(28,6)) AS flow_change",
             "old_speed_weighted_mean AS old_speed",
             "new_speed_weighted_mean AS new_speed",

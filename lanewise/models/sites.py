@@ -34,11 +34,11 @@ def site_dimension(register: DataFrame) -> DataFrame:
         versions, ["site_id"], [F.desc("site_version")], valid_to=min_before("valid_from")
     )
     return closed.selectExpr(
-        *("site_id", "site_version", "valid_from", "valid_to"),
+        "site_id", "site_version", "valid_from", "valid_to",
         "valid_to IS NULL AS is_current",
         "valid_to IS NULL OR valid_to > valid_from AS ever_valid",
-        *("site_name", "road_number", "direction", "location_code", "lane_count"),
-        *("latitude", "longitude"),
+        "site_name", "road_number", "direction", "location_code", "lane_count",
+        "latitude", "longitude",
     )
 
 

@@ -1,5 +1,7 @@
 """Gold models for what the daily figures leave out: extra fields, quarters and clock changes."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,35 +86,38 @@ def hourly_facts_utc(measurements: DataFrame) -> DataFrame:
     readings, and the pair of readings with the shortest positive length is taken.
     """
 
-    def readings(bound: str) -> list[str]:
-        written = f"period_{bound} - {utc_offset(f'period_{bound}_text')}"
-        return [
-            f"coalesce({written}, {clock.first_utc_time(f'period_{bound}')}) AS first_{bound}",
-            f"coalesce({written}, {clock.last_utc_time(f'period_{bound}')}) AS last_{bound}",
-        ]
+    def reading(bound: str, on_utc_clock: Callable[[str], str]) -> str:
+        offset = f"make_dt_interval(0, int({bound}_offset DIV 100), {bound}_offset % 100)"
+        return f"coalesce({bound} - {offset}, {on_utc_clock(bound)})"
 
-    def period(start: str, end: str) -> str:
-        return f"struct({end} - {start} AS length, {start} AS opens, {end} AS closes)"
+    def chosen(bound: str, takes_second: str) -> str:
+        return clock.instant(f"IF({takes_second}, {reading(bound, clock.last_utc_time)}, first_{bound})")
 
-    forward = ", ".join(
-        f"IF({start} < {end}, {period(start, end)}, NULL)"
-        for start in ("first_start", "last_start")
-        for end in ("first_end", "last_end")
+    # The second reading is an hour later. It helps a start only if the period is longer than
+    # that, and an end only if it makes the period run forward.
+    bounds = named(
+        start_utc=chosen("period_start", "length > INTERVAL 1 HOUR"),
+        end_utc=chosen("period_end", "length <= INTERVAL 0 HOUR AND length > INTERVAL -1 HOUR"),
     )
-    chosen = f"coalesce(least({forward}), {period('first_start', 'first_end')})"
     timed = (
         outside_files(measurements)
-        .where("period_start IS NOT NULL AND period_end IS NOT NULL")
-        .selectExpr("*", *readings("start"), *readings("end"))
-        .selectExpr("*", f"{chosen} AS period")
-        .select(
+        .where("period_start_text IS NOT NULL AND period_end_text IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"{utc_offset('period_start_text')} AS period_start_offset",
+            f"{utc_offset('period_end_text')} AS period_end_offset",
+        )
+        .selectExpr(
             "*",
-            *named(start_utc=clock.instant("period.opens"), end_utc=clock.instant("period.closes")),
+            f"{reading('period_start', clock.first_utc_time)} AS first_period_start",
+            f"{reading('period_end', clock.first_utc_time)} AS first_period_end",
         )
+        .selectExpr("*", "first_period_end - first_period_start AS length")
+        .select("*", *bounds)
     )
     key = ["site_id", "site_index", "start_utc", "end_utc", "lane", "vehicle_category"]
     return latest(timed, key, VERSION_ORDER).selectExpr(
         *key,
-        *("record_id", "flow", "speed", "quality_status"),
+        "record_id", "flow", "speed", "quality_status",
         "unix_micros(end_utc) - unix_micros(start_utc) = 3600000000 AS is_full_hour",
     )

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lanewise.functions.expressions import key_hash
+
 
 def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows per group, numbered in ``position``. ``order`` is SQL sort keys."""
@@ -24,13 +26,12 @@ def latest(
     Columns in ``highest`` take their greatest value among all the key's rows. That needs all
     those rows, so it is meant for merging inputs that are already unique on the key.
     """
-    # Ids share long prefixes. Leading with a hash lets the sort compare one integer instead.
-    columns = ", ".join(key)
-    window = f"PARTITION BY _hash, {columns} ORDER BY {', '.join(f'{c} DESC' for c in version)}"
+    newest_first = ", ".join(f"{column} DESC" for column in version)
+    window = f"PARTITION BY _hash, {', '.join(key)} ORDER BY {newest_first}"
     whole = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     values = (f"max({c}) OVER ({whole}) AS {c}" if c in highest else f"`{c}`" for c in rows.columns)
     return (
-        rows.selectExpr("*", f"xxhash64({columns}) AS _hash")
+        rows.selectExpr("*", f"{key_hash(key)} AS _hash")
         .selectExpr(*(values if highest else "*"), f"row_number() OVER ({window}) AS _rank")
         .where("_rank = 1")
         .drop("_hash", "_rank")

@@ -16,44 +16,54 @@ _MARGIN = 1.01
 MAX_COMPARISONS = 4_096
 
 
-def _grid_position(area: Area, metres: float, degree_m: float) -> list[str]:
-    return [
-        f"(longitude - ({area.west})) * {degree_m / metres!r}D AS x",
-        f"(latitude - ({area.south})) * {METRES_PER_DEGREE / metres!r}D AS y",
-    ]
+def _on_grid(points: DataFrame, area: Area, side_m: float, degree_m: float) -> DataFrame:
+    """Add the position ``x`` and ``y``, counted in cells, and the number of the ``cell``."""
+    return points.selectExpr(
+        "*",
+        f"(longitude - ({area.west})) * {degree_m / side_m!r}D AS x",
+        f"(latitude - ({area.south})) * {METRES_PER_DEGREE / side_m!r}D AS y",
+    ).selectExpr("*", "shiftleft(floor(x), 32) + floor(y) AS cell")
 
 
-def _cell(x: str, y: str) -> str:
-    return f"(floor({x}) * 4294967296L + floor({y}))"
+def _cells_ahead(reach_x: int, reach_y: int) -> str:
+    """The higher-numbered cells around ``cell``, so that any two cells meet only once."""
+    steps = ((x << 32) + y for x in range(reach_x + 1) for y in range(-reach_y, reach_y + 1))
+    return f"array({', '.join(f'cell + {step}L' for step in steps if step > 0)})"
 
 
-def _cell_steps(reach_x: int, reach_y: int) -> list[int]:
-    """What to add to a cell's number to get each cell around it, itself included."""
-    return [
-        (x << 32) + y for x in range(-reach_x, reach_x + 1) for y in range(-reach_y, reach_y + 1)
-    ]
+def with_search_cells(points: DataFrame, radius_m: float, area: Area, same: Sequence[str] = ()) -> DataFrame:
+    """Prepare points for ``nearby_pairs``: add their ``cell`` and the ``cells_ahead`` to search.
 
-
-def _each(steps: Sequence[int]) -> str:
-    return f"explode(array({', '.join(f'cell + {step}L' for step in steps)}))"
+    Those are the touching cells that hold a point with the same values in ``same``.
+    """
+    placed = _on_grid(points, area, radius_m * _MARGIN, area.shortest_degree_m).drop("x", "y")
+    occupied = placed.select(*same, "cell").distinct()
+    ahead = (
+        occupied.selectExpr("*", f"explode({_cells_ahead(1, 1)}) AS other")
+        .join(occupied.withColumnRenamed("cell", "other"), [*same, "other"], "left_semi")
+        .groupBy(*same, "cell")
+        .agg(*named(cells_ahead="collect_list(other)"))
+    )
+    return placed.join(ahead, [*same, "cell"], "left")
 
 
-def nearby_pairs(
-    points: DataFrame, name: str, radius_m: float, area: Area, same: Sequence[str] = ()
-) -> DataFrame:
-    """Every two points that agree in ``same`` and lie within ``radius_m`` of each other.
+def nearby_pairs(rows: DataFrame, name: str, radius_m: float, same: Sequence[str] = ()) -> DataFrame:
+    """Every two rows that agree in ``same`` and lie within ``radius_m`` of each other.
 
-    Returns their rows as structs ``a`` and ``b``, ordered by the unique column ``name``, and
-    ``distance_m``. Only points in touching grid cells are compared.
+    The rows carry the columns of ``with_search_cells``. They are returned as structs ``a`` and
+    ``b``, ordered by the column ``name``, with ``distance_m``. Pairs form after the shuffle.
     """
-    placed = points.selectExpr(
-        *same, "struct(*) AS point", *_grid_position(area, radius_m * _MARGIN, area.shortest_degree_m)
-    ).selectExpr(*same, "point", f"{_cell('x', 'y')} AS cell")
-    searching = placed.selectExpr(*same, "point AS a", f"{_each(_cell_steps(1, 1))} AS cell")
+    searching = rows.selectExpr(
+        *same, "struct(*) AS p", "explode(concat(array(cell), coalesce(cells_ahead, array()))) AS target"
+    )
     return (
-        searching.join(placed.withColumnRenamed("point", "b"), [*same, "cell"])
-        .where(f"a.{name} < b.{name}")
-        .selectExpr("a", "b", f"{distance_metres('a', 'b')} AS distance_m")
+        searching.join(rows.selectExpr(*same, "struct(*) AS q", "cell AS target"), [*same, "target"])
+        .where(f"p.cell <> q.cell OR p.{name} < q.{name}")
+        .selectExpr(
+            f"IF(p.{name} < q.{name}, p, q) AS a",
+            f"IF(p.{name} < q.{name}, q, p) AS b",
+            f"{distance_metres('p', 'q')} AS distance_m",
+        )
         .where(f"distance_m <= {radius_m}")
     )
 
@@ -65,23 +75,17 @@ def chained_places(points: DataFrame, radius_m: float, area: Area) -> DataFrame:
     is whether two cells hold one linked pair, so a crowd of points never forms its pairs.
     """
     side_m = radius_m / math.sqrt(2) / _MARGIN
-    placed = checkpoint(
-        points.selectExpr("*", *_grid_position(area, side_m, area.longest_degree_m)).selectExpr(
-            "*", f"{_cell('x', 'y')} AS cell"
-        )
-    )
-    reach = radius_m * _MARGIN / side_m
-    steps = _cell_steps(
-        math.ceil(reach * area.longest_degree_m / area.shortest_degree_m), math.ceil(reach)
-    )
-    edges = _linked_cells(placed, radius_m, [step for step in steps if step > 0])
+    placed = checkpoint(_on_grid(points, area, side_m, area.longest_degree_m))
+    reach_y = radius_m * _MARGIN / side_m
+    reach_x = reach_y * area.longest_degree_m / area.shortest_degree_m
+    edges = _linked_cells(placed, radius_m, _cells_ahead(math.ceil(reach_x), math.ceil(reach_y)))
     components = connected_components(edges).toDF("cell", "component")
     return placed.join(components, "cell", "left").selectExpr(
         *points.columns, "coalesce(component, cell) AS place"
     )
 
 
-def _linked_cells(placed: DataFrame, radius_m: float, steps: Sequence[int]) -> DataFrame:
+def _linked_cells(placed: DataFrame, radius_m: float, cells_ahead: str) -> DataFrame:
     """Cells ``a`` and ``b`` that hold two points within the radius.
 
     Two boxes of points are linked if their sample points are, and apart if their bounds are.
@@ -89,7 +93,7 @@ def _linked_cells(placed: DataFrame, radius_m: float, steps: Sequence[int]) -> D
     """
     spots = _spots(placed, depth=0)
     boxes = _boxes(spots)
-    pairs = boxes.selectExpr("box AS a", f"{_each(steps)} AS cell").join(
+    pairs = boxes.selectExpr("box AS a", f"explode({cells_ahead}) AS cell").join(
         boxes.selectExpr("box AS b", "cell"), "cell"
     )
     found, depth = [], 0

@@ -9,8 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from lanewise.functions.clock import month_start
-from lanewise.functions.expressions import named
+from lanewise.functions.expressions import key_hash, named
 
+_MONTH = ("_hash", "_month")
 # Pieces at the edge of a month meet in one group per series; the others stay with their month.
 _STITCH_GROUP = "IF(_at_edge, NULL, _month) AS _stitch"
 
@@ -20,8 +21,9 @@ def _over(partition: Sequence[str], time: str) -> str:
 
 
 def _by_month(rows: DataFrame, series: Sequence[str], time: str) -> DataFrame:
-    months = rows.selectExpr("*", f"{month_start(f'CAST({time} AS date)')} AS _month")
-    within = _over([*series, "_month"], time)
+    month = month_start(f"date({time})")
+    months = rows.selectExpr("*", f"{month} AS _month", f"{key_hash([*series, month])} AS _hash")
+    within = _over([*_MONTH, *series], time)
     at_edge = f"lag({time}) {within} IS NULL OR lead({time}) {within} IS NULL"
     return months.selectExpr("*", f"{at_edge} AS _at_edge")
 
@@ -33,14 +35,17 @@ def neighbour_pairs(
 
     Only pairs for which ``keep`` holds are returned. Times are unique within a series.
     """
-    earlier = f"lag(struct({', '.join(carry)}))"
-    local = (
+
+    def row_before(*scope: str) -> str:
+        return f"lag(struct({', '.join(carry)})) {_over([*scope, *series], time)}"
+
+    return (
         _by_month(rows, series, time)
-        .selectExpr("*", f"{earlier} {_over([*series, '_month'], time)} AS previous", _STITCH_GROUP)
+        .selectExpr("*", f"{row_before(*_MONTH)} AS previous", _STITCH_GROUP)
         .where(f"_at_edge OR {keep}")
+        .selectExpr(*rows.columns, f"coalesce(previous, {row_before('_stitch')}) AS previous")
+        .where(keep)
     )
-    stitched = f"coalesce(previous, {earlier} {_over([*series, '_stitch'], time)}) AS previous"
-    return local.selectExpr(*rows.columns, stitched).where(keep)
 
 
 def unbroken_runs(
@@ -57,23 +62,24 @@ def unbroken_runs(
     ``folds`` maps further columns to ``sum``, ``min`` or ``max``. Only the runs for which
     ``keep`` holds are returned. Starts are unique within a series.
     """
-    totals = {name: f"{fold}({name})" for name, fold in {start: "min", end: "max", **folds}.items()}
-
-    def merge(pieces: DataFrame, scope: str, also: str, **more: str) -> DataFrame:
-        window = _over([*series, scope], start)
-        continues = " AND ".join(
-            [f"lag({end}) {window} = {start}", also.format(window=window)]
-            + [f"lag({column}) {window} <=> {column}" for column in same]
-        )
+    folded = {start: "min", end: "max", **folds}
+    totals = {name: f"{fold}({name})" for name, fold in folded.items()}
+
+    def merge(pieces: DataFrame, scope: Sequence[str], month_before: str) -> DataFrame:
+        window = _over([*scope, *series], start)
+        continues = [
+            f"lag({end}) {window} = {start}",
+            f"lag(_month) {window} {month_before} _month",
+            *(f"lag({column}) {window} <=> {column}" for column in same),
+        ]
         return (
-            pieces.selectExpr("*", f"IF({continues}, 0, 1) AS _opens")
+            pieces.selectExpr("*", f"IF({' AND '.join(continues)}, 0, 1) AS _opens")
             .selectExpr("*", f"sum(_opens) {window} AS _run")
-            .groupBy(*series, scope, "_run", *same)
-            .agg(*named(**totals, **more))
+            .groupBy(*scope, *series, "_run", *same)
+            .agg(*named(**totals, _at_edge="max(_at_edge)"))
             .drop("_run")
         )
 
-    local = merge(_by_month(rows, series, start), "_month", "true", _at_edge="max(_at_edge)")
-    pieces = local.where(f"_at_edge OR {keep}").selectExpr("*", _STITCH_GROUP)
-    whole = merge(pieces, "_stitch", "lag(_month) {window} < _month")
-    return whole.where(keep).select(*series, *same, *totals)
+    within_months = merge(_by_month(rows, series, start), _MONTH, "=")
+    pieces = within_months.where(f"_at_edge OR {keep}").selectExpr("*", _STITCH_GROUP)
+    return merge(pieces, ["_stitch"], "<").where(keep).select(*series, *same, *totals)

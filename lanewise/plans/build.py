@@ -1,6 +1,7 @@
 """Building and testing all silver and gold models, from the sources or from a landing folder."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -11,8 +12,8 @@ from pyspark.sql.types import StructType
 from lanewise.ingest.loader import LoadReport, ingest_folder
 from lanewise.models import silver
 from lanewise.models.fields import FIELD_MAP, TEST_FILES
-from lanewise.plans.incremental import refresh_daily, refresh_facts, refresh_silver
-from lanewise.quality.checks import Rule
+from lanewise.plans.incremental import DAILY_MODELS, refresh_daily, refresh_facts, refresh_silver
+from lanewise.quality.checks import Rule, Tables
 from lanewise.quality.suite import SUITE, run_suite
 from lanewise.session import side_by_side
 from lanewise.sources.warehouse import Warehouse, publish_view
@@ -26,6 +27,7 @@ STEPS = (
     (("silver_measurements",), ("site_summary", "status_daily", "hourly_facts")),
     (("hourly_facts",), ("daily_total", "daily_category", "daily_quality")),
 )
+MODELS = tuple(model for _, models in STEPS for model in models)
 
 # A rule that every row breaks counts the rows in the same pass as the tests.
 _ROW_COUNT = Rule("row_count", "true")
@@ -78,7 +80,7 @@ def build(
     for inputs, models in STEPS:
         if options.gate and any(_failures(results, name) for name in inputs):
             break
-        built = (partial(_publish, name, warehouse, tables, options) for name in models)
+        built = (partial(_build_model, name, warehouse, tables, options) for name in models)
         tables.update(zip(models, side_by_side(warehouse.spark, *built)))
         results += _test(tables, models)
     report = _report(warehouse, results)
@@ -99,39 +101,52 @@ def load_and_build(
     return loaded, build(warehouse, warehouse.records.read(), warehouse.ledger.read(), options)
 
 
-def _publish(
-    model: str, warehouse: Warehouse, tables: Mapping[str, DataFrame], options: BuildOptions
-) -> DataFrame:
-    records, ledger = tables["raw_records"], tables["ingestion_batches"]
+def publish_views(warehouse: Warehouse, field_map: Mapping[str, str] = FIELD_MAP) -> None:
+    """Offer a warehouse to SQL in a session that did not build it, under the same names."""
+    tables = {
+        "ingestion_batches": publish_view("bronze", "batches", warehouse.ledger.read()),
+        "raw_records": publish_view("bronze", "records", warehouse.records.read()),
+    }
+    with suppress(FileNotFoundError):
+        for model in MODELS:
+            tables[model] = _view(model, warehouse, tables, field_map)
+
+
+def _build_model(model: str, warehouse: Warehouse, tables: Tables, options: BuildOptions) -> DataFrame:
+    if model == "silver_measurements":
+        refresh_silver(
+            warehouse,
+            tables["raw_records"],
+            tables["ingestion_batches"],
+            full_refresh=options.full_refresh,
+            field_map=options.field_map,
+            strict=options.strict,
+        )
+    elif model == "hourly_facts":
+        refresh_facts(
+            warehouse,
+            tables["silver_measurements"],
+            warehouse.silver_batches.read(),
+            full_refresh=options.full_refresh,
+            excluded_files=options.excluded_files,
+        )
+    elif model in DAILY_MODELS:
+        refresh_daily(warehouse, [model])
+    return _view(model, warehouse, tables, options.field_map)
+
+
+def _view(model: str, warehouse: Warehouse, tables: Tables, field_map: Mapping[str, str]) -> DataFrame:
     match model:
         case "staged_records":
-            texts = silver.field_texts(records, ledger, options.field_map)
+            texts = silver.field_texts(tables["raw_records"], tables["ingestion_batches"], field_map)
             return publish_view("silver", model, silver.staged_records(texts))
         case "silver_measurements":
-            refresh_silver(
-                warehouse,
-                records,
-                ledger,
-                full_refresh=options.full_refresh,
-                field_map=options.field_map,
-                strict=options.strict,
-            )
             return publish_view("silver", "measurements", warehouse.measurements.read())
         case "site_summary":
             return publish_view("silver", model, silver.site_summary(tables["silver_measurements"]))
         case "status_daily":
             return publish_view("silver", model, silver.status_daily(tables["silver_measurements"]))
-        case "hourly_facts":
-            refresh_facts(
-                warehouse,
-                tables["silver_measurements"],
-                warehouse.silver_batches.read(),
-                full_refresh=options.full_refresh,
-                excluded_files=options.excluded_files,
-            )
-            return publish_view("gold", model, warehouse.facts.read())
         case _:
-            refresh_daily(warehouse, [model])
             return publish_view("gold", model, warehouse.gold_table(model).read())
 
 
@@ -163,10 +178,9 @@ def _report(warehouse: Warehouse, results: Sequence[Row]) -> BuildReport:
         columns = dict(zip(StructType.fromDDL(schema).names, zip(*rows)))
         return warehouse.spark.createDataFrame(pa.table(columns), schema)
 
-    models = [model for _, step in STEPS for model in step]
     return BuildReport(
         models=table(
-            [(model, state(model), sizes.get(model), failures.get(model)) for model in models],
+            [(model, state(model), sizes.get(model), failures.get(model)) for model in MODELS],
             "model string, state string, n_rows bigint, n_failed_tests bigint",
         ),
         tests=table(

@@ -79,9 +79,9 @@ def refresh_silver(
             table.sync_columns(rows.schema)
             table.append(rows, run.part)
 
-    measurements, unreadable = sort_records(
-        run.pending.only(records), run.pending.only(ledger), field_map, strict
-    )
+    if not run.from_scratch:
+        records, ledger = run.pending.only(records), run.pending.only(ledger)
+    measurements, unreadable = sort_records(records, ledger, field_map, strict)
     side_by_side(
         warehouse.spark,
         partial(store, warehouse.measurements, measurements.withColumn("added_in_run", F.lit(run.number))),

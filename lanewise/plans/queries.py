@@ -95,7 +95,7 @@ def backfill_date_range(
     repair.backfill(warehouse, measurements, first, last)
     return warehouse.facts.read().selectExpr(
         *MEASUREMENT_KEY,
-        *("record_id", "measure_date", "flow", "speed", "quality_status"),
+        "record_id", "measure_date", "flow", "speed", "quality_status",
         f"{repair.in_range(first, last)} AS backfilled",
     )
 

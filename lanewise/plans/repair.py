@@ -70,7 +70,7 @@ def withdraw_batches(
         "old_record_id",
         "IF(record_id IS NULL, 'removed', 'restored') AS outcome",
         "record_id AS new_record_id",
-        *("flow", "speed", "quality_status"),
+        "flow", "speed", "quality_status",
     )
 
 

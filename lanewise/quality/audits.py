@@ -21,7 +21,7 @@ def duplicate_grain_report(measurements: DataFrame) -> DataFrame:
     records = checkpoint(
         measurements.selectExpr(
             *PLANNED_GRAIN,
-            *("batch_id", "site_index", "struct(flow_raw, speed_raw) AS reading"),
+            "batch_id", "site_index", "struct(flow_raw, speed_raw) AS reading",
             f"{key_hash(PLANNED_GRAIN)} AS grain_hash",
         )
     )
@@ -64,7 +64,7 @@ def layer_reconciliation(records: DataFrame, ledger: DataFrame) -> DataFrame:
         .fillna(0, ["n_raw", *fates])
         .selectExpr("*", "IF(status = 'loaded', 0, n_raw) AS n_hidden")
         .selectExpr(
-            *("batch_id", "status", "n_raw", "n_hidden", "n_quarantined", "n_test"),
+            "batch_id", "status", "n_raw", "n_hidden", "n_quarantined", "n_test",
             "n_raw - n_hidden - n_quarantined - n_test - n_current AS n_superseded",
             "n_current",
         )
@@ -100,7 +100,7 @@ def request_completeness(requests: DataFrame, measurements: DataFrame) -> DataFr
         ordered.join(days(present.where("in_gold"), "available", "site_id"), "site_id", "left")
         .join(days(present, "delivered", "request_id", "site_id"), ["request_id", "site_id"], "left")
         .selectExpr(
-            *("request_id", "site_id", "datediff(last_day, first_day) + 1L AS days_ordered"),
+            "request_id", "site_id", "datediff(last_day, first_day) + 1L AS days_ordered",
             *map(in_order, ("delivered", "available")),
         )
         .selectExpr("*", "days_delivered = days_ordered AS fulfilled")

@@ -92,8 +92,8 @@ def stream_error_alerts(
             )
         )
         .selectExpr(
-            *("site_id", "window.start AS window_start", "window.end AS window_end"),
-            *("n_records", "n_bad", "n_bad / n_records AS bad_share"),
+            "site_id", "window.start AS window_start", "window.end AS window_end",
+            "n_records", "n_bad", "n_bad / n_records AS bad_share",
             f"{month_start('CAST(window.start AS date)')} AS month_start",
         )
     )

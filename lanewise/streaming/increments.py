@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.session import job_folder, task_count
+from lanewise.session import job_folder
 from lanewise.sources.warehouse import Warehouse
 
 
@@ -22,7 +22,7 @@ def replay(rows: DataFrame, schema: str, increments: int) -> DataFrame:
     """A stored table as a stream that delivers all its rows over several increments."""
     spark = rows.sparkSession
     folder = job_folder(spark, "replay")
-    rows_per_file = math.ceil(rows.count() / (increments * task_count(spark)))
+    rows_per_file = math.ceil(rows.count() / (increments * spark.sparkContext.defaultParallelism))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
     return file_stream(spark, folder, schema, max(math.ceil(n_files / increments), 1))

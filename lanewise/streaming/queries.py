@@ -26,7 +26,7 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = replay(uploads, schemas.UPLOADS, INCREMENTS)
     bronze.stream_exports(warehouse, folder, arrivals, requests=data.requests).awaitTermination()
     return warehouse.ledger.read().selectExpr(
-        *("object_key", "file_name", "checksum_sha256", "status"),
+        "object_key", "file_name", "checksum_sha256", "status",
         "IF(status = 'loaded', rows_loaded, NULL) AS rows_loaded",
         "error_message IS NOT NULL AS has_error",
     )

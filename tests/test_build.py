@@ -95,6 +95,9 @@ def test_a_day_at_the_command_line(spark, warehouse, tmp_path, capsys):
     assert total_flow(tmp_path / "after") == [("A", 100)]
     assert run("archive") == run("compact") == run("audit") == 0
 
+    assert run("sql", "SELECT concat('flow=', int(flow_sum)) FROM gold_daily_total") == 0
+    assert "flow=100" in capsys.readouterr().out
+
     (folder / "empty.csv").touch()
     assert run("ingest", folder, "--delimiter", ";") == 1
     assert "The file has no header." in capsys.readouterr().out

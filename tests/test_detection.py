@@ -35,8 +35,8 @@ def test_a_jam_is_traced_to_where_it_began(spark):
     register = frame(spark, [place for place, _ in slow_hours] * 2, SITE_VERSIONS)
     assert tuples(
         congestion_spread(hours(spark, payloads), register),
-        *("hour(jam_start)", "origin_site_id", "hour(jam_end)", "n_sites", "n_site_hours"),
-        *("round(spread_m)", "farthest_site_id", "hours_to_farthest"),
+        "hour(jam_start)", "origin_site_id", "hour(jam_end)", "n_sites", "n_site_hours",
+        "round(spread_m)", "farthest_site_id", "hours_to_farthest",
     ) == [
         (7, "head", 11, 3, 6, 2_000, "tail", 3),
         *((8, name, 9, 1, 1, 0, name, 0) for name in ("far away", "misplaced", "oncoming", "unregistered")),

@@ -72,18 +72,20 @@ def test_imputed_speeds_beat_the_series_mean(sample_hours):
     usable = to_pandas(sample_hours.where("flow_usable"))
     returned = ~usable.speed_usable | usable.record_id.str.startswith(("0", "1"))
     training = usable.assign(known=usable.speed.mask(returned)).groupby(KEY).known
-    wanted = usable.assign(baseline=training.transform("mean"))[returned & (training.transform("count") >= 48)]
+    usable["baseline"] = training.transform("mean")
+    wanted = usable[returned & (training.transform("count") >= 48)]
 
     estimated = to_pandas(speed.speed_imputation(sample_hours))
     both = estimated.merge(wanted, on=[*KEY, "period_start"], validate="1:1")
     assert len(estimated) == len(wanted) == len(both)
     assert (both.role == "test").equals(both.speed_usable) and (both.estimated_speed >= 0).all()
-    error, baseline = (((both[guess] - both.actual_speed) ** 2).sum() for guess in ("estimated_speed", "baseline"))
-    assert error <= 0.7 * baseline
+    squares = both[["estimated_speed", "baseline"]].sub(both.actual_speed, axis=0).pow(2).sum()
+    assert squares.estimated_speed <= 0.7 * squares.baseline
 
 
 def test_imputation_never_sees_the_speeds_it_estimates(awkward_hours):
-    tampered = awkward_hours.withColumn("speed", F.expr(f"IF(speed_usable AND NOT {speed.HELD_OUT}, speed, 1)"))
+    is_training = f"speed_usable AND NOT {speed.HELD_OUT}"
+    tampered = awkward_hours.withColumn("speed", F.expr(f"IF({is_training}, speed, 1)"))
     honest = checkpoint(speed.speed_imputation(awkward_hours).drop("actual_speed"))
     assert honest.where("estimated_speed BETWEEN 0 AND 200").count() == honest.count() > 0
     assert_same_rows(speed.speed_imputation(tampered).drop("actual_speed"), honest)

@@ -107,7 +107,8 @@ def test_components_of_a_shuffled_chain_a_hub_and_random_edges(spark):
 def test_nearby_pairs(spark, latitude):
     chance = random.Random(3)
     points = numbered_points(latitude, [(chance.uniform(0, 9e3), chance.uniform(0, 9e3)) for _ in range(150)])
-    found = spatial.nearby_pairs(frame(spark, points, POINTS), "id", 2_000, NETWORK_AREA)
+    placed = spatial.with_search_cells(frame(spark, points, POINTS), 2_000, NETWORK_AREA)
+    found = spatial.nearby_pairs(placed, "id", 2_000)
     assert tuples(found, "a.id", "b.id") == pairs_within(points, 2_000)
 
 
@@ -124,7 +125,9 @@ def crowded_lines(chance: random.Random) -> list[tuple]:
     ] + [(0, 0)] * 200
 
 
-@pytest.mark.parametrize(("latitude", "layout"), [(50.0, scattered), (53.9, scattered), (52.0, crowded_lines)])
+@pytest.mark.parametrize(
+    ("latitude", "layout"), [(50.0, scattered), (53.9, scattered), (52.0, crowded_lines)]
+)
 def test_chained_places(spark, latitude, layout):
     points = numbered_points(latitude, layout(random.Random(4)))
     expected = smallest_reachable(range(len(points)), pairs_within(points, 100))
