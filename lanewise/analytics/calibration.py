@@ -12,92 +12,66 @@ from lanewise.models.sites import with_version_of_the_day
 from lanewise.operators.lineage import checkpoint
 
 _MIN_HOURS_PER_DAY = 12
-# With fewer sites, the network's level would follow the very sensor that is being judged.
-_MIN_NETWORK_SITES = 3
+# With fewer sites, the network's level would follow the very sensors that are being judged.
+_MIN_NETWORK_SITES = 8
+# The road explains a jump only by changing within this many days of it.
+_ROAD_DAYS = 14
 # Day-to-day noise is taken to be at least one percent, so that a perfect fit has a finite score.
 _MIN_VARIANCE = 1e-4
 
 
 def sensor_level_shifts(
-    hours: DataFrame,
-    register: DataFrame,
-    min_change: float = 0.15,
-    min_days: int = 4,
-    min_score: float = 5,
+    hours: DataFrame, register: DataFrame, min_change: float = 0.15, min_days: int = 4, min_score: float = 6
 ) -> DataFrame:
-    """At most one row per series: its strongest ``jump`` or ``drift``.
+    """A ``verdict`` on every series with enough days: jump, drift, traffic or steady.
 
     A day's level is its flow against the series' own habit, net of the network's level that
-    day. The best single step, with ``min_days`` on each side, competes with a straight line.
-    The winner is reported if its t-statistic reaches ``min_score`` and it exceeds, by
-    ``min_change``, what other sites on the same road did. ``level_ratio`` is the new level
-    over the old, and ``register_changed`` tells whether the site's equipment or lane count
-    changed on ``shift_date``.
-    """
-    series = f"PARTITION BY {', '.join(SERIES)}"
-    earlier = f"{series} ORDER BY measure_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    day. The best single step in those levels, with ``min_days`` on each side, competes with a
+    straight line. The series is ``steady`` unless the winner changes the level by ``min_change``
+    with a t-statistic of ``min_score``. If other sites on its road changed along, that is real
+    ``traffic``; otherwise the ``jump`` or ``drift`` points to miscalibration.
 
-    def step(value: str) -> str:
-        later = ratio(
-            f"sum({value}) OVER ({series}) - sum({value}) OVER ({earlier})",
-            f"count({value}) OVER ({series}) - count({value}) OVER ({earlier})",
-        )
-        return f"{later} - avg({value}) OVER ({earlier})"
-
-    splits = _daily_levels(hours, register).select(
-        "*",
-        *named(
-            n=f"count(*) OVER ({series})",
-            n_before=f"count(*) OVER ({earlier})",
-            step=step("level"),
-            road_step=step("road_level"),
-            refitted=f"NOT fitting <=> lag(fitting) OVER ({series} ORDER BY measure_date)",
-        ),
-    )
-    gain = "pow(step, 2) * n_before * (n - n_before) / n"
-    candidate = f"struct({gain} AS gain, measure_date, step, road_step, refitted)"
-    span = "(max(day) - min(day))"
-    fits = splits.groupBy(*SERIES).agg(
-        *named(
-            n_days="count(*)",
-            first_date="min(measure_date)",
-            last_date="max(measure_date)",
-            squares="var_pop(level) * count(*)",
-            jump=f"max(IF(least(n_before, n - n_before) >= {min_days}, {candidate}, NULL))",
-            line_gain=ratio("pow(regr_sxy(level, day), 2)", "regr_sxx(level, day)"),
-            rise=f"regr_slope(level, day) * {span}",
-            road_rise=f"regr_slope(road_level, day) * {span}",
-        )
-    )
-    best = "greatest(jump.gain, line_gain)"
-    variance = f"greatest({ratio(f'squares - {best}', 'n_days - 2')}, {_MIN_VARIANCE})"
-    shifts = (
-        fits.where("jump IS NOT NULL")
-        .selectExpr("*", "jump.gain >= line_gain AS is_jump", f"sqrt({best} / {variance}) AS score")
+    ``level_ratio`` is the new level over the old and ``road_ratio`` the same for those other
+    sites. ``register_changed`` marks a jump on the day that equipment or lane count changed.
+    """
+    threshold = math.log1p(min_change)
+    gain = "greatest(jump.gain, line_gain)"
+    variance = f"greatest({ratio(f'squares - {gain}', 'n_days - 2')}, {_MIN_VARIANCE})"
+    verdict = f"""
+        CASE WHEN score < {min_score} OR abs(change) < {threshold} THEN 'steady'
+             WHEN abs(change) - sign(change) * road_change < {threshold} THEN 'traffic'
+             WHEN is_jump THEN 'jump'
+             ELSE 'drift' END
+    """
+    return (
+        _steps_and_lines(_daily_levels(hours, register), min_days)
+        .selectExpr("*", "jump.gain >= line_gain AS is_jump", f"sqrt({gain} / {variance}) AS score")
         .selectExpr(
             "*",
             "IF(is_jump, jump.step, rise) AS change",
             "IF(is_jump, jump.road_step, road_rise) AS road_change",
         )
-    )
-    unshared = "abs(change) - greatest(sign(change) * road_change, 0)"
-    return shifts.where(f"score >= {min_score} AND {unshared} >= {math.log1p(min_change)}").selectExpr(
-        *SERIES,
-        "IF(is_jump, 'jump', 'drift') AS kind",
-        "IF(is_jump, jump.measure_date, first_date) AS shift_date",
-        "last_date", "n_days", "exp(change) AS level_ratio", "exp(road_change) AS road_ratio",
-        "score", "is_jump AND jump.refitted AS register_changed",
+        .selectExpr("*", f"{verdict} AS verdict")
+        .selectExpr(
+            *SERIES, "first_date", "last_date", "n_days", "verdict",
+            "IF(verdict = 'steady', NULL, IF(is_jump, jump.measure_date, first_date)) AS shift_date",
+            "exp(change) AS level_ratio", "exp(road_change) AS road_ratio", "score",
+            "verdict = 'jump' AND jump.refitted AS register_changed",
+        )
     )
 
 
 def _daily_levels(hours: DataFrame, register: DataFrame) -> DataFrame:
-    """Per series and date, in logarithms: its ``level`` and that of its road's other sites."""
+    """Per series and date, in logarithms: its ``level`` and that of its road's other sites.
+
+    A day's level is the median over its hours, so a spike or a stuck spell doesn't move it.
+    """
     days = checkpoint(
-        with_peer_keys(hours.where("flow_usable"))
-        .selectExpr("*", f"avg(double(flow)) OVER ({PEERS}) AS habit")
+        with_peer_keys(hours.where("flow_usable AND flow > 0"))
+        .selectExpr("*", f"ln(flow) - avg(ln(flow)) OVER ({PEERS}) AS above_habit")
         .groupBy(*SERIES, "measure_date")
-        .agg(*named(n_hours="count(*)", own=f"ln({ratio('sum(flow)', 'sum(habit)')})"))
-        .where(f"n_hours >= {_MIN_HOURS_PER_DAY} AND own IS NOT NULL")
+        .agg(*named(n_hours="count(*)", own="median(above_habit)"))
+        .where(f"n_hours >= {_MIN_HOURS_PER_DAY}")
     )
     site_levels = days.groupBy("site_id", "measure_date").agg(*named(site="avg(own)"))
     site_days = checkpoint(
@@ -117,3 +91,39 @@ def _daily_levels(hours: DataFrame, register: DataFrame) -> DataFrame:
         f"{ratio('road_sum - site', 'road_sites - 1')} - network AS road_level",
         "struct(equipment, lane_count) AS fitting",
     )
+
+
+def _steps_and_lines(levels: DataFrame, min_days: int) -> DataFrame:
+    """Per series, the best ``jump`` and the line, each with the sum of squares that it explains."""
+    series = f"PARTITION BY {', '.join(SERIES)}"
+    in_order = f"{series} ORDER BY measure_date"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+    def road_mean(first: str, last: str) -> str:
+        return f"avg(road_level) OVER ({in_order} RANGE BETWEEN {first} AND {last})"
+
+    road_before = road_mean(f"{_ROAD_DAYS} PRECEDING", "1 PRECEDING")
+    road_after = road_mean("CURRENT ROW", f"{_ROAD_DAYS - 1} FOLLOWING")
+    splits = levels.select(
+        "*",
+        *named(
+            n=f"count(*) OVER ({series})",
+            n_before=f"count(*) OVER ({earlier})",
+            above_before=f"avg(level) OVER ({series}) - avg(level) OVER ({earlier})",
+            road_step=f"{road_after} - {road_before}",
+            refitted=f"NOT fitting <=> lag(fitting) OVER ({in_order})",
+        ),
+    ).selectExpr("*", "above_before * n / (n - n_before) AS step")
+    gain = "pow(step, 2) * n_before * (n - n_before) / n"
+    candidate = f"struct({gain} AS gain, measure_date, step, road_step, refitted)"
+    fits = named(
+        n_days="count(*)",
+        first_date="min(measure_date)",
+        last_date="max(measure_date)",
+        squares="var_pop(level) * count(*)",
+        jump=f"max(IF(least(n_before, n - n_before) >= {min_days}, {candidate}, NULL))",
+        line_gain=ratio("pow(regr_sxy(level, day), 2)", "regr_sxx(level, day)"),
+        rise="regr_slope(level, day) * (max(day) - min(day))",
+        road_rise="regr_slope(road_level, day) * (max(day) - min(day))",
+    )
+    return splits.groupBy(*SERIES).agg(*fits).where("jump IS NOT NULL")

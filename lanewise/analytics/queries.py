@@ -120,6 +120,6 @@ def neighbour_flow_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lasting jumps or drift in flow that point to miscalibration."""
+    """Per series, whether its flow shows a lasting jump or drift that points to miscalibration."""
     data = Layers(spark, data_dir)
     return calibration.sensor_level_shifts(data.total_hours(), data.site_versions)

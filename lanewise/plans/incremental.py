@@ -35,7 +35,8 @@ class Run:
         self.number = number or record.notes.get("run", 0) + 1
         self.from_scratch = not record.parts
         # Stays the same until a run finishes, so a repeated run replaces what a stopped one left.
-        self.part = f"run-after-{record.number}"
+        self._n_finished = record.notes.get("n_finished", 0)
+        self.part = f"after-{self._n_finished}-runs"
         pending = batches.select("batch_id")
         if not self.from_scratch:
             pending = pending.join(done.read(), "batch_id", "left_anti")
@@ -49,7 +50,7 @@ class Run:
 
     def finish(self) -> None:
         """Record the batches as done."""
-        self._done.append(self.pending.rows, run=self.number)
+        self._done.append(self.pending.rows, run=self.number, n_finished=self._n_finished + 1)
 
 
 def refresh_silver(

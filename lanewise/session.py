@@ -39,8 +39,10 @@ def tune(spark: SparkSession) -> SparkSession:
     They only change how work is divided over tasks, never a result.
     """
     defaults = {
-        # Payloads compress twentyfold and are dear to parse: a small split is worth a task.
-        "spark.sql.files.openCostInBytes": "128k",
+        # Payloads are dear to parse and compress twentyfold, copies far more. Many small
+        # splits keep one task from getting most of the rows.
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.files.minPartitionNum": str(8 * spark.sparkContext.defaultParallelism),
         # A small shuffle may still write a file for each of hundreds of dates.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         # A hot join key is split even when the next step then needs a shuffle of its own.

@@ -4,11 +4,13 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise.analytics import queries
 from lanewise.analytics.calibration import sensor_level_shifts
 from lanewise.analytics.congestion import congestion_spread
 from lanewise.functions.geo import METRES_PER_DEGREE
+from lanewise.models.layers import Layers
 from lanewise.sources.schemas import SITE_VERSIONS
 from tests.builders import HOUR, MONDAY, frame, hours, reading, site, tuples
 
@@ -83,8 +85,28 @@ def test_shifts_of_one_sensor_are_told_from_shifts_in_traffic(spark):
     register += [site("refitted", 2, road_number="W2", equipment="radar", valid_from=date(2025, 1, 20))]
 
     found = sensor_level_shifts(hours(spark, payloads), frame(spark, register, SITE_VERSIONS))
-    assert tuples(found, "site_id", "kind", "shift_date", "level_ratio", "register_changed") == [
+    assert tuples(found.where("verdict IN ('steady', 'traffic')"), "site_id", "verdict") == [
+        *((f"diverted{n}", "traffic") for n in range(3)),
+        ("slight", "steady"),
+        *((f"steady{n}", "steady") for n in range(8)),
+    ]
+    suspects = found.where("verdict NOT IN ('steady', 'traffic')")
+    assert tuples(suspects, "site_id", "verdict", "shift_date", "level_ratio", "register_changed") == [
         ("drifts", "drift", date(2025, 1, 6), pytest.approx(0.5, abs=0.05), False),
         ("jumps", "jump", date(2025, 1, 20), pytest.approx(1.4, abs=0.05), False),
         ("refitted", "jump", date(2025, 1, 20), pytest.approx(0.6, abs=0.05), True),
     ]
+
+
+def test_jumps_planted_in_the_sample_data_are_found(spark, sample_dir, sample_sql):
+    longest = sample_sql.query("""
+        SELECT site_id, quantile_disc(measure_date, 0.6) AS since FROM site_flows
+        GROUP BY site_id ORDER BY count(*) DESC LIMIT 3
+    """).to_pylist()
+    planted = {row["site_id"]: row["since"] for row in longest}
+    is_off = " OR ".join(f"site_id = '{name}' AND measure_date >= '{day}'" for name, day in planted.items())
+    data = Layers(spark, sample_dir)
+    miscalibrated = data.total_hours().withColumn("flow", F.expr(f"IF({is_off}, 0.6, 1) * flow"))
+
+    found = sensor_level_shifts(miscalibrated, data.site_versions).where("verdict IN ('jump', 'drift')")
+    assert set(tuples(found, "site_id", "shift_date")) == set(planted.items())

@@ -74,6 +74,19 @@ def test_silver_takes_each_batch_once_through_stops(warehouse, history, measured
     assert warehouse.quarantine.read().isEmpty()
 
 
+def test_compacting_after_a_stopped_run_doubles_nothing(warehouse, history, measured, stop_before):
+    records, ledger = history
+    for batch_id in ("first", "second"):
+        refresh_silver(warehouse, records, of(ledger, batch_id))
+    stop_before("silver/batches")
+    with pytest.raises(Stopped):
+        refresh_silver(warehouse, records, ledger)
+    for table in warehouse.tables():
+        table.compact()
+    refresh_silver(warehouse, records, ledger)
+    assert_same_rows(warehouse.measurements.read().drop("added_in_run"), measured)
+
+
 def test_an_old_batch_never_comes_back(warehouse, measured):
     refresh_gold(warehouse, measured, "second")
     before = warehouse.facts.version().number
