@@ -1,6 +1,7 @@
 """The command line. It exits with 1 if a file was rejected or a data test failed."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import fields
@@ -16,6 +17,7 @@ from lanewise.jobs import ready_made
 from lanewise.metrics.catalog import METRIC_SETS, InvalidRequest
 from lanewise.metrics.explore import DASHBOARD_ROWS, explore
 from lanewise.models.fields import FIELD_MAP, TEST_FILES
+from lanewise.models.silver import UnreadableText
 from lanewise.plans.build import BuildOptions, BuildReport, build, load_and_build, publish_views
 from lanewise.plans.repair import backfill, withdraw_batches
 from lanewise.session import build_session
@@ -30,10 +32,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit code."""
     parser = _parser()
     args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("lanewise").setLevel(logging.INFO)
     try:
         return args.command(spark or build_session(), args) or 0
     except InvalidRequest as problem:
         parser.error(str(problem))
+    except (UnreadableText, FileNotFoundError) as problem:
+        parser.exit(1, f"{problem}\n")
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +155,7 @@ def _building(args: Namespace) -> BuildOptions:
 
 
 def _tell_load(report: LoadReport) -> int:
-    print(", ".join(f"{count} {outcome}" for outcome, count in report.counts.items()))
+    print(f"Files: {report}")
     if not report.succeeded:
         report.rejected.select("object_key", "outcome", "error").show(truncate=False)
     return int(not report.succeeded)

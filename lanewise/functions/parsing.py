@@ -121,4 +121,5 @@ def json_object(text: str, schema: str) -> str:
     Text that is not a JSON object yields no values.
     """
     closed = rf"endswith({text}, '}}') OR {text} RLIKE r'\}}[ \t\r\n]+\z'"
-    return f"from_json(IF({closed}, {text}, NULL), {schema}, map('allowSingleQuotes', 'false'))"
+    options = f"map('allowSingleQuotes', 'false', 'maxStringLen', '{2**31 - 1}')"
+    return f"from_json(IF({closed}, {text}, NULL), {schema}, {options})"

@@ -5,6 +5,7 @@ Readers look at loaded batches alone, so a load may stop anywhere: the next one
 unfinished batches in the ledger and adds what is missing.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from lanewise.operators.lineage import checkpoint, checkpoint_with_totals
 from lanewise.sources import csv_exports, landing
 from lanewise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 ACCEPTED = ("loaded", "resumed")
 REJECTED = ("short_read", "conflict", "refused", "failed")
 OUTCOMES = (*ACCEPTED, "skipped", *REJECTED)
@@ -55,6 +58,9 @@ class LoadReport:
     files: DataFrame
     counts: dict[str, int]
 
+    def __str__(self) -> str:
+        return ", ".join(f"{count} {outcome}" for outcome, count in self.counts.items() if count) or "none"
+
     @property
     def rejected(self) -> DataFrame:
         """The files that could not be loaded, each with its ``error``."""
@@ -68,8 +74,7 @@ class LoadReport:
     def raise_if_rejected(self) -> None:
         """Raise ``FilesRejected`` unless every file is now loaded."""
         if not self.succeeded:
-            tally = ", ".join(f"{self.counts[name]} {name}" for name in REJECTED if self.counts[name])
-            raise FilesRejected(f"Not all files were loaded: {tally}.")
+            raise FilesRejected(f"Not all files were loaded: {self}.")
 
 
 class Load:
@@ -98,6 +103,7 @@ class Load:
         self.register()
         self.store()
         self.settle()
+        log.log(logging.INFO if self._report.succeeded else logging.WARNING, "Files: %s", self._report)
         return self._report
 
     def register(self) -> None:

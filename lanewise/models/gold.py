@@ -15,6 +15,7 @@ from lanewise.models.fields import (
     TOTAL_CATEGORY,
     VERSION_ORDER,
 )
+from lanewise.models.silver import RECORD_ID
 from lanewise.operators.ranking import latest
 
 IS_TOTAL = f"(vehicle_category <=> '{TOTAL_CATEGORY}')"
@@ -38,14 +39,15 @@ def hourly_facts(
 def as_facts(measurements: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give measurements the fact table's columns.
 
-    What follows from the key is derived here, after versions are ranked. It then stays out of
-    the shuffle, and filters on it can move ahead of the ranking.
+    What follows from key and version is derived here, after the ranking. It then stays out of
+    the shuffle, and filters on the key can move ahead of the ranking.
     """
     key = ", ".join(f"CAST({column} AS string)" for column in MEASUREMENT_KEY)
     minutes = f"{seconds_between('period_start', 'period_end')} / 60"
     return measurements.selectExpr(
         f"md5(to_json(array({key}))) AS natural_key",
-        "record_id", "batch_id", "source_row_number", "object_key", "file_name", "batch_time",
+        f"{RECORD_ID} AS record_id",
+        "batch_id", "source_row_number", "object_key", "file_name", "batch_time",
         "site_id", "site_index", "period_start", "period_end",
         "CAST(period_start AS date) AS measure_date",
         "CAST(hour(period_start) AS smallint) AS measure_hour",

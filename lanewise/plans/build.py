@@ -1,5 +1,6 @@
 """Building and testing all silver and gold models, from the sources or from a landing folder."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
@@ -18,6 +19,8 @@ from lanewise.quality.suite import SUITE, run_suite
 from lanewise.session import side_by_side
 from lanewise.sources.warehouse import Warehouse, publish_view
 
+log = logging.getLogger(__name__)
+
 SOURCES = ("ingestion_batches", "raw_records")
 
 # Each step names what it reads and the models that it builds from that.
@@ -84,6 +87,8 @@ def build(
         tables.update(zip(models, side_by_side(warehouse.spark, *built)))
         results += _test(tables, models)
     report = _report(warehouse, results)
+    if not report.succeeded:
+        log.warning("Data tests failed on %s", ", ".join(report.failed_tables))
     warehouse.test_results.append(
         report.tests.selectExpr("current_timestamp() AS tested_at", "*").coalesce(1)
     )

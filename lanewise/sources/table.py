@@ -13,6 +13,7 @@ writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
@@ -25,6 +26,8 @@ from lanewise.operators.lineage import checkpoint, checkpoint_with_totals
 from lanewise.operators.upsert import ColumnChanges, column_changes, conform, upsert
 from lanewise.sources.folder import Folder
 
+log = logging.getLogger(__name__)
+
 NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 SMALL_PART_BYTES = 128 * 1024 * 1024
 
@@ -225,6 +228,8 @@ class Table:
         version = Version(base.number + 1, schema.jsonValue(), parts, notes)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._last_written = version
+        n_new = len(parts.items() - base.parts.items())
+        log.info("%s: version %d, %d of %d parts new", self._folder.path, version.number, n_new, len(parts))
 
 
 def on_dates(column: str, parts: Collection[str]) -> str:

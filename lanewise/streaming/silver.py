@@ -28,6 +28,7 @@ def stream_measurements(
 
     A stream-stream join would keep every record in its state for ever, and a large batch in
     one partition. Here only records that still wait for their batch are kept, in a table.
+    The stream takes the place of ``refresh_silver``; a warehouse uses one or the other.
     """
     both = records.selectExpr("struct(*) AS record").unionByName(
         loaded_batches(ledger).selectExpr("struct(*) AS batch"), allowMissingColumns=True
