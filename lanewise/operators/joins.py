@@ -1,6 +1,7 @@
 """Joins on keys that may be null or hot, and broadcasts that are checked for size."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,14 +73,18 @@ class KeySet:
     def __bool__(self) -> bool:
         return bool(self._listed)
 
+    @cached_property
+    def _join_side(self) -> DataFrame:
+        return broadcast_if_small(self.rows)
+
     def only(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` whose key is in the set."""
         if len(self._listed) <= MAX_LISTED_KEYS:
             return table.where(one_of(self.column, self._listed))
-        return table.join(broadcast_if_small(self.rows), self.column, "left_semi")
+        return table.join(self._join_side, self.column, "left_semi")
 
     def others(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` whose key is not in the set."""
         if len(self._listed) <= MAX_LISTED_KEYS:
             return table.where(f"NOT {one_of(self.column, self._listed)}")
-        return table.join(broadcast_if_small(self.rows), self.column, "left_anti")
+        return table.join(self._join_side, self.column, "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from lanewise.ingest.loader import LoadReport, ingest_folder
 from lanewise.models import silver
 from lanewise.models.fields import FIELD_MAP, TEST_FILES
-from lanewise.plans.incremental import DAILY_MODELS, refresh_daily, refresh_facts, refresh_silver
+from lanewise.plans.incremental import DAILY_MODELS, from_silver, refresh_daily, refresh_facts, refresh_silver
 from lanewise.quality.checks import Rule, Tables
 from lanewise.quality.suite import SUITE, run_suite
 from lanewise.session import side_by_side
@@ -130,7 +130,7 @@ def _build_model(model: str, warehouse: Warehouse, tables: Tables, options: Buil
     elif model == "hourly_facts":
         refresh_facts(
             warehouse,
-            tables["silver_measurements"],
+            from_silver(tables["silver_measurements"]),
             warehouse.silver_batches.read(),
             full_refresh=options.full_refresh,
             excluded_files=options.excluded_files,

@@ -20,6 +20,21 @@ from lanewise.session import side_by_side
 from lanewise.sources.table import Table, on_dates
 from lanewise.sources.warehouse import Warehouse
 
+# Gives all the measurements of a set of batches.
+MeasurementSource = Callable[[KeySet], DataFrame]
+
+
+def from_raw(
+    records: DataFrame, ledger: DataFrame, field_map: Mapping[str, str] = FIELD_MAP
+) -> MeasurementSource:
+    """Measurements straight from raw records. Only the batches asked for are parsed."""
+    return lambda batches: silver.measurements(batches.only(records), batches.only(ledger), field_map)
+
+
+def from_silver(measurements: DataFrame) -> MeasurementSource:
+    """Measurements from a stored silver table."""
+    return lambda batches: batches.only(measurements)
+
 
 class Run:
     """The batches that a table has yet to take in, going by its record of ``done`` batches.
@@ -93,22 +108,18 @@ def refresh_silver(
 
 def refresh_facts(
     warehouse: Warehouse,
-    measurements: DataFrame,
+    source: MeasurementSource,
     batches: DataFrame,
     *,
     full_refresh: bool = False,
     run_number: int | None = None,
     excluded_files: Sequence[str] = TEST_FILES,
 ) -> None:
-    """Merge those of ``batches`` that were not merged before into the stored facts.
-
-    ``measurements`` must hold these batches whole. It may be the stored silver table or a
-    plan over raw records, in which case only the new batches are parsed.
-    """
+    """Merge those of ``batches`` that were not merged before into the stored facts."""
     run = Run(warehouse.gold_batches, batches, run_number, full_refresh)
     if not run.is_needed:
         return
-    delta = fact_rows(warehouse, run.pending.only(measurements), run.number, excluded_files)
+    delta = fact_rows(warehouse, source(run.pending), run.number, excluded_files)
     if run.from_scratch:
         warehouse.facts.replace(delta)
     else:

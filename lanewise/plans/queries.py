@@ -18,7 +18,7 @@ from lanewise.models.layers import Layers
 from lanewise.models.silver import loaded_batches
 from lanewise.plans import repair
 from lanewise.plans.build import BuildOptions, build, load_and_build
-from lanewise.plans.incremental import refresh_daily, refresh_facts, refresh_silver
+from lanewise.plans.incremental import from_raw, refresh_daily, refresh_facts, refresh_silver
 from lanewise.quality import screening
 from lanewise.sources import landing
 from lanewise.sources.dataset import Dataset
@@ -35,6 +35,11 @@ CutOffs = Sequence[str | None]
 _READING = ("record_id", "flow", "speed", "quality_status")
 
 
+def _merge_loaded(warehouse: Warehouse, data: Dataset, before: str | None = None, number: int = 1) -> None:
+    source = from_raw(data.records, data.ledger)
+    refresh_facts(warehouse, source, loaded_batches(data.ledger, before), run_number=number)
+
+
 def silver_incremental(
     spark: SparkSession, data_dir: str, cut_offs: CutOffs = (*CUT_OFFS, None)
 ) -> DataFrame:
@@ -49,19 +54,17 @@ def hourly_incremental(
     spark: SparkSession, data_dir: str, cut_offs: CutOffs = (*CUT_OFFS, None)
 ) -> DataFrame:
     """The fact table after a series of incremental runs."""
-    data, warehouse = Layers(spark, data_dir), Warehouse.fresh(spark)
-    measurements = data.measurements()
-    for before in cut_offs:
-        refresh_facts(warehouse, measurements, loaded_batches(data.ledger, before))
+    data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
+    for number, before in enumerate(cut_offs, 1):
+        _merge_loaded(warehouse, data, before, number)
     return warehouse.facts.read().drop("last_run")
 
 
 def daily_incremental(spark: SparkSession, data_dir: str, cut_offs: CutOffs = CUT_OFFS) -> DataFrame:
     """The daily totals after a series of incremental runs, with the last run to touch each."""
-    data, warehouse = Layers(spark, data_dir), Warehouse.fresh(spark)
-    measurements = data.measurements()
+    data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
     for number, before in enumerate(cut_offs, 1):
-        refresh_facts(warehouse, measurements, loaded_batches(data.ledger, before), run_number=number)
+        _merge_loaded(warehouse, data, before, number)
         refresh_daily(warehouse)
     return warehouse.daily_total.read()
 
@@ -90,9 +93,8 @@ def backfill_date_range(
 ) -> DataFrame:
     """The facts as published at an instant, after one date range is rebuilt from all batches."""
     data, warehouse = Layers(spark, data_dir), Warehouse.fresh(spark)
-    measurements = data.measurements()
-    refresh_facts(warehouse, measurements, loaded_batches(data.ledger, published_at))
-    repair.backfill(warehouse, measurements, first, last)
+    _merge_loaded(warehouse, data, published_at)
+    repair.backfill(warehouse, data.measurements(), first, last)
     return warehouse.facts.read().selectExpr(
         *MEASUREMENT_KEY,
         "record_id", "measure_date", "flow", "speed", "quality_status",
@@ -103,9 +105,8 @@ def backfill_date_range(
 def batch_retraction(spark: SparkSession, data_dir: str, faulty: str = JANUARY_BATCHES) -> DataFrame:
     """What withdrawing the batches that match a ledger condition does to the stored facts."""
     data, warehouse = Layers(spark, data_dir), Warehouse.fresh(spark)
-    measurements = data.measurements()
-    refresh_facts(warehouse, measurements, loaded_batches(data.ledger))
-    return repair.withdraw_batches(warehouse, measurements, data.ledger.where(faulty))
+    _merge_loaded(warehouse, data)
+    return repair.withdraw_batches(warehouse, data.measurements(), data.ledger.where(faulty))
 
 
 def build_with_test_gate(spark: SparkSession, data_dir: str) -> DataFrame:

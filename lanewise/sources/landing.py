@@ -6,7 +6,7 @@ from lanewise.functions.expressions import literal, named
 from lanewise.operators.lineage import checkpoint
 from lanewise.operators.ranking import latest
 from lanewise.session import job_folder, task_count
-from lanewise.sources import file_tasks
+from lanewise.sources import file_tasks, schemas
 from lanewise.sources.file_tasks import run_tasks
 from lanewise.sources.folder import Folder
 
@@ -18,16 +18,16 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     One task opens the top of the tree, and its subfolders are then listed in parallel.
     """
+    landing, tasks = literal(Folder(spark, folder).uri), task_count(spark)
 
-    def listing(folders: DataFrame, stop_at: int | str) -> DataFrame:
-        work = folders.selectExpr(f"{landing} AS landing", "folder", f"int({stop_at}) AS stop_at")
+    def listing(folders: DataFrame, stop_at: int | None) -> DataFrame:
+        work = folders.selectExpr(f"{landing} AS landing", "folder", f"int({literal(stop_at)}) AS stop_at")
         found = "subfolder string, file string, listed_bytes bigint, modified_at timestamp"
         return run_tasks(work, file_tasks.list_folder, work.columns, found)
 
-    landing, tasks = literal(Folder(spark, folder).uri), task_count(spark)
     top = checkpoint(listing(spark.sql("SELECT '' AS folder"), 4 * tasks))
     subfolders = top.where("file IS NULL").selectExpr("subfolder AS folder")
-    below = listing(subfolders.repartition(tasks, "folder"), "NULL")
+    below = listing(subfolders.repartition(tasks, "folder"), None)
     return top.where("file IS NOT NULL").select(*_LISTED).unionByName(below.select(*_LISTED))
 
 
@@ -41,10 +41,7 @@ def landed_files(
     """
     files = list_files(spark, folder)
     if uploads is None:
-        uploads = spark.sql(
-            "SELECT '' AS object_key, '' AS request_id, '' AS field_delimiter, 0L AS size_bytes,"
-            " current_timestamp() AS uploaded_at, '' AS file LIMIT 0"
-        )
+        uploads = spark.read.schema(schemas.UPLOADS).parquet().limit(0)
     described = files.join(_one_per_file(uploads), "file", "left").selectExpr(
         "coalesce(object_key, file) AS object_key",
         "request_id",

@@ -9,6 +9,7 @@ from lanewise.jobs import ready_made
 from lanewise.operators.joins import BROADCAST_SETTING
 from lanewise.operators.sequence import CROWDED_SETTING
 from lanewise.sources.csv_exports import BLOCK_SETTING
+from tests.builders import write_tables
 from tests.comparison import PlainSql, assert_same_rows
 
 JOBS = ready_made()
@@ -31,6 +32,20 @@ WITH_LARGE_ROUTE = [
     "stream_error_alerts",
 ]
 
+# These decide what to do next from counts, which may be zero.
+STEERED_BY_COUNTS = [
+    "batch_retraction",
+    "colocated_site_groups",
+    "congestion_spread",
+    "daily_incremental",
+    "data_error_classifier",
+    "profile_clusters",
+    "raw_retention",
+    "site_succession",
+    "stream_error_alerts",
+    "traffic_index",
+]
+
 
 def run_selected(request, spark, folder: str) -> dict:
     """Run the jobs of a test class together; each is too small to keep the cores busy."""
@@ -49,6 +64,11 @@ def on_awkward(request, spark, awkward_dir):
     return run_selected(request, spark, awkward_dir)
 
 
+@pytest.fixture(scope="class")
+def on_nothing(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
+
+
 @pytest.fixture(scope="class")
 def as_if_large(request, spark, awkward_dir):
     session = spark.newSession()
@@ -81,6 +101,12 @@ class TestRoutesForLargeData:
         assert_same_rows(as_if_large[name].result(), awkward_sql[name])
 
 
+@pytest.mark.parametrize("name", STEERED_BY_COUNTS)
+class TestEmptyTables:
+    def test_job_returns_no_rows(self, on_nothing, name):
+        assert on_nothing[name].result().num_rows == 0
+
+
 def test_a_statement_can_stand_alone(awkward_dir, awkward_sql):
     alone = PlainSql(awkward_dir).connection.sql(plain_sql.standalone("stitched_site_history"))
     assert_same_rows(alone.to_arrow_table(), awkward_sql["stitched_site_history"])

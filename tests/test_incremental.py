@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from lanewise.models import gold, silver
-from lanewise.plans.incremental import refresh_daily, refresh_facts, refresh_silver
+from lanewise.plans.incremental import from_raw, from_silver, refresh_daily, refresh_facts, refresh_silver
 from lanewise.plans.repair import backfill, withdraw_batches
 from lanewise.sources.warehouse import Warehouse
 from tests.builders import HOUR, MONDAY, Stopped, batch, reading, sources, tuples
@@ -37,7 +37,8 @@ def of(rows, *batch_ids):
 
 
 def refresh_gold(warehouse, measured, *batch_ids, **options):
-    refresh_facts(warehouse, measured, of(measured, *batch_ids).select("batch_id").distinct(), **options)
+    batches = of(measured, *batch_ids).select("batch_id").distinct()
+    refresh_facts(warehouse, from_silver(measured), batches, **options)
     refresh_daily(warehouse)
 
 
@@ -142,5 +143,5 @@ def test_withdrawn_batches_stay_out(warehouse, history, measured):
 
     withdraw_batches(warehouse, measured, of(ledger, "second"))
     assert_gold_is_built_from(warehouse, of(measured, "first"))
-    refresh_facts(warehouse, measured, silver.loaded_batches(ledger), full_refresh=True)
+    refresh_facts(warehouse, from_raw(*history), silver.loaded_batches(ledger), full_refresh=True)
     assert tuples(warehouse.facts.read(), "batch_id") == [("first",)]

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.learning import errors, forecast, index, profiles, speed
+from lanewise.learning import errors, forecast, index, profiles, queries, speed
 from lanewise.models import gold
 from lanewise.models.fields import SERIES
 from lanewise.models.layers import Layers
@@ -45,14 +45,14 @@ def any_hours(request):
     return request.getfixturevalue(request.param)
 
 
-def test_the_forecast_beats_the_mean_of_each_hour(sample_hours):
+def test_the_forecast_beats_the_mean_of_each_hour(spark, sample_dir, sample_hours):
     usable = to_pandas(sample_hours.where("flow_usable"))
     is_test = usable.groupby(KEY).period_start.transform("max") - usable.period_start < 48 * HOUR
     usable["known"] = usable.flow.mask(is_test)
     usable["baseline"] = usable.groupby([*KEY, "measure_hour"]).known.transform("mean")
     tested = usable[is_test & (usable.groupby(KEY).known.transform("count") >= 168)]
 
-    predicted = to_pandas(forecast.flow_forecast(sample_hours))
+    predicted = to_pandas(queries.flow_forecast(spark, sample_dir))
     both = predicted.merge(tested, on=[*KEY, "period_start"], validate="1:1")
     assert len(predicted) == len(tested) == len(both) >= 500
     assert both.actual_flow.equals(both.flow) and (both.predicted_flow >= 0).all()
@@ -68,14 +68,14 @@ def test_the_forecast_never_sees_the_hours_it_predicts(awkward_hours):
     assert_same_rows(forecast.flow_forecast(tampered).drop("actual_flow"), honest)
 
 
-def test_imputed_speeds_beat_the_series_mean(sample_hours):
+def test_imputed_speeds_beat_the_series_mean(spark, sample_dir, sample_hours):
     usable = to_pandas(sample_hours.where("flow_usable"))
     returned = ~usable.speed_usable | usable.record_id.str.startswith(("0", "1"))
     training = usable.assign(known=usable.speed.mask(returned)).groupby(KEY).known
     usable["baseline"] = training.transform("mean")
     wanted = usable[returned & (training.transform("count") >= 48)]
 
-    estimated = to_pandas(speed.speed_imputation(sample_hours))
+    estimated = to_pandas(queries.speed_imputation(spark, sample_dir))
     both = estimated.merge(wanted, on=[*KEY, "period_start"], validate="1:1")
     assert len(estimated) == len(wanted) == len(both)
     assert (both.role == "test").equals(both.speed_usable) and (both.estimated_speed >= 0).all()
@@ -91,8 +91,8 @@ def test_imputation_never_sees_the_speeds_it_estimates(awkward_hours):
     assert_same_rows(speed.speed_imputation(tampered).drop("actual_speed"), honest)
 
 
-def test_the_classifier_outranks_missing_minutes(sample_hours):
-    scored = to_pandas(errors.data_error_classifier(sample_hours))
+def test_the_classifier_outranks_missing_minutes(spark, sample_dir, sample_hours):
+    scored = to_pandas(queries.data_error_classifier(spark, sample_dir))
     fifth_days = sample_hours.where("day(measure_date) IN (5, 10, 15, 20, 25, 30)")
     tested = to_pandas(fifth_days.where("flow IS NOT NULL"))
     both = scored.merge(tested, on="record_id", validate="1:1")

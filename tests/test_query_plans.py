@@ -7,6 +7,7 @@ import pytest
 
 from lanewise.jobs import ready_made
 from lanewise.operators.joins import BROADCAST_SETTING, KeySet
+from lanewise.plans.incremental import from_raw
 from lanewise.session import shared_folder
 
 # The JVM leaves longer methods to its interpreter.
@@ -65,10 +66,17 @@ def test_a_large_ledger_is_salted_and_payloads_stay_out_of_the_shuffle(awkward_d
 
 def test_a_few_batches_are_picked_in_the_raw_scan(awkward_data, plan_of):
     few = KeySet(awkward_data.ledger.where("request_id = 'r1'"), "batch_id")
-    plan = plan_of(few.only(awkward_data.measurements()))
+    plan = plan_of(from_raw(awkward_data.records, awkward_data.ledger)(few))
     assert re.search(r"raw_records.parquet\]\nPushedFilters: .*In\(batch_id, \[b1,b2\]\)", plan)
 
 
+def test_many_batches_are_also_picked_before_parsing(awkward_data, plan_of, monkeypatch):
+    monkeypatch.setattr("lanewise.operators.joins.MAX_LISTED_KEYS", 1)
+    many = KeySet(awkward_data.ledger.where("request_id = 'r1'"), "batch_id")
+    steps = operators(plan_of(from_raw(awkward_data.records, awkward_data.ledger)(many)))
+    assert not any(step.endswith("Join") for step in steps[steps.index("Generate") :])
+
+
 def test_generated_code_stays_short_enough_to_be_compiled(awkward_data, plan_of, setting):
     setting("spark.sql.adaptive.enabled", False)
     for rows in (awkward_data.measurements(), awkward_data.facts(), awkward_data.daily_total()):
