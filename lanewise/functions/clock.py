@@ -10,6 +10,11 @@ def seconds_between(start: str, end: str) -> str:
     return f"CAST({end} - {start} AS decimal(18,6))"
 
 
+def minutes_between(start: str, end: str) -> str:
+    """Minutes from one clock time to another, to six decimals and without a decimal division."""
+    return f"CAST(({end} - {start}) / 60 AS decimal(18,6))"
+
+
 def hours_between(start: str, end: str) -> str:
     """Fractional hours from one clock time to another."""
     return f"(CAST({seconds_between(start, end)} AS double) / 3600)"

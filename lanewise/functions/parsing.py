@@ -18,7 +18,7 @@ _OFFSET = r"Z|[+-](?:0\d|1[0-5]):[0-5]\d"
 _PLAIN_NUMBER = r"-?+\d{1,11}+(?:\.\d++)?+"
 _PLAIN_FLAG = r"\d"
 _PLAIN_TIME = (
-    r"2\d\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    r"2\d\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8]|(?<!02-)(?:29|30))"
     r"[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?+(?:\+0\d:00|Z)?+"
 )
 

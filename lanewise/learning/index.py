@@ -31,6 +31,7 @@ def traffic_index(days: DataFrame, iterations: int = 20, min_flow_hours: int = 2
     calendar = days.sparkSession.createDataFrame(
         dates.append_column("slot", pa.array(range(len(dates)), pa.int32()))
     )
+    # The calendar has one row per date.
     cohorts = _cohorts(cells.join(F.broadcast(calendar.select("measure_date", "slot")), "measure_date"))
     flows, factors = dates["flow"].to_pylist(), [1.0] * len(dates)
     for _ in range(iterations if flows else 0):

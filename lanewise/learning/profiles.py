@@ -45,6 +45,7 @@ def profile_clusters(hours: DataFrame, clusters: int = 5, seed: int = 0) -> Data
     mean = ", ".join(f"sum(n * shape[{hour}]) / sum(n)" for hour in range(_HOURS))
     centres = labelled.groupBy("cluster").agg(*named(centre=f"array({mean})"))
     squares = "zip_with(shape, centre, (own, mean) -> pow(own - mean, 2))"
+    # There is one centre per cluster.
     placed = labelled.join(F.broadcast(centres), "cluster").selectExpr(
         "shape", "cluster", f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS distance"
     )

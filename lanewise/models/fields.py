@@ -45,6 +45,8 @@ MEASUREMENT_KEY = (*REQUIRED_FIELDS, "lane", "vehicle_category")
 VERSION_ORDER = ("batch_time", "source_row_number", "batch_id")
 SERIES = ("site_id", "site_index", "lane")
 
+# The portal's name for all vehicles together, the trial upload that must stay out of gold,
+# and the states that a batch and a measurement can be in.
 TOTAL_CATEGORY = "anyVehicle"
 TEST_FILES = ("intensiteit_snelheid_test.csv",)
 BATCH_STATUSES = ("registered", "loading", "loaded", "failed")

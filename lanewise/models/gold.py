@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lanewise.functions import measures
-from lanewise.functions.clock import calendar_parts, seconds_between
+from lanewise.functions.clock import calendar_parts, minutes_between
 from lanewise.functions.expressions import named, one_of
 from lanewise.functions.measures import percentage
 from lanewise.models.fields import (
@@ -43,7 +43,6 @@ def as_facts(measurements: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     the shuffle, and filters on the key can move ahead of the ranking.
     """
     key = ", ".join(f"CAST({column} AS string)" for column in MEASUREMENT_KEY)
-    minutes = f"{seconds_between('period_start', 'period_end')} / 60"
     return measurements.selectExpr(
         f"md5(to_json(array({key}))) AS natural_key",
         f"{RECORD_ID} AS record_id",
@@ -51,7 +50,7 @@ def as_facts(measurements: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "site_id", "site_index", "period_start", "period_end",
         "CAST(period_start AS date) AS measure_date",
         "CAST(hour(period_start) AS smallint) AS measure_hour",
-        f"CAST({minutes} AS decimal(18,6)) AS duration_minutes",
+        f"{minutes_between('period_start', 'period_end')} AS duration_minutes",
         "period_end - period_start = INTERVAL 1 HOUR AS is_full_hour",
         "lane", "vehicle_category", f"{IS_TOTAL} AS is_total",
         "flow", "speed", "weighted_speed", "flow_obs", "speed_obs",

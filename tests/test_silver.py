@@ -42,7 +42,8 @@ SPELLINGS = {
             "2025-01-31T00:00:59.000001+01:00": datetime(2025, 1, 31, 0, 0, 59, 1),
         },
         [
-            "2025-02-29 00:00", "2025-04-31 00:00", "0000-01-01 00:00", "2025-01-01", "2025-1-1 00:00",
+            "2025-02-29 00:00", "2024-02-30 00:00", "2025-04-31 00:00", "0000-01-01 00:00",
+            "2025-01-01", "2025-1-1 00:00",
             "2025-01-01 24:00", "2025-01-01 00:00:60", "2025-01-01 00:00:00.1234567",
             "2025-01-01 00:00+16:00", "2025-01-01 00:00+0100", "2025-01-01t00:00",
         ],
