@@ -12,7 +12,7 @@ from lanewise.models.sites import with_version_of_the_day
 from lanewise.operators.lineage import checkpoint
 
 _MIN_HOURS_PER_DAY = 12
-# With fewer sites, the network's level would follow the very sensors that are being judged.
+# With fewer sites, the network's level would follow the very sensors that are being assessed.
 _MIN_NETWORK_SITES = 8
 # The road explains a jump only by changing within this many days of it.
 _ROAD_DAYS = 14

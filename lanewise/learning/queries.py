@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.learning import errors, forecast, index, profiles, speed
+from lanewise.learning import curves, errors, forecast, imputation, index, profiles
 from lanewise.models.layers import Layers
 
 
@@ -13,12 +13,12 @@ def flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_flow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How speed falls as flow rises, per series."""
-    return speed.speed_flow_curve(Layers(spark, data_dir).total_hours())
+    return curves.speed_flow_curve(Layers(spark, data_dir).total_hours())
 
 
 def speed_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated speeds for hours that lack one, and for held-out hours that test them."""
-    return speed.speed_imputation(Layers(spark, data_dir).total_hours())
+    return imputation.speed_imputation(Layers(spark, data_dir).total_hours())
 
 
 def data_error_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

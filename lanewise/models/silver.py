@@ -39,7 +39,7 @@ def field_texts(
 
     ``field_map`` maps payload keys to fields. Several keys may fill one field, for a header
     that was renamed; the first with a value counts. ``keep`` asks for extra fields or
-    further ledger columns.
+    further ledger columns. Only unreadable records keep their payload.
     """
     fields = [*CORE_FIELDS, *(name for name in keep if name in EXTRA_FIELDS)]
     wanted = dict.fromkeys([*_BATCH_COLUMNS, *(name for name in keep if name in ledger.columns)])
@@ -66,10 +66,11 @@ def _unpack(records: DataFrame, field_map: Mapping[str, str], fields: Sequence[s
         return f"coalesce({', '.join([*map(trimmed, preferred), last])})"
 
     unreadable = any_unreadable({value(field): kind for field, kind in _TYPED_FIELDS.items()})
-    return records.selectExpr("*", f"{parsed} AS ({', '.join(slots.values())})").selectExpr(
-        *records.columns,
-        *(f"{trimmed(value(field))} AS {field}_text" for field in fields),
-        f"{unreadable} AS is_unreadable",
+    texts = (f"{trimmed(value(field))} AS {field}_text" for field in fields)
+    return (
+        records.selectExpr("*", f"{parsed} AS ({', '.join(slots.values())})")
+        .selectExpr(*records.columns, *texts, f"{unreadable} AS is_unreadable")
+        .withColumn("payload", F.expr("IF(is_unreadable, payload, NULL)"))
     )
 
 

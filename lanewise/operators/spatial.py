@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +12,7 @@ from lanewise.operators.lineage import checkpoint, save_iteration
 
 # Covers the difference between the flat grid and the sphere.
 _MARGIN = 1.01
+# Two boxes with more pairs of points than this are split rather than compared.
 MAX_COMPARISONS = 4_096
 
 
@@ -96,27 +96,17 @@ def _linked_cells(placed: DataFrame, radius_m: float, cells_ahead: str) -> DataF
     pairs = boxes.selectExpr("box AS a", f"explode({cells_ahead}) AS cell").join(
         boxes.selectExpr("box AS b", "cell"), "cell"
     )
-    found, depth = [], 0
+    edges = placed.selectExpr("cell AS a", "cell AS b").limit(0)
+    depth = 0
     while True:
-        pairs, totals = save_iteration(_judged(pairs, radius_m), n="count_if(verdict = 'split')")
-        found.append(pairs.where("verdict = 'linked'").selectExpr("a.cell AS a", "b.cell AS b"))
-        found.append(_compared(pairs.where("verdict = 'compare'"), spots, radius_m))
-        edges = reduce(DataFrame.unionByName, found)
-        if not totals["n"]:
+        pairs, totals = save_iteration(_with_verdict(pairs, radius_m), n_large="count_if(verdict = 'split')")
+        linked = pairs.where("verdict = 'linked'").selectExpr("a.cell AS a", "b.cell AS b")
+        edges = edges.union(linked).union(_compared(pairs.where("verdict = 'compare'"), spots, radius_m))
+        if not totals["n_large"]:
             return edges
-        found = [checkpoint(edges.distinct())]
-        undecided = (
-            pairs.where("verdict = 'split'")
-            .selectExpr("a.cell AS a", "b.cell AS b", "a.id AS in_a", "b.id AS in_b")
-            .join(found[0], ["a", "b"], "left_anti")
-            .select("in_a", "in_b")
-        )
         depth += 1
-        spots = _spots(placed, depth)
-        boxes = _boxes(spots)
-        pairs = undecided.join(boxes.selectExpr("parent AS in_a", "box AS a"), "in_a").join(
-            boxes.selectExpr("parent AS in_b", "box AS b"), "in_b"
-        )
+        edges, spots = checkpoint(edges.distinct()), _spots(placed, depth)
+        pairs = _split(pairs.where("verdict = 'split'"), edges, _boxes(spots))
 
 
 def _spots(placed: DataFrame, depth: int) -> DataFrame:
@@ -132,6 +122,7 @@ def _spots(placed: DataFrame, depth: int) -> DataFrame:
 
 
 def _boxes(spots: DataFrame) -> DataFrame:
+    """A struct ``box`` per box, with its number of spots, one sample of them, and their bounds."""
     bounds = named(
         n="count(*)",
         sample="min(struct(latitude, longitude))",
@@ -148,7 +139,8 @@ def _boxes(spots: DataFrame) -> DataFrame:
     )
 
 
-def _judged(pairs: DataFrame, radius_m: float) -> DataFrame:
+def _with_verdict(pairs: DataFrame, radius_m: float) -> DataFrame:
+    """The pairs of boxes that may be within the radius, each with a ``verdict`` on what to do."""
     at_least = arc_metres(
         "greatest(a.south - b.north, b.south - a.north, 0)",
         "greatest(a.west - b.east, b.west - a.east, 0)",
@@ -162,6 +154,7 @@ def _judged(pairs: DataFrame, radius_m: float) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, spots: DataFrame, radius_m: float) -> DataFrame:
+    """The cells of those small boxes in which some two spots are within the radius."""
     members = spots.selectExpr("id", "struct(latitude, longitude)")
     return (
         pairs.selectExpr("a.id AS in_a", "b.id AS in_b")
@@ -170,3 +163,14 @@ def _compared(pairs: DataFrame, spots: DataFrame, radius_m: float) -> DataFrame:
         .where(f"{distance_metres('p', 'q')} <= {radius_m}")
         .selectExpr("in_a.cell AS a", "in_b.cell AS b")
     )
+
+
+def _split(pairs: DataFrame, edges: DataFrame, smaller: DataFrame) -> DataFrame:
+    """The pairs of smaller boxes within those pairs whose cells are not linked yet."""
+    return (
+        pairs.selectExpr("a.cell AS a", "b.cell AS b", "a.id AS in_a", "b.id AS in_b")
+        .join(edges, ["a", "b"], "left_anti")
+        .select("in_a", "in_b")
+        .join(smaller.selectExpr("parent AS in_a", "box AS a"), "in_a")
+        .join(smaller.selectExpr("parent AS in_b", "box AS b"), "in_b")
+    )

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.learning import errors, forecast, index, profiles, queries, speed
+from lanewise.learning import curves, errors, forecast, imputation, index, profiles, queries
 from lanewise.models import gold
 from lanewise.models.fields import SERIES
 from lanewise.models.layers import Layers
@@ -84,11 +84,11 @@ def test_imputed_speeds_beat_the_series_mean(spark, sample_dir, sample_hours):
 
 
 def test_imputation_never_sees_the_speeds_it_estimates(awkward_hours):
-    is_training = f"speed_usable AND NOT {speed.HELD_OUT}"
+    is_training = f"speed_usable AND NOT {imputation.HELD_OUT}"
     tampered = awkward_hours.withColumn("speed", F.expr(f"IF({is_training}, speed, 1)"))
-    honest = checkpoint(speed.speed_imputation(awkward_hours).drop("actual_speed"))
+    honest = checkpoint(imputation.speed_imputation(awkward_hours).drop("actual_speed"))
     assert honest.where("estimated_speed BETWEEN 0 AND 200").count() == honest.count() > 0
-    assert_same_rows(speed.speed_imputation(tampered).drop("actual_speed"), honest)
+    assert_same_rows(imputation.speed_imputation(tampered).drop("actual_speed"), honest)
 
 
 def test_the_classifier_outranks_missing_minutes(spark, sample_dir, sample_hours):
@@ -116,7 +116,7 @@ def test_the_classifier_copes_with_nothing_to_learn_from(spark):
 
 
 def test_speed_curves_are_least_squares_fits(any_hours):
-    fitted = to_pandas(speed.speed_flow_curve(any_hours)).set_index(KEY)
+    fitted = to_pandas(curves.speed_flow_curve(any_hours)).set_index(KEY)
     expected = {}
     for series, rows in to_pandas(any_hours.where("flow_usable AND speed_usable")).groupby(KEY):
         if len(rows) >= 48 and rows.flow.nunique() >= 10:
