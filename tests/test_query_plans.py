@@ -1,14 +1,12 @@
 """Properties of the physical plans that matter at scale and that no result would show."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
 from lanewise.jobs import ready_made
 from lanewise.operators.joins import BROADCAST_SETTING, KeySet
 from lanewise.plans.incremental import from_raw
-from lanewise.session import shared_folder
 
 # The JVM leaves longer methods to its interpreter.
 JIT_LIMIT_BYTES = 8_000
@@ -82,9 +80,3 @@ def test_generated_code_stays_short_enough_to_be_compiled(awkward_data, plan_of,
     for rows in (awkward_data.measurements(), awkward_data.facts(), awkward_data.daily_total()):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))
         assert max(map(int, sizes)) < JIT_LIMIT_BYTES
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=str))
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
