@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lanewise.functions.expressions import named
+from lanewise.operators.joins import lookup_join
 from lanewise.operators.lineage import save_iteration
 
 # Three jumps over the same state make every walk four times as long.
@@ -65,9 +66,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("high").agg(*named(root="min(low)")).toDF("low", "root")
-    return links.join(smallest, "low", "left").selectExpr("high", "coalesce(root, low) AS low")
+    rooted = lookup_join(links, smallest, "low", spread_by="high", how="left")
+    return rooted.selectExpr("high", "coalesce(root, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("high").agg(*named(root="min(low)"))
-    return links.join(smallest, "high").selectExpr("IF(low = root, high, low) AS high", "root AS low")
+    rooted = links.join(smallest, "high")
+    return rooted.selectExpr("IF(low = root, high, low) AS high", "root AS low")

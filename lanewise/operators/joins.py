@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.expressions import one_of
+from lanewise.session import task_count
 
 BROADCAST_SETTING = "spark.lanewise.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -45,9 +46,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, salt: str, keys: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    salt: str,
+    keys: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join that spreads the rows of one key over the values of ``salt``.
+    """An inner, left, semi or anti join that spreads the rows of one key over the values of ``salt``.
 
     A lookup row is copied only to the salts that its key really has, so small keys cost
     nothing extra. ``keys`` is a cheaper source of the same keys and salts than ``rows``.
@@ -55,7 +61,17 @@ def salted_join(
     salted = f"{salt} AS _salt"
     occupied = (rows if keys is None else keys).selectExpr(key, salted).distinct()
     copies = occupied.join(lookup, key)
-    return rows.selectExpr("*", salted).join(copies, [key, "_salt"]).drop("_salt")
+    return rows.selectExpr("*", salted).join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join on a key that may be hot: a broadcast if ``lookup`` fits, or else salted by ``spread_by``."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    salt = f"pmod(xxhash64({spread_by}), {task_count(rows.sparkSession)})"
+    return salted_join(rows, lookup, key, salt, how=how)
 
 
 class KeySet:

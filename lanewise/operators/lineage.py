@@ -18,6 +18,13 @@ def checkpoint_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, d
     return checkpoint(rows.observe(seen, *named(**totals))), seen.get
 
 
+def save(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, as Parquet: later steps read only their columns and know the true size."""
+    folder = job_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def save_iteration(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict]:
     """Like ``checkpoint_with_totals``, for the state of a loop that joins it to itself.
 
@@ -25,6 +32,4 @@ def save_iteration(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict]:
     gives the next iteration the true size, and so the right join strategy.
     """
     seen = Observation()
-    folder = job_folder(rows.sparkSession, "iteration")
-    rows.observe(seen, *named(**totals)).write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), seen.get
+    return save(rows.observe(seen, *named(**totals))), seen.get

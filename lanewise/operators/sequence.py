@@ -12,14 +12,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanewise.functions.expressions import key_hash
-from lanewise.operators.joins import join_null_safe
-from lanewise.operators.lineage import checkpoint, checkpoint_with_totals
+from lanewise.operators.joins import broadcast_if_small, join_null_safe
+from lanewise.operators.lineage import checkpoint, checkpoint_with_totals, save
 from lanewise.session import task_count
 
 CROWDED_SETTING = "spark.lanewise.crowdedGroupRows"
 DEFAULT_CROWDED_ROWS = 500_000
-# Any group outside the largest 10,000 holds less than a ten-thousandth of the rows.
-MAX_CUT_GROUPS = 10_000
 
 
 @dataclass(frozen=True)
@@ -95,26 +93,38 @@ def with_context(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **contexts: Context
 ) -> DataFrame:
     """Add one column per context. ``order`` must leave no ties within a group."""
-    limit = int(rows.sparkSession.conf.get(CROWDED_SETTING, str(DEFAULT_CROWDED_ROWS)))
     rows, totals = checkpoint_with_totals(rows, n="count(*)")
-    crowded = _crowded_groups(rows, group, limit) if totals["n"] > limit else []
-    if not crowded:
+    if totals["n"] <= _crowded_rows(rows):
         return _in_one_window(rows, group, order, contexts)
-    is_crowded = f"{key_hash(group)} IN ({', '.join(f'{value}L' for value in crowded)})"
-    ordinary = _in_one_window(rows.where(f"NOT {is_crowded}"), group, order, contexts)
-    return ordinary.unionByName(_in_ranges(rows.where(is_crowded), group, order, contexts))
+    return with_context_of_stored(rows, group, order, **contexts)
+
+
+def with_context_of_stored(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **contexts: Context
+) -> DataFrame:
+    """``with_context`` for rows that are cheap to read again, and so need no checkpoint."""
+    keyed = rows.withColumn("_group", F.expr(key_hash(group)))
+    crowded = save(keyed.groupBy("_group").count().where(f"count > {_crowded_rows(rows)}").drop("count"))
+    if crowded.isEmpty():
+        return _in_one_window(rows, group, order, contexts)
+    crowded = broadcast_if_small(crowded)
+    ordinary, large = (
+        keyed.join(crowded, "_group", how).drop("_group") for how in ("left_anti", "left_semi")
+    )
+    return _in_one_window(ordinary, group, order, contexts).unionByName(
+        with_context_in_ranges(large, group, order, **contexts)
+    )
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number all rows from 1 in ``position``, without sorting them in one task."""
     whole = rows.withColumn("_all", F.lit(0))
-    counted = _in_ranges(whole, ["_all"], order, {"position": sum_before("1")})
+    counted = with_context_in_ranges(whole, ["_all"], order, position=sum_before("1"))
     return counted.withColumn("position", F.expr("position + 1")).drop("_all")
 
 
-def _crowded_groups(rows: DataFrame, group: Sequence[str], limit: int) -> list[int]:
-    sizes = rows.groupBy(F.expr(key_hash(group))).count().where(f"count > {limit}")
-    return [row[0] for row in sizes.orderBy(F.desc("count")).limit(MAX_CUT_GROUPS).collect()]
+def _crowded_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(CROWDED_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
 def _in_one_window(
@@ -129,12 +139,10 @@ def _in_one_window(
     )
 
 
-def _in_ranges(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    contexts: Mapping[str, Context],
+def with_context_in_ranges(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **contexts: Context
 ) -> DataFrame:
+    """``with_context`` for groups that are expected to be large: all are cut into ranges."""
     # Range bounds come from a sample, so they are pinned before two steps rely on them.
     ranged = checkpoint(
         rows.repartitionByRange(task_count(rows.sparkSession), *group, *order)
@@ -151,8 +159,7 @@ def _in_ranges(
         )
     )
     near = _in_one_window(ranged, piece, ["_place"], contexts)
-    # The summaries number at most the ranges plus MAX_CUT_GROUPS.
-    merged = join_null_safe(near, F.broadcast(far), piece).withColumns(
+    merged = join_null_safe(near, broadcast_if_small(save(far)), piece).withColumns(
         {name: c.merge(F.col(name), F.col(f"_{name}")) for name, c in contexts.items()}
     )
     return merged.select(*rows.columns, *contexts)
