@@ -29,7 +29,7 @@ POOL_PIECES = 8_192
 
 _ID = np.dtype("<u4")
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_ENCODED_BYTES_AT_ONCE = 8 << 20
+_ENCODED_BYTES_AT_ONCE = 2 << 20
 
 
 def pack_documents(

@@ -1,67 +1,110 @@
-"""Token ids for a batch of texts, encoding each distinct word only once."""
+"""Token ids for batches of texts, encoding each distinct word only once."""
 
-import json
+import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from lanewise.llm.arrays import offsets_of, ranges, string_bytes
+from lanewise.llm.arrays import list_array, offsets_of, string_bytes
 
 _SPACE = 0x20
 # The bytes with which white space outside ASCII starts in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_CHUNKS_AT_ONCE = 20_000
+_CLAUSE_MARKS = b".,"
+_CHUNKS_PER_CALL = 256
+_REMEMBERED_BYTES = 24 << 20
 
 
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A plain byte-level tokenizer never merges across the space before a word, so its texts are cut
-    there into chunks, most of which repeat. Any other tokenizer gets each text whole.
+    A plain byte-level tokenizer never merges across the space before a word, nor a letter with
+    the comma or full stop after it. Its texts are cut there into chunks, most of which have been
+    seen before. Any other tokenizer gets each text whole.
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _word_starts(json.loads(definition))
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._is_plain = _is_plain(self._tokenizer)
+        self._starts_word = np.arange(256) > _SPACE
+        self._starts_word[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added.values())]] = False
+        # A byte-level vocabulary spells every byte with one character.
+        spellings = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
+        self._token_bytes[list(added)] = [len(token.content.encode()) for token in added.values()]
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, end to end, and each text's offset among them."""
+        if not self._is_plain:
+            lists = [self._ids(text.as_py()) for text in texts]
+            return np.fromiter(chain(*lists), np.uint32), offsets_of(list(map(len, lists)))
         data, text_offsets = string_bytes(texts)
+        is_cut = self._word_cuts(data)
+        marks = 1 + np.flatnonzero(np.isin(data[1:], list(_CLAUSE_MARKS), kind="sort"))
+        is_cut[marks[_is_letter(data[marks - 1])]] = True
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = _strings(data, cuts).dictionary_encode()
+        lists = self._ids_of_distinct(chunks.dictionary).take(chunks.indices)
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)].astype(np.int64)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _word_cuts(self, data: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == _SPACE)
         is_cut[spaces[self._starts_word[data[spaces + 1]]]] = True
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = chunks.dictionary_encode()
-        ids, offsets = self._encode_each(coded.dictionary)
-        codes = coded.indices.to_numpy()
-        lengths = np.diff(offsets)[codes]
-        return ids[ranges(offsets[codes], lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-
-    def _encode_each(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = []
-        for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-            some = chunks.slice(start, _CHUNKS_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32())))
-        joined = pa.chunked_array(lists, pa.list_(pa.uint32())).combine_chunks()
-        return joined.flatten().to_numpy(), joined.offsets.to_numpy()
-
-
-def _word_starts(definition: dict) -> np.ndarray:
-    """For every byte value, whether a text can safely be cut before a space that it follows."""
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
-    plain = (
-        not definition.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
+        return is_cut
+
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+
+    def _ids_of_distinct(self, chunks: pa.Array) -> pa.ListArray:
+        if self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(chunks, self._known)
+        new = chunks.filter(places.is_null())
+        places = pc.replace_with_mask(places, places.is_null(), len(self._known) + np.arange(len(new), dtype=np.int32))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._ids_of_new(new)])
+        return self._known_ids.take(places)
+
+    def _ids_of_new(self, chunks: pa.Array) -> pa.ListArray:
+        """Chunks that start with a word's space are encoded in runs, and told apart by their byte lengths."""
+        data, offsets = string_bytes(chunks)
+        opens_run = ~self._word_cuts(data)[offsets] | (np.diff(offsets, append=offsets[-1]) < 2)
+        opens_run[::_CHUNKS_PER_CALL] = True
+        runs = _strings(data, offsets[opens_run]).to_pylist()
+        ids = np.fromiter(chain.from_iterable(map(self._ids, runs)), np.uint32)
+        return list_array(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+
+
+def _is_plain(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and all(tokenizer.token_to_id(letter) is not None for letter in ByteLevel.alphabet())
+        and not any(token.rstrip or set(token.content.encode()) & {_SPACE, *_CLAUSE_MARKS} for token in added)
     )
-    safe = (np.arange(256) > _SPACE) & bool(plain)
-    safe[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return safe
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - np.uint8(ord("a")) < 26
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
