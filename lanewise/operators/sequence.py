@@ -155,11 +155,11 @@ def with_context_in_ranges(
         ranged.groupBy(*piece)
         .agg(*(c.summary(F.expr(c.value)).alias(name) for name, c in contexts.items()))
         .select(
-            *piece, *(c.over(F.col(name), across).alias(f"_{name}") for name, c in contexts.items())
+            *piece, *(c.over(F.col(name), across).alias(f"_far_{name}") for name, c in contexts.items())
         )
     )
     near = _in_one_window(ranged, piece, ["_place"], contexts)
     merged = join_null_safe(near, broadcast_if_small(save(far)), piece).withColumns(
-        {name: c.merge(F.col(name), F.col(f"_{name}")) for name, c in contexts.items()}
+        {name: c.merge(F.col(name), F.col(f"_far_{name}")) for name, c in contexts.items()}
     )
     return merged.select(*rows.columns, *contexts)
