@@ -19,7 +19,7 @@ Tree = Split | bool
 
 
 def fit_tree(names: Sequence[str], features: np.ndarray, labels: np.ndarray, max_depth: int = 7) -> Tree:
-    """Split greedily on Gini impurity. Of equally good features the first is taken."""
+    """Split greedily on information gain. Of equally good features the first is taken."""
     majority = bool(2 * labels.sum() > len(labels))
     if not max_depth or labels.all() or not labels.any():
         return majority
@@ -45,4 +45,5 @@ def tree_sql(tree: Tree, features: Mapping[str, str]) -> str:
 
 
 def _impurity(labels: np.ndarray) -> float:
-    return float(labels.sum() * (1 - labels.mean()))
+    counts = np.unique(labels, return_counts=True)[1]
+    return float(-counts @ np.log(counts / len(labels)))

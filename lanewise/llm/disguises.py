@@ -112,7 +112,7 @@ TRANSDUCERS = (
     _transducer(r"(?<=\w) dot (?=\w)", lambda match: "."),
     # A card number or an address next to another number would be read as part of it.
     _transducer(
-        r"(?<=[0-9]) (?=[0-9]{13}|[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9])|(?<=[0-9]{13}) (?=[0-9])",
+        r"(?<=[0-9]) (?=[0-9]{16}|[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9])|(?<=[0-9]{16}) (?=[0-9])",
         lambda match: "|",
     ),
 )

@@ -28,10 +28,12 @@ _ARROW_BLOCKS = pa.list_(
 
 # For block b at place i of the array ``text``, with facts about its ``page``.
 _FEATURES = {
-    "in_furniture": "int(b.region IN ('furniture', 'inset'))",
+    "is_peripheral": (
+        "int(CASE b.region WHEN 'main' THEN false WHEN 'plain' THEN page.has_main"
+        " WHEN 'inset' THEN b.tag <> 'h1' ELSE true END)"
+    ),
     "link_density": "b.linked_words / b.words",
     "in_main": "int(b.region IN ('main', 'inset'))",
-    "outside_main": "int(page.has_main AND b.region IN ('plain', 'furniture'))",
     "words": "b.words",
     "previous_words": "coalesce(get(text, i - 1).words, 0)",
     "next_words": "coalesce(get(text, i + 1).words, 0)",

@@ -91,7 +91,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     documents = one_per_id(documents, "doc_id", "text")
     docs = documents.selectExpr("CAST(doc_id AS long)", "CAST(text AS string)")
     copies = _components(docs, similarity, count_links=False).where("doc_id <> component_id")
-    return documents.join(broadcast_if_small(save(copies.select("doc_id"))), "doc_id", "left_anti")
+    dropped = broadcast_if_small(save(copies.select("doc_id")))
+    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _components(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
