@@ -14,6 +14,8 @@ from lanewise.operators.lineage import save_iteration
 
 THRESHOLD = 0.5
 
+_SCORED_BYTES_AT_ONCE = 1 << 20
+
 
 def fit_toxicity(
     documents: DataFrame,
@@ -64,7 +66,7 @@ def drop_toxic(documents: DataFrame, model: WindowModel, threshold: float = THRE
 
 def _score(model: WindowModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
-        slices = text_slices([pa.record_batch({"text": texts})])
+        slices = text_slices([pa.record_batch({"text": texts})], _SCORED_BYTES_AT_ONCE)
         return pa.chunked_array([model.scores(some["text"]) for some in slices], pa.float64()).combine_chunks()
 
     return F.arrow_udf(score, "double")(F.expr(READABLE_TEXT.format("text")))
