@@ -1,27 +1,35 @@
 """Finding which fingerprints of a corpus occur more than once, and where.
 
 There is a fingerprint for every few words, far too many for a Spark row each. They cross the
-shuffle as packed arrays instead, one per bucket, with more buckets as the corpus grows. A
-fingerprint that repeats within a slice of input is settled on the spot and sends a single
+shuffle in parcels instead: packed arrays, addressed to buckets of bounded size. When there are
+more buckets than one task can fill parcels for, they travel in hops, first to a range of buckets.
+A fingerprint that repeats within a slice of input is settled on the spot and sends a single
 witness, so a passage in every document still costs its bucket only one entry per slice.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lanewise.llm.arrays import list_array, offsets_of, run_bounds, scramble, starts_run, text_slices
 
 TEXT_BYTES_PER_BUCKET = 8 << 20
 MIN_BUCKETS = 48
+FAN_OUT = 4_096
 
-_PARCEL = "bucket long, keys binary, doc_ids binary, places binary"
+# Settled entries have no keys, and a parcel for a single bucket needs no bucket numbers.
+_FIELDS = {"buckets": np.uint32, "keys": np.uint64, "doc_ids": np.int64, "places": np.int32}
+_PARCEL = ", ".join(["address long", *(f"{name} binary" for name in _FIELDS)])
 _WITNESS = -1
 
+Entries = dict[str, np.ndarray]
+
 
 class Fingerprints(NamedTuple):
     """A ``key`` at a ``place`` of a batch's ``row``. Equal keys must have equal routes.
@@ -52,60 +60,94 @@ def repeated_places(
 
     A run gives the ``first`` and ``last`` of repeated places that are at most ``max_gap`` apart.
     """
+    post = _Post(n_buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield from _first_parcels(batch["doc_id"].to_numpy(), fingerprints(batch), n_buckets)
+            found = fingerprints(batch)
+            entries = {"doc_ids": batch["doc_id"].to_numpy()[found.rows], "places": found.places}
+            is_first, repeats = _first_and_repeated(found.keys)
+            yield post.to_documents(_chosen(entries, repeats))
+            entries |= {"keys": found.keys, "places": np.where(repeats, _WITNESS, found.places)}
+            yield post.send(_chosen(entries, is_first), found.routes[is_first])
 
     def match(parcels: pa.Table) -> pa.Table:
-        return _matches(parcels, n_buckets)
+        undecided, settled = _unpacked(parcels)
+        repeats = _first_and_repeated(undecided.pop("keys"))[1] & (undecided["places"] != _WITNESS)
+        both = {name: np.concatenate((settled[name], undecided[name][repeats])) for name in ("doc_ids", "places")}
+        return pa.table(post.to_documents(both))
 
     def gather(parcels: pa.Table) -> pa.Table:
-        return _runs(parcels, max_gap)
+        return _runs(_unpacked(parcels)[1], max_gap)
 
-    by_key = documents.mapInArrow(send, _PARCEL).groupBy("bucket")
-    by_document = by_key.applyInArrow(match, _PARCEL).groupBy("bucket")
-    return by_document.applyInArrow(
-        gather, "doc_id long, n_repeated long, runs array<struct<first: int, last: int>>"
-    )
+    matched = post.deliver(documents.mapInArrow(send, _PARCEL), match, _PARCEL)
+    runs = post.deliver(matched, gather, "doc_id long, n_repeated long, runs array<struct<first: int, last: int>>")
+    # A bucket's runs are a tiny part of its text, too little for a file of their own.
+    return runs.repartition(max(1, n_buckets // MIN_BUCKETS))
 
 
-def _first_parcels(
-    batch_ids: np.ndarray, found: Fingerprints, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
-    doc_ids, places = batch_ids[found.rows], found.places.astype(np.int32)
-    is_first, repeats = _first_and_repeated(found.keys)
-    yield _parcels(scramble(doc_ids[repeats]), n_buckets, None, doc_ids[repeats], places[repeats])
-    places[repeats] = _WITNESS
-    yield _parcels(
-        found.routes[is_first], n_buckets, found.keys[is_first], doc_ids[is_first], places[is_first]
-    )
+@dataclass(frozen=True)
+class _Post:
+    """Brings entries to their buckets, in hops that each narrow the address by at most ``FAN_OUT``."""
 
+    n_buckets: int
 
-def _matches(parcels: pa.Table, n_buckets: int) -> pa.Table:
-    settled = parcels.filter(parcels["keys"].is_null())
-    undecided = parcels.filter(parcels["keys"].is_valid())
-    doc_ids, places = _unpack(undecided["doc_ids"], np.int64), _unpack(undecided["places"], np.int32)
-    _, repeats = _first_and_repeated(_unpack(undecided["keys"], np.uint64))
-    repeats &= places != _WITNESS
-    matched = _parcels(scramble(doc_ids[repeats]), n_buckets, None, doc_ids[repeats], places[repeats])
-    return pa.concat_tables([pa.table(matched), settled.cast(matched.schema)])
+    def _widths(self) -> list[int]:
+        """How many buckets an address covers on each hop."""
+        widths = [-(-self.n_buckets // FAN_OUT)]
+        while widths[-1] > 1:
+            widths.append(-(-widths[-1] // FAN_OUT))
+        return widths
 
+    def send(self, entries: Entries, routes: np.ndarray) -> pa.RecordBatch:
+        return _parcels(entries | {"buckets": routes % np.uint64(self.n_buckets)}, self._widths()[0])
 
-def _runs(parcels: pa.Table, max_gap: int) -> pa.Table:
-    doc_ids, places = _unpack(parcels["doc_ids"], np.int64), _unpack(parcels["places"], np.int32)
-    order = np.lexsort((places, doc_ids))
-    doc_ids, places = doc_ids[order], places[order]
-    opens = starts_run(doc_ids) | (np.diff(places, prepend=0) > max_gap)
-    runs = pa.StructArray.from_arrays([places[opens], places[np.roll(opens, -1)]], ["first", "last"])
-    bounds = run_bounds(doc_ids)
-    return pa.table(
+    def to_documents(self, entries: Entries) -> pa.RecordBatch:
+        return self.send(entries, scramble(entries["doc_ids"]))
+
+    def deliver(self, parcels: DataFrame, receive: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        for width, narrower in pairwise(self._widths()):
+            # An address is shared among as many groups as it has buckets, which bounds each group.
+            share = F.pmod(F.xxhash64(*_FIELDS), F.lit(width))
+            parcels = parcels.groupBy("address", share).applyInArrow(_forwarding(narrower), _PARCEL)
+        return parcels.groupBy("address").applyInArrow(receive, schema)
+
+
+def _forwarding(width: int) -> Callable[[pa.Table], pa.Table]:
+    return lambda parcels: pa.Table.from_batches([_parcels(entries, width) for entries in _unpacked(parcels)])
+
+
+def _parcels(entries: Entries, width: int) -> pa.RecordBatch:
+    addresses = entries["buckets"] // width
+    # A stable order keeps a document's entries together, which compresses well.
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+    bounds = run_bounds(addresses[order])
+
+    def pack(name: str) -> pa.Array:
+        if name not in entries or (name == "buckets" and width == 1):
+            return pa.nulls(len(bounds) - 1, pa.binary())
+        ordered = entries[name][order].astype(_FIELDS[name], copy=False)
+        return pa.array([ordered[start:end].tobytes() for start, end in pairwise(bounds)], pa.binary())
+
+    columns = [addresses[order[bounds[:-1]]].astype(np.int64), *map(pack, _FIELDS)]
+    return pa.record_batch(columns, ["address", *_FIELDS])
+
+
+def _unpacked(parcels: pa.Table) -> tuple[Entries, Entries]:
+    """The entries whose keys are yet to be matched, and the settled ones."""
+    undecided, settled = (
         {
-            "doc_id": doc_ids[bounds[:-1]],
-            "n_repeated": np.diff(bounds),
-            "runs": list_array(offsets_of(opens)[bounds], runs),
+            name: np.frombuffer(b"".join(parcels[name].filter(rows).drop_null().to_pylist()), kind)
+            for name, kind in _FIELDS.items()
         }
+        for rows in (parcels["keys"].is_valid(), parcels["keys"].is_null())
     )
+    del settled["keys"]
+    return undecided, settled
+
+
+def _chosen(entries: Entries, marks: np.ndarray) -> Entries:
+    return {name: values[marks] for name, values in entries.items()}
 
 
 def _first_and_repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,29 +159,16 @@ def _first_and_repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_first, repeats
 
 
-def _parcels(
-    routes: np.ndarray, n_buckets: int, keys: np.ndarray | None, doc_ids: np.ndarray, places: np.ndarray
-) -> pa.RecordBatch:
-    buckets = (routes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-    # A stable order keeps a document's entries together, which compresses well.
-    order = np.argsort(buckets, kind="stable")
-    bounds = run_bounds(buckets[order])
-
-    def pack(values: np.ndarray | None) -> pa.Array:
-        if values is None:
-            return pa.nulls(len(bounds) - 1, pa.binary())
-        ordered = values[order]
-        return pa.array([ordered[start:end].tobytes() for start, end in pairwise(bounds)], pa.binary())
-
-    return pa.record_batch(
+def _runs(entries: Entries, max_gap: int) -> pa.Table:
+    order = np.lexsort((entries["places"], entries["doc_ids"]))
+    doc_ids, places = entries["doc_ids"][order], entries["places"][order]
+    opens = starts_run(doc_ids) | (np.diff(places, prepend=0) > max_gap)
+    runs = pa.StructArray.from_arrays([places[opens], places[np.roll(opens, -1)]], ["first", "last"])
+    bounds = run_bounds(doc_ids)
+    return pa.table(
         {
-            "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
-            "keys": pack(keys),
-            "doc_ids": pack(doc_ids),
-            "places": pack(places),
+            "doc_id": doc_ids[bounds[:-1]],
+            "n_repeated": np.diff(bounds),
+            "runs": list_array(offsets_of(opens)[bounds], runs),
         }
     )
-
-
-def _unpack(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), kind)

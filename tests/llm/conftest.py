@@ -2,12 +2,16 @@
 
 import pytest
 
-from tests.llm.corpora import take_large_routes
+from lanewise.operators.joins import BROADCAST_SETTING
+from lanewise.operators.sequence import CROWDED_SETTING
 
 
 @pytest.fixture
-def as_if_large(request, setting):
-    """Optionally forbid broadcasts and treat every group as crowded."""
+def as_if_large(request, setting, monkeypatch):
+    """Optionally forbid broadcasts, treat every group as crowded, and send fingerprints in three hops."""
     if request.param:
-        take_large_routes(setting)
+        setting(BROADCAST_SETTING, -1)
+        setting("spark.sql.autoBroadcastJoinThreshold", -1)
+        setting(CROWDED_SETTING, 3)
+        monkeypatch.setattr("lanewise.llm.repeats.FAN_OUT", 5)
     return request.param

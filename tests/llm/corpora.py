@@ -7,8 +7,6 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.joins import BROADCAST_SETTING
-from lanewise.operators.sequence import CROWDED_SETTING
 from tests.builders import frame
 
 DOCUMENTS = "doc_id long, text string, source string"
@@ -22,12 +20,6 @@ CLASHING = (
 both_routes = pytest.mark.parametrize("as_if_large", [False, True], ids=["broadcast", "shuffled"], indirect=True)
 
 
-def take_large_routes(setting) -> None:
-    setting(BROADCAST_SETTING, -1)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting(CROWDED_SETTING, 3)
-
-
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
