@@ -9,121 +9,177 @@ from lanewise.functions.expressions import named
 from lanewise.functions.measures import ratio
 from lanewise.models.fields import SERIES
 from lanewise.models.sites import with_version_of_the_day
+from lanewise.operators.joins import join_null_safe
 from lanewise.operators.lineage import checkpoint
 
-_MIN_HOURS_PER_DAY = 12
-# With fewer sites, the network's level would follow the very sensors that are being assessed.
-_MIN_NETWORK_SITES = 8
-# The road explains a jump only by changing within this many days of it.
-_ROAD_DAYS = 14
 # Day-to-day noise is taken to be at least one percent, so that a perfect fit has a finite score.
 _MIN_VARIANCE = 1e-4
 
 
 def sensor_level_shifts(
-    hours: DataFrame, register: DataFrame, min_change: float = 0.15, min_days: int = 4, min_score: float = 6
+    hours: DataFrame,
+    register: DataFrame,
+    min_change: float = 0.15,
+    min_days: int = 4,
+    min_score: float = 6,
+    min_hours_per_day: int = 6,
 ) -> DataFrame:
-    """A ``verdict`` on every series with enough days: jump, drift, traffic or steady.
+    """A ``verdict`` on every series: zero, jump, drift, traffic, steady or insufficient_data.
 
-    A day's level is its flow against the series' own habit, net of the network's level that
-    day. The best single step in those levels, with ``min_days`` on each side, competes with a
-    straight line. The series is ``steady`` unless the winner changes the level by ``min_change``
-    with a t-statistic of ``min_score``. If other sites on its road changed along, that is real
-    ``traffic``; otherwise the ``jump`` or ``drift`` points to miscalibration.
+    A day's level is its flow against the series' own habit. The best single step in those levels,
+    with ``min_days`` on each side, competes with a straight line. The winner counts if it changes
+    the level by ``min_change`` with a t-statistic of ``min_score``. Net of the level of its road,
+    such a ``jump`` or ``drift`` points to miscalibration. If it only shows against the network,
+    the whole road changed: that is real ``traffic``. A series whose last ``min_days`` days all
+    counted no vehicle is ``zero``. All series are judged twice, the second time without the first
+    look's suspects in the levels of road and network.
 
-    ``level_ratio`` is the new level over the old and ``road_ratio`` the same for those other
-    sites. ``register_changed`` marks a jump on the day that equipment or lane count changed.
+    ``level_ratio`` is the new level over the old. ``n_road_sites`` and ``n_network_sites`` tell
+    how many other sites the comparison usually rests on. ``register_changed`` marks a jump on the
+    day that equipment or lane count changed.
     """
-    threshold = math.log1p(min_change)
-    gain = "greatest(jump.gain, line_gain)"
-    variance = f"greatest({ratio(f'squares - {gain}', 'n_days - 2')}, {_MIN_VARIANCE})"
+    days = checkpoint(_days(hours, min_hours_per_day))
+    levels = days.where("own IS NOT NULL")
+    shifted = f"{{0}}.score >= {min_score} AND abs({{0}}.change) >= {math.log1p(min_change)}".format
+    first_look = _best_fits(levels.selectExpr("*", "false AS suspect"), register, min_days)
+    suspects = checkpoint(first_look.where(shifted("road")).selectExpr(*SERIES, "true AS suspect"))
+    sides = _best_fits(join_null_safe(levels, suspects, SERIES, "left"), register, min_days)
     verdict = f"""
-        CASE WHEN score < {min_score} OR abs(change) < {threshold} THEN 'steady'
-             WHEN abs(change) - sign(change) * road_change < {threshold} THEN 'traffic'
-             WHEN is_jump THEN 'jump'
-             ELSE 'drift' END
+        CASE WHEN size(dead_days) >= {min_days} THEN 'zero'
+             WHEN road IS NULL THEN 'insufficient_data'
+             WHEN {shifted("road")} THEN road.kind
+             WHEN {shifted("network")} THEN 'traffic'
+             ELSE 'steady' END
     """
     return (
-        _steps_and_lines(_daily_levels(hours, register), min_days)
-        .selectExpr("*", "jump.gain >= line_gain AS is_jump", f"sqrt({gain} / {variance}) AS score")
-        .selectExpr(
-            "*",
-            "IF(is_jump, jump.step, rise) AS change",
-            "IF(is_jump, jump.road_step, road_rise) AS road_change",
-        )
-        .selectExpr("*", f"{verdict} AS verdict")
+        join_null_safe(_spans(days), sides, SERIES, "left")
+        .selectExpr("*", f"{verdict} AS verdict", "IF(verdict = 'traffic', network, road) AS fit")
         .selectExpr(
             *SERIES, "first_date", "last_date", "n_days", "verdict",
-            "IF(verdict = 'steady', NULL, IF(is_jump, jump.measure_date, first_date)) AS shift_date",
-            "exp(change) AS level_ratio", "exp(road_change) AS road_ratio", "score",
-            "verdict = 'jump' AND jump.refitted AS register_changed",
+            "CASE verdict WHEN 'zero' THEN array_min(dead_days) WHEN 'steady' THEN NULL ELSE fit.since END"
+            " AS shift_date",
+            "IF(verdict = 'zero', 0, exp(fit.change)) AS level_ratio",
+            "IF(verdict = 'zero', NULL, fit.score) AS score",
+            "road.n_sites AS n_road_sites", "network.n_sites AS n_network_sites",
+            "verdict = 'jump' AND fit.refitted AS register_changed",
         )
     )
 
 
-def _daily_levels(hours: DataFrame, register: DataFrame) -> DataFrame:
-    """Per series and date, in logarithms: its ``level`` and that of its road's other sites.
+def carriageway_register(positions: DataFrame) -> DataFrame:
+    """Site positions as a register for ``sensor_level_shifts``, with a carriageway for a road."""
+    return positions.selectExpr(
+        "site_id", "position_version AS site_version", "valid_from", "carriageway_id AS road_number",
+        "string(NULL) AS equipment", "int(NULL) AS lane_count",
+    )
+
+
+def _days(hours: DataFrame, min_hours: int) -> DataFrame:
+    """Per series and date: the logarithm of its ``own`` level, and whether it counted vehicles.
 
     A day's level is the median over its hours, so a spike or a stuck spell doesn't move it.
     """
-    days = checkpoint(
-        with_peer_keys(hours.where("flow_usable AND flow > 0"))
-        .selectExpr("*", f"ln(flow) - avg(ln(flow)) OVER ({PEERS}) AS above_habit")
+    flow = "IF(flow_usable AND flow > 0, ln(flow), NULL)"
+    return (
+        with_peer_keys(hours)
+        .selectExpr("*", f"{flow} - avg({flow}) OVER ({PEERS}) AS above_habit")
         .groupBy(*SERIES, "measure_date")
-        .agg(*named(n_hours="count(*)", own="median(above_habit)"))
-        .where(f"n_hours >= {_MIN_HOURS_PER_DAY}")
-    )
-    site_levels = days.groupBy("site_id", "measure_date").agg(*named(site="avg(own)"))
-    site_days = checkpoint(
-        with_version_of_the_day(site_levels, register, "road_number", "equipment", "lane_count")
+        .agg(
+            *named(
+                own=f"IF(count(above_habit) >= {min_hours}, median(above_habit), NULL)",
+                is_alive="count(above_habit) > 0",
+                is_dead=f"count(above_habit) = 0 AND count_if(flow_usable) >= {min_hours}",
+            )
+        )
     )
-    roads = site_days.groupBy("road_number", "measure_date").agg(
-        *named(road_sum="sum(site)", road_sites="count(*)")
+
+
+def _spans(days: DataFrame) -> DataFrame:
+    """Every series with its dates, and the ``dead_days`` since it last counted a vehicle."""
+    spans = days.groupBy(*SERIES).agg(
+        *named(
+            first_date="min(measure_date)",
+            last_date="max(measure_date)",
+            n_days="count(own)",
+            last_alive="max(IF(is_alive, measure_date, NULL))",
+            dead="collect_list(IF(is_dead, measure_date, NULL))",
+        )
     )
-    network = site_days.groupBy("measure_date").agg(
-        *named(network=f"IF(count(*) >= {_MIN_NETWORK_SITES}, percentile_approx(site, 0.5), 0)")
+    return spans.selectExpr("*", "filter(dead, day -> coalesce(day > last_alive, true)) AS dead_days")
+
+
+def _best_fits(days: DataFrame, register: DataFrame, min_days: int) -> DataFrame:
+    """Per series, the jump or drift that fits best against its ``road`` and against the ``network``."""
+    gain = "greatest(jump.gain, line_gain)"
+    variance = f"greatest({ratio(f'squares - {gain}', 'n_days - 2')}, {_MIN_VARIANCE})"
+    fit = f"""struct(
+        IF(is_jump, 'jump', 'drift') AS kind,
+        IF(is_jump, jump.measure_date, first_date) AS since,
+        IF(is_jump, jump.step, rise) AS change,
+        sqrt({gain} / {variance}) AS score,
+        is_jump AND jump.refitted AS refitted,
+        n_sites
+    )"""
+    return (
+        _steps_and_lines(_net_levels(days, register), min_days)
+        .selectExpr("*", "jump.gain >= line_gain AS is_jump")
+        .groupBy(*SERIES)
+        .agg(*named(**{side: f"max(IF(against = '{side}', {fit}, NULL))" for side in ("road", "network")}))
     )
-    surroundings = site_days.join(network, "measure_date").join(
-        roads, ["road_number", "measure_date"], "left"
+
+
+def _net_levels(days: DataFrame, register: DataFrame) -> DataFrame:
+    """Each day's ``level`` twice: ``against`` its road and against the network.
+
+    The level of either is the median of its sites. With two middle values, it is what lies closest
+    to the wider level: the network's for a road, and no change for the network. A lone site has
+    only that wider level to go by.
+    """
+    site_levels = days.groupBy("site_id", "measure_date").agg(*named(site="median(IF(suspect, NULL, own))"))
+    site_days = checkpoint(
+        with_version_of_the_day(site_levels, register, "road_number", "equipment", "lane_count")
     )
+    middle = "(count(site) AS n, percentile_approx(site, 0.5) AS low, -percentile_approx(-site, 0.5) AS high)"
+    others = "coalesce({0}.n - int(site IS NOT NULL), 0)"
+    level_of = f"IF({others} > 0, least(greatest({{1}}, {{0}}.low), {{0}}.high), {{1}})".format
+    network_level = level_of("network", "0")
+    roads = site_days.groupBy("road_number", "measure_date").agg(*named(road=middle))
+    surroundings = site_days.join(
+        site_days.groupBy("measure_date").agg(*named(network=middle)), "measure_date"
+    ).join(roads, ["road_number", "measure_date"], "left")
     return days.join(surroundings, ["site_id", "measure_date"]).selectExpr(
-        *SERIES, "measure_date", "unix_date(measure_date) AS day", "own - network AS level",
-        f"{ratio('road_sum - site', 'road_sites - 1')} - network AS road_level",
-        "struct(equipment, lane_count) AS fitting",
+        *SERIES, "measure_date", "unix_date(measure_date) AS day", "struct(equipment, lane_count) AS fitting",
+        f"""stack(
+            2,
+            'road', own - {level_of("road", network_level)}, {others.format("road")},
+            'network', own - {network_level}, {others.format("network")}
+        ) AS (against, level, n_sites)""",
     )
 
 
 def _steps_and_lines(levels: DataFrame, min_days: int) -> DataFrame:
     """Per series, the best ``jump`` and the line, each with the sum of squares that it explains."""
-    series = f"PARTITION BY {', '.join(SERIES)}"
+    series = f"PARTITION BY {', '.join(SERIES)}, against"
     in_order = f"{series} ORDER BY measure_date"
     earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-    def road_mean(first: str, last: str) -> str:
-        return f"avg(road_level) OVER ({in_order} RANGE BETWEEN {first} AND {last})"
-
-    road_before = road_mean(f"{_ROAD_DAYS} PRECEDING", "1 PRECEDING")
-    road_after = road_mean("CURRENT ROW", f"{_ROAD_DAYS - 1} FOLLOWING")
     splits = levels.select(
         "*",
         *named(
             n=f"count(*) OVER ({series})",
             n_before=f"count(*) OVER ({earlier})",
             above_before=f"avg(level) OVER ({series}) - avg(level) OVER ({earlier})",
-            road_step=f"{road_after} - {road_before}",
             refitted=f"NOT fitting <=> lag(fitting) OVER ({in_order})",
         ),
     ).selectExpr("*", "above_before * n / (n - n_before) AS step")
     gain = "pow(step, 2) * n_before * (n - n_before) / n"
-    candidate = f"struct({gain} AS gain, measure_date, step, road_step, refitted)"
+    candidate = f"struct({gain} AS gain, measure_date, step, refitted)"
     fits = named(
         n_days="count(*)",
         first_date="min(measure_date)",
-        last_date="max(measure_date)",
+        n_sites="bigint(round(avg(n_sites)))",
         squares="var_pop(level) * count(*)",
         jump=f"max(IF(least(n_before, n - n_before) >= {min_days}, {candidate}, NULL))",
         line_gain=ratio("pow(regr_sxy(level, day), 2)", "regr_sxx(level, day)"),
         rise="regr_slope(level, day) * (max(day) - min(day))",
-        road_rise="regr_slope(road_level, day) * (max(day) - min(day))",
     )
-    return splits.groupBy(*SERIES).agg(*fits).where("jump IS NOT NULL")
+    return splits.groupBy(*SERIES, "against").agg(*fits).where("jump IS NOT NULL")

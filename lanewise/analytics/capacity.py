@@ -3,38 +3,48 @@
 from pyspark.sql import DataFrame
 
 from lanewise.functions.expressions import named
-from lanewise.functions.measures import ratio
+from lanewise.functions.measures import flow_count, flow_sum, ratio
 from lanewise.models.fields import SERIES
 from lanewise.models.variants import quarter_hours
 from lanewise.operators.ranking import top_rows
 
 
-def design_hour_volume(hours: DataFrame, rank: int = 30) -> DataFrame:
-    """Per site and year, the hour that a road is built for: the ``rank``-th busiest.
+def design_hour_volume(hours: DataFrame, rank: int = 30, reliable_hours: int = 28 * 24) -> DataFrame:
+    """Per site and year, the hour that a road is built for: the ``rank``-th busiest complete one.
 
-    ``k_factor`` is that hour's flow over the mean flow of 24 hours. ``n_hours`` tells how much
-    of the year was measured; sites with fewer hours than ``rank`` get no row.
+    An hour is complete if it has a usable flow for as many series as the site usually delivers.
+    ``lane_coverage`` and ``year_coverage`` are the share of such hours among those delivered and
+    in the year. ``k_factor`` is the design flow over a mean day, made of the complete hours at
+    each hour of the clock. Figures that lack the hours for it are null, and a row is ``reliable``
+    if it has them all and rests on ``reliable_hours``.
     """
     year = "PARTITION BY site_id, year"
-    return (
-        hours.where("flow_usable")
-        .groupBy("site_id", *named(year="smallint(year(measure_date))"), "period_start")
-        .agg(*named(flow="sum(flow)"))
-        .select(
-            "*",
-            *named(
-                position=f"row_number() OVER ({year} ORDER BY flow DESC, period_start)",
-                n_hours=f"count(*) OVER ({year})",
-                max_flow=f"max(flow) OVER ({year})",
-                day_flow=f"24 * avg(double(flow)) OVER ({year})",
-            ),
-        )
-        .where(f"position = {rank}")
-        .selectExpr(
-            "site_id", "year", "n_hours", "period_start AS design_hour", "flow AS design_flow",
-            "max_flow", f"{ratio('flow', 'day_flow')} AS k_factor",
+    site_hours = hours.groupBy(
+        "site_id", *named(year="smallint(year(measure_date))"), "period_start", "measure_hour"
+    ).agg(*named(n_series="count(*)", n_usable=flow_count(), flow=flow_sum()))
+    ranked = (
+        site_hours.repartition("site_id", "year")
+        .selectExpr("*", f"count(*) OVER ({year}, n_series) AS n_alike")
+        .selectExpr("*", f"(max(struct(n_alike, n_series)) OVER ({year})).n_series AS usual")
+        .selectExpr("* EXCEPT (flow)", "IF(n_usable >= usual, flow, NULL) AS flow")
+        .selectExpr("*", f"row_number() OVER ({year} ORDER BY flow DESC, period_start) AS position")
+    )
+    design = f"max(IF(position = {rank} AND flow IS NOT NULL, struct(period_start, flow), NULL))"
+    clock_hours = ranked.groupBy("site_id", "year", "measure_hour").agg(
+        *named(n="count(*)", n_complete="count(flow)", mean="avg(double(flow))", most="max(flow)", design=design)
+    )
+    years = clock_hours.groupBy("site_id", "year").agg(
+        *named(
+            n_hours="sum(n_complete)",
+            lane_coverage="sum(n_complete) / sum(n)",
+            year_coverage="sum(n_complete) / (24 * dayofyear(make_date(year, 12, 31)))",
+            design_hour="max(design).period_start",
+            design_flow="max(design).flow",
+            max_flow="max(most)",
+            k_factor=ratio("max(design).flow", "IF(count(mean) = 24, sum(mean), NULL)"),
         )
     )
+    return years.selectExpr("*", f"k_factor IS NOT NULL AND n_hours >= {reliable_hours} AS reliable")
 
 
 def peak_hour_factor(facts: DataFrame) -> DataFrame:

@@ -1,14 +1,11 @@
-"""Slow traffic: spells and lost time on one series, and jams that span several sites."""
+"""Slow traffic: spells and lost time on one series."""
 
 from pyspark.sql import DataFrame
 
-from lanewise.functions.clock import hours_between, month_start
+from lanewise.functions.clock import month_start
 from lanewise.functions.expressions import named
-from lanewise.functions.geo import NETWORK_AREA, Area, distance_metres
 from lanewise.functions.measures import ratio
 from lanewise.models.fields import SERIES
-from lanewise.models.sites import current_sites
-from lanewise.operators.graph import connected_components
 from lanewise.operators.joins import join_null_safe
 from lanewise.operators.lineage import checkpoint
 from lanewise.operators.quantiles import exact_quantiles
@@ -16,6 +13,7 @@ from lanewise.operators.timeline import unbroken_runs
 
 FREE_SPEED_PERCENTILE = 85
 CONGESTED_BELOW_PERCENT = 60
+IS_CONGESTED = f"100 * speed < {CONGESTED_BELOW_PERCENT} * free_speed"
 
 _PERIOD = ("period_start", "period_end")
 
@@ -31,14 +29,10 @@ def with_free_speed(hours: DataFrame) -> DataFrame:
     return join_null_safe(speeds, free, SERIES)
 
 
-def _congested_hours(hours: DataFrame) -> DataFrame:
-    return with_free_speed(hours).where(f"100 * speed < {CONGESTED_BELOW_PERCENT} * free_speed")
-
-
 def congestion_episodes(hours: DataFrame) -> DataFrame:
     """Unbroken spells far below a series' free speed, with their length and the vehicles in them."""
     episodes = unbroken_runs(
-        _congested_hours(hours).selectExpr("*", "1L AS n_hours"),
+        with_free_speed(hours).where(IS_CONGESTED).selectExpr("*", "1L AS n_hours"),
         SERIES,
         *_PERIOD,
         folds={"n_hours": "sum", "free_speed": "max", "speed": "min", "vehicles": "sum"},
@@ -55,85 +49,21 @@ def travel_time_reliability(hours: DataFrame) -> DataFrame:
 
     ``travel_time_index`` is the mean of that factor and ``planning_time_index`` the factor that
     95 percent of the hours stayed within. ``lost_hours_per_km`` is the delay of all vehicles
-    together. An hour of complete standstill has no travel time and is left out.
+    together. An hour of complete standstill ranks as infinitely slow, and is counted apart since
+    it cannot enter a mean or a sum.
     """
+    stretch = f"IF(speed = 0, double('inf'), greatest({ratio('free_speed', 'speed')}, 1))"
     months = (
         with_free_speed(hours)
-        .where("speed > 0 AND free_speed > 0")
-        .selectExpr("*", f"greatest({ratio('free_speed', 'speed')}, 1) AS stretch")
+        .selectExpr("*", f"{stretch} AS stretch")
         .groupBy(*SERIES, *named(month_start=month_start("measure_date")), "free_speed")
     )
     return months.agg(
         *named(
             n_hours="count(*)",
-            travel_time_index="avg(stretch)",
+            n_standstill_hours="count_if(speed = 0)",
+            travel_time_index="avg(stretch) FILTER (WHERE speed > 0)",
             planning_time_index="percentile_disc(0.95) WITHIN GROUP (ORDER BY stretch)",
-            lost_hours_per_km=ratio("sum(vehicles * (stretch - 1))", "free_speed"),
-        )
-    )
-
-
-def congestion_spread(
-    hours: DataFrame, register: DataFrame, reach_m: float = 3_000, area: Area = NETWORK_AREA
-) -> DataFrame:
-    """One row per jam: the site where it began, and how far and how soon it spread.
-
-    A site's spell lasts while any of its lanes is congested. Spells that overlap or touch in
-    time belong to one jam if they follow each other on the same carriageway, by location code,
-    at most ``reach_m`` apart. The origin is the earliest spell. Queues grow against the traffic,
-    so of simultaneous ones it is the farthest downstream, which has the highest code. A site
-    that cannot be placed on a road has jams of its own.
-    """
-    spells = checkpoint(_site_spells(hours, register, area))
-    origins = connected_components(_adjoining_spells(spells, reach_m)).toDF("spell", "earliest")
-    traced = (
-        spells.join(origins, "spell", "left")
-        .selectExpr("*", "coalesce(earliest, spell) AS origin")
-        .selectExpr("*", f"coalesce({distance_metres('origin', 'spell')}, 0) AS distance")
-    )
-    jams = traced.groupBy("origin", "road_number", "direction").agg(
-        *named(
-            jam_end="max(period_end)",
-            n_sites="count(DISTINCT spell.site_id)",
-            n_site_hours="sum(n_hours)",
-            min_speed="min(speed)",
-            spread_m="max(distance)",
-            farthest="min(struct(-distance, spell)).spell",
+            lost_hours_per_km=ratio("sum(vehicles * (stretch - 1)) FILTER (WHERE speed > 0)", "free_speed"),
         )
     )
-    return jams.selectExpr(
-        "origin.site_id AS origin_site_id", "road_number", "direction",
-        "origin.start AS jam_start", "jam_end", "n_sites", "n_site_hours", "min_speed",
-        "spread_m", "farthest.site_id AS farthest_site_id",
-        f"{hours_between('origin.start', 'farthest.start')} AS hours_to_farthest",
-    )
-
-
-def _site_spells(hours: DataFrame, register: DataFrame, area: Area) -> DataFrame:
-    """Spells per site, each named by a struct ``spell`` that sorts a jam's origin first."""
-    site_hours = (
-        _congested_hours(hours)
-        .groupBy("site_id", *_PERIOD)
-        .agg(*named(speed="min(speed)", n_hours="1L"))
-    )
-    placed = current_sites(register).where(
-        f"road_number IS NOT NULL AND location_code IS NOT NULL AND {area.holds()}"
-    )
-    spell = "struct(period_start AS start, ~location_code AS upstream, site_id, latitude, longitude)"
-    return (
-        unbroken_runs(site_hours, ["site_id"], *_PERIOD, folds={"n_hours": "sum", "speed": "min"})
-        .join(placed, "site_id", "left")
-        .selectExpr(f"{spell} AS spell", "period_end", "n_hours", "speed", "road_number", "direction")
-    )
-
-
-def _adjoining_spells(spells: DataFrame, reach_m: float) -> DataFrame:
-    """Each spell with the next one up the road in the same hour: a chain, never all pairs."""
-    along_road = "PARTITION BY moment, road_number, direction ORDER BY spell.upstream, spell.site_id"
-    return (
-        spells.where("road_number IS NOT NULL")
-        .selectExpr("*", "explode(sequence(0, int(n_hours))) AS elapsed")
-        .selectExpr("*", "spell.start + make_dt_interval(0, elapsed) AS moment")
-        .selectExpr("spell AS a", f"lead(spell) OVER ({along_road}) AS b")
-        .where(f"{distance_metres('a', 'b')} <= {reach_m}")
-    )

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.analytics import (
     calibration,
     capacity,
+    carriageways,
     congestion,
     continuity,
+    jams,
     network,
     patterns,
     sensors,
@@ -60,7 +62,7 @@ def speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_hour_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirtieth busiest hour of every site and year."""
+    """The thirtieth busiest complete hour of every site and year, and how far it can be trusted."""
     return capacity.design_hour_volume(Layers(spark, data_dir).total_hours())
 
 
@@ -100,7 +102,19 @@ def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 def congestion_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every jam, traced back to the site where it began, with how far it spread."""
     data = Layers(spark, data_dir)
-    return congestion.congestion_spread(data.total_hours(), data.site_versions)
+    return jams.congestion_spread(data.total_hours(), jams.RegisterRoads(data.site_versions))
+
+
+def carriageway_congestion_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same by metres along each carriageway, closely measured corridors included."""
+    data = Layers(spark, data_dir)
+    return jams.congestion_spread(data.traffic_hours(), jams.Carriageways(data.site_positions))
+
+
+def carriageway_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly travel time and vehicle kilometres along every carriageway."""
+    data = Layers(spark, data_dir)
+    return carriageways.carriageway_travel_time(data.traffic_hours(), data.site_positions)
 
 
 def sensor_fault_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +137,10 @@ def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, whether its flow shows a lasting jump or drift that points to miscalibration."""
     data = Layers(spark, data_dir)
     return calibration.sensor_level_shifts(data.total_hours(), data.site_versions)
+
+
+def carriageway_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same against each series' carriageway, closely measured corridors included."""
+    data = Layers(spark, data_dir)
+    register = calibration.carriageway_register(data.site_positions)
+    return calibration.sensor_level_shifts(data.traffic_hours(), register)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lanewise.analytics.peers import PEERS, with_peer_keys
+from lanewise.functions.clock import month_start
 from lanewise.functions.expressions import named
 from lanewise.functions.geo import NETWORK_AREA, Area
 from lanewise.functions.measures import ratio
@@ -64,32 +65,37 @@ def neighbour_flow_agreement(
 ) -> DataFrame:
     """The correlation and ratio of hourly flow for nearby sites on the same road.
 
-    Neighbours meet per road, grid cell and hour, which spreads a crowded junction over its
-    hours, and their sums are taken in the task where they meet.
+    The pairs are found once, from the register. Their flows then meet a month at a time, as one
+    map per site, which spreads a crowded junction over its sites and months.
     """
     # Whole millionths are exact as doubles, so equal means stay equal over any number of lanes.
-    flows = (
+    flows = checkpoint(
         hours.where("flow_usable")
         .groupBy("site_id", "period_start")
         .agg(*named(flow="double(sum(flow) * 1000000) / count(*)"))
+        .groupBy("site_id", *named(month=month_start("date(period_start)")))
+        .agg(*named(flows="map_from_entries(collect_list(struct(period_start, flow)))"))
     )
     sites = (
         current_sites(register)
         .where(f"road_number IS NOT NULL AND {area.holds()}")
         .select("site_id", "road_number", "latitude", "longitude")
+        .join(flows, "site_id", "left_semi")
     )
-    placed = checkpoint(flows.join(with_search_cells(sites, radius_m, area, ["road_number"]), "site_id"))
-    varies = "min(a.flow) < max(a.flow) AND min(b.flow) < max(b.flow)"
-    correlation = ratio("covar_pop(a.flow, b.flow)", "stddev_pop(a.flow) * stddev_pop(b.flow)")
-    return (
-        nearby_pairs(placed, "site_id", radius_m, same=["period_start", "road_number"])
-        .groupBy(*named(site_a="a.site_id", site_b="b.site_id", road_number="a.road_number"), "distance_m")
-        .agg(
-            *named(
-                n_hours="count(*)",
-                correlation=f"IF({varies}, {correlation}, NULL)",
-                flow_ratio=ratio("sum(a.flow)", "sum(b.flow)"),
-            )
-        )
-        .where(f"n_hours >= {min_hours}")
+    cells = with_search_cells(checkpoint(sites), radius_m, area, ["road_number"])
+    pairs = nearby_pairs(cells, "site_id", radius_m, ["road_number"]).selectExpr(
+        "a.site_id AS site_a", "b.site_id AS site_b", "a.road_number", "distance_m"
+    )
+    shared_hours = (
+        pairs.join(flows.toDF("site_a", "month", "flows_a"), "site_a")
+        .join(flows.toDF("site_b", "month", "flows_b"), ["site_b", "month"])
+        .selectExpr(*pairs.columns, "inline(map_values(map_zip_with(flows_a, flows_b, (_, a, b) -> struct(a, b))))")
+        .where("a IS NOT NULL AND b IS NOT NULL")
+    )
+    correlation = ratio("covar_pop(a, b)", "stddev_pop(a) * stddev_pop(b)")
+    figures = named(
+        n_hours="count(*)",
+        correlation=f"IF(min(a) < max(a) AND min(b) < max(b), {correlation}, NULL)",
+        flow_ratio=ratio("sum(a)", "sum(b)"),
     )
+    return shared_hours.groupBy(*pairs.columns).agg(*figures).where(f"n_hours >= {min_hours}")

@@ -11,21 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.functions.expressions import one_of
 from lanewise.ingest.ledger import RequestDefaults, batch_audit
-from lanewise.ingest.loader import LoadReport, ingest_folder
+from lanewise.ingest.loader import LoadReport, ingest_folder, ingest_named
 from lanewise.ingest.retention import archive_batches
 from lanewise.jobs import ready_made
 from lanewise.metrics.catalog import METRIC_SETS, InvalidRequest
 from lanewise.metrics.explore import DASHBOARD_ROWS, explore
 from lanewise.models.fields import FIELD_MAP, TEST_FILES
 from lanewise.models.silver import UnreadableText
+from lanewise.operators.lineage import checkpoint
+from lanewise.plans.backup import DamagedBackup, back_up, restore
 from lanewise.plans.build import BuildOptions, BuildReport, build, load_and_build, publish_views
+from lanewise.plans.editions import publish
+from lanewise.plans.maintenance import maintain
+from lanewise.plans.recovery import recover
 from lanewise.plans.repair import backfill, withdraw_batches
+from lanewise.quality.rules import raw_key_report
 from lanewise.session import build_session
 from lanewise.sources import schemas
 from lanewise.sources.dataset import Dataset
+from lanewise.sources.table import TARGET_FILE_BYTES
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.bronze import stream_exports, watch_folder
 from lanewise.streaming.increments import file_stream
+from lanewise.streaming.silver import prune_waiting
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -38,7 +46,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return args.command(spark or build_session(), args) or 0
     except InvalidRequest as problem:
         parser.error(str(problem))
-    except (UnreadableText, FileNotFoundError) as problem:
+    except (UnreadableText, DamagedBackup, FileNotFoundError, FileExistsError) as problem:
         parser.exit(1, f"{problem}\n")
 
 
@@ -48,19 +56,21 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> int:
-    """Load the exports in a landing folder."""
-    warehouse = Warehouse(spark, args.warehouse)
-    return _tell_load(ingest_folder(warehouse, args.landing, **_loading(spark, args)))
+    """Load the exports in a landing folder or object store: all, or those named."""
+    warehouse, loading = Warehouse(spark, args.warehouse), _loading(spark, args)
+    if args.object_keys:
+        return _tell_load(ingest_named(warehouse, args.landing, args.object_keys, **loading))
+    return _tell_load(ingest_folder(warehouse, args.landing, **loading))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Load exports as they land."""
+    warehouse, loading = Warehouse(spark, args.warehouse), _loading(spark, args)
     if args.notices:
-        uploads = file_stream(spark, args.notices, schemas.UPLOADS)
+        notices = file_stream(spark, args.notices, schemas.UPLOADS)
+        stream_exports(warehouse, args.landing, notices, every=args.every, **loading).awaitTermination()
     else:
-        uploads = watch_folder(spark, args.landing)
-    warehouse, loading = Warehouse(spark, args.warehouse), _loading(spark, args)
-    stream_exports(warehouse, args.landing, uploads, every=args.every, **loading).awaitTermination()
+        watch_folder(warehouse, args.landing, every=args.every, **loading).awaitTermination()
 
 
 def _build(spark: SparkSession, args: Namespace) -> int:
@@ -78,6 +88,29 @@ def _run(spark: SparkSession, args: Namespace) -> int:
     return max(_tell_load(loaded), _tell_build(built))
 
 
+def _recover(spark: SparkSession, args: Namespace) -> int:
+    """Set aside the batches that block a build, and build again."""
+    recovery = recover(Warehouse(spark, args.warehouse), _building(args))
+    _deliver(recovery.batches.where("reason IS NOT NULL"), args)
+    return _tell_build(recovery.build)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Bring all layers up to date and publish them as a new edition."""
+    field_map = FIELD_MAP | dict(args.header)
+    print(f"Edition {publish(Warehouse(spark, args.warehouse), field_map, args.excluded_files)}")
+
+
+def _backup(spark: SparkSession, args: Namespace) -> None:
+    """Copy all tables to a new folder, with a manifest."""
+    back_up(Warehouse(spark, args.warehouse), args.backup)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Verify a backup and restore it to an empty location."""
+    restore(spark, args.backup, args.warehouse)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a date range of gold from silver."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -100,13 +133,22 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge small parts, and list the folders that no table uses any more."""
-    for table in Warehouse(spark, args.warehouse).tables():
-        table.compact()
-        for folder in table.superseded_folders():
+    """Join small files, and list the folders that nothing uses any more."""
+    warehouse = Warehouse(spark, args.warehouse)
+    prune_waiting(warehouse)
+    for table in warehouse.tables().values():
+        for folder in maintain(warehouse, table, args.file_bytes, args.history):
             print(folder)
 
 
+def _keys(spark: SparkSession, args: Namespace) -> int:
+    """List the batches whose raw records have repeated or missing row numbers."""
+    warehouse = Warehouse(spark, args.warehouse)
+    unsound = checkpoint(raw_key_report(warehouse.records.read(), warehouse.ledger.read()).where("NOT sound"))
+    _deliver(unsound, args)
+    return int(not unsound.isEmpty())
+
+
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """List the batches, newest first, with the records stored for each."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -117,7 +159,9 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Answer a request for metrics of a gold table."""
     rows = Warehouse(spark, args.warehouse).gold_table(args.table).read()
-    _deliver(explore(rows, args.table, args.metrics, args.by, args.where, args.sort, args.limit), args)
+    limit = DASHBOARD_ROWS if args.limit is None and not args.output else args.limit
+    answer = explore(rows, args.table, args.metrics, args.by, args.where, args.sort, limit)
+    _deliver(answer.orderBy("position"), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -188,13 +232,23 @@ def _parser() -> ArgumentParser:
         return sub
 
     command(_adopt, _warehouse_argument, _dataset_argument)
-    command(_ingest, _warehouse_argument, _load_arguments, _uploads_argument)
     command(_build, _warehouse_argument, _build_arguments)
     command(_run, _warehouse_argument, _load_arguments, _uploads_argument, _build_arguments)
-    command(_compact, _warehouse_argument)
+    command(_recover, _warehouse_argument, _build_arguments, _output_arguments)
+    command(_publish, _warehouse_argument, _model_arguments)
+    command(_backup, _warehouse_argument, _backup_argument)
+    command(_restore, _warehouse_argument, _backup_argument)
+    command(_keys, _warehouse_argument, _output_arguments)
     command(_audit, _warehouse_argument, _output_arguments)
     command(_explore, _warehouse_argument, _explore_arguments, _output_arguments)
 
+    sub = command(_ingest, _warehouse_argument, _load_arguments, _uploads_argument)
+    sub.add_argument("--object-keys", nargs="+", help="load only these files, without any listing")
+
+    sub = command(_compact, _warehouse_argument)
+    sub.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+    sub.add_argument("--history", type=int, default=0, help="how many earlier versions count as in use")
+
     sub = command(_watch, _warehouse_argument, _load_arguments)
     sub.add_argument("--notices", help="folder in which Parquet upload notices arrive")
     sub.add_argument("--every", help="such as '1 minute'; without it, stop when all is loaded")
@@ -226,6 +280,10 @@ def _dataset_argument(sub: ArgumentParser) -> None:
     sub.add_argument("dataset", help="folder with the source tables")
 
 
+def _backup_argument(sub: ArgumentParser) -> None:
+    sub.add_argument("backup", help="folder of the backup")
+
+
 def _uploads_argument(sub: ArgumentParser) -> None:
     sub.add_argument("--uploads", help="Parquet table with each file's delimiter, size and request")
 
@@ -235,7 +293,7 @@ def _excluded_argument(sub: ArgumentParser) -> None:
 
 
 def _load_arguments(sub: ArgumentParser) -> None:
-    sub.add_argument("landing", help="folder with the CSV exports")
+    sub.add_argument("landing", help="folder or s3a:// prefix with the CSV exports")
     sub.add_argument("--delimiter", default=",")
     sub.add_argument("--requests", help="Parquet table of export requests")
     for field in fields(RequestDefaults):
@@ -247,6 +305,10 @@ def _build_arguments(sub: ArgumentParser) -> None:
     sub.add_argument("--full-refresh", action="store_true", help="rebuild all tables whole")
     sub.add_argument("--no-gate", action="store_true", help="let failed tests hold nothing back")
     sub.add_argument("--strict", action="store_true", help="stop at unreadable text")
+    _model_arguments(sub)
+
+
+def _model_arguments(sub: ArgumentParser) -> None:
     sub.add_argument(
         "--header",
         nargs=2,
@@ -264,7 +326,7 @@ def _explore_arguments(sub: ArgumentParser) -> None:
     sub.add_argument("--by", nargs="+", default=[], help="dimensions")
     sub.add_argument("--where", action="append", default=[], help="a SQL condition")
     sub.add_argument("--sort", action="append", default=[], help="--sort=-name for descending")
-    sub.add_argument("--limit", type=int, default=DASHBOARD_ROWS)
+    sub.add_argument("--limit", type=int, help=f"without --output, at most {DASHBOARD_ROWS} by default")
 
 
 def _output_arguments(sub: ArgumentParser) -> None:

@@ -115,11 +115,18 @@ def utc_offset(text: str) -> str:
     )
 
 
+def _braced(depth: int) -> str:
+    nested = f"|{_braced(depth - 1)}" if depth > 1 else ""
+    return rf'\{{(?:[^"{{}}]++|"(?:[^"\\]++|\\.)*+"{nested})*+\}}'
+
+
 def json_object(text: str, schema: str) -> str:
     """JSON text as the struct or map that the ``schema`` literal describes.
 
-    Text that is not a JSON object yields no values.
+    Text that is not exactly one JSON object yields no values. Spark stops reading at the end of
+    the first object, so a text with a closing brace before its end has its braces matched first.
     """
-    closed = rf"endswith({text}, '}}') OR {text} RLIKE r'\}}[ \t\r\n]+\z'"
+    one_brace = f"octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1"
+    closed = f"{one_brace} OR {_matches(text, rf'[ \t\r\n]*+{_braced(depth=8)}[ \t\r\n]*+')}"
     options = f"map('allowSingleQuotes', 'false', 'maxStringLen', '{2**31 - 1}')"
     return f"from_json(IF({closed}, {text}, NULL), {schema}, {options})"

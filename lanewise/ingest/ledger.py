@@ -94,22 +94,32 @@ def register(
     return ledger.read(ledger.changed_parts(before))
 
 
+def taken_up(ledger: DataFrame, resumed: DataFrame) -> DataFrame:
+    """The ledger once ``resumed`` batches are ``loading`` again, counting their ``n_records`` stored."""
+    return _with_state(ledger, resumed.select("batch_id", "n_records"), "'loading'", "NULL")
+
+
 def settled(ledger: DataFrame, results: DataFrame) -> DataFrame:
     """The ledger once loads have ended: ``loaded`` with their counts, or ``failed``.
 
     ``results`` has a ``batch_id`` with either ``rows_loaded`` or an ``error``.
     """
-    ended = results.selectExpr("batch_id", "rows_loaded AS n_records", "error", "true AS ended")
+    ended = results.selectExpr("batch_id", "rows_loaded AS n_records", "error")
+    status = "IF(error IS NULL, 'loaded', 'failed')"
+    return _with_state(ledger, ended, status, f"left(error, {MAX_ERROR_LENGTH})")
+
+
+def _with_state(ledger: DataFrame, batches: DataFrame, status: str, error: str) -> DataFrame:
     changes = {
         "rows_read": "coalesce(n_records, rows_read)",
         "rows_loaded": "coalesce(n_records, rows_loaded)",
-        "status": "IF(error IS NULL, 'loaded', 'failed')",
-        "error_message": f"left(error, {MAX_ERROR_LENGTH})",
+        "status": status,
+        "error_message": error,
         "updated_at": "current_timestamp()",
     }
-    return ledger.join(ended, "batch_id", "left").selectExpr(
+    return ledger.join(batches.selectExpr("*", "true AS changes"), "batch_id", "left").selectExpr(
         *(
-            f"IF(ended, {changes[name]}, {name}) AS {name}" if name in changes else name
+            f"IF(changes, {changes[name]}, {name}) AS {name}" if name in changes else name
             for name in ledger.columns
         )
     )

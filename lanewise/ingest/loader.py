@@ -6,15 +6,18 @@ unfinished batches in the ledger and adds what is missing.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.expressions import one_of
 from lanewise.ingest import ledger
 from lanewise.ingest.ledger import RequestDefaults
-from lanewise.operators.joins import KeySet
+from lanewise.operators.joins import BatchSet
 from lanewise.operators.lineage import checkpoint, checkpoint_with_totals
 from lanewise.sources import csv_exports, landing
 from lanewise.sources.warehouse import Warehouse
@@ -22,12 +25,14 @@ from lanewise.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 ACCEPTED = ("loaded", "resumed")
-REJECTED = ("short_read", "conflict", "refused", "failed")
+REJECTED = ("missing", "short_read", "conflict", "refused", "failed")
 OUTCOMES = (*ACCEPTED, "skipped", *REJECTED)
+TAKEN_UP = (*ACCEPTED, "failed")
 
 # The outcome of a file that need not be parsed; null for the others.
 _EARLY_OUTCOME = """
-    CASE WHEN NOT complete THEN 'short_read'
+    CASE WHEN n_bytes IS NULL THEN 'missing'
+         WHEN NOT complete THEN 'short_read'
          WHEN action = 'conflict' THEN 'conflict'
          WHEN action = 'skip' THEN 'skipped'
          WHEN NOT resumable THEN 'refused' END
@@ -35,7 +40,10 @@ _EARLY_OUTCOME = """
 
 _EXPLANATION = """
     CASE {reason}
-        WHEN 'short_read' THEN concat('Read ', coalesce(n_bytes, 0), ' bytes, not the whole file.')
+        WHEN 'missing' THEN 'No file has this object key.'
+        WHEN 'short_read' THEN concat('Read ', n_bytes, ' bytes, not the whole file.')
+        WHEN 'unreadable' THEN 'The file went away while it was being read.'
+        WHEN 'record_too_long' THEN 'A record is too long to store; a quote may never be closed.'
         WHEN 'conflict' THEN 'The object key is registered with other content.'
         WHEN 'refused' THEN 'The rows stored for this batch have gaps.'
         WHEN 'bad_delimiter' THEN concat('Cannot split on the delimiter [', field_delimiter, '].')
@@ -53,10 +61,15 @@ class FilesRejected(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of every file, and how many files had each outcome."""
+    """What became of every file, and how many files had each outcome.
+
+    ``loading_version`` is the ledger's version after the batches were taken up and before
+    any record was added.
+    """
 
     files: DataFrame
     counts: dict[str, int]
+    loading_version: int | None = None
 
     def __str__(self) -> str:
         return ", ".join(f"{count} {outcome}" for outcome, count in self.counts.items() if count) or "none"
@@ -90,27 +103,33 @@ class Load:
         self._warehouse, self._requests, self._defaults = warehouse, requests, defaults
         self._ledger_version = warehouse.ledger.version().number
         decided = self._decide(files)
-        self._spans = checkpoint(csv_exports.scan_spans(decided.where("outcome IS NULL")))
+        self._spans = csv_exports.scan_spans(decided.where("outcome IS NULL"))
         counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES}
         files, totals = checkpoint_with_totals(
             self._outcomes(decided), n_new="count_if(is_new)", **counts
         )
         self._n_new = totals.pop("n_new")
+        self._n_resumed = sum(totals[outcome] for outcome in TAKEN_UP) - self._n_new
         self._report = LoadReport(files.drop("is_new"), totals)
 
     def run(self) -> LoadReport:
         """Register, store and settle."""
         self.register()
+        loading_version = self._warehouse.ledger.version().number
         self.store()
         self.settle()
         log.log(logging.INFO if self._report.succeeded else logging.WARNING, "Files: %s", self._report)
-        return self._report
+        return replace(self._report, loading_version=loading_version)
 
     def register(self) -> None:
-        """Add the new batches to the ledger as ``loading``."""
-        if self._n_new:
-            new = csv_exports.file_shapes(self._spans).where("action = 'load'")
-            self._warehouse.ledger.append(ledger.new_batches(new, self._requests, self._defaults))
+        """Show the batches as ``loading`` in the ledger. Resumed ones keep their id and time."""
+        table, files = self._warehouse.ledger, csv_exports.file_shapes(self._spans)
+        new = ledger.new_batches(files.where("action = 'load'"), self._requests, self._defaults)
+        if self._n_resumed:
+            resumed = files.where("action = 'resume'").selectExpr("batch_id", "last_row - 1 AS n_records")
+            table.replace(ledger.taken_up(table.read(), resumed).unionByName(new))
+        elif self._n_new:
+            table.append(new)
 
     def store(self) -> None:
         """Add the records that the raw store lacks, all together or not at all."""
@@ -126,20 +145,18 @@ class Load:
 
     def settle(self) -> None:
         """Mark the batches ``loaded``, which makes their records visible, or ``failed``."""
-        ended = (*ACCEPTED, "failed")
-        n_ended = sum(self._report.counts[outcome] for outcome in ended)
-        if not n_ended:
+        if not self._n_new + self._n_resumed:
             return
         # Unless an earlier batch was taken up again, only this load's own rows are rewritten.
         table = self._warehouse.ledger
-        parts = table.changed_parts(since=self._ledger_version if n_ended == self._n_new else 0)
-        results = self._report.files.where(one_of("outcome", ended))
+        parts = table.changed_parts(since=self._ledger_version)
+        results = self._report.files.where(one_of("outcome", TAKEN_UP))
         table.replace_parts(parts, ledger.settled(table.read(parts), results))
 
     def _decide(self, files: DataFrame) -> DataFrame:
         batches = self._warehouse.ledger.read()
         planned = checkpoint(ledger.plan_batches(landing.fingerprint(files), batches))
-        unfinished = KeySet(planned.where("action = 'resume'"), "batch_id")
+        unfinished = BatchSet(planned.where("action = 'resume'"))
         points = ledger.resume_points(
             unfinished.only(batches), unfinished.only(self._warehouse.records.read())
         )
@@ -169,6 +186,22 @@ class Load:
         return parsed.unionByName(unopened, allowMissingColumns=True)
 
 
+def load_files(
+    warehouse: Warehouse,
+    files: DataFrame,
+    requests: DataFrame | None = None,
+    defaults: RequestDefaults | None = None,
+    retries: int = 3,
+) -> LoadReport:
+    """Run a ``Load``. If a file vanishes just before its records are stored, run it again for the rest."""
+    try:
+        return Load(warehouse, files, requests, defaults).run()
+    except PySparkException as problem:
+        if not retries or csv_exports.VANISHED not in str(problem):
+            raise
+    return load_files(warehouse, files, requests, defaults, retries - 1)
+
+
 def ingest_folder(
     warehouse: Warehouse,
     folder: str,
@@ -185,4 +218,26 @@ def ingest_folder(
     where they say nothing.
     """
     files = landing.landed_files(warehouse.spark, folder, uploads, delimiter)
-    return Load(warehouse, files, requests, defaults).run()
+    return load_files(warehouse, files, requests, defaults)
+
+
+def ingest_named(
+    warehouse: Warehouse,
+    store: str,
+    object_keys: Sequence[str] | DataFrame,
+    *,
+    uploads: DataFrame | None = None,
+    delimiter: str = ",",
+    requests: DataFrame | None = None,
+    defaults: RequestDefaults | None = None,
+) -> LoadReport:
+    """Load or retry the named exports of a folder or object store, which is never listed.
+
+    A key without a file is reported as ``missing``. The options are those of ``ingest_folder``.
+    """
+    if not isinstance(object_keys, DataFrame):
+        keys = pa.table({"object_key": pa.array(object_keys, pa.string())})
+        object_keys = warehouse.spark.createDataFrame(keys)
+    named = object_keys.select("object_key")
+    notices = named if uploads is None else named.join(uploads, "object_key", "left")
+    return load_files(warehouse, landing.announced_files(notices, store, delimiter), requests, defaults)

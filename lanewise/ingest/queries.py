@@ -6,14 +6,14 @@ do so in a fresh warehouse that starts from the dataset's ledger and raw records
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.functions.expressions import literal
+from lanewise.functions.expressions import literal, named, one_of
 from lanewise.functions.parsing import json_object
 from lanewise.ingest import freshness, ledger
-from lanewise.ingest.loader import Load, ingest_folder
+from lanewise.ingest.loader import TAKEN_UP, Load, ingest_folder, ingest_named
 from lanewise.ingest.retention import archive_batches
 from lanewise.models.layers import Layers
 from lanewise.models.silver import loaded_batches
-from lanewise.operators.joins import broadcast_if_small
+from lanewise.operators.joins import join_batches
 from lanewise.quality.exports import header_conformity
 from lanewise.sources import csv_exports, landing
 from lanewise.sources.dataset import Dataset
@@ -105,11 +105,38 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = loaded_batches(after.ledger.read()).select("batch_id", "object_key")
     shown = literal("id_meetlocatie string, start_meetperiode string, gem_intensiteit string")
     texts = f"inline(array({json_object('payload', shown)})) AS (site_text, start_text, flow_text)"
+    stored = after.records.read().selectExpr("batch_id", "source_row_number", texts)
+    return join_batches(stored, loaded).select(
+        "object_key", "source_row_number", "site_text", "start_text", "flow_text"
+    )
+
+
+def ingest_named_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every key that isn't loaded yet by its name, with its ledger state before, during and after."""
+    data = Dataset(spark, data_dir)
+    folder, uploads = landing.unpack(data.export_files)
+    names = (
+        uploads.drop("file")
+        .join(data.ledger.selectExpr("object_key", "status AS status_before"), "object_key", "full")
+        .where("NOT status_before <=> 'loaded'")
+    )
+    warehouse = Warehouse.fresh(spark).adopt(data)
+    described = names.selectExpr("*", landing.UNPACKED_FILE)
+    report = ingest_named(warehouse, folder, names, uploads=described, requests=data.requests)
+
+    during = warehouse.ledger.read(version=report.loading_version).selectExpr(
+        "object_key", "status AS status_during", "error_message AS error_during", "rows_loaded AS rows_during"
+    )
+    stored = warehouse.records.read().groupBy("batch_id").agg(*named(n="count(*)"))
+    after = warehouse.ledger.read().join(stored, "batch_id", "left").selectExpr(
+        "object_key", "status AS status_after", "IF(status = 'loaded', coalesce(n, 0), NULL) AS n_stored"
+    )
+    taken_up = report.files.where(one_of("outcome", TAKEN_UP))
     return (
-        after.records.read()
-        .selectExpr("batch_id", "source_row_number", texts)
-        .join(broadcast_if_small(loaded), "batch_id")
-        .select("object_key", "source_row_number", "site_text", "start_text", "flow_text")
+        report.files.select("object_key", "outcome")
+        .join(names.select("object_key", "status_before"), "object_key")
+        .join(during.join(taken_up, "object_key", "left_semi"), "object_key", "left")
+        .join(after, "object_key", "left")
     )
 
 

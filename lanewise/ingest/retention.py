@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lanewise.functions.expressions import named
-from lanewise.operators.joins import KeySet
+from lanewise.operators.joins import BatchSet
 from lanewise.operators.lineage import checkpoint
 from lanewise.sources.warehouse import Warehouse
 
@@ -46,10 +46,10 @@ def archive_batches(
     if built is not None:
         ledger = ledger.join(built, "batch_id", "left_semi")
     plan = checkpoint(retention_plan(ledger, facts, days))
-    due = KeySet(plan.where("action = 'archive'"), "batch_id")
+    due = BatchSet(plan.where("action = 'archive'"))
     if due and (parts := live.parts_holding(due.only)):
         archived = archive.read().select("batch_id").distinct()
-        if missing := KeySet(due.rows.join(archived, "batch_id", "left_anti"), "batch_id"):
+        if missing := BatchSet(due.rows.join(archived, "batch_id", "left_anti")):
             archive.append(missing.only(live.read(parts)))
         live.replace_parts(parts, due.others(live.read(parts)))
     counted = _with_count(_with_count(plan, live.read(), "n_live"), archive.read(), "n_archived")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.expressions import literal, named
 from lanewise.metrics.catalog import CALENDAR, InvalidRequest, metric_set, reject_unknown
+from lanewise.operators.lineage import checkpoint
+from lanewise.operators.sequence import with_position
 
 DASHBOARD_ROWS = 5_000
 
@@ -40,15 +42,15 @@ def explore(
     dimensions: Sequence[str] = (),
     filters: Sequence[Column | str] = (),
     sort: Sequence[str] = (),
-    limit: int = DASHBOARD_ROWS,
+    limit: int | None = DASHBOARD_ROWS,
 ) -> DataFrame:
-    """The first rows of a ``roll_up``, numbered in ``position``.
+    """The first rows of a ``roll_up``, numbered in ``position``; all of them without a ``limit``.
 
     ``sort`` names requested columns, with a minus for descending. Nulls come last, and the
     dimensions break ties, so the same request always returns the same rows.
     """
-    if not 0 < limit <= DASHBOARD_ROWS:
-        raise InvalidRequest(f"The limit must be from 1 to {DASHBOARD_ROWS}; roll_up has none.")
+    if limit is not None and limit < 1:
+        raise InvalidRequest("The limit must be at least 1.")
     result = roll_up(rows, table, dimensions, metrics, filters)
     sorted_by = [name.removeprefix("-") for name in sort]
     reject_unknown("sort columns", sorted_by, result.columns)
@@ -56,6 +58,9 @@ def explore(
         F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name)
         for name in [*sort, *(name for name in dimensions if name not in sorted_by)]
     ] or [F.lit(0)]
+    if dimensions and (limit is None or limit > DASHBOARD_ROWS):
+        numbered = with_position(checkpoint(result), order).select("position", *result.columns)
+        return numbered if limit is None else numbered.where(f"position <= {limit}")
     # Every task keeps only its first rows, so the window below sees at most ``limit`` of them.
     first = result.orderBy(*order).limit(limit) if dimensions else result
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")

@@ -8,6 +8,7 @@ from lanewise.functions import measures
 from lanewise.functions.clock import calendar_parts, minutes_between
 from lanewise.functions.expressions import named, one_of
 from lanewise.functions.measures import percentage
+from lanewise.functions.parsing import non_negative
 from lanewise.models.fields import (
     MEASUREMENT_KEY,
     SERIES,
@@ -65,6 +66,26 @@ def total_hours(facts: DataFrame) -> DataFrame:
     return facts.where("is_total AND is_full_hour AND site_id IS NOT NULL")
 
 
+def traffic_hours(facts: DataFrame, corridor_hours: DataFrame) -> DataFrame:
+    """The ``total_hours``, and the corridor hours whose series and start none of those has."""
+    corridors = corridor_hours.selectExpr(
+        *SERIES, "period_start",
+        *(f"CAST({non_negative(name)} AS decimal(18,6)) AS {name}" for name in ("flow", "speed")),
+        "false AS is_fact",
+    )
+    measured = total_hours(facts).selectExpr(
+        *SERIES, "period_start", "IF(flow_usable, flow, NULL)", "IF(speed_usable, speed, NULL)", "true"
+    )
+    return latest(corridors.union(measured), [*SERIES, "period_start"], ["is_fact"]).selectExpr(
+        "*",
+        "period_start + INTERVAL 1 HOUR AS period_end",
+        "CAST(period_start AS date) AS measure_date",
+        "CAST(hour(period_start) AS smallint) AS measure_hour",
+        "flow IS NOT NULL AS flow_usable",
+        "speed IS NOT NULL AS speed_usable",
+    )
+
+
 def _status_counts(*statuses: str) -> dict[str, str]:
     return {f"n_{status}": f"count_if(quality_status = '{status}')" for status in statuses}
 

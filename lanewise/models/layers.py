@@ -23,6 +23,10 @@ class Layers(Dataset):
         """The facts that are full hours of total traffic at a known site."""
         return gold.total_hours(self.facts(keep))
 
+    def traffic_hours(self) -> DataFrame:
+        """The total hours, together with those of the closely measured corridors."""
+        return gold.traffic_hours(self.facts(), self.corridor_hours)
+
     def daily_total(self) -> DataFrame:
         """The daily figures of total traffic."""
         return gold.daily_total(self.facts())

@@ -9,11 +9,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lanewise.functions.expressions import literal, named
 from lanewise.functions.parsing import TEXT, any_unreadable, json_object, non_negative, trimmed
 from lanewise.models.fields import CORE_FIELDS, EXTRA_FIELDS, FIELD_MAP
-from lanewise.operators.joins import fits_broadcast, salted_join
+from lanewise.operators.joins import fits_broadcast, row_stretch, salted_join
 
 RECORD_ID = "md5(concat(batch_id, ':', source_row_number))"
-# When the ledger is too large to broadcast, a batch is joined in stretches of this many rows.
-ROWS_PER_SALT = 250_000
+# A stream cannot tell beforehand which stretches a batch has, so every batch gets this many salts.
+STREAM_SALTS = 64
 
 _BATCH_COLUMNS = ("object_key", "file_name", "checksum_sha256", "batch_time")
 _TYPED_FIELDS = {field: kind for field, kind in CORE_FIELDS.items() if kind != TEXT}
@@ -48,8 +48,10 @@ def field_texts(
         return _unpack(records.join(F.broadcast(batches), "batch_id"), field_map, fields)
     texts = _unpack(records, field_map, fields)
     if records.isStreaming:
-        return texts.join(batches, "batch_id")
-    return salted_join(texts, batches, "batch_id", f"source_row_number DIV {ROWS_PER_SALT}", records)
+        copies = batches.selectExpr("*", f"explode(sequence(0L, {STREAM_SALTS - 1}L)) AS _salt")
+        salted = texts.selectExpr("*", f"pmod({row_stretch()}, {STREAM_SALTS}) AS _salt")
+        return salted.join(copies, ["batch_id", "_salt"]).drop("_salt")
+    return salted_join(texts, batches, "batch_id", row_stretch(), records)
 
 
 def _unpack(records: DataFrame, field_map: Mapping[str, str], fields: Sequence[str]) -> DataFrame:

@@ -43,10 +43,10 @@ def site_dimension(register: DataFrame) -> DataFrame:
 
 
 def with_version_of_the_day(site_days: DataFrame, register: DataFrame, *columns: str) -> DataFrame:
-    """Add register columns, as they stood on each row's ``measure_date``, to one row per site-day.
+    """Add register columns, as they stood on each row's ``measure_date``, to a site's days or hours.
 
-    Versions are sorted in among the days and carried forward. A site's window thus holds at
-    most two rows per date, and days are never paired with versions.
+    Versions are sorted in among the days and carried forward. A site's window thus grows only
+    with the calendar, and days are never paired with versions.
     """
     changes = register.groupBy("site_id", F.col("valid_from").alias("measure_date")).agg(
         *named(_version=f"max(struct(site_version, {', '.join(columns)}))")
@@ -60,6 +60,16 @@ def with_version_of_the_day(site_days: DataFrame, register: DataFrame, *columns:
     )
 
 
+def with_place_of_the_day(site_days: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add a site's ``carriageway_id`` and ``position_m`` on each row's date; both are null if either is."""
+    versions = positions.selectExpr(
+        "site_id", "position_version AS site_version", "valid_from",
+        "IF(position_m IS NULL, NULL, carriageway_id) AS carriageway_id",
+        "IF(carriageway_id IS NULL, NULL, position_m) AS position_m",
+    )
+    return with_version_of_the_day(site_days, versions, "carriageway_id", "position_m")
+
+
 def site_succession(register: DataFrame) -> DataFrame:
     """Follow every site through its successors to the last registered one.
 

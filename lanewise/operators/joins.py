@@ -1,7 +1,6 @@
 """Joins on keys that may be null or hot, and broadcasts that are checked for size."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,8 @@ from lanewise.session import task_count
 BROADCAST_SETTING = "spark.lanewise.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_LISTED_KEYS = 1_000
+# When its batches are too many to broadcast, a table is joined in stretches of this many rows.
+ROWS_PER_SALT = 250_000
 
 # Spark estimates from compressed files; rows in memory are many times larger.
 _EXPANSION = 16
@@ -74,33 +75,42 @@ def lookup_join(
     return salted_join(rows, lookup, key, salt, how=how)
 
 
-class KeySet:
-    """The values of one non-null text column, for picking rows out of large tables.
+def row_stretch() -> str:
+    """The salt that spreads a large batch and leaves a small one in one piece."""
+    return f"coalesce(source_row_number, 0) DIV {ROWS_PER_SALT}"
 
-    A few values become a filter that reaches the Parquet scan, which then skips whole row
-    groups. More become a semi-join.
+
+def join_batches(rows: DataFrame, batches: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``batch_id``. Rows with a ``source_row_number`` are never shuffled by batch alone."""
+    if fits_broadcast(batches):
+        return rows.join(F.broadcast(batches), "batch_id", how)
+    if "source_row_number" not in rows.columns:
+        return rows.join(batches, "batch_id", how)
+    return salted_join(rows, batches, "batch_id", row_stretch(), how=how)
+
+
+class BatchSet:
+    """Some batch ids, for picking their rows out of large tables.
+
+    A few become a filter that reaches the Parquet scan, which then skips whole row groups.
+    More become a semi-join.
     """
 
-    def __init__(self, rows: DataFrame, column: str):
-        self.column = column
-        self.rows = rows.select(column)
+    def __init__(self, batches: DataFrame):
+        self.rows = batches.select("batch_id")
         self._listed = [row[0] for row in self.rows.limit(MAX_LISTED_KEYS + 1).collect()]
 
     def __bool__(self) -> bool:
         return bool(self._listed)
 
-    @cached_property
-    def _join_side(self) -> DataFrame:
-        return broadcast_if_small(self.rows)
-
     def only(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` whose key is in the set."""
+        """The rows of ``table`` whose batch is in the set."""
         if len(self._listed) <= MAX_LISTED_KEYS:
-            return table.where(one_of(self.column, self._listed))
-        return table.join(self._join_side, self.column, "left_semi")
+            return table.where(one_of("batch_id", self._listed))
+        return join_batches(table, self.rows, "left_semi").select(*table.columns)
 
     def others(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` whose key is not in the set."""
+        """The rows of ``table`` whose batch is not in the set."""
         if len(self._listed) <= MAX_LISTED_KEYS:
-            return table.where(f"NOT {one_of(self.column, self._listed)}")
-        return table.join(self._join_side, self.column, "left_anti")
+            return table.where(f"NOT {one_of('batch_id', self._listed)}")
+        return join_batches(table, self.rows, "left_anti").select(*table.columns)

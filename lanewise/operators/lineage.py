@@ -1,9 +1,13 @@
 """Computing rows once, into the shared folder, where they outlive any executor."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from lanewise.functions.expressions import named
 from lanewise.session import job_folder, shared_folder
+from lanewise.sources.folder import Folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -19,12 +23,26 @@ def checkpoint_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, d
 
 
 def save(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, as Parquet: later steps read only their columns and know the true size."""
+    """Like ``checkpoint``, as Parquet: later steps read only their columns and know the true size.
+
+    The files last until the application ends.
+    """
     folder = job_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
+    Folder(rows.sparkSession, folder).remove_on_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def save_columns(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """``save`` only some columns. Plans may still name the others, but fail if they really read one."""
+    others = {
+        field.name: F.raise_error(F.lit(f"{field.name} was not saved.")).cast(field.dataType)
+        for field in rows.schema
+        if field.name not in columns
+    }
+    return save(rows.drop(*others)).withColumns(others)
+
+
 def save_iteration(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict]:
     """Like ``checkpoint_with_totals``, for the state of a loop that joins it to itself.
 

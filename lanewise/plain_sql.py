@@ -1,6 +1,6 @@
 """The jobs stated a second time, in plain DuckDB SQL, as an independent check of their results.
 
-Each statement lies in the ``sql`` folder of the package that has the job. It reads the five
+Each statement lies in the ``sql`` folder of the package that has the job. It reads the
 source tables, or other statements by their names.
 """
 

@@ -13,9 +13,16 @@ from pyspark.sql.types import StructType
 from lanewise.ingest.loader import LoadReport, ingest_folder
 from lanewise.models import silver
 from lanewise.models.fields import FIELD_MAP, TEST_FILES
-from lanewise.plans.incremental import DAILY_MODELS, from_silver, refresh_daily, refresh_facts, refresh_silver
+from lanewise.plans.incremental import (
+    DAILY_MODELS,
+    from_silver,
+    refresh_daily,
+    refresh_facts,
+    refresh_silver,
+    without_batches,
+)
 from lanewise.quality.checks import Rule, Tables
-from lanewise.quality.suite import SUITE, run_suite
+from lanewise.quality.suite import Suite, run_suite, suite_for
 from lanewise.session import side_by_side
 from lanewise.sources.warehouse import Warehouse, publish_view
 
@@ -76,16 +83,18 @@ def build(
     """Test the sources, then build and test the eight models in order, and store the results.
 
     Tables are built incrementally. A model that is held back keeps its earlier output.
+    Batches that were set aside take no part.
     """
     options = options or BuildOptions()
-    tables = {"ingestion_batches": ledger, "raw_records": records}
-    results = _test(tables, SOURCES)
+    sources = (without_batches(warehouse.set_aside_batches, rows) for rows in (ledger, records))
+    tables, suite = dict(zip(SOURCES, sources)), suite_for(options.excluded_files)
+    results = _test(tables, SOURCES, suite)
     for inputs, models in STEPS:
         if options.gate and any(_failures(results, name) for name in inputs):
             break
         built = (partial(_build_model, name, warehouse, tables, options) for name in models)
         tables.update(zip(models, side_by_side(warehouse.spark, *built)))
-        results += _test(tables, models)
+        results += _test(tables, models, suite)
     report = _report(warehouse, results)
     if not report.succeeded:
         log.warning("Data tests failed on %s", ", ".join(report.failed_tables))
@@ -155,10 +164,10 @@ def _view(model: str, warehouse: Warehouse, tables: Tables, field_map: Mapping[s
             return publish_view("gold", model, warehouse.gold_table(model).read())
 
 
-def _test(tables: Mapping[str, DataFrame], names: Sequence[str]) -> list[Row]:
+def _test(tables: Mapping[str, DataFrame], names: Sequence[str], suite: Suite) -> list[Row]:
     """A row for each test of the named tables, and one with each table's row count."""
-    suite = {name: [_ROW_COUNT, *SUITE[name]] for name in names if name in SUITE}
-    return run_suite(tables, suite).collect() if suite else []
+    chosen = {name: [_ROW_COUNT, *suite[name]] for name in names if name in suite}
+    return run_suite(tables, chosen).collect() if chosen else []
 
 
 def _tests(results: Sequence[Row]) -> list[Row]:

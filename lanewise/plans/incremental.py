@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from lanewise.models import gold, silver
 from lanewise.models.fields import FIELD_MAP, MEASUREMENT_KEY, TEST_FILES, VERSION_ORDER
 from lanewise.models.staging import sort_records
-from lanewise.operators.joins import KeySet
+from lanewise.operators.joins import BatchSet, broadcast_if_small
 from lanewise.operators.lineage import checkpoint
 from lanewise.operators.ranking import latest
 from lanewise.session import side_by_side
-from lanewise.sources.table import Table, on_dates
+from lanewise.sources.table import Table, Version, date_of, on_dates
 from lanewise.sources.warehouse import Warehouse
 
 # Gives all the measurements of a set of batches.
-MeasurementSource = Callable[[KeySet], DataFrame]
+MeasurementSource = Callable[[BatchSet], DataFrame]
 
 
 def from_raw(
@@ -36,6 +36,16 @@ def from_silver(measurements: DataFrame) -> MeasurementSource:
     return lambda batches: batches.only(measurements)
 
 
+def without_batches(listed: Table, rows: DataFrame) -> DataFrame:
+    """The rows whose batch is not in a stored list, such as that of withdrawn batches."""
+    return BatchSet(listed.read()).others(rows) if listed.exists() else rows
+
+
+def unfinished_part(done: Version) -> str:
+    """The part that the next run writes. A repeated run thus replaces what a stopped one left."""
+    return f"after-{done.notes.get('n_finished', 0)}-runs"
+
+
 class Run:
     """The batches that a table has yet to take in, going by its record of ``done`` batches.
 
@@ -49,13 +59,12 @@ class Run:
         record = done.version()
         self.number = number or record.notes.get("run", 0) + 1
         self.from_scratch = not record.parts
-        # Stays the same until a run finishes, so a repeated run replaces what a stopped one left.
         self._n_finished = record.notes.get("n_finished", 0)
-        self.part = f"after-{self._n_finished}-runs"
+        self.part = unfinished_part(record)
         pending = batches.select("batch_id")
         if not self.from_scratch:
             pending = pending.join(done.read(), "batch_id", "left_anti")
-        self.pending = KeySet(checkpoint(pending), "batch_id")
+        self.pending = BatchSet(checkpoint(pending))
         self._done = done
 
     @property
@@ -83,6 +92,7 @@ def refresh_silver(
     A record id belongs to one batch and batches enter whole, so adding unseen batches is the
     merge on record id, and stored files need not be opened.
     """
+    ledger = without_batches(warehouse.set_aside_batches, ledger)
     run = Run(warehouse.silver_batches, silver.loaded_batches(ledger), run_number, full_refresh)
     if not run.is_needed:
         return
@@ -133,30 +143,32 @@ def fact_rows(
     run_number: int | None = None,
     excluded_files: Sequence[str] = TEST_FILES,
 ) -> DataFrame:
-    """Facts as they are stored: without withdrawn batches, and stamped with ``last_run``.
+    """Facts as they are stored: without withdrawn or set-aside batches, stamped with ``last_run``.
 
     The stamp is the given run, or else the last one that finished.
     """
-    if warehouse.withdrawn_batches.exists():
-        measurements = KeySet(warehouse.withdrawn_batches.read(), "batch_id").others(measurements)
+    for listed in (warehouse.withdrawn_batches, warehouse.set_aside_batches):
+        measurements = without_batches(listed, measurements)
     number = run_number or warehouse.gold_batches.version().notes.get("run", 0)
     return gold.hourly_facts(measurements, excluded_files).withColumn("last_run", F.lit(number))
 
 
 def merge_facts(facts: Table, delta: DataFrame) -> None:
-    """Rank new facts against the stored ones of their dates, and rewrite those dates only.
+    """Rank new facts against the stored ones with their keys, and rewrite only the parts that hold those.
 
     The newest version wins whenever it arrived, so the order of merges makes no difference
-    and repeating one changes nothing. A key's date never changes.
+    and repeating one changes nothing. A key's part never changes, and its other rows pass through.
     """
     if not facts.exists():
         facts.replace(delta)
         return
-    delta, dates = facts.locate(delta)
-    if dates:
+    delta, parts = facts.locate(delta)
+    if parts:
         facts.sync_columns(delta.schema)
-        both = facts.read(dates).unionByName(delta)
-        facts.replace_parts(dates, latest(both, MEASUREMENT_KEY, VERSION_ORDER, highest=["last_run"]))
+        stored, keys = facts.read(parts), broadcast_if_small(delta.select("natural_key"))
+        contested, untouched = (stored.join(keys, "natural_key", how) for how in ("left_semi", "left_anti"))
+        winners = latest(delta.unionByName(contested), MEASUREMENT_KEY, VERSION_ORDER, highest=["last_run"])
+        facts.replace_parts(parts, winners.unionByName(untouched))
 
 
 def _daily_total(facts: DataFrame) -> DataFrame:
@@ -186,6 +198,8 @@ def _refresh_days(warehouse: Warehouse, name: str) -> None:
     if then == now:
         return
     dates = facts.changed_parts(then or 0)
+    if table.version().n_buckets != facts.version().n_buckets:
+        dates = set(map(date_of, dates))
     fresh = model(facts.read(dates))
     if then is None:
         table.replace(fresh, facts_version=now)
@@ -196,3 +210,13 @@ def _refresh_days(warehouse: Warehouse, name: str) -> None:
     else:
         kept = table.read().where(f"NOT {on_dates('measure_date', dates)}")
         table.replace(kept.unionByName(fresh), facts_version=now)
+
+
+def refresh_layers(
+    warehouse: Warehouse, field_map: Mapping[str, str] = FIELD_MAP, excluded_files: Sequence[str] = TEST_FILES
+) -> None:
+    """Bring silver and gold up to date with the stored bronze tables, without any tests."""
+    refresh_silver(warehouse, warehouse.records.read(), warehouse.ledger.read(), field_map=field_map)
+    source = from_silver(warehouse.measurements.read())
+    refresh_facts(warehouse, source, warehouse.silver_batches.read(), excluded_files=excluded_files)
+    refresh_daily(warehouse)

@@ -11,21 +11,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.functions.expressions import literal
+from lanewise.functions import measures
+from lanewise.functions.expressions import literal, named
 from lanewise.models import gold, silver
 from lanewise.models.fields import MEASUREMENT_KEY
 from lanewise.models.layers import Layers
 from lanewise.models.silver import loaded_batches
-from lanewise.plans import repair
+from lanewise.operators.joins import BatchSet, join_null_safe
+from lanewise.operators.lineage import checkpoint
+from lanewise.plans import backup, editions, maintenance, recovery, repair
 from lanewise.plans.build import BuildOptions, build, load_and_build
-from lanewise.plans.incremental import from_raw, refresh_daily, refresh_facts, refresh_silver
+from lanewise.plans.incremental import from_raw, refresh_daily, refresh_facts, refresh_layers, refresh_silver
 from lanewise.quality import screening
+from lanewise.session import job_folder
 from lanewise.sources import landing
 from lanewise.sources.dataset import Dataset
 from lanewise.sources.warehouse import Warehouse
 
 NEW_YEAR = "2025-01-01T00:00:00Z"
-CUT_OFFS = (NEW_YEAR, "2025-03-01T00:00:00Z", None)
+MARCH = "2025-03-01T00:00:00Z"
+CUT_OFFS = (NEW_YEAR, MARCH, None)
 JANUARY_BATCHES = (
     f"batch_time >= TIMESTAMP '{NEW_YEAR}' AND batch_time < TIMESTAMP '2025-02-01T00:00:00Z'"
 )
@@ -40,6 +45,17 @@ def _merge_loaded(warehouse: Warehouse, data: Dataset, before: str | None = None
     refresh_facts(warehouse, source, loaded_batches(data.ledger, before), run_number=number)
 
 
+def _deliveries(data: Dataset, cut_off: str) -> list[tuple[DataFrame, DataFrame]]:
+    """The ledger rows and raw records of batches last changed before an instant, and all others."""
+    early = BatchSet(data.ledger.where(f"updated_at < TIMESTAMP {literal(cut_off)}"))
+    return [(pick(data.ledger), pick(data.records)) for pick in (early.only, early.others)]
+
+
+def _take_in(warehouse: Warehouse, ledger: DataFrame, records: DataFrame) -> None:
+    warehouse.records.append(records)
+    warehouse.ledger.append(ledger)
+
+
 def silver_incremental(
     spark: SparkSession, data_dir: str, cut_offs: CutOffs = (*CUT_OFFS, None)
 ) -> DataFrame:
@@ -129,3 +145,64 @@ def exports_to_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark).adopt(data)
     load_and_build(warehouse, folder, BuildOptions(gate=False), uploads=uploads, requests=data.requests)
     return warehouse.daily_total.read().drop("last_run")
+
+
+def gate_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which batches a recovery sets aside to release gold, and what every batch supplies afterwards."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.fresh(spark).adopt(data)
+    refresh_silver(warehouse, data.records, data.ledger)
+    return recovery.recover(warehouse).batches
+
+
+def publish_layers(spark: SparkSession, data_dir: str, cut_off: str = NEW_YEAR) -> DataFrame:
+    """What a new session finds in every table, after an edition up to a cut-off and after a whole one."""
+    warehouse, seen = Warehouse.fresh(spark), []
+    for delivery in _deliveries(Dataset(spark, data_dir), cut_off):
+        _take_in(warehouse, *delivery)
+        number = editions.publish(warehouse)
+        for qualified, rows in editions.read_published(spark.newSession(), warehouse.root).items():
+            layer, name = map(literal, qualified.split("."))
+            flow = next((column for column in ("flow", "flow_sum") if column in rows.columns), "NULL")
+            totals = {"n_rows": "count(*)", "flow_total": f"CAST(sum({flow}) AS decimal(38,6))"}
+            seen.append(rows.select(*named(edition=str(number), layer=layer, table_name=name, **totals)))
+    return reduce(DataFrame.union, seen)
+
+
+def backup_restore(spark: SparkSession, data_dir: str, backed_up_at: str = MARCH) -> DataFrame:
+    """A restore drill: the facts of a warehouse that was restored from a backup and then caught up."""
+    early, late = _deliveries(Dataset(spark, data_dir), backed_up_at)
+    original, folder = Warehouse.fresh(spark), job_folder(spark, "backup")
+    _take_in(original, *early)
+    refresh_layers(original)
+    backup.back_up(original, folder)
+
+    warehouse = backup.restore(spark, folder, job_folder(spark, "restored"))
+    restored = warehouse.facts.read().selectExpr("natural_key", "record_id AS restored_record_id")
+    _take_in(warehouse, *late)
+    refresh_layers(warehouse)
+    change = "IF(restored_record_id IS NULL, 'added', IF(restored_record_id = record_id, 'kept', 'replaced'))"
+    return warehouse.facts.read().join(restored, "natural_key", "left").selectExpr(
+        *MEASUREMENT_KEY, "restored_record_id", "record_id", f"{change} AS change",
+        "flow", "speed", "quality_status",
+    )
+
+
+def storage_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the facts and their files after a merge per quarter and then maintenance."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
+    day = "date_from_unix_date(int(floor(unix_seconds(updated_at) / 86400)))"
+    quarter_ends = loaded_batches(data.ledger).selectExpr(f"add_months(trunc({day}, 'quarter'), 3)").distinct()
+    cut_offs = [f"{end}T00:00:00Z" for (end,) in sorted(quarter_ends.collect())]
+    for number, before in enumerate(cut_offs or [None], 1):
+        _merge_loaded(warehouse, data, before, number)
+
+    facts = warehouse.facts
+    earlier = checkpoint(maintenance.storage_by_date(facts).selectExpr("measure_date", "n_files AS files_before"))
+    maintenance.maintain(warehouse, facts)
+    storage = join_null_safe(maintenance.storage_by_date(facts), earlier, ["measure_date"])
+    figures = {"n_facts": "count(*)", "n_batches": "count(DISTINCT batch_id)", "flow_sum": measures.flow_sum()}
+    days = facts.read().groupBy("measure_date").agg(*named(**figures))
+    return join_null_safe(days, storage, ["measure_date"]).selectExpr(
+        "measure_date", *figures, "n_on_disk", "files_before", "n_files AS files_after"
+    )

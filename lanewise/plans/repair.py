@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from lanewise.models.fields import MEASUREMENT_KEY, TEST_FILES
-from lanewise.operators.joins import KeySet, join_null_safe
+from lanewise.operators.joins import BatchSet, join_null_safe
 from lanewise.operators.lineage import checkpoint
 from lanewise.plans.incremental import DAILY_MODELS, fact_rows, refresh_daily
-from lanewise.sources.table import NULL_DATE, on_dates
+from lanewise.sources.table import NULL_DATE, date_of, on_dates
 from lanewise.sources.warehouse import Warehouse
 
 
@@ -30,7 +30,7 @@ def backfill(
         raise ValueError(f"The range from {first} to {last} runs backwards.")
     rebuilt = fact_rows(warehouse, measurements.where(in_range(first, last)), None, excluded_files)
     warehouse.facts.sync_columns(rebuilt.schema)
-    stored = warehouse.facts.version().parts.keys() - {NULL_DATE}
+    stored = set(map(date_of, warehouse.facts.version().parts)) - {NULL_DATE}
     dates = [day for day in stored if first <= date.fromisoformat(day) <= last]
     warehouse.facts.replace_parts(dates, rebuilt)
     _refresh_published_days(warehouse)
@@ -47,9 +47,9 @@ def withdraw_batches(
     Returns a row per withdrawn fact, whose ``outcome`` is ``restored`` or ``removed``. The
     batches stay in bronze and silver.
     """
-    faulty = KeySet(checkpoint(batches.select("batch_id").distinct()), "batch_id")
+    faulty = BatchSet(checkpoint(batches.select("batch_id").distinct()))
     listed = warehouse.withdrawn_batches
-    if unlisted := KeySet(faulty.rows.join(listed.read(), "batch_id", "left_anti"), "batch_id"):
+    if unlisted := BatchSet(faulty.rows.join(listed.read(), "batch_id", "left_anti")):
         listed.append(unlisted.rows)
 
     facts = warehouse.facts

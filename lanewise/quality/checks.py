@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from lanewise.functions.expressions import literal, named, one_of
-from lanewise.operators.joins import broadcast_if_small, join_null_safe
+from lanewise.operators.joins import join_null_safe, lookup_join
+from lanewise.operators.lineage import save
 
 Tables = Mapping[str, DataFrame]
 
@@ -87,13 +88,16 @@ class Relationship(Check):
         super().__init__("relationships", column)
         self.parent = parent
 
+    def _unknown(self, rows: DataFrame, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
+        values = rows.where(f"{self.column} IS NOT NULL").groupBy(self.column, *by).agg(*named(_n="count(*)"))
+        return values.join(tables[self.parent].select(self.column), self.column, "left_anti")
+
     def offenders(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
-        known = broadcast_if_small(tables[self.parent].select(self.column))
-        return rows.where(f"{self.column} IS NOT NULL").join(known, self.column, "left_anti")
+        unknown = save(self._unknown(rows, tables).select(self.column))
+        return lookup_join(rows, unknown, self.column, spread_by="to_json(struct(*))", how="left_semi")
 
     def tally(self, rows: DataFrame, tables: Tables, by: Sequence[str]) -> tuple[DataFrame, str]:
-        values = rows.groupBy(self.column, *by).agg(*named(_n="count(*)"))
-        return self.offenders(values, tables), "coalesce(sum(_n), 0)"
+        return self._unknown(rows, tables, by), "coalesce(sum(_n), 0)"
 
 
 def count_failures(

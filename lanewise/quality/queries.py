@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.models import gold, silver
+from lanewise.models.fields import MEASUREMENT_KEY, VERSION_ORDER
 from lanewise.models.layers import Layers
 from lanewise.models.variants import REFERENCE_FIELDS
-from lanewise.operators.lineage import checkpoint
+from lanewise.operators.lineage import save_columns
 from lanewise.quality import audits, exports, rules
 from lanewise.quality.suite import run_suite
 from lanewise.sources.dataset import Dataset
@@ -15,8 +16,9 @@ from lanewise.sources.warehouse import Warehouse
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of failures of each of the 42 data tests over all three layers."""
     data = Layers(spark, data_dir)
-    measurements = checkpoint(data.measurements())
-    facts = checkpoint(gold.hourly_facts(measurements))
+    tested = [*MEASUREMENT_KEY, "measure_date", "quality_status", "file_name"]
+    measurements = save_columns(data.measurements(), [*tested, *VERSION_ORDER, "record_id"])
+    facts = save_columns(gold.hourly_facts(measurements), [*tested, "natural_key", "is_total"])
     return run_suite(
         {
             "ingestion_batches": data.ledger,

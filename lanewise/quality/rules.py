@@ -52,6 +52,36 @@ def source_integrity(
     )
 
 
+RAW_KEY = Unique("batch_id", "source_row_number")
+
+
+def raw_key_report(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per batch of any raw store, whether its row numbers run from 2 without repeat or gap.
+
+    A batch is ``masked`` if repeats make up for its gaps, so that a load would wrongly resume it.
+    ``RAW_KEY.offenders`` fetches the repeated records.
+    """
+    numbers = records.groupBy(*RAW_KEY.key).agg(*named(n="count(*)"))
+    counts = {
+        "n_stored": "sum(n)",
+        "n_repeated": "count_if(n > 1)",
+        "n_valid": "count_if(source_row_number >= 2)",
+        "n_numbers": "count(*)",
+    }
+    stored = numbers.groupBy("batch_id").agg(*named(**counts, last_row="max(source_row_number)"))
+    return (
+        ledger.select("batch_id", "status")
+        .join(stored, "batch_id", "full")
+        .fillna(dict.fromkeys(counts, 0) | {"last_row": 1})
+        .selectExpr(
+            "batch_id", "status", "n_stored", "n_repeated", "last_row",
+            "greatest(last_row, 1) - 1 - n_valid AS n_missing",
+            "n_repeated = 0 AND n_missing = 0 AND n_valid = n_numbers AS sound",
+            "NOT sound AND n_stored + 1 = last_row AS masked",
+        )
+    )
+
+
 FACT_CHECKS = (Unique(*MEASUREMENT_KEY), suite.NO_TEST_FILE, suite.TOTAL_FLAG)
 CATEGORY_CHECKS = (suite.NO_TOTAL_CATEGORY,)
 

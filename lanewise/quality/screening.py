@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from lanewise.functions.expressions import one_of
 from lanewise.models import silver
 from lanewise.models.fields import BATCH_STATUSES
-from lanewise.operators.joins import KeySet
+from lanewise.operators.joins import BatchSet
 from lanewise.operators.lineage import checkpoint
 from lanewise.quality.checks import broken_rules
 from lanewise.quality.rules import key_rules
@@ -14,11 +14,11 @@ from lanewise.quality.rules import key_rules
 def with_sound_ledger(records: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records and ledger without batches of unknown status and records of no known batch."""
     known = ledger.where(one_of("status", BATCH_STATUSES))
-    return KeySet(known, "batch_id").only(records), known
+    return BatchSet(known).only(records), known
 
 
 def with_complete_keys(records: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records and ledger without batches that hold a measurement with an unusable key."""
     offenders = broken_rules(silver.measurements(records, ledger), key_rules(), ["batch_id"])
-    faulty = KeySet(checkpoint(offenders.select("batch_id").distinct()), "batch_id")
+    faulty = BatchSet(checkpoint(offenders.select("batch_id").distinct()))
     return faulty.others(records), faulty.others(ledger)

@@ -66,6 +66,14 @@ SUITE: Suite = {
 }
 
 
+def suite_for(excluded_files: Sequence[str]) -> Suite:
+    """The suite for a build that keeps other files out of gold than the usual trial upload."""
+    rule = Rule(NO_TEST_FILE.name, one_of("file_name", excluded_files))
+    return {
+        table: [rule if check is NO_TEST_FILE else check for check in checks] for table, checks in SUITE.items()
+    }
+
+
 def run_suite(tables: Tables, suite: Suite = SUITE) -> DataFrame:
     """One row per test, with its number of failures. A failing test stops no other."""
     results = [

@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BYTES_PER_TASK = 64 * 1024 * 1024
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -56,10 +57,10 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over when its input size says nothing about its cost."""
+def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
+    """How many tasks to spread work over that Spark cannot size itself, such as ``n_bytes`` in files."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 1))
+    return max(spark.sparkContext.defaultParallelism, int(configured or 1), n_bytes // BYTES_PER_TASK)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,8 +4,11 @@ Large files are read by many tasks at once, quoted line breaks or not:
 
 1. Every block of a file works out how it would read if entered outside or inside quotes.
 2. A window over the blocks chains those answers and cuts the file into spans of whole records.
+   A record that is longer than a block continues in spans of its own.
 3. Every span counts its records; a running total gives row numbers and the file's verdict.
-4. The spans of sound files are parsed. Records themselves are never shuffled.
+4. The spans of sound files are parsed. Only records that continue over spans are shuffled.
+
+Tasks only fetch bytes and find cut points in Python. Steps 3 and 4 are Spark expressions.
 """
 
 import codecs
@@ -14,35 +17,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.functions.expressions import named
+from lanewise.functions import csv_text
+from lanewise.functions.expressions import literal, named
+from lanewise.operators.lineage import checkpoint
 from lanewise.session import task_count
 from lanewise.sources import file_tasks
 from lanewise.sources.file_tasks import run_tasks
 
 BLOCK_SETTING = "spark.lanewise.csvBlockBytes"
 DEFAULT_BLOCK_BYTES = 4 * 1024 * 1024
-FIRST_ROW_NUMBER = 2
+VANISHED = "A file vanished between counting and reading its records: "
 
-_RANGE = ["landing", "file", "delimiter", "start", "end"]
+_RANGE = ["file", "start", "end"]
 _FILE = "PARTITION BY object_key"
-_EARLIER = f"{_FILE} ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_IN_ORDER = f"{_FILE} ORDER BY start"
+_EARLIER = f"{_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SPANS_AT_ONCE = 8
+# Every span carries its file's header, so a header must end within this many bytes.
+_HEADER_BYTES = 1024 * 1024
+
+# A span's text without a byte order mark. One that continues a record reopens its quoted value.
+_TEXT = f"""
+    CASE WHEN continues THEN concat('"', string(content))
+         WHEN start = 0 AND startswith(content, X'{codecs.BOM_UTF8.hex()}') THEN string(substr(content, 4))
+         ELSE string(content) END AS text
+"""
 
 
 def scan_spans(files: DataFrame) -> DataFrame:
-    """Cut landed files into spans. Each has its file's columns, shape and verdict."""
+    """Cut landed files into spans. Each has its file's columns, shape and verdict.
+
+    Beside the faults of a file's shape, the verdict may be ``unreadable`` for a file that has
+    gone since it was listed, or ``record_too_long`` for a record that no Spark row could hold.
+    """
     configured = int(files.sparkSession.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
     # The header must begin in the first block, even behind a byte order mark.
     block_bytes = max(configured, len(codecs.BOM_UTF8) + 1)
     usable = r"""length(field_delimiter) = 1 AND field_delimiter NOT IN ('"', '\n', '\r')"""
+    n_tasks = task_count(files.sparkSession, files.selectExpr("sum(n_bytes)").first()[0] or 0)
     files = files.selectExpr("*", f"IF({usable}, field_delimiter, NULL) AS delimiter")
-    is_large = f"(delimiter IS NOT NULL AND n_bytes > {block_bytes})"
-    small = files.where(f"NOT {is_large}").selectExpr("*", "0L AS start", "n_bytes AS end")
-    spans = small.unionByName(_cut_at_records(files.where(is_large), block_bytes))
-    tallies = """
-        is_utf8 boolean, first_line string, own_header array<string>,
-        widths array<struct<width: int, n: bigint, first: bigint>>
-    """
-    return _with_verdict(run_tasks(_spread(spans), file_tasks.tally, _RANGE, tallies))
+    needs_cuts = f"(delimiter IS NOT NULL AND n_bytes > {block_bytes})"
+    whole = files.where(f"NOT {needs_cuts}").selectExpr(
+        "*", "0L AS start", "false AS continues", "IF(delimiter IS NULL, 0, n_bytes) AS end"
+    )
+    spans = whole.unionByName(_cut_at_records(files.where(needs_cuts), block_bytes, n_tasks))
+    return checkpoint(_with_verdict(_tallied(spans.repartition(n_tasks, "file", "start"))))
 
 
 def file_shapes(spans: DataFrame) -> DataFrame:
@@ -55,22 +74,31 @@ def read_records(spans: DataFrame, carry: Sequence[str] = ("object_key",)) -> Da
 
     Values that a short record lacks are null, and a repeated header takes its last value.
     """
-    sound = _spread(spans.where("verdict = 'ok'").select(*carry, *_RANGE, "header", "first_row"))
-    returns = "before bigint, records array<array<string>>"
-    chunks = run_tasks(sound, file_tasks.records, _RANGE, returns, rows_per_batch=16)
+    sound = spans.where("verdict = 'ok'")
+    n_bytes, any_continues = sound.selectExpr("sum(end - start)", "any(continues)").first()
     last_column = "name -> size(header) - int(array_position(reverse(header), name))"
-    laid_out = chunks.selectExpr(
-        *carry,
-        "first_row + before AS first_row",
-        "array_distinct(header) AS headers",
-        f"transform(array_distinct(header), {last_column}) AS columns",
-        "size(header) AS width",
-        "records",
+    layout = named(
+        headers="array_distinct(header)",
+        columns=f"transform(array_distinct(header), {last_column})",
+        width="size(header)",
     )
+    described = [*carry, "headers", "columns", "width"]
+    spread = sound.select(*carry, *layout, "landing", *_RANGE, "delimiter", "first_row", "continues", "open_row")
+    spread = spread.repartition(task_count(spans.sparkSession, n_bytes or 0), "file", "start")
+
+    is_piece = "(continues OR source_row_number <=> open_row)"
+    kept = [*described, "delimiter", "source_row_number"]
+    records = _record_texts(spread).where(f"NOT {is_piece}").select(*kept, "record")
+    if any_continues:
+        pieces = _record_texts(spread.where("continues OR open_row IS NOT NULL")).where(is_piece)
+        piece = "struct(start, IF(continues, substr(record, 2), record) AS text)"
+        joined = named(record=f"array_join(sort_array(collect_list({piece})).text, '')")
+        records = records.union(pieces.groupBy("file", *kept).agg(*joined).drop("file"))
+
     is_regular = "size(values) = width AND size(headers) = width"
-    return laid_out.selectExpr("*", "posexplode(records) AS (offset, values)").selectExpr(
+    return records.selectExpr("*", f"{csv_text.values('record')} AS values").selectExpr(
         *carry,
-        "first_row + offset AS source_row_number",
+        "source_row_number",
         "headers",
         f"IF({is_regular}, values, transform(columns, column -> get(values, column))) AS cells",
     )
@@ -82,55 +110,126 @@ def with_payload(records: DataFrame, as_json: bool = True) -> DataFrame:
     return records.withColumn("payload", F.to_json(payload) if as_json else payload)
 
 
-def _spread(ranges: DataFrame) -> DataFrame:
-    return ranges.repartition(task_count(ranges.sparkSession), "file", "start")
+def _fetched(spans: DataFrame) -> DataFrame:
+    return run_tasks(spans, file_tasks.fetch, _RANGE, "content binary", rows_per_batch=_SPANS_AT_ONCE)
+
+
+def _record_texts(spans: DataFrame) -> DataFrame:
+    content = f"coalesce(content, raise_error(concat({literal(VANISHED)}, file))) AS content"
+    return (
+        _fetched(spans)
+        .selectExpr(*spans.columns, content)
+        .selectExpr(*spans.columns, _TEXT)
+        .selectExpr(*spans.columns, f"posexplode({csv_text.records('text')}) AS (offset, record)")
+        .selectExpr("*", "first_row + offset AS source_row_number")
+        .where("source_row_number > 1")
+    )
 
 
-def _cut_at_records(files: DataFrame, block_bytes: int) -> DataFrame:
+def _cut_at_records(files: DataFrame, block_bytes: int, n_tasks: int) -> DataFrame:
     blocks = files.selectExpr(
         "*", f"explode(sequence(0L, greatest(n_bytes - 1, 0L), {block_bytes}L)) AS start"
     ).selectExpr("*", f"least(start + {block_bytes}, n_bytes) AS end")
     traces = "cut_outside bigint, opens boolean, cut_inside bigint, stays_open boolean"
-    traced = run_tasks(_spread(blocks), file_tasks.trace_quotes, _RANGE, traces)
+    spread = blocks.repartition(n_tasks, "file", "start")
+    traced = run_tasks(spread, file_tasks.trace_quotes, ["file", "delimiter", "start", "end"], traces)
     # A block passes the quoting state on, flips it, or settles it whatever it was. The state
     # on entry is the last settled one, flipped once for every flipping block since.
     flips = f"count_if(opens AND NOT stays_open) OVER ({_EARLIER})"
     settled = f"last(IF(opens = stays_open, int(opens) + flips, NULL), true) OVER ({_EARLIER})"
-    cut = "CASE WHEN start = 0 THEN 0 WHEN inside THEN cut_inside ELSE cut_outside END"
+    cut = "IF(start = 0, 0, coalesce(IF(inside, cut_inside, NULL), cut_outside))"
     return (
         traced.selectExpr("*", f"{flips} AS flips")
         .selectExpr("*", f"(flips + coalesce({settled}, 0)) % 2 = 1 AS inside")
-        .selectExpr(*files.columns, f"{cut} AS start")
-        .where("start IS NOT NULL")
-        .selectExpr("*", f"lead(start, 1, n_bytes) OVER ({_FILE} ORDER BY start) AS end")
+        .selectExpr(*files.columns, f"{cut} AS start", "inside AND cut_inside IS NULL AS continues")
+        .where("start < n_bytes")
+        .selectExpr("*", f"lead(start, 1, n_bytes) OVER ({_IN_ORDER}) AS end")
         .where("start < end")
     )
 
 
-def _with_verdict(spans: DataFrame) -> DataFrame:
-    def records_where(condition: str) -> str:
-        return f"aggregate(widths, 0L, (total, w) -> total + IF({condition}, w.n, 0))"
+def _tallied(spans: DataFrame) -> DataFrame:
+    """Add how many records of each width a span has and which is the first, apart from its last."""
+    too_long = f"end - start > {file_tasks.MAX_RECORD_BYTES}"
+    fetched = _fetched(spans.withColumns({"true_end": F.col("end"), "end": F.expr(f"IF({too_long}, start, end)")}))
+    first_record = csv_text.first_record("text")
+    counted = fetched.selectExpr("*", _TEXT).select(
+        *(F.col("true_end").alias(name) if name == "end" else name for name in spans.columns),
+        *named(
+            is_read="content IS NOT NULL",
+            is_utf8="is_valid_utf8(text)",
+            first_line=r"IF(start = 0, regexp_extract(string(content), r'[^\r\n]*+', 0), NULL)",
+            first_record=f"IF(start = 0 OR (continues AND start < {_HEADER_BYTES}), {first_record}, NULL)",
+            sizes=csv_text.widths("text"),
+        ),
+    )
+    tally = (
+        "struct(width, size(sizes) - size(array_remove(sizes, width)) - int(width = element_at(sizes, -1)) AS n,"
+        " array_position(sizes, width) - 1 AS first)"
+    )
+    return counted.selectExpr(
+        "* EXCEPT (sizes)",
+        "size(sizes) - int(continues) AS n_begun",
+        "try_element_at(sizes, -1) - int(continues) AS last_width",
+        f"transform(array_distinct(sizes), width -> {tally}) AS widths",
+    )
 
-    numbered = spans.selectExpr(
-        "*",
-        f"first(own_header) OVER ({_FILE} ORDER BY start) AS header",
-        f"{FIRST_ROW_NUMBER} + coalesce(sum({records_where('true')}) OVER ({_EARLIER}), 0)"
-        " AS first_row",
+
+def _numbered(spans: DataFrame) -> DataFrame:
+    """Add row numbers and the header, and complete the width of each span's last record."""
+    # A span's last record and its continuations share end_row, and their widths add up.
+    record = f"{_FILE}, end_row"
+    opens_header = "end_row = 1 AND opening <> ''"
+    header_text = f"CASE WHEN start = 0 THEN first_record WHEN {opens_header} THEN substr(first_record, 2) END"
+    last_record = "struct(full_width AS width, int(n_begun > 0) AS n, n_begun - 1L AS first)"
+    whole = f"{_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (
+        spans.select(
+            "*",
+            *named(
+                end_row=f"sum(n_begun) OVER ({_IN_ORDER})", opening=f"first(first_record) OVER ({_IN_ORDER})"
+            ),
+        )
+        .select(
+            "*",
+            *named(
+                first_row="end_row - n_begun + int(NOT continues)",
+                open_row=f"IF(lead(continues) OVER ({_IN_ORDER}), end_row, NULL)",
+                header_text=f"array_join(collect_list({header_text}) OVER ({whole}), '')",
+                full_width=f"int(sum(last_width) OVER ({record}))",
+                record_bytes=f"greatest(end - start, sum(IF(continues, end - start, 0)) OVER ({record}))",
+            ),
+        )
+        .withColumns(
+            {
+                "header": F.expr(f"IF(header_text = '', array(), {csv_text.values('header_text')})"),
+                "widths": F.expr(f"array_append(widths, {last_record})"),
+            }
+        )
     )
-    first_long = "array_min(transform(widths, w -> IF(w.width > size(header), w.first, NULL)))"
-    totalled = numbered.select(
+
+
+def _with_verdict(spans: DataFrame) -> DataFrame:
+    first_long = "array_min(transform(widths, w -> IF(w.width > size(header) AND w.n > 0, w.first, NULL)))"
+    n_short = "aggregate(widths, 0L, (total, w) -> total + IF(w.width < size(header), w.n, 0))"
+    long_header = f"continues AND end_row = 1 AND start >= {_HEADER_BYTES}"
+    totalled = _numbered(spans).select(
         "*",
         *named(
+            all_read=f"min(is_read) OVER ({_FILE})",
             all_utf8=f"min(is_utf8) OVER ({_FILE})",
+            too_long=f"max(record_bytes > {file_tasks.MAX_RECORD_BYTES} OR {long_header}) OVER ({_FILE})",
             n_columns="size(header)",
-            n_records=f"sum({records_where('true')}) OVER ({_FILE})",
-            n_short=f"sum({records_where('w.width < size(header)')}) OVER ({_FILE})",
+            n_records=f"sum(n_begun) OVER ({_FILE}) - 1",
+            n_short=f"sum({n_short}) OVER ({_FILE})",
             first_bad_row=f"min(first_row + {first_long}) OVER ({_FILE})",
         ),
     )
     verdict = """
-        CASE WHEN delimiter IS NULL THEN 'bad_delimiter'
+        CASE WHEN NOT all_read THEN 'unreadable'
+             WHEN delimiter IS NULL THEN 'bad_delimiter'
              WHEN NOT all_utf8 THEN 'bad_encoding'
+             WHEN too_long THEN 'record_too_long'
              WHEN n_columns = 0 THEN 'no_header'
              WHEN n_records = 0 THEN 'no_rows'
              WHEN first_bad_row IS NOT NULL THEN 'too_many_values'
@@ -138,8 +237,8 @@ def _with_verdict(spans: DataFrame) -> DataFrame:
     """
     has_header = "verdict IN ('ok', 'no_rows', 'too_many_values')"
     counts = ("n_columns", "n_records", "n_short", "first_bad_row")
-    return (
-        totalled.selectExpr("*", f"{verdict} AS verdict")
-        .withColumns({name: F.expr(f"IF({has_header}, {name}, NULL)") for name in counts})
-        .drop("is_utf8", "all_utf8", "own_header", "widths")
+    return totalled.selectExpr("*", f"{verdict} AS verdict").selectExpr(
+        *spans.drop("is_read", "is_utf8", "first_record", "n_begun", "last_width", "widths").columns,
+        "header", "first_row", "open_row", "verdict",
+        *(f"IF({has_header}, {name}, NULL) AS {name}" for name in counts),
     )

@@ -1,10 +1,9 @@
-"""A folder with the five source tables, each as ``<name>.parquet``."""
+"""A folder with the source tables, each as ``<name>.parquet``."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.session import tune
 from lanewise.sources import schemas
 
 
@@ -12,7 +11,7 @@ class Dataset:
     """Read-only access to the source tables, with their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def path(self, table: str) -> str:
@@ -46,3 +45,13 @@ class Dataset:
     def site_versions(self) -> DataFrame:
         """The register of measuring sites, as delivered with the exports."""
         return self._read("site_versions", schemas.SITE_VERSIONS)
+
+    @cached_property
+    def site_positions(self) -> DataFrame:
+        """Where each site stands along its carriageway, in versions."""
+        return self._read("site_positions", schemas.SITE_POSITIONS)
+
+    @cached_property
+    def corridor_hours(self) -> DataFrame:
+        """Typed hourly totals of closely measured corridors, which come without exports."""
+        return self._read("corridor_hours", schemas.CORRIDOR_HOURS)

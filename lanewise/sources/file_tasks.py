@@ -1,19 +1,18 @@
-"""What a task does with one folder, file or byte range.
+"""What a task does with one folder, file or byte range: list, hash, find cut points or fetch bytes.
 
-Spark's CSV reader takes one header and delimiter per read, gives no row numbers, and cannot
-split a file that has quoted line breaks; its listings skip empty files. These helpers fill
-that gap. Dividing the work and combining its results is left to Spark.
+Spark's readers pass over empty files and names that begin with a dot or underscore, and cannot
+split a file that has quoted line breaks. These helpers fill that gap. Dividing the work and
+parsing the bytes is left to Spark.
 """
 
-import csv
 import hashlib
-import io
 import re
 import sys
 from codecs import BOM_UTF8
-from collections import Counter, deque
+from collections import deque
 from collections.abc import Callable, Iterator
 from itertools import islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,14 +21,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lanewise.sources.stores import s3_options
+
 # Tasks receive this module's code with their work, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A Spark row must stay below 2 GiB, and holds a record several times over while it is parsed.
+MAX_RECORD_BYTES = 256 * 1024 * 1024
+
 _LINE_BREAK = re.compile(rb"[\r\n]")
 _READ_BYTES = 1024 * 1024
-_RECORDS_PER_ROW = 1_000
 
-_file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
+class Store:
+    """A landing folder as a task sees it."""
+
+    def __init__(self, uri: str, s3: dict[str, str]):
+        if uri.startswith("s3://"):
+            self.system, self.root = fs.S3FileSystem(**s3), unquote(uri.removeprefix("s3://"))
+        else:
+            self.system, self.root = fs.FileSystem.from_uri(uri)
+
+    def open(self, file: str) -> pa.NativeFile:
+        """Open one file for reading, without any listing."""
+        return self.system.open_input_file(f"{self.root}/{file}")
 
 
 def run_tasks(
@@ -39,14 +54,19 @@ def run_tasks(
     returns: str,
     rows_per_batch: int = 1_000,
 ) -> DataFrame:
-    """Repeat each row for every tuple that ``task(*arguments)`` yields, adding ``returns``."""
+    """Repeat each row for every tuple that ``task(store, *arguments)`` yields, adding ``returns``.
+
+    The store is that of the row's ``landing``. Credentials travel with the task, never in rows.
+    """
     added = StructType.fromDDL(returns)
     schema = StructType([*rows.schema.toNullable(), *added])
-    types, names = to_arrow_schema(added).types, schema.names
+    types, names, s3 = to_arrow_schema(added).types, schema.names, s3_options(rows.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            calls = enumerate(zip(*(batch[name].to_pylist() for name in arguments)))
+            uris = batch["landing"].to_pylist()
+            stores = {uri: Store(uri, s3) for uri in set(uris)}
+            calls = enumerate(zip(map(stores.get, uris), *(batch[name].to_pylist() for name in arguments)))
             results = ((row, *result) for row, values in calls for result in task(*values))
             while chunk := list(islice(results, rows_per_batch)):
                 origins, *columns = zip(*chunk)
@@ -56,27 +76,14 @@ def run_tasks(
     return rows.mapInArrow(run, schema)
 
 
-def _locate(landing: str, name: str) -> tuple[fs.FileSystem, str]:
-    if landing not in _file_systems:
-        _file_systems[landing] = fs.FileSystem.from_uri(landing)
-    system, root = _file_systems[landing]
-    return system, f"{root}/{name}"
-
-
-def _open(landing: str, file: str) -> pa.NativeFile:
-    system, path = _locate(landing, file)
-    return system.open_input_file(path)
-
-
-def list_folder(landing: str, folder: str | None, stop_at: int | None) -> Iterator[tuple]:
+def list_folder(store: Store, folder: str | None, stop_at: int | None) -> Iterator[tuple]:
     """Yield (subfolder, file, size, time) below a folder, breadth first.
 
     Once ``stop_at`` subfolders are waiting, they are yielded for other tasks to list.
     """
-    system, root = _locate(landing, "")
-    waiting = deque([folder])
+    root, waiting = f"{store.root}/", deque([folder])
     while waiting and (stop_at is None or len(waiting) < stop_at):
-        for entry in system.get_file_info(fs.FileSelector((root + waiting.popleft()).rstrip("/"))):
+        for entry in store.system.get_file_info(fs.FileSelector((root + waiting.popleft()).rstrip("/"))):
             name = entry.path[len(root) :]
             if entry.type == fs.FileType.Directory:
                 waiting.append(name)
@@ -85,25 +92,27 @@ def list_folder(landing: str, folder: str | None, stop_at: int | None) -> Iterat
     yield from ((name, None, None, None) for name in waiting)
 
 
-def write_file(landing: str, file: str, content: bytes) -> Iterator[tuple]:
+def write_file(store: Store, file: str, content: bytes) -> Iterator[tuple]:
     """Write one file; yields nothing."""
-    system, path = _locate(landing, file)
-    system.create_dir(path.rpartition("/")[0])
-    with system.open_output_stream(path, compression=None) as stream:
+    path = f"{store.root}/{file}"
+    store.system.create_dir(path.rpartition("/")[0])
+    with store.system.open_output_stream(path, compression=None) as stream:
         stream.write(content)
     yield from ()
 
 
-def checksum(landing: str, file: str) -> Iterator[tuple]:
-    """Yield (SHA-256, size), in constant memory; nulls if the file is gone or closed to us."""
+def checksum(store: Store, file: str) -> Iterator[tuple]:
+    """Yield (SHA-256, size), in constant memory; no SHA-256 if it cannot be read, nor size if it is gone."""
     digest = hashlib.sha256()
     try:
-        with _open(landing, file) as stream:
+        with store.open(file) as stream:
             while chunk := stream.read(min(_READ_BYTES, stream.size())):
                 digest.update(chunk)
             yield digest.hexdigest(), stream.tell()
-    except (FileNotFoundError, PermissionError):
+    except (FileNotFoundError, NotADirectoryError):
         yield None, None
+    except OSError:
+        yield None, 0
 
 
 def _next_line(stream: pa.NativeFile, position: int, limit: int) -> int:
@@ -116,18 +125,22 @@ def _next_line(stream: pa.NativeFile, position: int, limit: int) -> int:
     return limit
 
 
-def trace_quotes(landing: str, file: str, delimiter: str, start: int, end: int) -> Iterator[tuple]:
+def trace_quotes(store: Store, file: str, delimiter: str, start: int, end: int) -> Iterator[tuple]:
     """Follow the quoting through the lines that begin in a byte range.
 
     The range may be entered outside or inside a quoted value. Yields, for both cases in that
     order, where its first record begins (if any does) and whether it is left inside a value.
     """
-    with _open(landing, file) as stream:
-        first = _next_line(stream, start, end)
-        last = _next_line(stream, end, stream.size()) if first < end else first
-        lines = stream.read_at(last - first, first)
+    try:
+        with store.open(file) as stream:
+            first = _next_line(stream, start, end)
+            last = _next_line(stream, end, max(stream.size(), end)) if first < end else first
+            lines = stream.read_at(last - first, first) if last - first <= MAX_RECORD_BYTES else b""
+    except OSError:
+        # The fault is reported when the range is fetched.
+        first, last, lines = start, end, b""
     if b'"' not in lines:
-        yield first if lines else None, False, None, True
+        yield first if first < last else None, False, None, True
         return
     # A quote opens a value only at the start of a field; elsewhere it is an ordinary character.
     ordinary = rb'(?<=[^\r\n])(?<!%s)"' % re.escape(delimiter.encode())
@@ -138,41 +151,11 @@ def trace_quotes(landing: str, file: str, delimiter: str, start: int, end: int)
     yield first, not closes(lines), first + rest.end() - 1 if rest else None, not closes(inside)
 
 
-def _read_span(landing: str, file: str, start: int, end: int) -> str:
-    with _open(landing, file) as stream:
-        return stream.read_at(end - start, start).decode()
-
-
-def _split(text: str, delimiter: str, opens_file: bool) -> tuple[list[str] | None, Iterator]:
-    """The header, if the text opens a file, and the records. Empty lines are no records."""
-    csv.field_size_limit(sys.maxsize)
-    lines = io.StringIO(text.removeprefix(BOM_UTF8.decode()) if opens_file else text, newline="")
-    reader = csv.reader(lines, delimiter=delimiter)
-    return next(reader, []) if opens_file else None, filter(None, reader)
-
-
-def tally(landing: str, file: str, delimiter: str | None, start: int, end: int) -> Iterator[tuple]:
-    """Yield (is UTF-8, first line, header, widths) for a range of whole records.
-
-    ``widths`` has, per number of values, how many records have it and which is the first.
-    """
+def fetch(store: Store, file: str, start: int, end: int) -> Iterator[tuple]:
+    """Yield the bytes of a range; null if the file is gone or has shrunk."""
     try:
-        text = _read_span(landing, file, start, end) if delimiter else None
-    except UnicodeDecodeError:
-        text = None
-    if text is None:
-        yield False, None, None, []
-        return
-    header, found = _split(text, delimiter, start == 0)
-    sizes = list(map(len, found))
-    widths = [(size, count, sizes.index(size)) for size, count in Counter(sizes).items()]
-    yield True, re.match(r"[^\r\n]*", text)[0] if start == 0 else None, header, widths
-
-
-def records(landing: str, file: str, delimiter: str, start: int, end: int) -> Iterator[tuple]:
-    """Yield (records before, some records) until a range of whole records is used up."""
-    _, found = _split(_read_span(landing, file, start, end), delimiter, start == 0)
-    before = 0
-    while chunk := list(islice(found, _RECORDS_PER_ROW)):
-        yield before, chunk
-        before += len(chunk)
+        with store.open(file) as stream:
+            content = stream.read_at(end - start, start)
+    except OSError:
+        content = None
+    yield (content if content is not None and len(content) == end - start else None,)

@@ -31,18 +31,27 @@ class Folder:
         """Make the folder, if it isn't there."""
         self._system.mkdirs(self._root)
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path part of everything that matches a glob pattern, in order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def paths(self, pattern: str) -> list[str]:
+        """Everything that matches a glob pattern, in order."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
+        """The name of the last of ``paths``, without fetching the others."""
         found = self._matches(pattern)
         return found[len(found) - 1].getPath().getName() if found else None
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or below a subfolder."""
-        return self._system.getContentSummary(self._child(name)).getLength()
+    def usage(self, name: str) -> tuple[int, int]:
+        """The bytes and the number of files below a subfolder."""
+        summary = self._system.getContentSummary(self._child(name))
+        return summary.getLength(), summary.getFileCount()
+
+    def remove(self, name: str) -> None:
+        """Remove a subfolder. Only for those that the caller itself made in this run."""
+        self._system.delete(self._child(name), True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends. Only for one that the caller has just made."""
+        self._system.deleteOnExit(self._root)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

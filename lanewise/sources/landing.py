@@ -1,14 +1,20 @@
 """The landing folder: listing, fingerprinting and unpacking export files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lanewise.functions.expressions import literal, named
 from lanewise.operators.lineage import checkpoint
 from lanewise.operators.ranking import latest
-from lanewise.session import job_folder, task_count
+from lanewise.operators.upsert import conform
+from lanewise.session import BYTES_PER_TASK, job_folder, task_count
 from lanewise.sources import file_tasks, schemas
 from lanewise.sources.file_tasks import run_tasks
 from lanewise.sources.folder import Folder
+from lanewise.sources.stores import store_uri
+
+# Object keys are free text and need not be safe paths, so unpacked files are named by their hash.
+UNPACKED_FILE = "concat(left(sha2(object_key, 256), 2), '/', sha2(object_key, 256), '.csv') AS file"
 
 _LISTED = ["file", "listed_bytes", "modified_at"]
 
@@ -18,12 +24,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     One task opens the top of the tree, and its subfolders are then listed in parallel.
     """
-    landing, tasks = literal(Folder(spark, folder).uri), task_count(spark)
+    landing, tasks = literal(store_uri(spark, folder)), task_count(spark)
 
     def listing(folders: DataFrame, stop_at: int | None) -> DataFrame:
         work = folders.selectExpr(f"{landing} AS landing", "folder", f"int({literal(stop_at)}) AS stop_at")
         found = "subfolder string, file string, listed_bytes bigint, modified_at timestamp"
-        return run_tasks(work, file_tasks.list_folder, work.columns, found)
+        return run_tasks(work, file_tasks.list_folder, ["folder", "stop_at"], found)
 
     top = checkpoint(listing(spark.sql("SELECT '' AS folder"), 4 * tasks))
     subfolders = top.where("file IS NULL").selectExpr("subfolder AS folder")
@@ -48,29 +54,34 @@ def landed_files(
         "coalesce(size_bytes, listed_bytes) AS size_bytes",
         "coalesce(uploaded_at, modified_at) AS uploaded_at",
         "listed_bytes AS n_bytes",
+        "modified_at",
         *_address(spark, folder, delimiter),
     )
     return checkpoint(described)
 
 
 def announced_files(uploads: DataFrame, folder: str, delimiter: str = ",") -> DataFrame:
-    """The files that upload notices point to, ready for ``fingerprint``, without any listing."""
+    """The files that upload notices point to, ready for ``fingerprint``, without any listing.
+
+    A notice needs only an ``object_key``. Without an upload time, that is the present.
+    """
     address = _address(uploads.sparkSession, folder, delimiter)
-    return _one_per_file(uploads).selectExpr(
-        "object_key", "request_id", "size_bytes", "uploaded_at", *address
+    uploaded_at = "coalesce(uploaded_at, current_timestamp()) AS uploaded_at"
+    return checkpoint(
+        _one_per_file(uploads).selectExpr("object_key", "request_id", "size_bytes", uploaded_at, *address)
     )
 
 
 def _one_per_file(uploads: DataFrame) -> DataFrame:
-    path = "coalesce(file, object_key)" if "file" in uploads.columns else "object_key"
-    return latest(uploads, ["object_key"], ["uploaded_at"]).selectExpr(
-        "object_key", "request_id", "field_delimiter", "size_bytes", "uploaded_at", f"{path} AS file"
+    notices = conform(uploads, StructType.fromDDL(schemas.UPLOADS))
+    return latest(notices, ["object_key"], ["uploaded_at"]).selectExpr(
+        "* EXCEPT (file)", "coalesce(file, object_key) AS file"
     )
 
 
 def _address(spark: SparkSession, folder: str, delimiter: str) -> list[str]:
     return [
-        f"{literal(Folder(spark, folder).uri)} AS landing",
+        f"{literal(store_uri(spark, folder))} AS landing",
         "file",
         f"coalesce(field_delimiter, {literal(delimiter)}) AS field_delimiter",
     ]
@@ -80,12 +91,16 @@ def fingerprint(files: DataFrame) -> DataFrame:
     """Add ``checksum_sha256``, ``n_bytes`` and whether the announced size was ``complete``.
 
     Files are hashed in parallel. SHA-256 cannot be split within a file, so each is streamed.
+    A file that is not there has no ``n_bytes``.
     """
-    spread = files.drop("n_bytes").repartition(task_count(files.sparkSession), "file")
+    size = "n_bytes" if "n_bytes" in files.columns else "size_bytes"
+    work = f"sum(least(coalesce({size}, 0), {BYTES_PER_TASK}))"
+    n_tasks = task_count(files.sparkSession, files.selectExpr(work).first()[0] or 0)
+    spread = files.drop("n_bytes").repartition(n_tasks, "file")
     hashed = run_tasks(
-        spread, file_tasks.checksum, ["landing", "file"], "checksum_sha256 string, n_bytes bigint"
+        spread, file_tasks.checksum, ["file"], "checksum_sha256 string, n_bytes bigint"
     )
-    complete = "n_bytes IS NOT NULL AND n_bytes = coalesce(size_bytes, n_bytes)"
+    complete = "checksum_sha256 IS NOT NULL AND n_bytes = coalesce(size_bytes, n_bytes)"
     return hashed.selectExpr("*", f"{complete} AS complete")
 
 
@@ -102,16 +117,12 @@ def file_copies(fingerprints: DataFrame) -> DataFrame:
     )
 
 
-def unpack(export_files: DataFrame) -> tuple[str, DataFrame]:
-    """Write a table of files to a new landing folder; return the folder and its uploads.
-
-    Object keys are free text and need not be safe paths, so files are named by their key's hash.
-    """
+def unpack(export_files: DataFrame, folder: str | None = None) -> tuple[str, DataFrame]:
+    """Write a table of files to a landing folder, by default a new one; return it and its uploads."""
     spark = export_files.sparkSession
-    folder = job_folder(spark, "landing")
-    digest = "sha2(object_key, 256)"
-    placed = export_files.selectExpr("*", f"concat(left({digest}, 2), '/', {digest}, '.csv') AS file")
-    work = placed.selectExpr(f"{literal(Folder(spark, folder).uri)} AS landing", "file", "content")
+    folder = folder or job_folder(spark, "landing")
+    placed = export_files.selectExpr("*", UNPACKED_FILE)
+    work = placed.selectExpr(f"{literal(store_uri(spark, folder))} AS landing", "file", "content")
     Folder(spark, folder).create()
-    run_tasks(work, file_tasks.write_file, work.columns, "written boolean").count()
+    run_tasks(work, file_tasks.write_file, ["file", "content"], "written boolean").count()
     return folder, placed.drop("content")

@@ -32,3 +32,11 @@ SITE_VERSIONS = """
     road_number string, direction string, location_code bigint, lane_count int,
     equipment string, accuracy_pct double
 """
+
+SITE_POSITIONS = """
+    site_id string, position_version bigint, valid_from date, carriageway_id bigint, position_m bigint
+"""
+
+CORRIDOR_HOURS = """
+    site_id string, site_index string, period_start timestamp_ntz, lane string, flow int, speed int
+"""

@@ -8,18 +8,21 @@ then lists the folders that make up the table::
     data/write=w9c2/measure_date=2025-01-07/part-0.parquet
     versions/0000000002.json
 
-Readers see a change whole or not at all, and nothing is ever deleted. A table takes one
-writer at a time.
+Readers see a change whole or not at all. A table takes one writer at a time. A run may free the
+folders that it wrote itself; those of earlier runs are only ever listed.
 """
 
 import json
 import logging
+import math
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise.operators.lineage import checkpoint, checkpoint_with_totals
@@ -29,9 +32,14 @@ from lanewise.sources.folder import Folder
 log = logging.getLogger(__name__)
 
 NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
-SMALL_PART_BYTES = 128 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+BUCKETS_SETTING = "spark.lanewise.siteBuckets"
 
 _WRITE = r"/write=(\w+)"
+_COMPACTED = "c"
+
+# Per table: the write folders that this run made, each with the part folders that it still has.
+_made_in_this_run: dict[str, dict[str, set[str]]] = defaultdict(dict)
 
 
 @dataclass(frozen=True)
@@ -42,17 +50,25 @@ class Version:
     schema: dict | None = None
     parts: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    n_buckets: int = 1
+
+    def named(self, names: Collection[str]) -> dict[str, str]:
+        """The folders of some parts. A date stands for all its buckets."""
+        return {part: folder for part, folder in self.parts.items() if part in names or date_of(part) in names}
 
-    def without(self, parts: Collection[str]) -> dict[str, str]:
+    def without(self, names: Collection[str]) -> dict[str, str]:
         """The folders of all other parts."""
-        return {part: folder for part, folder in self.parts.items() if part not in parts}
+        named = self.named(names)
+        return {part: folder for part, folder in self.parts.items() if part not in named}
 
 
 class Table:
     """A table made of named parts that are replaced independently.
 
-    With ``partition_by``, a date column, there is a part per date, named in ISO form.
-    Otherwise each write is a part. A table with a ``schema`` reads as empty until written.
+    With ``partition_by``, a date column, there is a part per date, named in ISO form. With
+    ``bucket_by`` as well, each date is split by a hash of that column into as many parts as
+    ``spark.lanewise.siteBuckets`` said when the table was last replaced whole. Otherwise each
+    write is a part. A table with a ``schema`` reads as empty until written.
     """
 
     def __init__(
@@ -61,12 +77,13 @@ class Table:
         path: str,
         *,
         partition_by: str | None = None,
+        bucket_by: str | None = None,
         sort_by: Sequence[str] = (),
         schema: str | None = None,
     ):
         self.spark = spark
         self.partition_by = partition_by
-        self._sort_by = sort_by
+        self._bucket_by, self._sort_by = bucket_by, sort_by
         self._declared = schema
         self._folder = Folder(spark, path)
         self._last_written = Version()
@@ -84,9 +101,20 @@ class Table:
         """Whether the table was ever written."""
         return self.version().number > 0
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its parts, as it is now. Later writes don't change the result."""
-        return self._scan(self.version(), parts)
+    def read(self, parts: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The table, or some of its parts, as it is now or was. Later writes don't change the result."""
+        return self._scan(self.version(version), parts)
+
+    def read_all_files(self) -> DataFrame:
+        """The rows of all data files in the table's folder, current or not, each with its ``file``."""
+        schema = self._schema(self.version())
+        rows = self.spark.read.schema(schema).parquet(f"{self._folder.path}/data")
+        return rows.selectExpr(*schema.names, "_metadata.file_path AS file")
+
+    def location(self) -> dict:
+        """The current ``folders``, and the ``base_path`` below which folder names give column values."""
+        base_path = f"{self._folder.path}/data" if self.partition_by else None
+        return {"folders": list(self.version().parts.values()), "base_path": base_path}
 
     def fits(self, schema: StructType) -> bool:
         """Whether rows of this schema can lie next to the stored ones."""
@@ -95,8 +123,8 @@ class Table:
 
     def replace(self, rows: DataFrame, name: str | None = None, **notes) -> "Table":
         """Replace the table whole, and return it."""
-        base = self.version()
-        self._publish(base, rows.schema, self._write(rows, name), notes)
+        base = Version(self.version().number, n_buckets=self._configured_buckets())
+        self._publish(base, rows.schema, self._write(base, rows, name), notes)
         return self
 
     def append(self, rows: DataFrame, name: str | None = None, **notes) -> None:
@@ -107,11 +135,11 @@ class Table:
         self, parts: Collection[str], rows: DataFrame, name: str | None = None, **notes
     ) -> None:
         """Swap some parts for new rows. The files of all other parts stay as they are."""
-        base = self.version()
+        base = self._base()
         kept = base.without(parts)
         if kept and not self.fits(rows.schema):
             raise ValueError(f"The rows don't fit {self._folder.path}; call sync_columns first.")
-        written = self._write(rows, name)
+        written = self._write(base, rows, name)
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"The rows belong to parts that are not being replaced: {clashes}")
         self._publish(base, rows.schema, kept | written, notes)
@@ -155,8 +183,9 @@ class Table:
         """Checkpoint incoming rows, and name the parts in which their keys can lie."""
         if not self.partition_by:
             return checkpoint(rows), set(self.version().parts)
-        part = f"coalesce(CAST({self.partition_by} AS string), '{NULL_DATE}')"
-        rows, totals = checkpoint_with_totals(rows, parts=f"collect_set({part})")
+        day, *bucket = self._folder_columns(self._base()).values()
+        part = ", ".join([f"coalesce(string({day}), '{NULL_DATE}')", *bucket])
+        rows, totals = checkpoint_with_totals(rows, parts=f"collect_set(concat_ws('/', {part}))")
         return rows, set(totals["parts"])
 
     def parts_holding(self, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
@@ -172,25 +201,64 @@ class Table:
         then, now = self.version(since).parts, self.version().parts
         return {part for part in then | now if then.get(part) != now.get(part)}
 
-    def compact(self, smaller_than: int = SMALL_PART_BYTES) -> None:
-        """Merge the small parts that frequent appends leave behind.
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Join small files into files of about ``file_bytes``. Doing it again rewrites nothing.
 
-        The newest part keeps its name and place, since a restarted job may still replace it.
+        Without dates, small parts are merged. The newest keeps its name and place, since a
+        restarted job may still replace it.
         """
         base = self.version()
-        settled = [] if self.partition_by else list(base.parts.items())[:-1]
-        small = {part for part, folder in settled if self._folder.size(folder) < smaller_than}
-        if len(small) > 1:
-            merged = self._write(self._scan(base, small).hint("rebalance"), None)
+        usage = {part: self._folder.usage(folder) for part, folder in base.parts.items()}
+        if self.partition_by:
+            fresh = (part for part, folder in base.parts.items() if not _write_of(folder).startswith(_COMPACTED))
+            small = {part for part in fresh if usage[part][1] > math.ceil(usage[part][0] / file_bytes)}
+        else:
+            small = {part for part in list(usage)[:-1] if usage[part][0] < file_bytes / 2}
+        if len(small) > (0 if self.partition_by else 1):
+            n_files = math.ceil(sum(usage[part][0] for part in small) / file_bytes)
+            merged = self._write(base, self._scan(base, small), None, n_files)
             self._publish(base, self._schema(base), merged | base.without(small), base.notes)
 
-    def superseded_folders(self) -> list[str]:
-        """The table's own data folders that the current version doesn't use."""
-        folders = [f"data/{write}" for write in self._folder.names("data/write=*")]
-        if self.partition_by:
-            folders = [f"{write}/{day}" for write in folders for day in self._date_folders(write)]
-        found = {f"{self._folder.path}/{folder}" for folder in folders}
-        return sorted(found - set(self.version().parts.values()))
+    def superseded_folders(self, history: int = 0, pinned: Collection[str] = ()) -> list[str]:
+        """The data folders that neither the current version nor the ``history`` before it uses."""
+        needed = self._needed(history, pinned)
+        in_use, unused = {_write_of(folder): folder for folder in needed}, []
+        for path in self._folder.paths("data/write=*"):
+            depth = in_use.get(_write_of(path), path).removeprefix(path).count("/")
+            unused += set(self._folder.paths(f"data/write={_write_of(path)}{'/*=*' * depth}")) - needed
+        return sorted(unused)
+
+    def free_superseded(self, history: int = 0, pinned: Collection[str] = ()) -> None:
+        """Remove those superseded folders and stopped writes that this run made itself."""
+        made = _made_in_this_run[self._folder.path]
+        needed = self._needed(history, pinned) if made else set()
+        for write, folders in list(made.items()):
+            if folders.isdisjoint(needed):
+                self._folder.remove(write)
+                del made[write]
+                continue
+            for folder in folders - needed:
+                self._folder.remove(folder)
+            folders &= needed
+
+    def _needed(self, history: int, pinned: Collection[str]) -> set[str]:
+        newest = self.version().number
+        versions = map(self.version, range(max(newest - max(history, 0), 0), newest + 1))
+        return {*pinned, *(folder for version in versions for folder in version.parts.values())}
+
+    def _configured_buckets(self) -> int:
+        return int(self.spark.conf.get(BUCKETS_SETTING, "1")) if self._bucket_by else 1
+
+    def _base(self) -> Version:
+        current = self.version()
+        return current if current.number else Version(n_buckets=self._configured_buckets())
+
+    def _folder_columns(self, version: Version) -> dict[str, str]:
+        """The columns that name a part's folder, and the SQL for each."""
+        columns = {self.partition_by: self.partition_by} if self.partition_by else {}
+        if version.n_buckets > 1:
+            columns["bucket"] = f"pmod(xxhash64({self._bucket_by}), {version.n_buckets})"
+        return columns
 
     def _schema(self, version: Version) -> StructType:
         if version.schema:
@@ -201,42 +269,49 @@ class Table:
 
     def _scan(self, version: Version, parts: Collection[str] | None = None, *more: str) -> DataFrame:
         schema = self._schema(version)
-        folders = [path for part, path in version.parts.items() if parts is None or part in parts]
+        folders = (version.parts if parts is None else version.named(parts)).values()
         reader = self.spark.read.schema(schema)
         if self.partition_by and folders:
             reader = reader.option("basePath", f"{self._folder.path}/data")
         rows = reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in schema.names), *more)
         return rows if folders else rows.limit(0)
 
-    def _write(self, rows: DataFrame, name: str | None) -> dict[str, str]:
-        write = f"w{uuid.uuid4().hex}"
-        folder = f"data/write={write}"
-        path = f"{self._folder.path}/{folder}"
-        if not self.partition_by:
-            rows.write.parquet(path)
+    def _write(self, base: Version, rows: DataFrame, name: str | None, n_files: int = 0) -> dict[str, str]:
+        write = f"{_COMPACTED if n_files else 'w'}{uuid.uuid4().hex}"
+        path = f"{self._folder.path}/data/write={write}"
+        made = _made_in_this_run[self._folder.path][path] = set()
+        columns = self._folder_columns(base)
+        if not columns:
+            (rows.repartition(n_files) if n_files else rows).write.parquet(path)
+            made.add(path)
             return {name or write: path}
+        rows = rows.withColumns({column: F.expr(sql) for column, sql in columns.items() if column != sql})
+        order = [*columns, *self._sort_by]
         # Rebalancing gives a small date one file and spreads a large one over many tasks.
-        clustered = rows.hint("rebalance", self.partition_by)
-        ordered = clustered.sortWithinPartitions(self.partition_by, *self._sort_by)
-        ordered.write.partitionBy(self.partition_by).parquet(path)
-        return {day.partition("=")[2]: f"{path}/{day}" for day in self._date_folders(folder)}
-
-    def _date_folders(self, write: str) -> list[str]:
-        return self._folder.names(f"{write}/{self.partition_by}=*")
+        clustered = rows.repartitionByRange(n_files, *order) if n_files else rows.hint("rebalance", *columns)
+        clustered.sortWithinPartitions(*order).write.partitionBy(*columns).parquet(path)
+        made.update(self._folder.paths(f"data/write={write}{'/*=*' * len(columns)}"))
+        return {re.sub(r"\w+=", "", folder.removeprefix(f"{path}/")): folder for folder in sorted(made)}
 
     def _publish(self, base: Version, schema: StructType, parts: dict, notes: dict) -> None:
-        version = Version(base.number + 1, schema.jsonValue(), parts, notes)
+        version = Version(base.number + 1, schema.jsonValue(), parts, notes, base.n_buckets)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._last_written = version
         n_new = len(parts.items() - base.parts.items())
         log.info("%s: version %d, %d of %d parts new", self._folder.path, version.number, n_new, len(parts))
 
 
+def date_of(part: str) -> str:
+    """The date in a part's name, without its bucket."""
+    return part.partition("/")[0]
+
+
 def on_dates(column: str, parts: Collection[str]) -> str:
     """Whether a date column belongs to one of the named date parts; never null."""
-    days = ", ".join(f"DATE '{part}'" for part in sorted(parts) if part != NULL_DATE)
+    dates = set(map(date_of, parts))
+    days = ", ".join(f"DATE '{day}'" for day in sorted(dates - {NULL_DATE}))
     listed = f"{column} IN ({days})" if days else "false"
-    if NULL_DATE in parts:
+    if NULL_DATE in dates:
         return f"({column} IS NULL OR {listed})"
     return f"({column} IS NOT NULL AND {listed})"
 

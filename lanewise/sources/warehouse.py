@@ -1,12 +1,14 @@
 """The stored tables of the bronze, silver and gold layers, under one root folder."""
 
+import json
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.session import job_folder, tune
+from lanewise.session import job_folder
 from lanewise.sources import schemas
 from lanewise.sources.dataset import Dataset
+from lanewise.sources.folder import Folder
 from lanewise.sources.table import Table
 
 _BATCH_LIST = "batch_id string"
@@ -17,7 +19,7 @@ def _table(path: str, **layout) -> cached_property:
 
 
 def _by_date(path: str, *sort_by: str) -> cached_property:
-    return _table(path, partition_by="measure_date", sort_by=sort_by)
+    return _table(path, partition_by="measure_date", bucket_by="site_id", sort_by=sort_by)
 
 
 class Warehouse:
@@ -27,6 +29,8 @@ class Warehouse:
     records = _table("bronze/records", schema=schemas.RECORDS)
     archive = _table("bronze/archived_records", schema=schemas.RECORDS)
     load_reports = _table("bronze/load_reports")
+    seen_files = _table("bronze/seen_files", schema="file string, n_bytes bigint, modified_at timestamp")
+    set_aside_batches = _table("bronze/set_aside_batches", schema=f"{_BATCH_LIST}, reason string")
 
     measurements = _table("silver/measurements")
     quarantine = _table("silver/quarantine")
@@ -34,6 +38,8 @@ class Warehouse:
     released_batches = _table("silver/released_batches", schema=schemas.LEDGER)
     waiting_records = _table("silver/waiting_records", schema=schemas.RECORDS)
     site_dimension = _table("silver/site_dimension")
+    site_summary = _table("silver/site_summary")
+    status_daily = _table("silver/status_daily")
 
     facts = _by_date("gold/hourly_facts", "site_id", "period_start")
     gold_batches = _table("gold/batches", schema=_BATCH_LIST)
@@ -47,7 +53,7 @@ class Warehouse:
     test_results = _table("quality/test_results")
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.root = str(root).rstrip("/")
 
     @classmethod
@@ -65,10 +71,24 @@ class Warehouse:
         """The table of the facts or of a daily model, by the model's name."""
         return self.facts if model == "hourly_facts" else getattr(self, model)
 
-    def tables(self) -> list[Table]:
-        """The tables that have been written."""
+    def tables(self) -> dict[str, Table]:
+        """The tables that have been written, by name."""
         declared = (name for name, kind in vars(Warehouse).items() if isinstance(kind, cached_property))
-        return [table for name in declared if (table := getattr(self, name)).exists()]
+        return {name: table for name in declared if (table := getattr(self, name)).exists()}
+
+    @property
+    def editions(self) -> Folder:
+        """Holds a file of JSON lines per published edition, with a line per table."""
+        return Folder(self.spark, f"{self.root}/editions")
+
+    def current_edition(self) -> list[dict]:
+        """The lines of the newest edition; none before the first."""
+        name = self.editions.last_name("*.json")
+        return list(map(json.loads, self.editions.read_text(name).splitlines())) if name else []
+
+    def published_folders(self) -> list[str]:
+        """The data folders that the current edition names."""
+        return [folder for table in self.current_edition() for folder in table["folders"]]
 
     def stream_progress(self, stream: str) -> str:
         """The checkpoint folder of a stream that writes to this warehouse."""

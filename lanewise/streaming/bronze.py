@@ -1,36 +1,54 @@
 """Loading exports as they land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.functions.expressions import literal
 from lanewise.ingest.ledger import RequestDefaults
-from lanewise.ingest.loader import Load
-from lanewise.sources.folder import Folder
-from lanewise.sources.landing import announced_files
+from lanewise.ingest.loader import load_files
+from lanewise.operators.lineage import checkpoint_with_totals
+from lanewise.sources.landing import announced_files, landed_files
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.increments import start
 
+_SIGHTING = ["file", "n_bytes", "modified_at"]
 
-def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 1_000) -> DataFrame:
-    """A stream of uploads for a landing folder whose files come without announcements.
 
-    Files must appear whole, by a rename. Spark passes over empty files and names that begin
-    with a dot or underscore; a batch load of the folder picks those up.
+def watch_folder(warehouse: Warehouse, folder: str, *, every: str | None = None, **loading) -> StreamingQuery:
+    """Look at a landing folder at an interval, or once, and ``load_arrivals`` each time.
+
+    Spark's file source would pass over empty files and names that begin with a dot or underscore.
+    So the stream only keeps time, and the listing is the one that a batch load uses.
     """
-    listing = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_increment, maxFileAge="36500d")
-        .load(str(folder))
-    )
-    return listing.selectExpr(
-        f"substr(path, length({literal(Folder(spark, folder).path)}) + 2) AS object_key",
-        f"{literal(None)} AS request_id",
-        f"{literal(None)} AS field_delimiter",
-        "length AS size_bytes",
-        "modificationTime AS uploaded_at",
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+
+    def look(_: DataFrame, number: int) -> None:
+        load_arrivals(warehouse, folder, **loading)
+
+    return start(warehouse, "landing", ticks.load(), look, [warehouse.ledger], every)
+
+
+def load_arrivals(
+    warehouse: Warehouse,
+    folder: str,
+    *,
+    uploads: DataFrame | None = None,
+    delimiter: str = ",",
+    requests: DataFrame | None = None,
+    defaults: RequestDefaults | None = None,
+) -> None:
+    """Load the files that are new or changed since the last look, whatever their age.
+
+    Files must appear whole, by a rename from outside the folder. They are noted as seen last,
+    so a look that stops is made up for by the next. Outcomes go to the load reports.
+    """
+    listed = landed_files(warehouse.spark, folder, uploads, delimiter)
+    new, totals = checkpoint_with_totals(
+        listed.join(warehouse.seen_files.read(), _SIGHTING, "left_anti"), n="count(*)"
     )
+    if totals["n"]:
+        report = load_files(warehouse, new, requests, defaults)
+        warehouse.load_reports.append(report.files, f"look-{warehouse.seen_files.version().number}")
+        warehouse.seen_files.append(new.select(*_SIGHTING))
 
 
 def stream_exports(
@@ -45,13 +63,13 @@ def stream_exports(
 ) -> StreamingQuery:
     """Load each file of a landing folder when the stream of ``uploads`` announces it.
 
-    That is a stream of the uploader's own notices, or else ``watch_folder``. The outcome of
-    every file, good or bad, is added to the warehouse's load reports.
+    The folder is never listed. The outcome of every file, good or bad, is added to the
+    warehouse's load reports.
     """
 
     def load(announced: DataFrame, number: int) -> None:
         files = announced_files(announced, folder, delimiter)
-        report = Load(warehouse, files, requests, defaults).run()
+        report = load_files(warehouse, files, requests, defaults)
         warehouse.load_reports.append(report.files, f"increment-{number}")
 
-    return start(warehouse, "exports", uploads, load, every)
+    return start(warehouse, "exports", uploads, load, [warehouse.ledger], every)

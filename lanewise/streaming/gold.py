@@ -35,7 +35,8 @@ def stream_facts(
         merge_facts(warehouse.facts, fact_rows(warehouse, measurements, number + 1))
         refresh_daily(warehouse, daily_tables)
 
-    return start(warehouse, "facts", records, merge, every)
+    tables = [warehouse.facts, *map(warehouse.gold_table, daily_tables)]
+    return start(warehouse, "facts", records, merge, tables, every)
 
 
 def stream_latest_readings(
@@ -64,7 +65,7 @@ def stream_latest_readings(
             .selectExpr("*", f"hours_behind > {silent_after_hours} AS silent")
         )
 
-    return start(warehouse, "latest_readings", records, update, every)
+    return start(warehouse, "latest_readings", records, update, [table], every)
 
 
 def stream_error_alerts(
@@ -102,4 +103,4 @@ def stream_error_alerts(
     def update(changed: DataFrame, number: int) -> None:
         warehouse.error_alerts.upsert(changed, ["site_id", "window_start"], keep=is_alert)
 
-    return start(warehouse, "error_alerts", windows, update, every, mode="update")
+    return start(warehouse, "error_alerts", windows, update, [warehouse.error_alerts], every, mode="update")

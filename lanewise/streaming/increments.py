@@ -1,20 +1,29 @@
 """Reading a folder in increments, and starting a stream that handles each as a batch."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.session import job_folder
+from lanewise.sources.table import Table
 from lanewise.sources.warehouse import Warehouse
 
+HISTORY_SETTING = "spark.lanewise.streamHistory"
+DEFAULT_HISTORY = 10
+
+_ANY_AGE = "3650000d"
+
 
 def file_stream(
     spark: SparkSession, folder: str, schema: str, files_per_increment: int = 1_000
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_increment)
+    """The Parquet files that arrive in a folder, as a stream with a declared schema.
+
+    A file of any age is read: by default Spark ignores those a week older than the newest.
+    """
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_increment, maxFileAge=_ANY_AGE)
     return reader.parquet(str(folder))
 
 
@@ -33,19 +42,28 @@ def start(
     name: str,
     rows: DataFrame,
     handle: Callable[[DataFrame, int], None],
+    writes: Sequence[Table],
     every: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream, or continue it from the progress saved under its name.
 
     It looks for input at an interval such as ``"1 minute"``. Without one, it takes what has
-    arrived and then ends.
+    arrived and then ends. After each increment it frees, in the tables that it ``writes``, those
+    of its own folders that none of the last ``spark.lanewise.streamHistory`` versions uses.
     """
+    history = int(warehouse.spark.conf.get(HISTORY_SETTING, str(DEFAULT_HISTORY)))
+
+    def handle_and_free(increment: DataFrame, number: int) -> None:
+        handle(increment, number)
+        for table in writes:
+            table.free_superseded(history, warehouse.published_folders())
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", warehouse.stream_progress(name))
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_free)
         .trigger(**trigger)
         .start()
     )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.models.fields import MEASUREMENT_KEY, VERSION_ORDER
+from lanewise.session import job_folder
 from lanewise.sources import landing, schemas
 from lanewise.sources.dataset import Dataset
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming import bronze, gold, silver
-from lanewise.streaming.increments import replay
+from lanewise.streaming.increments import replay, start
 
 INCREMENTS = 3
 
@@ -19,12 +20,16 @@ def _record_stream(data: Dataset) -> DataFrame:
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after every export has been loaded on arrival."""
+    """The ledger after the exports have landed in a watched folder, a few at a time."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.fresh(spark).adopt(data)
-    folder, uploads = landing.unpack(data.export_files)
-    arrivals = replay(uploads, schemas.UPLOADS, INCREMENTS)
-    bronze.stream_exports(warehouse, folder, arrivals, requests=data.requests).awaitTermination()
+    warehouse, folder = Warehouse.fresh(spark).adopt(data), job_folder(spark, "landing")
+
+    def land(files: DataFrame, number: int) -> None:
+        _, uploads = landing.unpack(files, folder)
+        bronze.load_arrivals(warehouse, folder, uploads=uploads, requests=data.requests)
+
+    deliveries = replay(data.export_files, schemas.EXPORT_FILES, INCREMENTS)
+    start(warehouse, "deliveries", deliveries, land, [warehouse.ledger], every=None).awaitTermination()
     return warehouse.ledger.read().selectExpr(
         "object_key", "file_name", "checksum_sha256", "status",
         "IF(status = 'loaded', rows_loaded, NULL) AS rows_loaded",

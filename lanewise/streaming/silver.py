@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lanewise.models.fields import FIELD_MAP
 from lanewise.models.silver import loaded_batches
 from lanewise.models.staging import sort_records
-from lanewise.operators.joins import broadcast_if_small
+from lanewise.operators.joins import BatchSet, join_batches
+from lanewise.operators.lineage import checkpoint
 from lanewise.operators.ranking import latest
 from lanewise.session import side_by_side
 from lanewise.sources.warehouse import Warehouse
@@ -27,7 +28,7 @@ def stream_measurements(
     """Append to silver from a stream of raw records and a stream of ledger rows.
 
     A stream-stream join would keep every record in its state for ever, and a large batch in
-    one partition. Here only records that still wait for their batch are kept, in a table.
+    one partition. Here only records that come before their batch are kept, in a table.
     The stream takes the place of ``refresh_silver``; a warehouse uses one or the other.
     """
     both = records.selectExpr("struct(*) AS record").unionByName(
@@ -43,7 +44,8 @@ def stream_measurements(
             field_map,
         )
 
-    return start(warehouse, "measurements", both, release, every)
+    tables = [warehouse.measurements, warehouse.quarantine, warehouse.released_batches, warehouse.waiting_records]
+    return start(warehouse, "measurements", both, release, tables, every)
 
 
 def release_records(
@@ -55,22 +57,40 @@ def release_records(
 ) -> None:
     """Take in one named increment of records and loaded batches.
 
-    Everything is written under that name, the waiting records last. An increment that got
-    that far is done, and one that didn't overwrites its own earlier output.
+    Everything is appended under that name, the waiting records last. An increment that got
+    that far is done, and one that didn't overwrites its own earlier output. Waiting records are
+    written once, and only those of newly released batches are read back.
     """
     waiting, released = warehouse.waiting_records, warehouse.released_batches
     if increment in waiting.version().parts:
         return
-    earlier = released.read(released.version().parts.keys() - {increment})
+    earlier = released.read(released.version().without([increment]))
     new = latest(batches, ["batch_id"], ["updated_at"]).join(earlier, "batch_id", "left_anti")
     released.append(new, increment)
 
-    ledger, candidates = released.read(), waiting.read().unionByName(records)
-    measurements, unreadable = sort_records(candidates, ledger, field_map)
+    new = released.read([increment])
+    arrived = records.select("batch_id").distinct()
+    ledger = checkpoint(earlier.join(arrived, "batch_id", "left_semi").unionByName(new))
+    ready = BatchSet(ledger)
+    due = ready.only(records).unionByName(BatchSet(new).only(waiting.read()))
+    measurements, unreadable = sort_records(due, ledger, field_map)
     side_by_side(
         warehouse.spark,
         partial(warehouse.measurements.append, measurements, increment),
         partial(warehouse.quarantine.append, unreadable, increment),
     )
-    known = broadcast_if_small(ledger.select("batch_id"))
-    waiting.replace(candidates.join(known, "batch_id", "left_anti"), increment)
+    waiting.append(ready.others(records), increment)
+
+
+def still_waiting(warehouse: Warehouse) -> DataFrame:
+    """The records whose batch has not been released yet."""
+    released = warehouse.released_batches.read().select("batch_id")
+    return join_batches(warehouse.waiting_records.read(), released, "left_anti")
+
+
+def prune_waiting(warehouse: Warehouse) -> None:
+    """Take released records out of the waiting table, unless an increment is still under way."""
+    waiting = warehouse.waiting_records
+    finished, begun = (list(table.version().parts)[-1:] for table in (waiting, warehouse.released_batches))
+    if len(waiting.version().parts) > 1 and finished == begun:
+        waiting.replace(still_waiting(warehouse), *finished)

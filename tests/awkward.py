@@ -41,6 +41,7 @@ ODD_VALUES = {
 
 NOT_OBJECTS = ["", "null", "[]", '"text"', "{", "{}", '[{"id_meetlocatie":"A"}]', "{'id_meetlocatie':'A'}"]
 NOT_OBJECTS += ['{"id_meetlocatie":"A"', '{"id_meetlocatie":"A"} x', ' {"ID_MEETLOCATIE":"A","":"1"}\n']
+NOT_OBJECTS += ['{"id_meetlocatie":"A"}{"id_meetlocatie":"B"}', '{"id_meetlocatie":"A"} x}', '{"x":"\\"}{"}']
 
 
 def write_dataset(folder: Path) -> str:
@@ -60,6 +61,8 @@ def write_dataset(folder: Path) -> str:
         export_files=files,
         export_requests=_requests(),
         site_versions=_register(),
+        site_positions=_positions(),
+        corridor_hours=_corridor_hours(chance),
     )
 
 
@@ -219,3 +222,30 @@ def _register() -> list[dict]:
         site("swapped", latitude=5.0, longitude=52.0, successor_id=""),
         site("scaled", latitude=520.0, longitude=math.inf),
     ]
+
+
+def _positions() -> list[tuple]:
+    return [
+        *[("A", 1, None, 1, 0)] * 2,
+        ("a", 1, None, 1, 3_000),
+        ("a", 2, date(2025, 3, 30), 1, -500),
+        ("a", 3, date(2030, 1, 1), 2, 0),
+        ("B", 5, date(2024, 12, 31), 1, 3_000),
+        ("B", 4, date(2025, 3, 1), 2, 3_000),
+        ("K1", 1, None, 1, 6_000),
+        ("K2", 1, None, 1, 9_001),
+        ("K3", 1, None, 1, 9_500),
+        ("K3", 2, date(2025, 3, 31), 1, None),
+    ]
+
+
+def _corridor_hours(chance: random.Random) -> list[tuple]:
+    return [
+        row
+        for name in ("A", "K1", "K2", "K3", "nowhere")
+        for index, lane in (("1", "lane1"), ("2", None))
+        for first, count in STRETCHES
+        for n in range(count)
+        for flow, speed in [(chance.choice([None, -1, 0, *range(90, 99)]), chance.choice([None, -1, 0, 30, *[99] * 9]))]
+        for row in [(name, index, first + n * HOUR, lane, flow, speed)] * chance.choice([0, 1, 1, 2])
+    ]

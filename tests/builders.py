@@ -24,6 +24,8 @@ SCHEMAS = {
     "ingestion_batches": schemas.LEDGER,
     "raw_records": schemas.RECORDS,
     "site_versions": schemas.SITE_VERSIONS,
+    "site_positions": schemas.SITE_POSITIONS,
+    "corridor_hours": schemas.CORRIDOR_HOURS,
 }
 
 

@@ -15,6 +15,8 @@ SOURCE_TABLES = (
     "ingestion_batches",
     "raw_records",
     "site_versions",
+    "site_positions",
+    "corridor_hours",
 )
 
 

@@ -19,10 +19,13 @@ STATED = [name for name in JOBS if name in plain_sql.statements()]
 WITH_LARGE_ROUTE = [
     "audit_sample",
     "batch_retraction",
+    "check_source_integrity",
     "correction_history",
     "csv_scan",
     "delivery_latency",
+    "gate_recovery",
     "ingest_exports",
+    "ingest_restart",
     "layer_reconciliation",
     "payload_schema_drift",
     "raw_retention",
@@ -30,18 +33,22 @@ WITH_LARGE_ROUTE = [
     "site_dimension",
     "speed_percentiles",
     "stream_error_alerts",
+    "stream_silver_measurements",
 ]
 
 # These decide what to do next from counts, which may be zero.
 STEERED_BY_COUNTS = [
+    "backup_restore",
     "batch_retraction",
     "colocated_site_groups",
     "congestion_spread",
     "daily_incremental",
     "data_error_classifier",
+    "gate_recovery",
     "profile_clusters",
     "raw_retention",
     "site_succession",
+    "storage_maintenance",
     "stream_error_alerts",
     "traffic_index",
 ]
@@ -78,7 +85,7 @@ def as_if_large(request, spark, awkward_dir):
     session.conf.set(BLOCK_SETTING, 97)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("lanewise.operators.joins.MAX_LISTED_KEYS", 0)
-        patch.setattr("lanewise.models.silver.ROWS_PER_SALT", 50)
+        patch.setattr("lanewise.operators.joins.ROWS_PER_SALT", 50)
         return run_selected(request, session, awkward_dir)
 
 

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from lanewise import cli
+from lanewise.models import gold
+from lanewise.models.fields import TEST_FILES
 from lanewise.plans import queries
-from lanewise.plans.build import BuildFailed, build
+from lanewise.plans.build import BuildFailed, BuildOptions, build
 from tests.awkward import csv_bytes
-from tests.builders import HOUR, MONDAY, batch, reading, sources, tuples, utc, write_tables
+from tests.builders import HOUR, MONDAY, batch, facts, reading, sources, tuples, utc, write_tables
 from tests.comparison import PlainSql, assert_same_rows
 
 
@@ -33,6 +35,22 @@ def test_a_failed_test_holds_back_what_lies_downstream(spark, warehouse):
     assert warehouse.test_results.read().count() == 42 + 20
 
 
+def test_the_test_file_rule_follows_the_builds_own_list(spark, warehouse):
+    trial = (batch("trial", file_name=TEST_FILES[0]), [reading()])
+    deliveries = sources(spark, trial, (batch("other"), [reading(MONDAY + HOUR)]))
+    assert build(warehouse, *deliveries, BuildOptions(excluded_files=())).succeeded
+    report = build(warehouse, *deliveries, BuildOptions(excluded_files=["other.csv"]))
+    assert tuples(report.tests.where("NOT passed"), "check_name", "n_failures") == [("no_test_file", 1)]
+
+
+def test_explore_writes_every_row_to_an_output(spark, warehouse, tmp_path):
+    one_day = gold.daily_total(facts(spark, [reading()])).drop("site_id")
+    warehouse.daily_total.replace(one_day.selectExpr("*", "explode(sequence(1, 6000)) AS site_id"))
+    request = ["daily_total", "total_flow", "--by", "site_id", "--output", str(tmp_path / "all")]
+    assert cli.main(["explore", warehouse.root, *request], spark) == 0
+    assert tuples(spark.read.parquet(request[-1]), "position", "site_id") == [(n, n) for n in range(1, 6001)]
+
+
 def test_screening_lets_a_build_of_the_sample_data_get_further(spark, sample_dir, sample_sql, tmp_path):
     clean_ledger = sample_sql.query(
         "SELECT * FROM ingestion_batches ANTI JOIN check_required_and_period USING (object_key)"

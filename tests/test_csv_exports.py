@@ -5,9 +5,12 @@ import io
 import random
 
 import pytest
+from pyarrow import fs
 
 from lanewise.sources import csv_exports, landing
+from lanewise.sources.file_tasks import Store
 from lanewise.sources.schemas import UPLOADS
+from lanewise.sources.stores import s3_options, store_uri
 from tests.builders import frame, tuples, utc
 
 
@@ -75,3 +78,58 @@ def test_an_announced_file_that_is_missing_is_incomplete(spark, tmp_path):
     notice = frame(spark, [{"object_key": "gone.csv", "uploaded_at": utc("2025-01-01")}], UPLOADS)
     found = landing.fingerprint(landing.announced_files(notice, tmp_path))
     assert tuples(found, "checksum_sha256", "complete") == [(None, False)]
+
+
+def test_any_character_can_be_the_delimiter(spark, tmp_path):
+    marks = [*"|.^]-\\&$[D1d\t", "\N{AUTOMOBILE}"]
+    for number, mark in enumerate(marks):
+        (tmp_path / str(number)).write_text('a,b\nx,\n"y,",z"\n'.replace(",", mark))
+    uploads = [{"object_key": str(number), "field_delimiter": mark} for number, mark in enumerate(marks)]
+    spans = csv_exports.scan_spans(landing.landed_files(spark, tmp_path, frame(spark, uploads, UPLOADS)))
+    assert tuples(csv_exports.read_records(spans), "int(object_key)", "cells") == [
+        (number, cells) for number, mark in enumerate(marks) for cells in (["x", ""], [f"y{mark}", 'z"'])
+    ]
+
+
+def test_an_early_unclosed_quote_still_gives_bounded_spans_and_the_whole_value(spark, setting, tmp_path):
+    rest = "x\n" + "3,4\n" * 5_000
+    (tmp_path / "open").write_text(f'a,b\n1,2\n1,"{rest}')
+    setting(csv_exports.BLOCK_SETTING, 1_000)
+    spans = csv_exports.scan_spans(landing.landed_files(spark, tmp_path))
+    assert spans.selectExpr("max(end - start)").first()[0] < 1_100
+    assert tuples(csv_exports.read_records(spans), "source_row_number", "cells") == [(2, ["1", "2"]), (3, ["1", rest])]
+
+
+def test_a_vanished_file_and_an_endless_record_stop_no_other(spark, setting, tmp_path, monkeypatch):
+    contents = {"good": "a\n1\n", "gone": "a\n" * 900, "line": "a\n" + "x" * 900, "quote": 'a\n"' + "x\n" * 900}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    setting(csv_exports.BLOCK_SETTING, 100)
+    monkeypatch.setattr("lanewise.sources.file_tasks.MAX_RECORD_BYTES", 500)
+    files = landing.landed_files(spark, tmp_path)
+    (tmp_path / "gone").unlink()
+    spans = csv_exports.scan_spans(files)
+    assert tuples(csv_exports.file_shapes(spans), "object_key", "verdict") == [
+        ("gone", "unreadable"), ("good", "ok"), ("line", "record_too_long"), ("quote", "record_too_long"),
+    ]
+    assert tuples(csv_exports.read_records(spans), "cells") == [(["1"],)]
+
+
+def test_the_number_of_tasks_follows_the_bytes(spark, setting, tmp_path, monkeypatch):
+    (tmp_path / "large").write_text("a\n" * 3_000)
+    setting(csv_exports.BLOCK_SETTING, 100)
+    monkeypatch.setattr("lanewise.session.BYTES_PER_TASK", 20)
+    records = csv_exports.read_records(csv_exports.scan_spans(landing.landed_files(spark, tmp_path)))
+    assert records.rdd.getNumPartitions() == 300
+
+
+def test_an_object_store_is_opened_with_the_sessions_endpoint_and_credentials(spark, setting):
+    # The endpoint and the keys are made up for the test, and nothing is contacted.
+    given = {"endpoint": "store.invalid:9000", "endpoint.region": "eu-west-1", "access.key": "a", "secret.key": "s"}
+    for name, value in given.items():
+        setting(f"fs.s3a.{name}", value)
+    store = Store(store_uri(spark, "s3a://landing/week 1%/"), s3_options(spark))
+    assert store.root == "landing/week 1%"
+    assert store.system == fs.S3FileSystem(
+        endpoint_override=given["endpoint"], region="eu-west-1", access_key="a", secret_key="s"
+    )

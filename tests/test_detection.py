@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from lanewise.analytics import queries
 from lanewise.analytics.calibration import sensor_level_shifts
-from lanewise.analytics.congestion import congestion_spread
+from lanewise.analytics.jams import Carriageways, RegisterRoads, congestion_spread
 from lanewise.functions.geo import METRES_PER_DEGREE
 from lanewise.models.layers import Layers
-from lanewise.sources.schemas import SITE_VERSIONS
+from lanewise.sources.schemas import SITE_POSITIONS, SITE_VERSIONS
 from tests.builders import HOUR, MONDAY, frame, hours, reading, site, tuples
 
 
-def test_a_jam_is_traced_to_where_it_began(spark):
-    def at(name: str, kilometre: int, **changes) -> dict:
-        latitude = 52 + 1_000 * kilometre / METRES_PER_DEGREE
-        return site(name, **{"location_code": kilometre, "latitude": latitude, **changes})
+def at(name: str, kilometre: float, **changes) -> dict:
+    latitude = 52 + 1_000 * kilometre / METRES_PER_DEGREE
+    return site(name, **{"location_code": int(10 * kilometre), "latitude": latitude, **changes})
+
 
+def test_a_jam_is_traced_to_where_it_began(spark):
     slow_hours = [
         (at("head", 3), [7, 8, 9, 20]),
         (at("middle", 2), [8, 9, 20]),
@@ -36,7 +37,7 @@ def test_a_jam_is_traced_to_where_it_began(spark):
     ]
     register = frame(spark, [place for place, _ in slow_hours] * 2, SITE_VERSIONS)
     assert tuples(
-        congestion_spread(hours(spark, payloads), register),
+        congestion_spread(hours(spark, payloads), RegisterRoads(register)),
         "hour(jam_start)", "origin_site_id", "hour(jam_end)", "n_sites", "n_site_hours",
         "round(spread_m)", "farthest_site_id", "hours_to_farthest",
     ) == [
@@ -46,6 +47,27 @@ def test_a_jam_is_traced_to_where_it_began(spark):
     ]
 
 
+@pytest.mark.parametrize("by_metres", [False, True])
+def test_a_free_site_ends_a_jam_and_a_silent_far_or_later_one_does_not(spark, by_metres):
+    kilometres = {"a": 0, "free": 1, "b": 2, "c": 20, "silent": 21, "d": 22, "far": 80, "moved": 40}
+    later = date(2025, 2, 1)
+    if by_metres:
+        positions = [(name, 1, None, 1, 1_000 * kilometre) for name, kilometre in kilometres.items()]
+        roads = Carriageways(frame(spark, [*positions, ("moved", 2, later, 1, 21_500)], SITE_POSITIONS))
+    else:
+        register = [at(name, kilometre) for name, kilometre in kilometres.items() if name != "far"]
+        register += [at("far", 80, location_code=205), at("moved", 21.5, version=2, valid_from=later)]
+        roads = RegisterRoads(frame(spark, register, SITE_VERSIONS))
+    payloads = [
+        reading(MONDAY + hour * HOUR, site_id=name, speed_raw=100 if hour < 23 or name in ("free", "moved") else 30)
+        for name in kilometres
+        for hour in range(10 if name == "silent" else 24)
+    ]
+    assert tuples(congestion_spread(hours(spark, payloads), roads), "origin_site_id", "n_sites", "round(spread_m)") == [
+        ("a", 1, 0), ("b", 1, 0), ("d", 2, 2_000), ("far", 1, 0),
+    ]
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_every_congested_hour_of_a_site_lies_in_one_jam(spark, request, data):
     congested = request.getfixturevalue(f"{data}_sql").query(
@@ -92,12 +114,55 @@ def test_shifts_of_one_sensor_are_told_from_shifts_in_traffic(spark):
     ]
     suspects = found.where("verdict NOT IN ('steady', 'traffic')")
     assert tuples(suspects, "site_id", "verdict", "shift_date", "level_ratio", "register_changed") == [
+        ("dead", "zero", date(2025, 1, 6), 0, False),
         ("drifts", "drift", date(2025, 1, 6), pytest.approx(0.5, abs=0.05), False),
         ("jumps", "jump", date(2025, 1, 20), pytest.approx(1.4, abs=0.05), False),
         ("refitted", "jump", date(2025, 1, 20), pytest.approx(0.6, abs=0.05), True),
     ]
 
 
+def verdicts(spark, levels: dict, road_of=lambda name: name) -> list[tuple]:
+    chance = random.Random(8)
+    payloads = [
+        reading(MONDAY + hour * HOUR, site_id=name, flow_raw=level(hour // 24) * chance.uniform(290, 310))
+        for name, level in levels.items()
+        for hour in range(0, 28 * 24, 3)
+    ]
+    register = frame(spark, [site(name, road_number=road_of(name)) for name in levels], SITE_VERSIONS)
+    return tuples(sensor_level_shifts(hours(spark, payloads), register), "site_id", "verdict", "day(shift_date)")
+
+
+@pytest.mark.parametrize("n_sites", [2, 3, 7, 8, 50])
+def test_a_drop_of_the_whole_network_is_no_fault_at_any_size(spark, n_sites):
+    levels = dict.fromkeys(map(str, range(n_sites)), lambda day: 0.6 if day >= 14 else 1)
+    assert [verdict for _, verdict, _ in verdicts(spark, levels)] == ["steady"] * n_sites
+
+
+def test_every_series_gets_a_verdict_and_road_works_hide_no_jump(spark):
+    def works(day: int) -> float:
+        return 0.4 if day >= 7 else 1
+
+    levels = {
+        "falls": lambda day: int(day < 20),
+        "never usable": lambda day: -1,
+        "one bad day": lambda day: int(day != 27),
+        "short": lambda day: 1 if day < 3 else -1,
+        **dict.fromkeys(["p", "q", "r"], lambda day: 1),
+        "works": works,
+        "works and jump": lambda day: works(day) * (1.3 if day >= 18 else 1),
+        "works too": works,
+    }
+    assert verdicts(spark, levels, road_of=lambda name: name[0]) == [
+        ("falls", "zero", 26),
+        ("never usable", "insufficient_data", None),
+        *((name, "steady", None) for name in ("one bad day", "p", "q", "r")),
+        ("short", "insufficient_data", None),
+        ("works", "traffic", 13),
+        ("works and jump", "jump", 24),
+        ("works too", "traffic", 13),
+    ]
+
+
 def test_jumps_planted_in_the_sample_data_are_found(spark, sample_dir, sample_sql):
     longest = sample_sql.query("""
         SELECT site_id, quantile_disc(measure_date, 0.6) AS since FROM site_flows

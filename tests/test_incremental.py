@@ -7,6 +7,7 @@ import pytest
 from lanewise.models import gold, silver
 from lanewise.plans.incremental import from_raw, from_silver, refresh_daily, refresh_facts, refresh_silver
 from lanewise.plans.repair import backfill, withdraw_batches
+from lanewise.sources.table import BUCKETS_SETTING
 from lanewise.sources.warehouse import Warehouse
 from tests.builders import HOUR, MONDAY, Stopped, batch, reading, sources, tuples
 from tests.comparison import assert_same_rows
@@ -82,7 +83,7 @@ def test_compacting_after_a_stopped_run_doubles_nothing(warehouse, history, meas
     stop_before("silver/batches")
     with pytest.raises(Stopped):
         refresh_silver(warehouse, records, ledger)
-    for table in warehouse.tables():
+    for table in warehouse.tables().values():
         table.compact()
     refresh_silver(warehouse, records, ledger)
     assert_same_rows(warehouse.measurements.read().drop("added_in_run"), measured)
@@ -115,6 +116,23 @@ def test_gold_counts_nothing_twice_through_stops(warehouse, measured, stop_befor
     assert_gold_is_built_from(warehouse, measured)
 
 
+def test_a_correction_of_one_site_rewrites_only_its_bucket(spark, warehouse, setting):
+    setting(BUCKETS_SETTING, 4)
+    network = [reading(start, site_id=n) for n in range(20) for start in (MONDAY, TUESDAY)]
+    deliveries = sources(spark, (batch("all"), network), (batch("fix", "2025-03-01"), [reading(site_id=7, flow_raw=1)]))
+    measured = silver.measurements(*deliveries).checkpoint()
+    refresh_gold(warehouse, measured, "all")
+    setting(BUCKETS_SETTING, 9)
+    refresh_gold(warehouse, measured, "all", "fix")
+    for table in (warehouse.facts, warehouse.daily_total):
+        assert (len(table.version().parts), len(table.changed_parts(since=1))) == (8, 1)
+    assert_gold_is_built_from(warehouse, measured)
+
+    withdraw_batches(warehouse, measured, of(measured, "fix"))
+    backfill(warehouse, measured, TUESDAY.date(), TUESDAY.date())
+    assert_gold_is_built_from(warehouse, of(measured, "all"))
+
+
 def test_a_backfill_replaces_its_dates_only(warehouse, measured, stop_before):
     refresh_gold(warehouse, measured, "second")
     arguments = (warehouse, of(measured, "third"), TUESDAY.date(), WEDNESDAY.date())

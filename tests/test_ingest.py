@@ -4,7 +4,7 @@ import pytest
 
 from lanewise.ingest import ledger
 from lanewise.ingest.ledger import RequestDefaults
-from lanewise.ingest.loader import FilesRejected, ingest_folder
+from lanewise.ingest.loader import FilesRejected, Load, ingest_folder, ingest_named
 from lanewise.ingest.retention import archive_batches
 from lanewise.models import gold, silver
 from lanewise.sources import landing, schemas
@@ -50,7 +50,7 @@ def test_a_bad_file_is_reported_and_a_second_load_adds_nothing(warehouse, landed
     assert visible_rows(warehouse) == ALL_ROWS
 
 
-def test_a_load_can_stop_at_every_step(spark, warehouse, landed, stop_before):
+def test_a_load_can_stop_at_every_step(spark, warehouse, landed, stop_before, monkeypatch):
     identity = ("batch_id", "batch_time", "created_at")
     stop_before("bronze/records")
     with pytest.raises(Stopped):
@@ -61,6 +61,12 @@ def test_a_load_can_stop_at_every_step(spark, warehouse, landed, stop_before):
     stop_before("bronze/batches")
     with pytest.raises(Stopped):
         ingest_folder(Warehouse(spark, warehouse.root), landed)
+    assert warehouse.records.read().isEmpty()
+
+    settle = Load.settle
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Load, "settle", lambda load: stop_before("bronze/batches") or settle(load))
+        ingest_folder(Warehouse(spark, warehouse.root), landed)
     assert warehouse.records.read().count() == 3
     assert visible_rows(warehouse) == []
 
@@ -70,6 +76,37 @@ def test_a_load_can_stop_at_every_step(spark, warehouse, landed, stop_before):
     assert tuples(warehouse.ledger.read(), *identity) == registered
 
 
+def test_named_files_are_loaded_without_listing_the_store(warehouse, landed, monkeypatch):
+    monkeypatch.delattr(landing, "list_files")
+    for outcome in ("loaded", "skipped"):
+        report = ingest_named(warehouse, landed, ["2025/good.csv", "2025/good.csv", "absent.csv"])
+        assert tuples(report.files, "object_key", "outcome") == [("2025/good.csv", outcome), ("absent.csv", "missing")]
+        assert not report.succeeded
+    assert visible_rows(warehouse) == ALL_ROWS
+    assert tuples(warehouse.ledger.read(), "file_name", "batch_time IS NULL") == [("good.csv", False)]
+
+
+def test_a_retried_batch_shows_as_loading_without_its_old_error(warehouse, landed):
+    ingest_folder(warehouse, landed)
+    report = ingest_named(warehouse, landed, ["2025/wide.csv"])
+    during = warehouse.ledger.read(version=report.loading_version)
+    assert tuples(during, "status", "error_message", "rows_read") == [("loaded", None, 3), ("loading", None, 0)]
+    assert tuples(warehouse.ledger.read(), "status") == [("failed",), ("loaded",)]
+
+
+def test_a_file_that_vanishes_at_the_last_moment_stops_no_other(warehouse, landed, monkeypatch):
+    fleeting, store = landed / "fleeting.csv", Load.store
+    fleeting.write_bytes(csv_bytes([reading()]))
+
+    def store_after_loss(load: Load) -> None:
+        fleeting.unlink(missing_ok=True)
+        store(load)
+
+    monkeypatch.setattr(Load, "store", store_after_loss)
+    assert ingest_folder(warehouse, landed).counts["missing"] == 1
+    assert visible_rows(warehouse) == ALL_ROWS
+
+
 def test_an_empty_landing_folder_loads_nothing(warehouse, tmp_path):
     (tmp_path / "empty").mkdir()
     assert ingest_folder(warehouse, tmp_path / "empty").succeeded

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.functions.geo import EARTH_RADIUS_M, METRES_PER_DEGREE, NETWORK_AREA
-from lanewise.operators import sequence, spatial
+from lanewise.operators import sequence, spatial, timeline
 from lanewise.operators.graph import connected_components, follow_links
 from lanewise.operators.quantiles import exact_quantiles
-from tests.builders import frame, tuples
+from tests.builders import HOUR, MONDAY, frame, tuples
 from tests.comparison import assert_same_rows
 
 POINTS = "id int, latitude double, longitude double"
@@ -134,3 +134,29 @@ def test_chained_places(spark, latitude, layout):
     found = spatial.chained_places(frame(spark, points, POINTS), 100, NETWORK_AREA)
     assert 1 < len(set(expected.values())) < len(points)
     assert tuples(found, "id", "min(id) OVER (PARTITION BY place)") == list(expected.items())
+
+
+def test_runs_and_neighbours_are_stitched_across_months(spark):
+    chance, step = random.Random(9), 200 * HOUR
+    rows = [
+        (series, MONDAY + n * step, MONDAY + (n + 1) * step, int(chance.random() < 0.15), 1)
+        for series in (None, "a", "b")
+        for n in range(150)
+        if chance.random() < (0.2 if series == "b" else 0.9)
+    ]
+    runs = []
+    for series, start, stop, state, _ in rows:
+        if runs and (runs[-1][0], *runs[-1][1:4:2]) == (series, state, start):
+            runs[-1] = (*runs[-1][:3], stop, runs[-1][4] + 1)
+        else:
+            runs.append((series, state, start, stop, 1))
+    table = frame(spark, rows, "series string, start timestamp_ntz, stop timestamp_ntz, state int, n int")
+
+    found = timeline.unbroken_runs(table, ["series"], "start", "stop", {"n": "sum"}, ["state"], keep="n >= 2")
+    assert set(tuples(found)) == {run for run in runs if run[4] >= 2}
+    gaps = timeline.neighbour_pairs(table, ["series"], "start", ["stop"], keep="previous.stop < start")
+    assert tuples(gaps, "series", "previous.stop", "start") == [
+        (late[0], early[2], late[1])
+        for early, late in itertools.pairwise(rows)
+        if early[0] == late[0] and early[2] < late[1]
+    ]

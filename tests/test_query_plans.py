@@ -5,8 +5,11 @@ import re
 import pytest
 
 from lanewise.jobs import ready_made
-from lanewise.operators.joins import BROADCAST_SETTING, KeySet
-from lanewise.plans.incremental import from_raw
+from lanewise.models import silver
+from lanewise.operators.joins import BROADCAST_SETTING, BatchSet
+from lanewise.plans.incremental import from_raw, merge_facts
+from lanewise.sources import schemas
+from lanewise.streaming.increments import file_stream
 
 # The JVM leaves longer methods to its interpreter.
 JIT_LIMIT_BYTES = 8_000
@@ -62,15 +65,54 @@ def test_a_large_ledger_is_salted_and_payloads_stay_out_of_the_shuffle(awkward_d
     assert not any("payload" in text for text in shuffles)
 
 
+def test_no_records_are_shuffled_by_their_batch_alone(
+    spark, awkward_dir, awkward_data, plan_of, setting, monkeypatch, tmp_path
+):
+    setting(BROADCAST_SETTING, -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("lanewise.operators.joins.MAX_LISTED_KEYS", 0)
+    many = BatchSet(awkward_data.ledger)
+    for rows in (
+        many.only(awkward_data.records),
+        many.others(awkward_data.records),
+        silver.measurements(file_stream(spark, tmp_path, schemas.RECORDS), awkward_data.ledger),
+        *(ready_made()[name](spark, awkward_dir) for name in ("check_source_integrity", "ingest_restart")),
+    ):
+        shuffles = re.findall(r"\) Exchange\n.*source_row_number.*\n(.*)", plan_of(rows))
+        assert shuffles and all("_salt" in keys for keys in shuffles)
+
+
+def test_a_merge_ranks_only_the_stored_rows_with_a_new_version(awkward_data, warehouse, plan_of, monkeypatch):
+    facts = warehouse.facts.replace(awkward_data.facts().selectExpr("*", "1 AS last_run"))
+    written = []
+    monkeypatch.setattr(facts, "replace_parts", lambda parts, rows: written.append(rows))
+    merge_facts(facts, facts.read().limit(1))
+    ranked, _, passed_through = plan_of(written[0], "simple").partition("LeftAnti")
+    assert ranked.index("Window") < ranked.index("LeftSemi")
+    assert not re.search("Window|Exchange hash", passed_through)
+
+
+def test_the_suite_reads_pruned_parquet(spark, awkward_dir, plan_of):
+    plan = plan_of(ready_made()["check_suite"](spark, awkward_dir))
+    assert "ExistingRDD" not in plan
+    assert max(schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)) <= 9
+
+
+def test_neighbours_are_measured_before_their_flows_are_joined(spark, awkward_dir, plan_of):
+    plan = plan_of(ready_made()["neighbour_flow_agreement"](spark, awkward_dir))
+    measuring = [step for step in plan.split("\n\n") if "ASIN" in step]
+    assert measuring and not any("flows" in step for step in measuring)
+
+
 def test_a_few_batches_are_picked_in_the_raw_scan(awkward_data, plan_of):
-    few = KeySet(awkward_data.ledger.where("request_id = 'r1'"), "batch_id")
+    few = BatchSet(awkward_data.ledger.where("request_id = 'r1'"))
     plan = plan_of(from_raw(awkward_data.records, awkward_data.ledger)(few))
     assert re.search(r"raw_records.parquet\]\nPushedFilters: .*In\(batch_id, \[b1,b2\]\)", plan)
 
 
 def test_many_batches_are_also_picked_before_parsing(awkward_data, plan_of, monkeypatch):
     monkeypatch.setattr("lanewise.operators.joins.MAX_LISTED_KEYS", 1)
-    many = KeySet(awkward_data.ledger.where("request_id = 'r1'"), "batch_id")
+    many = BatchSet(awkward_data.ledger.where("request_id = 'r1'"))
     steps = operators(plan_of(from_raw(awkward_data.records, awkward_data.ledger)(many)))
     assert not any(step.endswith("Join") for step in steps[steps.index("Generate") :])
 

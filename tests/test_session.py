@@ -6,6 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from lanewise.session import CHECKPOINT_SETTING, shared_folder, tune
+from lanewise.sources.dataset import Dataset
+from lanewise.sources.warehouse import Warehouse
 
 
 def session_on(master: str, settings: dict) -> Mock:
@@ -36,3 +38,10 @@ def test_tuning_leaves_the_users_settings_alone(spark):
     tune(session)
     assert session.conf.get("spark.sql.files.openCostInBytes") == "7m"
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
+def test_a_callers_session_is_not_tuned_unasked(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Warehouse(session, tmp_path).adopt(Dataset(session, tmp_path))
+    assert session.conf.getAll == before

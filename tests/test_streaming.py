@@ -1,6 +1,8 @@
 """Streams that are stopped and restarted must end with the tables of a batch build."""
 
+import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lanewise.ingest.loader import ingest_folder
 from lanewise.sources import schemas
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming import bronze, gold, silver
-from lanewise.streaming.increments import file_stream
+from lanewise.streaming.increments import HISTORY_SETTING, file_stream
 from tests.awkward import csv_bytes
 from tests.builders import HOUR, MONDAY, arrow_table, batch, frame, reading, records, sources, tuples, utc
 from tests.comparison import assert_same_rows
@@ -25,9 +28,15 @@ class Inbox:
         self._folder, self._schema = folder, schema
         self.stream = file_stream(spark, folder, schema, files_per_increment=1)
 
-    def deliver(self, rows: pa.Table | list) -> None:
+    def deliver(self, rows: pa.Table | list, days_old: int = 0) -> None:
         table = rows if isinstance(rows, pa.Table) else arrow_table(rows, self._schema)
-        pq.write_table(table, self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+        file = self._folder / f"{len(list(self._folder.iterdir()))}.parquet"
+        pq.write_table(table, file)
+        backdate(file, days_old)
+
+
+def backdate(file: Path, days: int) -> None:
+    os.utime(file, (time.time() - days * 86_400,) * 2)
 
 
 @pytest.fixture
@@ -103,6 +112,9 @@ def test_records_wait_for_their_batch(spark, warehouse, inbox, tmp_path, run_wit
     run_with_a_stop(start, "silver/waiting_records")
     assert tuples(warehouse.measurements.read(), "batch_id") == [("early",), ("late",)]
     assert tuples(warehouse.quarantine.read(), "batch_id", "source_row_number") == [("late", 3)]
+    assert tuples(silver.still_waiting(warehouse), "batch_id") == [("never",)]
+    assert "increment-0" not in warehouse.waiting_records.changed_parts(since=1)
+    silver.prune_waiting(warehouse)
     assert tuples(warehouse.waiting_records.read(), "batch_id") == [("never",)]
 
 
@@ -129,13 +141,29 @@ def test_exports_are_loaded_once_as_they_land(spark, warehouse, tmp_path, run_wi
     assert tuples(warehouse.load_reports.read(), "outcome") == [("failed",), ("resumed",)]
 
 
-def test_a_plain_folder_can_be_watched(spark, warehouse, tmp_path):
+def test_a_watch_loads_what_a_batch_load_does(spark, warehouse, tmp_path, run_with_a_stop):
     folder = tmp_path / "lán ding"
     (folder / "2025").mkdir(parents=True)
-    keys = ["2025/week 1%20é.csv", "late.csv"]
-    for key in keys:
-        (folder / key).write_bytes(csv_bytes([reading()]))
-        bronze.stream_exports(warehouse, folder, bronze.watch_folder(spark, folder)).awaitTermination()
-    assert tuples(warehouse.load_reports.read(), "object_key", "outcome") == [
-        (key, "loaded") for key in keys
-    ]
+    (folder / "2025/week 1%20é.csv").write_bytes(csv_bytes([reading()]))
+    bronze.watch_folder(warehouse, folder).awaitTermination()
+    for key in ("_x.csv", ".x.csv", "empty.csv"):
+        (folder / key).write_bytes(b"" if key == "empty.csv" else csv_bytes([reading()]))
+        backdate(folder / key, 30)
+    run_with_a_stop(lambda: bronze.watch_folder(warehouse, folder), "bronze/batches")
+    bronze.watch_folder(warehouse, folder).awaitTermination()
+
+    at_once = ingest_folder(Warehouse(spark, tmp_path / "other"), folder)
+    assert (at_once.counts["loaded"], at_once.counts["failed"]) == (3, 1)
+    assert tuples(warehouse.load_reports.read()) == tuples(at_once.files)
+    assert warehouse.records.read().count() == 3
+
+
+def test_a_month_old_file_is_merged_and_superseded_folders_are_freed(spark, warehouse, inbox, setting):
+    setting(HISTORY_SETTING, 0)
+    ledger = frame(spark, [batch("b")], schemas.LEDGER)
+    for number, days_old in enumerate((0, 30)):
+        inbox.deliver(records("b", [reading(MONDAY + number * HOUR)], first_row=2 + number), days_old)
+        gold.stream_facts(warehouse, inbox.stream, ledger, daily_tables=["daily_total"]).awaitTermination()
+    assert tuples(warehouse.facts.read(), "measure_hour") == [(0,), (1,)]
+    assert tuples(warehouse.daily_total.read(), "flow_sum") == [(200,)]
+    assert warehouse.facts.superseded_folders() == warehouse.daily_total.superseded_folders() == []

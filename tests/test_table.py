@@ -47,7 +47,8 @@ def test_a_date_can_become_empty_while_readers_keep_their_snapshot(spark, table)
     table.upsert(frame(spark, [(FIRST, "a", -1)], SCHEMA), ["day", "key"], keep="value >= 0")
     assert table.version().parts.keys() == {NULL_DATE, "2025-01-02"}
     assert tuples(snapshot) == ROWS
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["day=0001-01-01"]
+    emptied, empty_write = sorted(Path(folder).name for folder in table.superseded_folders())
+    assert emptied == "day=0001-01-01" and empty_write.startswith("write=")
     assert table.replace(snapshot.limit(0)).read().dtypes == snapshot.dtypes
 
 
@@ -87,6 +88,31 @@ def test_compaction_keeps_the_rows_and_the_newest_part(spark, tmp_path):
     assert tuples(table.read()) == [(0,), (1,), (2,), (3,)]
 
 
+def test_only_this_runs_own_superseded_folders_are_freed(spark, table, tmp_path):
+    earlier_run = tmp_path / "year=1" / "data" / "write=w0"
+    earlier_run.mkdir()
+    with pytest.raises(PySparkException):
+        table.replace(frame(spark, ROWS, SCHEMA).selectExpr("day", "key", "int(raise_error(key)) AS value"))
+    for value in (8, 9):
+        table.upsert(frame(spark, [(FIRST, "a", value)], SCHEMA), ["day", "key"])
+    table.free_superseded(history=1)
+    assert tuples(table.read_all_files().where("key = 'a'"), "value") == [(8,), (9,)]
+    table.free_superseded()
+    assert tuples(table.read_all_files().drop("file")) == tuples(table.read())
+    assert [Path(folder).name for folder in table.superseded_folders()] == [earlier_run.name]
+
+
+def test_a_dates_small_files_are_joined_once(spark, table, setting):
+    setting("spark.sql.files.maxRecordsPerFile", 1)
+    table.replace(table.read())
+    setting("spark.sql.files.maxRecordsPerFile", 0)
+    for _ in range(2):
+        table.compact()
+        assert (table.version().number, table.changed_parts(since=2)) == (3, {"2025-01-02"})
+    assert len(table.read().inputFiles()) == 3
+    assert tuples(table.read()) == ROWS
+
+
 def test_a_version_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.create_text("1.json", "é")
