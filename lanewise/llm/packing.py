@@ -25,7 +25,7 @@ from lanewise.llm.rows import READABLE_TEXT
 from lanewise.llm.tokens import Encoder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-POOL_PIECES = 8_192
+POOL_PIECES = 4_096
 
 _ID = np.dtype("<u4")
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"

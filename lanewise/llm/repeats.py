@@ -27,6 +27,7 @@ FAN_OUT = 4_096
 _FIELDS = {"buckets": np.uint32, "keys": np.uint64, "doc_ids": np.int64, "places": np.int32}
 _PARCEL = ", ".join(["address long", *(f"{name} binary" for name in _FIELDS)])
 _WITNESS = -1
+_TEXT_BYTES_PER_SENDING = 6 << 20
 
 Entries = dict[str, np.ndarray]
 
@@ -63,13 +64,15 @@ def repeated_places(
     post = _Post(n_buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            found = fingerprints(batch)
-            entries = {"doc_ids": batch["doc_id"].to_numpy()[found.rows], "places": found.places}
-            is_first, repeats = _first_and_repeated(found.keys)
-            yield post.to_documents(_chosen(entries, repeats))
-            entries |= {"keys": found.keys, "places": np.where(repeats, _WITNESS, found.places)}
-            yield post.send(_chosen(entries, is_first), found.routes[is_first])
+        for batch in text_slices(batches, _TEXT_BYTES_PER_SENDING):
+            found = [(some["doc_id"].to_numpy(), fingerprints(some)) for some in text_slices([batch])]
+            columns = zip(*((ids[rows], *others) for ids, (rows, *others) in found))
+            doc_ids, places, keys, routes = map(np.concatenate, columns)
+            is_first, repeats = _first_and_repeated(keys)
+            yield post.to_documents({"doc_ids": doc_ids[repeats], "places": places[repeats]})
+            places[repeats] = _WITNESS
+            undecided = {"keys": keys[is_first], "doc_ids": doc_ids[is_first], "places": places[is_first]}
+            yield post.send(undecided, routes[is_first])
 
     def match(parcels: pa.Table) -> pa.Table:
         undecided, settled = _unpacked(parcels)
@@ -146,10 +149,6 @@ def _unpacked(parcels: pa.Table) -> tuple[Entries, Entries]:
     return undecided, settled
 
 
-def _chosen(entries: Entries, marks: np.ndarray) -> Entries:
-    return {name: values[marks] for name, values in entries.items()}
-
-
 def _first_and_repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Marks for one occurrence of every key, and for all occurrences of repeated keys."""
     order = np.argsort(keys)

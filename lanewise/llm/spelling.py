@@ -7,19 +7,22 @@ the positive class. This lets a network recognise unseen forms of a stem from fe
 
 import string
 from collections.abc import Iterator
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lanewise.llm.arrays import starts_run, string_bytes
+from lanewise.llm.arrays import offsets_of, string_bytes, text_slices
 from lanewise.llm.words import split_words
 
 N_KINDS = 5
 WORD_BITS, TRIGRAM_BITS, LEXICON_BITS = 13, 12, 16
 
 _PUNCTUATION = string.punctuation + "«»‘’“”„…¡¿"
+_WORDS_AT_ONCE = 8_192
+_SKETCH_BITS = 21
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -31,13 +34,29 @@ class Vocabulary:
     """
 
     def __init__(self, texts: pa.Array):
-        words = split_words(texts)
-        written = words.values.dictionary_encode()
-        plain = pc.utf8_trim(pc.utf8_lower(written.dictionary), _PUNCTUATION).dictionary_encode()
-        self.tokens, self.offsets = plain.indices.take(written.indices).to_numpy(), words.offsets
-        self.size = len(plain.dictionary)
-        framed = pc.binary_join_element_wise(" ", plain.dictionary.cast(pa.string()), " ", "")
-        letters, self.bounds = string_bytes(framed)
+        coded, counts = [], [np.zeros(0, np.int64)]
+        for some in text_slices([pa.record_batch({"text": texts})]):
+            words = split_words(some["text"])
+            written = words.values.cast(pa.string()).dictionary_encode()
+            plain = pc.utf8_trim(pc.utf8_lower(written.dictionary), _PUNCTUATION).dictionary_encode()
+            coded.append(plain.take(written.indices))
+            counts.append(words.counts)
+        joined = pa.chunked_array(coded, pa.dictionary(pa.int32(), pa.string())).unify_dictionaries().combine_chunks()
+        self.tokens, self.offsets = joined.indices.to_numpy(), offsets_of(np.concatenate(counts))
+        self._words, self.size = joined.dictionary, len(joined.dictionary)
+
+    def spellings(self) -> Iterator["Spelling"]:
+        """The words in order, so few at a time that their parts fit in little memory."""
+        for first in range(0, max(self.size, 1), _WORDS_AT_ONCE):
+            yield Spelling(self._words.slice(first, _WORDS_AT_ONCE), first)
+
+
+class Spelling:
+    """The hashed parts of a run of distinct words, whose ``numbers`` they have in their vocabulary."""
+
+    def __init__(self, words: pa.Array, first: int):
+        self.numbers = np.arange(first, first + len(words))
+        letters, self.bounds = string_bytes(pc.binary_join_element_wise(" ", words, " ", ""))
         # With these running sums, the polynomial hash of any run of bytes is one subtraction away.
         self._sums = np.zeros(len(letters) + 1, np.uint64)
         np.cumsum(letters * np.full(len(letters), _BASE, np.uint64).cumprod(), out=self._sums[1:])
@@ -46,16 +65,17 @@ class Vocabulary:
     def parts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of part: the hashes of all words' parts, and where each word's begin."""
         starts, lengths = self.bounds[:-1], np.diff(self.bounds)
-        yield self._words(), np.arange(self.size + 1)
+        yield self._words(), np.arange(len(self.bounds))
         prefixes = self._sums[1:] - np.repeat(self._sums[starts], lengths)
         yield prefixes * np.repeat(self._scales[starts], lengths), self.bounds
         yield (np.repeat(self._sums[self.bounds[1:]], lengths) - self._sums[:-1]) * self._scales, self.bounds
         yield self._grams(4), self.bounds
         yield self._grams(6), self.bounds
 
-    def embedding_slots(self) -> tuple[np.ndarray, np.ndarray]:
-        """The embedding row of every word, and of the trigram at each of its bytes."""
-        return _slots(self._words(), WORD_BITS), _slots(self._grams(3), TRIGRAM_BITS)
+    def embedding_slots(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The embedding row of every word, those of all words' trigrams, and how many each word has."""
+        trigrams = _slots(self._grams(3), TRIGRAM_BITS).astype(np.int16)
+        return _slots(self._words(), WORD_BITS), trigrams, np.diff(self.bounds)
 
     def _words(self) -> np.ndarray:
         return np.diff(self._sums[self.bounds]) * self._scales[self.bounds[:-1]]
@@ -72,13 +92,13 @@ class Lexicon(NamedTuple):
     keys: np.ndarray
     evidence: np.ndarray
 
-    def inputs(self, vocabulary: Vocabulary) -> np.ndarray:
+    def inputs(self, spelling: Spelling) -> np.ndarray:
         """The evidence of every word, per kind of part."""
         columns = []
-        for (hashes, bounds), keys, evidence in zip(vocabulary.parts(), self.keys, self.evidence):
+        for (hashes, bounds), keys, evidence in zip(spelling.parts(), self.keys, self.evidence):
             slots = _slots(hashes, LEXICON_BITS)
             known = np.flatnonzero(keys[slots] == hashes)
-            columns.append(_strongest(evidence[slots[known]], _word_at(known, bounds), vocabulary.size))
+            columns.append(_strongest(evidence[slots[known]], _word_at(known, bounds), len(spelling.numbers)))
         return np.stack(columns, axis=1)
 
 
@@ -89,12 +109,12 @@ def fit_lexicon(
 
     Training on those inputs keeps a text from vouching for its own words.
     """
-    counts = _text_counts(vocabulary, 2 * folds + labels, 2 * n_folds).reshape(n_folds, 2, -1)
+    counts = _text_counts(vocabulary, 2 * folds + labels, 2 * n_folds).reshape(n_folds, 2, vocabulary.size)
     totals = counts.sum(axis=(0, 2)) + 1
     lexicon = Lexicon(*(np.zeros((N_KINDS, 1 << LEXICON_BITS), kind) for kind in (np.uint64, np.float32)))
     held_out = np.zeros((n_folds, vocabulary.size, N_KINDS), np.float32)
-    for kind, (hashes, bounds) in enumerate(vocabulary.parts()):
-        keys, parts, words = _recurring_parts(hashes, bounds, counts[:, 1].sum(axis=0))
+    for kind in range(N_KINDS):
+        keys, parts, words = _recurring_parts(vocabulary, kind, counts[:, 1].sum(axis=0))
         per_fold = np.array([[np.bincount(parts, row[words], len(keys)) for row in fold] for fold in counts])
         overall = per_fold.sum(axis=0)
         for fold in range(n_folds):
@@ -109,20 +129,31 @@ def fit_lexicon(
 
 def _text_counts(vocabulary: Vocabulary, groups: np.ndarray, n_groups: int) -> np.ndarray:
     """In how many texts of each group every word occurs."""
-    texts = np.repeat(np.arange(len(groups)), np.diff(vocabulary.offsets))
-    pairs = np.sort(texts * vocabulary.size + vocabulary.tokens)
-    texts, words = np.divmod(pairs[starts_run(pairs)], vocabulary.size)
-    return np.bincount(groups[texts] * vocabulary.size + words, minlength=n_groups * vocabulary.size)
+    counts = np.zeros((n_groups, vocabulary.size), np.int32)
+    for group, (start, end) in zip(groups, pairwise(vocabulary.offsets)):
+        counts[group, vocabulary.tokens[start:end]] += 1
+    return counts
 
 
-def _recurring_parts(
-    hashes: np.ndarray, bounds: np.ndarray, positives: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _recurring_parts(vocabulary: Vocabulary, kind: int, positives: np.ndarray) -> tuple[np.ndarray, ...]:
     """The keys of parts that may carry evidence, and the part and word of each of their occurrences."""
-    slots = _slots(hashes, 21)
-    often = np.bincount(slots, np.repeat(positives, np.diff(bounds))) > 2
-    places = np.flatnonzero(often[slots])
-    return *np.unique(hashes[places], return_inverse=True), _word_at(places, bounds)
+
+    def occurrences() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for spelling in vocabulary.spellings():
+            hashes, bounds = next(islice(spelling.parts(), kind, None))
+            yield hashes, np.repeat(spelling.numbers.astype(np.int32), np.diff(bounds))
+
+    sketch = np.zeros(1 << _SKETCH_BITS, np.int32)
+    for hashes, words in occurrences():
+        np.add.at(sketch, _slots(hashes, _SKETCH_BITS), positives[words].astype(np.int32))
+    kept = [
+        (hashes[recurs], words[recurs])
+        for hashes, words in occurrences()
+        for recurs in [sketch[_slots(hashes, _SKETCH_BITS)] > 2]
+    ]
+    hashes, words = map(np.concatenate, zip(*kept))
+    coded = pa.array(hashes).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy(), words
 
 
 def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lanewise.llm.arrays import list_array, offsets_of, string_bytes
@@ -16,7 +17,7 @@ _SPACE = 0x20
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _CLAUSE_MARKS = b".,"
 _CHUNKS_PER_CALL = 256
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 20 << 20
 
 
 class Encoder:
@@ -33,6 +34,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, BPE):
+            # The model's own word cache outlives it, and would grow a reused worker with every task.
+            self._tokenizer.model._resize_cache(0)
         added = self._tokenizer.get_added_tokens_decoder()
         self._is_plain = _is_plain(self._tokenizer)
         self._starts_word = np.arange(256) > _SPACE
@@ -56,7 +60,8 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         chunks = _strings(data, cuts).dictionary_encode()
         lists = self._ids_of_distinct(chunks.dictionary).take(chunks.indices)
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)].astype(np.int64)
+        offsets = lists.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        return lists.flatten().to_numpy(), offsets.astype(np.int64)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -1,5 +1,7 @@
 """Scoring texts for toxicity with a recurrent network that is fitted to a bounded labelled sample."""
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from lanewise.operators.lineage import save_iteration
 
 THRESHOLD = 0.5
 
-_SCORED_BYTES_AT_ONCE = 1 << 20
+_SCORED_BYTES_AT_ONCE = 3 << 20
 
 
 def fit_toxicity(
@@ -39,7 +41,9 @@ def fit_toxicity(
         share="avg(toxic)",
     )
     label_of = {
-        draw: label for label in (0, 1) for draw in _draws(labelled.where(f"toxic = {label}"), sample_rows, sample_bytes)
+        draw: label
+        for label in (0, 1)
+        for draw in _draws(labelled.where(f"toxic = {label}"), sample_rows, sample_bytes)
     }
     # At most twice sample_rows numbers.
     wanted = documents.sparkSession.createDataFrame(pa.table({"draw": pa.array(label_of, pa.int64())}))
@@ -83,5 +87,6 @@ def _draws(labelled: DataFrame, max_rows: int, max_bytes: int) -> list[int]:
 
 def _one_per_family(texts: pa.Array) -> np.ndarray:
     """Thin out near copies by their smallest shingles, or their ordinary words would pass for evidence."""
-    families = {shingles[:2].tobytes(): row for row, shingles in enumerate(shingle_sets(texts, 5))}
+    sets = (shingle_sets(some["text"], 5) for some in text_slices([pa.record_batch({"text": texts})]))
+    families = {shingles[:2].tobytes(): row for row, shingles in enumerate(chain.from_iterable(sets))}
     return np.array(sorted(families.values()), np.int64)

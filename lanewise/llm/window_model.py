@@ -6,6 +6,7 @@ belong to whole texts, so training alternates between finding each text's strong
 fitting the network to those.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 
 from lanewise.llm.arrays import offsets_of, owners_and_places, ranges
 from lanewise.llm.recurrent import Adam, Weights, backward, forward, initial_weights, sigmoid
-from lanewise.llm.spelling import N_KINDS, TRIGRAM_BITS, WORD_BITS, Lexicon, Vocabulary, fit_lexicon
+from lanewise.llm.spelling import N_KINDS, TRIGRAM_BITS, WORD_BITS, Lexicon, Spelling, Vocabulary, fit_lexicon
 
 _WINDOWS_AT_ONCE = 1_024
 _FOLDS = 5
@@ -53,15 +54,18 @@ class Windows:
         inside = (places >= self._offsets[texts]) & (places < self._offsets[texts + 1])
         return np.where(inside, tokens.take(places, mode="clip"), -1)
 
+    def rated(self, rate: Callable[[np.ndarray], np.ndarray], tokens: np.ndarray) -> np.ndarray:
+        """What ``rate`` makes of the words of every window, a bounded number at a time."""
+        ratings = np.empty(len(self.texts), np.float32)
+        for start in range(0, len(ratings), _WINDOWS_AT_ONCE):
+            some = slice(start, start + _WINDOWS_AT_ONCE)
+            ratings[some] = rate(self.words(some, tokens))
+        return ratings
+
     def logits(self, weights: Weights, vectors: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The network's logit for every window, given an input vector per token value."""
         padded = np.concatenate((vectors, np.zeros((1, vectors.shape[1]), vectors.dtype)))
-        logits = np.empty(len(self.texts), np.float32)
-        for start in range(0, len(logits), _WINDOWS_AT_ONCE):
-            some = slice(start, start + _WINDOWS_AT_ONCE)
-            words = self.words(some, tokens)
-            logits[some] = forward(weights, padded.take(words, axis=0).mT, words >= 0)[0]
-        return logits
+        return self.rated(lambda words: forward(weights, padded.take(words, axis=0).mT, words >= 0)[0], tokens)
 
     def strongest(self, logits: np.ndarray, count: int) -> np.ndarray:
         """Each text's ``count`` windows with the highest logits; -1 where it has fewer."""
@@ -81,12 +85,15 @@ class WindowModel(NamedTuple):
         """For every text, the probability of the positive class."""
         vocabulary = Vocabulary(texts)
         windows = Windows(vocabulary.offsets, self.design.stride)
-        embedded = _Embedding(vocabulary).of(np.arange(vocabulary.size), self.weights)
-        vectors = np.hstack((self.lexicon.inputs(vocabulary), embedded))
+        vectors = np.concatenate(list(map(self._vectors, vocabulary.spellings())))
         logits = windows.logits(self.weights, vectors, vocabulary.tokens)
         best = np.append(logits, -np.inf)[windows.strongest(logits, self.design.strongest)]
         return _text_scores(self.weights, best)
 
+    def _vectors(self, spelling: Spelling) -> np.ndarray:
+        embedded = _Embedding([spelling]).of(np.arange(len(spelling.numbers)), self.weights)
+        return np.hstack((self.lexicon.inputs(spelling), embedded))
+
 
 def fit_window_model(
     texts: pa.Array, labels: np.ndarray, positive_share: float, design: Design = Design()
@@ -117,9 +124,10 @@ def _text_scores(weights: Weights, best_logits: np.ndarray) -> np.ndarray:
 class _Embedding:
     """A word's own learned vector, next to the mean vector of its character trigrams."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._bounds = vocabulary.bounds
-        self._word_slots, self._trigram_slots = vocabulary.embedding_slots()
+    def __init__(self, spellings: Iterable[Spelling]):
+        slots = zip(*(spelling.embedding_slots() for spelling in spellings))
+        self._word_slots, self._trigram_slots, lengths = map(np.concatenate, slots)
+        self._bounds = offsets_of(lengths)
 
     def _trigrams(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lengths = self._bounds[words + 1] - self._bounds[words]
@@ -152,7 +160,7 @@ class _Sample:
         self._tokens = entries.indices.to_numpy()
         entry_folds, self._words = np.divmod(entries.dictionary.to_numpy(), vocabulary.size)
         self._evidence = evidence[entry_folds, self._words]
-        self._embedding, self._windows = _Embedding(vocabulary), Windows(vocabulary.offsets, design.stride)
+        self._embedding, self._windows = _Embedding(vocabulary.spellings()), Windows(vocabulary.offsets, design.stride)
         self._design = design
         self.classes = [np.flatnonzero((labels == label) & (counts > 0)) for label in (0, 1)]
 
@@ -174,11 +182,12 @@ class _Sample:
         return np.hstack((self._evidence[entries], self._embedding.of(self._words[entries], weights)))
 
     def _logits(self, weights: Weights) -> np.ndarray:
-        vectors = [self._vectors(some, weights) for some in np.array_split(np.arange(len(self._words)), _FOLDS)]
+        vectors = [self._vectors(some, weights) for some in np.array_split(np.arange(len(self._words)), 32)]
         return self._windows.logits(weights, np.concatenate(vectors), self._tokens)
 
     def _peak_evidence(self) -> np.ndarray:
-        return np.append(self._evidence.sum(axis=1), 0)[self._windows.words(slice(None), self._tokens)].max(axis=0)
+        evidence = np.append(self._evidence.sum(axis=1), 0)
+        return self._windows.rated(lambda words: evidence[words].max(axis=0), self._tokens)
 
     def _gradients(self, weights: Weights, windows: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> Weights:
         """The gradient of the weighted cross-entropy of some texts, each given by its strongest windows."""
