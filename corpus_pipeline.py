@@ -5,6 +5,8 @@ the last return the columns that they were given. Null, empty and repeated rows
 each stage's operator describes, and a stage that gets no rows returns none.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,21 +18,36 @@ from lanewise.llm.queries import standard_recipe, training_labels
 from lanewise.llm.rows import read_table
 from lanewise.llm.toxicity import drop_toxic, fit_toxicity
 from lanewise.operators.lineage import save
+from lanewise.session import build_session
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Spark's default of 64 MB is copied several times outside the heap by every task.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "6m")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents rejects. Texts without words stay."""
+    limit_batches(spark)
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, and one row per id. Texts without words stay."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and bring ``n_chars`` up to date. Every row stays."""
+    limit_batches(spark)
     redacted = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -44,6 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, as pieces placed in sequences of 2,048."""
+    limit_batches(spark)
     return pack_documents(docs)
 
 
@@ -62,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
