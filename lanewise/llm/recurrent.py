@@ -97,10 +97,10 @@ def backward(weights: Weights, trace: Trace, d_logits: np.ndarray) -> tuple[Weig
 
 
 class Adam:
-    """The optimiser of Kingma and Ba (2015), updating weights in place."""
+    """The optimiser of Kingma and Ba (2015), updating weights in place. ``paces`` scale some rates."""
 
-    def __init__(self, weights: Weights):
-        self._weights, self._n_steps = weights, 0
+    def __init__(self, weights: Weights, paces: dict[str, float]):
+        self._weights, self._paces, self._n_steps = weights, paces, 0
         self._moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
 
     def step(self, gradients: Weights, rate: float) -> None:
@@ -111,4 +111,4 @@ class Adam:
             mean, square = self._moments[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-6)
+            self._weights[name] -= rate * self._paces.get(name, 1) * mean / (np.sqrt(square) + 1e-6)

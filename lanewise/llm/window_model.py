@@ -19,8 +19,6 @@ from lanewise.llm.spelling import N_KINDS, TRIGRAM_BITS, WORD_BITS, Lexicon, Spe
 
 _WINDOWS_AT_ONCE = 1_024
 _FOLDS = 5
-# Embeddings could memorise a small sample, so they are made to learn more slowly than the rest.
-_EMBEDDING_GAIN = 0.1
 
 
 @dataclass(frozen=True)
@@ -137,12 +135,11 @@ class _Embedding:
         slots, lengths = self._trigrams(words)
         starts = offsets_of(lengths)[:-1]
         means = [np.add.reduceat(column.take(slots), starts) / lengths for column in weights["trigram"].T]
-        vectors = np.column_stack((weights["word"][self._word_slots[words]], *means))
-        return (_EMBEDDING_GAIN * vectors).astype(np.float32)
+        return np.column_stack((weights["word"][self._word_slots[words]], *means)).astype(np.float32)
 
     def gradients(self, words: np.ndarray, d_vectors: np.ndarray) -> Weights:
         slots, lengths = self._trigrams(words)
-        d_word, d_mean = np.hsplit(_EMBEDDING_GAIN * d_vectors, 2)
+        d_word, d_mean = np.hsplit(d_vectors, 2)
         return {
             "word": _summed_rows(self._word_slots[words], d_word, 1 << WORD_BITS),
             "trigram": _summed_rows(slots, np.repeat(d_mean / lengths[:, None], lengths, axis=0), 1 << TRIGRAM_BITS),
@@ -165,7 +162,10 @@ class _Sample:
         self.classes = [np.flatnonzero((labels == label) & (counts > 0)) for label in (0, 1)]
 
     def train(self, weights: Weights, positive_share: float, random: np.random.Generator) -> None:
-        design, optimiser = self._design, Adam(weights)
+        # Embeddings would memorise a small class, so they learn more slowly the fewer texts it has.
+        fewest = min(map(len, self.classes))
+        paces = dict.fromkeys(("word", "trigram"), 0.2 * fewest / (fewest + 1_000))
+        design, optimiser = self._design, Adam(weights, paces)
         per_class = design.texts_per_step // 2
         labels = np.repeat((0, 1), per_class)
         importance = np.where(labels, positive_share, 1 - positive_share) / per_class
