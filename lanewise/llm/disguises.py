@@ -18,7 +18,7 @@ LOOKALIKES = {
     **dict.fromkeys("。｡", "."),
 }
 # The soft hyphen, the zero-width characters and the byte order mark.
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = "\xad\N{ZWSP}\N{ZWNJ}\N{ZWJ}\N{WORD JOINER}\N{BOM}"
 
 
 class Edit(NamedTuple):
@@ -91,6 +91,12 @@ def _sign(match: re.Match) -> str:
     return "@" if match[1].lower() in ("at", "@") else "."
 
 
+def _mailbox(match: re.Match) -> str:
+    """Keeps "look at example.org": a bare "at" needs capitals, or a mailbox that is no plain word."""
+    is_address = match[2].isupper() or re.search(r"[A-Za-z][._]?[0-9]|[A-Za-z][._][A-Za-z]{2}", match[1])
+    return f"{match[1]}@" if is_address else match[0]
+
+
 def _transducer(pattern: str, replacement: Callable[[re.Match], str]) -> Transducer:
     return Transducer(re.compile(pattern, re.IGNORECASE | re.ASCII), replacement)
 
@@ -102,12 +108,13 @@ _TOP_LEVEL = "com|org|net|edu|gov|info|biz|io|co|me|eu|uk|us|ca|au|de|fr|es|nl|c
 _TO_TOP_LEVEL = rf"(?:[\w-]{{1,63}}(?:\.| dot )){{0,8}}(?:{_TOP_LEVEL})\b"
 
 TRANSDUCERS = (
-    _transducer(r"[^\x00-\x7f\xc0-ɏ]", _plain_character),
+    _transducer(r"[^\x00-\x7f\xc0-\u024f]", _plain_character),
     _transducer(rf"\b({_DIGIT_WORD})\b(?:(?:, |[ -])(?=(?:{_DIGIT_WORD})\b))?", _digit),
     _transducer(r"\bplus ?(?=[0-9])", lambda match: "+"),
     _transducer(r" ?[\[({<] ?(at|dot|@|\.) ?[\])}>] ?", _sign),
     _transducer(r"(?<=\w)[_-](at|dot)[_-](?=\w)", _sign),
     _transducer(rf" at (?=(?:[\w-]{{1,63}}\.){{0,8}}[\w-]{{1,63}} dot {_TO_TOP_LEVEL})", lambda match: "@"),
+    _transducer(rf"(?<![\w.%+-])([\w.%+-]++) (at) (?=[\w-]{{1,63}}\.{_TO_TOP_LEVEL})", _mailbox),
     _transducer(rf" @ (?=[\w-]{{1,63}}(?:\.| dot ){_TO_TOP_LEVEL})", lambda match: "@"),
     _transducer(r"(?<=\w) dot (?=\w)", lambda match: "."),
     # A card number or an address next to another number would be read as part of it.

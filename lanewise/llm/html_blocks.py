@@ -2,12 +2,14 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate, count
 from typing import NamedTuple
 
 # Elements of the HTML standard, by how they bear on the text.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q "
     "ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,45 +56,67 @@ class _Element(NamedTuple):
     furniture: str | None = None
     unseen: bool = False
     linked: bool = False
+    number: int = 0
+    first_block: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The blocks in page order, with character references decoded and white space collapsed."""
-    reader = _BlockReader()
-    # Browsers read marked sections as comments; the standard parser rejects unknown ones.
-    reader.feed(html.replace("<![", "<! ["))
-    reader.close()
-    reader.end_block()
-    return reader.blocks
+    """The blocks in page order, with character references decoded and white space collapsed.
+
+    Names can mislead or be missing, so the page's last ``h1`` has the final say. Furniture that
+    holds it and most of the prose is merely a wrapper. If nothing is named as the main part, that
+    is the smallest element that opens with the heading and holds a quarter of the prose.
+    """
+    page = _BlockReader(html)
+    if wrappers := {element.number for element, _, share in page.around_title() if element.furniture and share > 0.5}:
+        page = _BlockReader(html, wrappers)
+    blocks = page.blocks
+    if all(block.region != "main" for block in blocks):
+        story = next((inside for _, inside, share in page.around_title() if share >= 0.25), range(0))
+        if len(story) < len(blocks) and any(blocks[place].tag == "h1" for place in story[:2]):
+            for place in story:
+                blocks[place] = blocks[place]._replace(region="main" if blocks[place].region == "plain" else "inset")
+    return blocks
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, html: str, wrappers: Collection[int] = ()):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._n_open = [_Element("")], Counter()
+        self._wrappers, self._numbers = wrappers, count(1)
+        self._open, self._n_open = [_Element("")], Counter([""])
+        self._closed: list[tuple[_Element, range]] = []
         self._texts: list[str] = []
         self._linked_words, self._first = 0, None
+        # Browsers read marked sections as comments; the standard parser rejects unknown ones.
+        self.feed(html.replace("<![", "<! ["))
+        self.close()
+        self._end_block()
+        self._close("")
+
+    def around_title(self) -> Iterator[tuple[_Element, range, float]]:
+        """The elements around the last ``h1``, innermost first, with their blocks and share of the prose."""
+        title = max((place for place, block in enumerate(self.blocks) if block.tag == "h1"), default=-1)
+        prose = [0, *accumulate(block.words - block.linked_words for block in self.blocks)]
+        for element, inside in self._closed:
+            if title in inside and len(inside) > 1:
+                yield element, inside, (prose[inside.stop] - prose[inside.start]) / max(prose[-1], 1)
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.handle_data(" ")
-        elif tag not in INLINE and tag not in UNSEEN:
-            self._boundary()
+        self._boundary(tag)
         if tag in SELF_ENDING and self._open[-1].tag == tag:
-            self.handle_endtag(tag)
+            self._close(tag)
         if tag not in VOID:
-            self._open.append(_child(self._open[-1], tag, dict(attrs)))
+            parent, number = self._open[-1], next(self._numbers)
+            element = _child(parent, tag, dict(attrs), is_wrapper=number in self._wrappers)
+            self._open.append(element._replace(number=number, first_block=len(self.blocks)))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
-        while self._n_open[tag]:
-            closed = self._open.pop().tag
-            self._n_open[closed] -= 1
-            if closed == tag:
-                break
-        if tag not in INLINE and tag not in UNSEEN and tag != "br":
-            self._boundary()
+        self._boundary(tag)
+        self._close(tag)
 
     def handle_data(self, data):
         element = self._open[-1]
@@ -103,11 +127,19 @@ class _BlockReader(HTMLParser):
             if data.strip() and (self._first is None or self._first.furniture):
                 self._first = element
 
-    def _boundary(self):
-        if not self._open[-1].unseen:
-            self.end_block()
+    def _boundary(self, tag: str):
+        if not (tag in INLINE or tag in UNSEEN or self._open[-1].unseen):
+            self._end_block()
+
+    def _close(self, tag: str):
+        while self._n_open[tag]:
+            element = self._open.pop()
+            self._n_open[element.tag] -= 1
+            self._closed.append((element, range(element.first_block, len(self.blocks))))
+            if element.tag == tag:
+                break
 
-    def end_block(self):
+    def _end_block(self):
         words, element = "".join(self._texts).split(), self._first
         if words:
             regions = ("inset", "main") if element.in_main else ("furniture", "plain")
@@ -117,7 +149,7 @@ class _BlockReader(HTMLParser):
         self._texts, self._linked_words, self._first = [], 0, None
 
 
-def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
+def _child(parent: _Element, tag: str, attributes: dict[str, str | None], is_wrapper: bool) -> _Element:
     names, unseen = {tag}, tag in UNSEEN
     if attributes and tag not in ("html", "body"):
         labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
@@ -125,12 +157,12 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
         unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     is_main = not names.isdisjoint(MAIN_NAMES)
     furniture = parent.furniture
-    # Some sites wrap the whole page in a form, or in a container named after its sidebar.
-    if "main" in (tag, attributes.get("role")):
+    if is_wrapper or "main" in (tag, attributes.get("role")):
         furniture = None
     elif not names.isdisjoint(FURNITURE_NAMES):
         furniture, is_main = tag if furniture in (None, "form") else furniture, False
     elif is_main and furniture == "form":
+        # Some sites wrap the whole page in a form.
         furniture = None
     return _Element(
         tag,

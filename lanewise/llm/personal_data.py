@@ -108,8 +108,8 @@ def _suspects(texts: pa.Array) -> pa.BooleanArray:
 
 
 def _spans(texts: pa.Array) -> pa.Array:
-    suspects = _suspects(texts).to_pylist()
-    return pa.array([all_spans(text.as_py()) if suspect else [] for text, suspect in zip(texts, suspects)], _ARROW_SPANS)
+    marked = zip(texts, _suspects(texts).to_pylist())
+    return pa.array([all_spans(text.as_py()) if suspect else [] for text, suspect in marked], _ARROW_SPANS)
 
 
 def _redacted(texts: pa.Array) -> pa.Array:

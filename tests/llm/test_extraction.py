@@ -33,6 +33,15 @@ PAGES = {
         </div><div><ul>{MENU}</ul></div><div>All rights reserved</div>""",
         ["Head", LONG, "Yes.", SHORT, LONG],
     ),
+    "unnamed comments": (
+        f"""<div class="page sidebar-right"><div>{SHORT}</div><div><h1>Head</h1><div><p>{LONG}</p></div>
+        <div><p>Yes.</p></div></div><div><div>Reader</div><p>{LONG}</p></div><nav>{SHORT}</nav></div>""",
+        ["Head", LONG, "Yes."],
+    ),
+    "flat": (
+        f"{MENU}</li><div>Log in first</div>{MENU}</li><p>{LONG}<p>Yes.<p>{LONG}</p>{MENU}</li><p>No warranty",
+        [LONG, "Yes.", LONG],
+    ),
     "broken": ("</p></div><![odd[x]]><article><p><b>Open<p>a < b &am", ["Open", "a < b &am"]),
     "deep and long": ("<article>" + f"<div><p>{SHORT}" * 20_000, [SHORT] * 20_000),
     "bare": ("Just some text", ["Just some text"]),
@@ -45,7 +54,8 @@ PAGES = {
 @pytest.fixture(scope="module")
 def extracted(spark):
     rows = [(name, html, "old") for name, (html, _) in PAGES.items()] * 2
-    return tuples(extract_main_text(with_clashes(frame(spark, rows, "url string, html string, text string"))), "url", "text")
+    pages = with_clashes(frame(spark, rows, "url string, html string, text string"))
+    return tuples(extract_main_text(pages), "url", "text")
 
 
 @pytest.mark.parametrize("name", PAGES)

@@ -11,7 +11,14 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from lanewise.llm.packing import assemble_sequences, closest_fill, cut_pieces, minimum_slack, pack_documents, place_pieces
+from lanewise.llm.packing import (
+    assemble_sequences,
+    closest_fill,
+    cut_pieces,
+    minimum_slack,
+    pack_documents,
+    place_pieces,
+)
 from lanewise.llm.tokens import Encoder
 from tests.builders import frame, tuples
 from tests.llm.corpora import DOCUMENTS, documents, prose

@@ -15,8 +15,8 @@ from tests.llm.test_toxicity import LABELS, labelled_texts
 
 
 def write_corpus(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
-    docs = frame(spark, rows, "doc_id long, text string, source string").selectExpr("*", "bigint(length(text)) AS n_chars")
-    with_clashes(docs).write.parquet(f"{folder}/documents.parquet")
+    docs = frame(spark, rows, "doc_id long, text string, source string")
+    with_clashes(docs.selectExpr("*", "bigint(length(text)) AS n_chars")).write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
