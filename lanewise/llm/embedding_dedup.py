@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.expressions import named
-from lanewise.llm.links import link_in_tiles, smallest_reachable
+from lanewise.llm.links import Blocks, smallest_reachable
 from lanewise.llm.rows import one_per_id
 from lanewise.llm.vectors import IS_FINITE, by_length, matrix
 from lanewise.operators.graph import connected_components
@@ -27,7 +27,7 @@ from lanewise.operators.sequence import with_position
 
 CODE_BITS = 63
 
-_WINDOWS_PER_SEGMENT = 16
+_WINDOWS_PER_SEGMENT = 8
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,8 @@ class Projection:
     """Vectors link from a cosine of ``threshold``; a pair right at it is found with chance ``recall``."""
 
     threshold: float = 0.95
-    recall: float = 0.99
-    window: int = 256
+    recall: float = 0.999
+    window: int = 512
     block_vectors: int = 1_024
     seed: int = 0
 
@@ -125,12 +125,8 @@ def _link_counts(linked: DataFrame, projection: Projection) -> DataFrame:
     def compare(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
         return _units(left) @ _units(right).T >= projection.threshold
 
-    members = save(
-        _with_cores(linked, projection).selectExpr(
-            "id", "group", "copies", "in_core", f"CAST(1 / {projection.block_vectors} AS decimal(10, 9)) AS load"
-        )
-    )
-    links = link_in_tiles(members, members.select("id", "group"), linked.drop("group"), compare)
+    blocks = Blocks(_with_cores(linked, projection).withColumn("load", F.lit(1 / projection.block_vectors)))
+    links = blocks.link(blocks.own_group(), linked.drop("group"), compare)
     return links.groupBy("id").agg(*named(n_links="sum(n_links)"))
 
 

@@ -6,7 +6,8 @@ order, so a pair is verified only if it passes under all of these:
 
 1. Shingles known to occur once come first. Most documents have nothing else in their prefix and
    drop out before their sets are ever stored.
-2. The rarest shingles come first. Sets that share such a prefix shingle meet in a tile.
+2. The rarest shingles come first. Sets that share such a prefix shingle meet in a tile, provided
+   that enough shingles follow it in both.
 3. Several pseudo-random orders, which need no statistics and are applied inside the tile.
 
 Shingles are 64-bit hashes throughout. The filters can only err towards more candidates.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.expressions import named
 from lanewise.llm.arrays import list_array, offsets_of, ranges, scramble, starts_run, text_slices
-from lanewise.llm.links import link_in_tiles
+from lanewise.llm.links import NEEDS_COMPARING, Blocks
 from lanewise.llm.repeats import Fingerprints, bucket_count, repeated_places
 from lanewise.llm.rows import one_per_id
 from lanewise.llm.words import split_words, window_hashes
@@ -66,12 +67,13 @@ class Similarity:
 
 
 def jaccard_components(
-    documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+    documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
-    The component is the smallest id that links lead to. Only A to Z are lower-cased. Without
-    ``count_links``, members of a crowd that link to its leader are not compared with each other.
+    The component is the smallest id that links lead to. Only A to Z are lower-cased. Members of a
+    crowd that link to its leader are not compared with each other. Exact counts allow that only
+    for those within half the distance, so ``count_links`` costs more where near copies abound.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and
     links with nothing; long texts are read whole; a pair exactly at the threshold links. Rows
@@ -169,43 +171,61 @@ def _surviving_sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -
 
 
 def _links(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
-    """Group each set with the leader of its most crowded prefix shingle, and compare groups that touch."""
+    """Group each set with the leader of its most crowded prefix shingle, and compare the blocks that touch."""
     prefixes = save(_rarest_prefixes(sets, similarity))
     crowds = prefixes.groupBy("shingle").agg(
         *named(size="count(*)", leader="max_by(id, shiftleft(typicality, 32) + pmod(xxhash64(id), 4294967296))")
     )
     grouped = save(
         prefixes.join(save(crowds.where("size > 1")), "shingle")
-        .groupBy("id")
-        .agg(*named(group="max(struct(size, leader)).leader", prefix="collect_list(shingle)"))
+        .groupBy("id", "n_shingles")
+        .agg(*named(group="max(struct(size, leader)).leader", prefix="collect_list(struct(shingle, reach))"))
     )
-    postings = grouped.selectExpr("id", "group", "explode(prefix) AS shingle")
-    touching = save(postings.select("shingle", "group").distinct())
-    neighbours = postings.drop("group").join(touching, "shingle").select("id", "group").distinct()
-
-    contents = sets.join(grouped, "id")
-    load = f"greatest(1 / {similarity.block_sets}, n_shingles / {similarity.block_shingles})"
-    members = contents.withColumn("load", F.expr(f"CAST(least({load}, 1) AS decimal(10, 9))"))
+    load = f"least(greatest(1 / {similarity.block_sets}, n_shingles / {similarity.block_shingles}), 1)"
+    members = grouped.join(sets.drop("n_shingles"), "id").withColumn("load", F.expr(load))
     cores = _cores(members, sets, similarity, count_links)
-    members = members.join(cores, "id", "left").selectExpr(
-        "id", "group", "copies", "load", "in_core IS NOT NULL AS in_core"
-    )
-    contents = contents.select("id", "copies", "prefix", "shingles")
-    return link_in_tiles(save(members), neighbours, contents, partial(_compare, similarity))
+    blocks = Blocks(members.join(cores, "id", "left").fillna({"in_core": False}))
+    contents = members.selectExpr("id", "copies", "prefix.shingle AS prefix", "shingles")
+    return blocks.link(_visits(grouped.join(blocks.homes, "id")), contents, partial(_compare, similarity))
 
 
 def _rarest_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shared shingles of every prefix under the second order, and how common they are together."""
-    needed = f"CAST((n_shingles * {similarity.percent} + 99) DIV 100 AS int) AS needed"
-    postings = sets.selectExpr("id", needed, "explode(shingles) AS shingle")
+    """The shared shingles of every prefix under the second order, and how common they are together.
+
+    If a shingle is the first that two sets share, they can only share those that follow it.
+    ``reach`` is the largest partner for which that many would be enough.
+    """
+    percent = similarity.percent
+    postings = sets.selectExpr("id", "n_shingles", "explode(shingles) AS shingle")
     # Stored, so that both sides of the join are plain shuffles, which Spark splits at hot shingles.
     frequencies = save(postings.groupBy("shingle").agg(*named(n="count(*)")).where("n > 1"))
-    from_the_end = "row_number() OVER (PARTITION BY id ORDER BY n DESC, shingle DESC)"
     return (
         postings.join(frequencies, "shingle")
-        .withColumn("from_the_end", F.expr(from_the_end))
-        .where("from_the_end >= needed")
-        .selectExpr("id", "shingle", "floor(1e6 * log1p(sum(n) OVER (PARTITION BY id) / needed)) AS typicality")
+        .selectExpr("*", "row_number() OVER (PARTITION BY id ORDER BY n DESC, shingle DESC) AS n_left")
+        .where(f"100L * n_left >= {percent} * n_shingles")
+        .selectExpr(
+            "id", "n_shingles", "shingle",
+            f"({100 + percent}L * n_left) DIV {percent} - n_shingles AS reach",
+            "floor(1e6 * log1p(sum(n) OVER (PARTITION BY id) / n_shingles)) AS typicality",
+        )
+    )
+
+
+def _visits(prefixes: DataFrame) -> DataFrame:
+    """The blocks in which a set shares a prefix shingle with sets whose sizes are within mutual reach."""
+    postings = prefixes.selectExpr("id", "home", "n_shingles", "inline(prefix)")
+    holders = save(
+        postings.groupBy("shingle", "home.part", "home.block")
+        .agg(*named(smallest="min(n_shingles)", reach="max(reach)"))
+        .groupBy("shingle", "part")
+        .agg(*named(blocks="collect_list(struct(block, smallest, reach))"))
+    )
+    return (
+        postings.join(holders, "shingle")
+        .where(NEEDS_COMPARING)
+        .selectExpr("id", "part", "explode(filter(blocks, b -> b.smallest <= reach AND n_shingles <= b.reach).block)")
+        .toDF("id", "part", "block")
+        .distinct()
     )
 
 

@@ -11,13 +11,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lanewise.functions.expressions import named
 from lanewise.llm.arrays import sorted_groups
 from lanewise.operators.joins import lookup_join
 from lanewise.operators.lineage import save
 
+# Whether a member with this home has to be compared with this part.
+NEEDS_COMPARING = "NOT (part.in_core AND part = home.part)"
+
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
 
@@ -36,49 +38,59 @@ def smallest_reachable(ids: np.ndarray, left: np.ndarray, right: np.ndarray) ->
     return smallest[roots]
 
 
-def link_in_tiles(
-    members: DataFrame, neighbours: DataFrame, contents: DataFrame, compare: Comparison
-) -> DataFrame:
-    """Rows of ``id``, a ``root`` that it reaches, and ``n_links``, which add up per id.
+class Blocks:
+    """The members of groups, dealt into blocks of bounded size.
 
-    ``members`` has ``id``, its ``group``, ``in_core``, the number of ``copies`` that it stands
-    for and its ``load``, the share of a block that it fills. ``neighbours`` lists for each ``id``
-    every ``group`` in which it may have partners, its own included. ``compare`` gets two blocks
-    with the columns of ``contents`` and says which pairs are linked, as a boolean matrix.
+    ``members`` has ``id``, its ``group``, ``in_core``, the number of ``copies`` that it stands for
+    and its ``load``, the share of a block that it fills. A group's core and its rest are each a
+    ``part``. ``homes`` gives every ``id`` its ``home``: a part and a block number in it.
     """
-    parts = save(
-        members.groupBy("group", "in_core").agg(
-            *named(n_blocks="bigint(ceil(sum(load)))", size="sum(copies)", root="min(id)")
-        )
-    )
-    own_part = parts.withColumnRenamed("in_core", "is_core")
-    placed = lookup_join(members, own_part, "group", spread_by="id").where("in_core = is_core")
-    core_links = placed.where("in_core").selectExpr("id", "root", "size - copies AS n_links")
-
-    homes = placed.selectExpr("id", "struct(group, in_core, pmod(xxhash64(id), n_blocks) AS block) AS home")
-    visits = (
-        lookup_join(neighbours, parts, "group", spread_by="id")
-        .join(homes, "id")
-        .where("NOT (in_core AND home.in_core AND group = home.group)")
-        .join(contents, "id")
-        .withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
-        .withColumn("away", F.struct("group", "in_core", "block"))
-        .selectExpr(
-            "CAST(array(least(home, away), greatest(home, away)) AS string) AS tile",
-            "home <= away AS is_left",
-            "home >= away AS is_right",
-            *contents.columns,
+
+    def __init__(self, members: DataFrame):
+        members = save(members.selectExpr("id", "struct(group, in_core) AS part", "copies", "load"))
+        totals = named(n_blocks="bigint(ceil(sum(CAST(load AS decimal(10, 9)))))", size="sum(copies)", root="min(id)")
+        self._parts = save(members.groupBy("part").agg(*totals))
+        self._placed = lookup_join(members, self._parts, "part", spread_by="id")
+        self.homes = self._placed.selectExpr("id", "struct(part, pmod(xxhash64(id), n_blocks) AS block) AS home")
+
+    def own_group(self) -> DataFrame:
+        """Visits of every member to all the blocks of its group that it has to be compared with."""
+        homes, parts = self.homes.select("*", "home.part.group"), self._parts.select("*", "part.group")
+        return (
+            lookup_join(homes, parts, "group", spread_by="id")
+            .where(NEEDS_COMPARING)
+            .selectExpr("id", "part", "explode(sequence(0, n_blocks - 1)) AS block")
         )
-    )
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in sorted_groups(batches, "tile"):
-            left, right = tile.filter(tile["is_left"]), tile.filter(tile["is_right"])
-            if left.num_rows and right.num_rows:
-                yield _summary(tile, compare(left, right))
+    def link(self, visits: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
+        """Rows of ``id``, a ``root`` that it reaches, and ``n_links``, which add up per id.
 
-    tiles = visits.repartition("tile").sortWithinPartitions("tile")
-    return tiles.mapInArrow(link, "id long, root long, n_links long").unionByName(core_links)
+        ``visits`` lists, once, each ``part`` and ``block`` in which an ``id`` may have partners.
+        Two members meet if each visits the other's home. ``compare`` gets two blocks with the
+        columns of ``contents`` and says which pairs are linked, as a boolean matrix.
+        """
+
+        def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tile in sorted_groups(batches, "tile"):
+                left, right = tile.filter(tile["is_left"]), tile.filter(tile["is_right"])
+                if left.num_rows and right.num_rows:
+                    yield _summary(tile, compare(left, right))
+
+        tiles = (
+            visits.selectExpr("id", "struct(part, block) AS away")
+            .join(self.homes, "id")
+            .join(contents, "id")
+            .selectExpr(
+                "CAST(array(least(home, away), greatest(home, away)) AS string) AS tile",
+                "home <= away AS is_left",
+                "home >= away AS is_right",
+                *contents.columns,
+            )
+            .repartition("tile")
+            .sortWithinPartitions("tile")
+        )
+        in_cores = self._placed.where("part.in_core").selectExpr("id", "root", "size - copies AS n_links")
+        return tiles.mapInArrow(link_tiles, "id long, root long, n_links long").unionByName(in_cores)
 
 
 def _summary(tile: pa.RecordBatch, linked: np.ndarray) -> pa.RecordBatch:

@@ -39,7 +39,7 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's group of near copies, at 80% of their five-word shingles, and its links."""
+    """Every document's group of near copies, which overlap in 80% of their five-word shingles."""
     return jaccard_components(read_table(spark, folder, "documents"))
 
 

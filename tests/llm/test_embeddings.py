@@ -33,7 +33,8 @@ def test_crowds_larger_than_a_window_get_their_exact_links(spark, as_if_large):
     random = np.random.default_rng(8)
     base = units(random.normal(size=(100, 32)))
     crowd = turned(random, np.repeat(base[:2], 150, axis=0), random.uniform(0.965, 1, 300))
-    vectors = np.vstack((base, crowd, np.repeat(base[2:3], 200, axis=0) * 1e200, turned(random, base, np.full(100, 0.9))))
+    copies = np.repeat(base[2:3], 200, axis=0) * 1e200
+    vectors = np.vstack((base, crowd, copies, turned(random, base, np.full(100, 0.9))))
     plain = units(vectors / np.abs(vectors).max(axis=1, keepdims=True))
     linked = plain @ plain.T >= 0.95
     roots = smallest_in_component(len(vectors), set(map(tuple, np.argwhere(linked).tolist())))
@@ -49,7 +50,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     found = near_duplicate_vectors(table(spark, vectors.tolist()), Projection(window=32))
     pairs = tuples(found.where("NOT kept"), "component_id", "vec_id")
     assert all(first < 1_500 and second == first + 3_000 for first, second in pairs)
-    assert len(pairs) > 0.97 * 1_500
+    assert len(pairs) > 0.99 * 1_500
 
 
 def test_odd_vectors_link_with_nothing(spark):

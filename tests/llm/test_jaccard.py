@@ -58,21 +58,40 @@ def test_components_and_links_equal_those_of_all_pairs(spark, similarity, count_
     assert tuples(found) == [row[: 3 + count_links] for row in expected]
 
 
-def test_a_crowd_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, compare = spark.sparkContext.accumulator(0), jaccard._compare
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the pairs that meet in tiles."""
+    total, compare = spark.sparkContext.accumulator(0), jaccard._compare
 
     def counting(similarity, left, right):
-        compared.add(len(left) * len(right))
+        total.add(len(left) * len(right))
         return compare(similarity, left, right)
 
     monkeypatch.setattr(jaccard, "_compare", counting)
+    return total
+
+
+def test_the_links_of_a_close_crowd_are_counted_without_its_pairs(spark, compared):
     base = " ".join(prose(random.Random(7), 100))
     texts = [f"{base} copy{number}" for number in range(3_000)] + [base] * 3_000
-    found = jaccard_components(documents(spark, texts))
+    found = jaccard_components(documents(spark, texts), count_links=True)
     assert tuples(found.groupBy("component_id", "n_links").count()) == [(0, 5_999, 6_000)]
     assert compared.value < len(texts)
 
 
+def test_a_loose_crowd_is_split_without_its_pairs(spark, compared):
+    chance = random.Random(18)
+    base = prose(chance, 150)
+    texts = [
+        " ".join(f"copy{number}" if place in changed else word for place, word in enumerate(base))
+        for number in range(6_000)
+        for changed in [chance.sample(range(5, 145, 5), number % 6)]
+    ]
+    found = jaccard_components(documents(spark, texts))
+    assert tuples(found, "doc_id", "component_id") == [(n, n if n % 6 > 3 else 0) for n in range(6_000)]
+    assert compared.value < len(texts)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "x y"), (2, "X y"), (2, "X y"), (4, None), (5, None), (6, "a"), (6, "b"), (None, "x y")]
     docs = with_clashes(frame(spark, rows, DOCUMENTS)).select("id", "text", "row", "count", "doc_id")
