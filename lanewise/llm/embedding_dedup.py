@@ -7,9 +7,10 @@ within each are then counted exactly, in tiles.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,15 @@ _WINDOWS_PER_SEGMENT = 8
 
 @dataclass(frozen=True)
 class Projection:
-    """Vectors link from a cosine of ``threshold``; a pair right at it is found with chance ``recall``."""
+    """Vectors link from a cosine of ``threshold``; a pair right at it is found with chance ``recall``.
+
+    Every pass shuffles all vectors, so only ``passes_at_once`` of them run together.
+    """
 
     threshold: float = 0.95
     recall: float = 0.999
     window: int = 512
+    passes_at_once: int = 3
     block_vectors: int = 1_024
     seed: int = 0
 
@@ -61,7 +66,9 @@ def near_duplicate_vectors(embeddings: DataFrame, projection: Projection = Proje
     """
     rows = one_per_id(embeddings.selectExpr("CAST(vec_id AS long) AS id", "embedding"), "id", "embedding")
     vectors = rows.where(f"{IS_FINITE} AND exists(embedding, x -> x <> 0)")
-    roots = connected_components(_window_links(vectors, projection)).toDF("id", "group")
+    waves = batched(range(projection.passes(vectors.count())), projection.passes_at_once)
+    edges = reduce(DataFrame.union, (save(_window_links(vectors, projection, passes)) for passes in waves))
+    roots = connected_components(edges).toDF("id", "group")
     linked = save(roots.union(roots.select("group", "group").distinct()).join(vectors, "id"))
     counts = _link_counts(linked.withColumn("copies", F.lit(1).cast("long")), projection)
     return (
@@ -77,10 +84,9 @@ def near_duplicate_vectors(embeddings: DataFrame, projection: Projection = Proje
     )
 
 
-def _window_links(vectors: DataFrame, projection: Projection) -> DataFrame:
-    """Edges that span the verified pairs of all passes."""
-    n_passes = projection.passes(vectors.count())
-    codes = vectors.mapInArrow(partial(_codes, projection, n_passes), "id long, pass int, length int, code long")
+def _window_links(vectors: DataFrame, projection: Projection, passes: Sequence[int]) -> DataFrame:
+    """Edges that span the verified pairs of some passes."""
+    codes = vectors.mapInArrow(partial(_codes, projection, passes), "id long, pass int, length int, code long")
     ordered = with_position(save(codes), ["pass", "length", "code", "id"]).select("id", "position")
     # A segment also gets the first window of the next, so that no window is cut short.
     size = _WINDOWS_PER_SEGMENT * projection.window
@@ -94,12 +100,14 @@ def _window_links(vectors: DataFrame, projection: Projection) -> DataFrame:
     return placed.groupBy("segment").applyInArrow(link, "a long, b long")
 
 
-def _codes(projection: Projection, n_passes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _codes(
+    projection: Projection, passes: Sequence[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     place_values = 1 << np.arange(CODE_BITS, dtype=np.int64)
     for batch in batches:
         for rows in by_length(pa.table(batch)):
             units = _units(rows)
-            for number in range(n_passes):
+            for number in passes:
                 planes = np.random.default_rng([projection.seed, number]).normal(size=(units.shape[1], CODE_BITS))
                 yield pa.record_batch(
                     {
