@@ -25,6 +25,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+_TEXT = "make_valid_utf8(string(text))"
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 _ARROW_SPANS = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("disguised", pa.bool_())])
@@ -47,15 +48,20 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     overlap, and a disguised one may enclose a plain one. Every row gives one row, repeated or not;
     other columns pass through, except that an existing ``spans`` is replaced. No rows give no rows.
     """
-    return documents.withColumn("spans", F.arrow_udf(_spans, _SPANS)(F.expr("make_valid_utf8(string(text))")))
+    return documents.withColumn("spans", F.arrow_udf(_spans, _SPANS)(F.expr(_TEXT)))
 
 
 def redact_personal_data(documents: DataFrame) -> DataFrame:
     """Replace every identifier in ``text`` by its kind, as in ``<EMAIL>``. A null text stays null.
 
-    Overlapping spans are replaced as one. Otherwise rows are treated as in ``find_personal_data``.
+    Overlapping spans are replaced as one, and a column ``n_chars`` follows the texts that changed.
+    Otherwise rows are treated as in ``find_personal_data``.
     """
-    return documents.withColumn("text", F.arrow_udf(_redacted, "string")(F.expr("make_valid_utf8(string(text))")))
+    changes = {"text": F.arrow_udf(_redacted, "string")(F.expr(_TEXT))}
+    if "n_chars" in documents.columns:
+        length = F.length(changes["text"]).cast(documents.schema["n_chars"].dataType)
+        changes["n_chars"] = F.when(changes["text"] != F.col("text"), length).otherwise(F.col("n_chars"))
+    return documents.withColumns(changes)
 
 
 def plain_spans(text: str) -> list[Span]:

@@ -118,8 +118,10 @@ def _quantised(rows: pa.RecordBatch, scale: int) -> np.ndarray:
 
 def _inner_products(queries: np.ndarray, shard: np.ndarray) -> np.ndarray:
     """Doubles are exact while every partial sum is below 2**53; other pairs use Python's integers."""
-    inexact = np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(shard, axis=1)) >= 2**52
-    products = queries @ shard.T
+    products, norms = queries @ shard.T, [np.linalg.norm(vectors, axis=1) for vectors in (queries, shard)]
+    if norms[0].max() * norms[1].max() < 2**52:
+        return products.astype(np.int64)
+    inexact = np.outer(*norms) >= 2**52
     products[inexact] = 0
     scores = products.astype(np.int64)
     for row, column in np.argwhere(inexact):
