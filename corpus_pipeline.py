@@ -8,7 +8,6 @@ each stage's operator describes, and a stage that gets no rows returns none.
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lanewise.llm.jaccard import drop_near_duplicates
 from lanewise.llm.mixing import Mix
@@ -48,10 +47,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and bring ``n_chars`` up to date. Every row stays."""
     limit_batches(spark)
-    redacted = redact_personal_data(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return redact_personal_data(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
