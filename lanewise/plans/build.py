@@ -121,6 +121,7 @@ def publish_views(warehouse: Warehouse, field_map: Mapping[str, str] = FIELD_MAP
         "ingestion_batches": publish_view("bronze", "batches", warehouse.ledger.read()),
         "raw_records": publish_view("bronze", "records", warehouse.records.read()),
     }
+    tables["ingestion_batches"] = without_batches(warehouse.set_aside_batches, tables["ingestion_batches"])
     with suppress(FileNotFoundError):
         for model in MODELS:
             tables[model] = _view(model, warehouse, tables, field_map)

@@ -149,9 +149,9 @@ def exports_to_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gate_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which batches a recovery sets aside to release gold, and what every batch supplies afterwards."""
-    data = Dataset(spark, data_dir)
-    warehouse = Warehouse.fresh(spark).adopt(data)
-    refresh_silver(warehouse, data.records, data.ledger)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
+    _take_in(warehouse, data.ledger, data.records)
+    refresh_silver(warehouse, warehouse.records.read(), warehouse.ledger.read())
     return recovery.recover(warehouse).batches
 
 

@@ -82,11 +82,14 @@ class Unique(Check):
 
 
 class Relationship(Check):
-    """Fails for every row whose value is missing from the same column of the ``parent`` table."""
+    """Fails for every row whose value is missing from the same column of the ``parent`` table.
 
-    def __init__(self, column: str, parent: str):
+    The missing values are found first. Their rows are then fetched in groups of ``spread_by``.
+    """
+
+    def __init__(self, column: str, parent: str, spread_by: str = "to_json(struct(*))"):
         super().__init__("relationships", column)
-        self.parent = parent
+        self.parent, self.spread_by = parent, spread_by
 
     def _unknown(self, rows: DataFrame, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
         values = rows.where(f"{self.column} IS NOT NULL").groupBy(self.column, *by).agg(*named(_n="count(*)"))
@@ -94,7 +97,7 @@ class Relationship(Check):
 
     def offenders(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
         unknown = save(self._unknown(rows, tables).select(self.column))
-        return lookup_join(rows, unknown, self.column, spread_by="to_json(struct(*))", how="left_semi")
+        return lookup_join(rows, unknown, self.column, self.spread_by, "left_semi")
 
     def tally(self, rows: DataFrame, tables: Tables, by: Sequence[str]) -> tuple[DataFrame, str]:
         return self._unknown(rows, tables, by), "coalesce(sum(_n), 0)"

@@ -10,6 +10,7 @@ from lanewise.functions.geo import NETWORK_AREA, Area
 from lanewise.models import silver
 from lanewise.models.fields import BATCH_STATUSES, MEASUREMENT_KEY, REQUIRED_FIELDS
 from lanewise.models.sites import distinct_versions
+from lanewise.operators.joins import row_stretch
 from lanewise.quality import suite
 from lanewise.quality.checks import (
     AcceptedValues,
@@ -45,7 +46,7 @@ def source_integrity(
     key: str = "batch_id",
 ) -> DataFrame:
     """Raw records without a ledger row, and ledger rows with an unknown status."""
-    orphans = Relationship(key, "ledger").offenders(records, {"ledger": ledger})
+    orphans = Relationship(key, "ledger", row_stretch()).offenders(records, {"ledger": ledger})
     unknown = AcceptedValues("status", statuses).offenders(ledger)
     return orphans.selectExpr("'orphan_record' AS rule", key, "source_row_number").unionByName(
         unknown.selectExpr("'unknown_status' AS rule", key, "status"), allowMissingColumns=True

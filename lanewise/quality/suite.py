@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from lanewise.functions.expressions import literal, one_of
 from lanewise.models.fields import BATCH_STATUSES, QUALITY_STATUSES, REQUIRED_FIELDS, TEST_FILES
 from lanewise.models.gold import IS_TOTAL
+from lanewise.operators.joins import row_stretch
 from lanewise.quality.checks import (
     AcceptedValues,
     Check,
@@ -40,7 +41,7 @@ SUITE: Suite = {
     ],
     "raw_records": [
         *_not_null("batch_id", "source_row_number", "payload"),
-        Relationship("batch_id", parent="ingestion_batches"),
+        Relationship("batch_id", parent="ingestion_batches", spread_by=row_stretch()),
     ],
     "silver_measurements": [
         *_not_null("record_id", "batch_id", "source_row_number", "site_id"),

@@ -1,5 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep their working files."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -67,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, made ready for checkpoints.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session that names
-    none gets a temporary folder.
+    none gets a temporary folder, for as long as the process runs.
     """
     context = spark.sparkContext
     active = context.getCheckpointDir()
@@ -76,6 +78,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lanewise-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not active:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

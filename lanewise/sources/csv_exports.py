@@ -54,13 +54,15 @@ def scan_spans(files: DataFrame) -> DataFrame:
     # The header must begin in the first block, even behind a byte order mark.
     block_bytes = max(configured, len(codecs.BOM_UTF8) + 1)
     usable = r"""length(field_delimiter) = 1 AND field_delimiter NOT IN ('"', '\n', '\r')"""
-    n_tasks = task_count(files.sparkSession, files.selectExpr("sum(n_bytes)").first()[0] or 0)
+    n_bytes, largest = (size or 0 for size in files.selectExpr("sum(n_bytes)", "max(n_bytes)").first())
+    n_tasks = task_count(files.sparkSession, n_bytes)
     files = files.selectExpr("*", f"IF({usable}, field_delimiter, NULL) AS delimiter")
     needs_cuts = f"(delimiter IS NOT NULL AND n_bytes > {block_bytes})"
-    whole = files.where(f"NOT {needs_cuts}").selectExpr(
+    spans = files.where(f"NOT {needs_cuts}").selectExpr(
         "*", "0L AS start", "false AS continues", "IF(delimiter IS NULL, 0, n_bytes) AS end"
     )
-    spans = whole.unionByName(_cut_at_records(files.where(needs_cuts), block_bytes, n_tasks))
+    if largest > block_bytes:
+        spans = spans.unionByName(_cut_at_records(files.where(needs_cuts), block_bytes, n_tasks))
     return checkpoint(_with_verdict(_tallied(spans.repartition(n_tasks, "file", "start"))))
 
 

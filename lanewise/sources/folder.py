@@ -31,6 +31,10 @@ class Folder:
         """Make the folder, if it isn't there."""
         self._system.mkdirs(self._root)
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder is there."""
+        return self._system.exists(self._child(name))
+
     def paths(self, pattern: str) -> list[str]:
         """Everything that matches a glob pattern, in order."""
         return [status.getPath().toString() for status in self._matches(pattern)]

@@ -91,7 +91,7 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one. Version 0 is the table before any write."""
         if number is None:
-            number = int((self._folder.last_name("versions/*.json") or "0").partition(".")[0])
+            number = self._newest_number()
         known = self._last_written if number else Version()
         if known.number == number:
             return known
@@ -123,7 +123,7 @@ class Table:
 
     def replace(self, rows: DataFrame, name: str | None = None, **notes) -> "Table":
         """Replace the table whole, and return it."""
-        base = Version(self.version().number, n_buckets=self._configured_buckets())
+        base = self._rebucketed(self.version())
         self._publish(base, rows.schema, self._write(base, rows, name), notes)
         return self
 
@@ -161,7 +161,7 @@ class Table:
         stored = self.version()
         changes = column_changes(self._schema(stored) if stored.number else schema, schema)
         if changes:
-            self.replace(conform(self._scan(stored), schema), **stored.notes)
+            self.replace_parts(stored.parts, conform(self._scan(stored), schema), **stored.notes)
         return changes
 
     def upsert(
@@ -241,17 +241,26 @@ class Table:
                 self._folder.remove(folder)
             folders &= needed
 
+    def _newest_number(self) -> int:
+        """Versions have no gaps, so doubling steps find the last without listing them all."""
+        number, step = self._last_written.number, 1
+        while step:
+            found = self._folder.has(_version_file(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        return number
+
     def _needed(self, history: int, pinned: Collection[str]) -> set[str]:
         newest = self.version().number
         versions = map(self.version, range(max(newest - max(history, 0), 0), newest + 1))
         return {*pinned, *(folder for version in versions for folder in version.parts.values())}
 
-    def _configured_buckets(self) -> int:
-        return int(self.spark.conf.get(BUCKETS_SETTING, "1")) if self._bucket_by else 1
+    def _rebucketed(self, version: Version) -> Version:
+        configured = self.spark.conf.get(BUCKETS_SETTING, None) if self._bucket_by else None
+        return Version(version.number, n_buckets=int(configured or version.n_buckets))
 
     def _base(self) -> Version:
         current = self.version()
-        return current if current.number else Version(n_buckets=self._configured_buckets())
+        return current if current.number else self._rebucketed(current)
 
     def _folder_columns(self, version: Version) -> dict[str, str]:
         """The columns that name a part's folder, and the SQL for each."""

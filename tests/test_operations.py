@@ -9,7 +9,7 @@ import pytest
 from lanewise import cli
 from lanewise.plans import queries
 from lanewise.plans.backup import DamagedBackup, back_up, restore
-from lanewise.plans.build import BuildOptions, build
+from lanewise.plans.build import BuildOptions, build, publish_views
 from lanewise.plans.editions import LAYERS, publish, read_published
 from lanewise.plans.incremental import refresh_layers
 from lanewise.plans.maintenance import maintain
@@ -53,6 +53,8 @@ def test_a_recovery_survives_stops_and_keeps_its_batches_out(spark, warehouse, s
     assert set_aside_rows(warehouse, warehouse.records.read()).count() == 4
     assert tuples(warehouse.daily_total.read(), "flow_sum") == [(1,), (10,)]
     assert rebuild(warehouse, full_refresh=True).succeeded
+    publish_views(warehouse)
+    assert tuples(spark.table("silver_staged_records"), "batch_id") == [("first",)] * 2
 
 
 def test_readers_see_one_whole_edition_without_the_library(spark, warehouse, stop_before):
