@@ -19,6 +19,8 @@ UNSEEN = frozenset(
 )
 # A start tag of the same kind ends these.
 SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
+# The class and id of these describe the whole page or a topic, not a part of the layout.
+UNNAMED = frozenset("body h1 h2 h3 h4 h5 h6 html".split())
 
 # Tags, ARIA roles and words in class names that mark a page's main part and its furniture.
 MAIN_NAMES = frozenset("article content entry main post story".split())
@@ -33,6 +35,8 @@ FURNITURE_NAMES = frozenset(
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LAYOUT_NOTE = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,}")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -88,9 +92,11 @@ class _BlockReader(HTMLParser):
         self._closed: list[tuple[_Element, range]] = []
         self._texts: list[str] = []
         self._linked_words, self._first = 0, None
-        # Browsers read marked sections as comments; the standard parser rejects unknown ones.
-        self.feed(html.replace("<![", "<! ["))
-        self.close()
+        # Browsers accept unknown marked sections and endless character numbers; this parser would not.
+        self.feed(_ENDLESS_NUMBER.sub("&#0", html.replace("<![", "<! [")))
+        # A tag or comment that never ends is dropped, as in browsers. Closing it takes quadratic time.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._end_block()
         self._close("")
 
@@ -106,7 +112,7 @@ class _BlockReader(HTMLParser):
         if tag == "br":
             self.handle_data(" ")
         self._boundary(tag)
-        if tag in SELF_ENDING and self._open[-1].tag == tag:
+        if tag in SELF_ENDING and tag in (self._open[-1].tag, self._open[-1].block_tag):
             self._close(tag)
         if tag not in VOID:
             parent, number = self._open[-1], next(self._numbers)
@@ -150,11 +156,11 @@ class _BlockReader(HTMLParser):
 
 
 def _child(parent: _Element, tag: str, attributes: dict[str, str | None], is_wrapper: bool) -> _Element:
-    names, unseen = {tag}, tag in UNSEEN
-    if attributes and tag not in ("html", "body"):
+    names = {tag}
+    if attributes and tag not in UNNAMED:
         labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         names.update(word.lower() for word in _NAME_WORD.findall(_LAYOUT_NOTE.sub("", labels)))
-        unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    unseen = tag in UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     is_main = not names.isdisjoint(MAIN_NAMES)
     furniture = parent.furniture
     if is_wrapper or "main" in (tag, attributes.get("role")):
@@ -169,6 +175,6 @@ def _child(parent: _Element, tag: str, attributes: dict[str, str | None], is_wra
         parent.block_tag if tag in INLINE else tag,
         parent.in_main or (is_main and furniture is None),
         furniture,
-        parent.unseen or unseen,
+        parent.unseen or (unseen and tag not in ("html", "body")),
         parent.linked or (tag == "a" and "href" in attributes),
     )

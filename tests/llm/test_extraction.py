@@ -42,8 +42,12 @@ PAGES = {
         f"{MENU}</li><div>Log in first</div>{MENU}</li><p>{LONG}<p>Yes.<p>{LONG}</p>{MENU}</li><p>No warranty",
         [LONG, "Yes.", LONG],
     ),
-    "broken": ("</p></div><![odd[x]]><article><p><b>Open<p>a < b &am", ["Open", "a < b &am"]),
+    "broken": (
+        f"</p></div><![odd[x]]><article><p class=notice><b>Open<p>&#{'9' * 5_000};<h2 id=related-work>a < b &am",
+        ["\N{REPLACEMENT CHARACTER}", "a < b &am"],
+    ),
     "deep and long": ("<article>" + f"<div><p>{SHORT}" * 20_000, [SHORT] * 20_000),
+    "never ends": ("<article>Text" + "<a " * 100_000, ["Text"]),
     "bare": ("Just some text", ["Just some text"]),
     "links only": (f"<ul>{MENU}</ul>", []),
     "empty": ("", []),
