@@ -56,9 +56,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, as pieces placed in sequences of 2,048."""
+    """The token ids of every row, as pieces placed in sequences of 2,048, each with a checksum."""
     limit_batches(spark)
-    return pack_documents(docs)
+    return pack_documents(docs).selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
 STAGES = [
