@@ -1,5 +1,6 @@
-"""Splitting CSV text into records and values with SQL expressions, each row by its own ``delimiter``.
+"""Splitting CSV text into records and values with SQL expressions.
 
+Each row has its own ``delimiter``, and that as a pattern in the column that ``ESCAPED`` adds.
 A double quote opens a value only at the start of a field; elsewhere it is an ordinary character.
 A value that is never closed runs to the end of the text. Empty lines are no records. All
 patterns are possessive, so they take linear time and no stack.
@@ -7,15 +8,18 @@ patterns are possessive, so they take linear time and no stack.
 
 from lanewise.functions.expressions import literal
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_QUOTED = rf'"{_INSIDE_QUOTES}"?+'
-_RECORD_PART = rf'(?:[^"\r\n]++|(?<=[^D\r\n])"|{_QUOTED})'
+ESCAPED = r"IF(delimiter RLIKE r'\p{Punct}', concat('\\', delimiter), delimiter) AS escaped"
 
-_DELIMITER = r"IF(delimiter RLIKE r'\p{Punct}', concat('\\', delimiter), delimiter)"
+# In these patterns, D stands for the delimiter.
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"?+'
+_RECORD_PART = rf'(?:[^"\r\n]++|(?<=[^D\r\n])"|{_QUOTED})'
+_FILLED_FIELD = rf'(?:{_QUOTED}|[^D\r\n])[^D\r\n]*+'
+_SIMPLE_FIELD = '(?:"[^"]*+"|[^"D]*+)'
 
 
 def _pattern(template: str) -> str:
-    return f"replace({literal(template)}, 'D', {_DELIMITER})"
+    return f"concat_ws(escaped, {', '.join(map(literal, template.split('D')))})"
 
 
 def records(text: str) -> str:
@@ -29,18 +33,30 @@ def first_record(text: str) -> str:
 
 
 def values(record: str) -> str:
-    """The values of one record, unquoted but untrimmed."""
-    fields = f"regexp_extract_all(concat(delimiter, {record}), {_pattern(f'D((?:{_QUOTED})?+[^D]*+)')}, 1)"
-    inside = f"""replace(regexp_extract(field, {literal(f'"({_INSIDE_QUOTES})')}), '""', '"')"""
-    after = f"regexp_replace(field, {literal(rf'\A{_QUOTED}')}, '')"
-    unquoted = f"""transform({fields}, field -> IF(startswith(field, '"'), concat({inside}, {after}), field))"""
-    return f"""IF(contains({record}, '"'), {unquoted}, split({record}, {_DELIMITER}))"""
+    """The values of one record, unquoted but untrimmed.
+
+    Most records have no quotes, or only around whole values, and need no second look at each field.
+    """
+
+    def fields(pattern: str) -> str:
+        return f"regexp_extract_all(concat(delimiter, {record}), {_pattern(pattern)}, 1)"
+
+    simple = _pattern(rf"\A{_SIMPLE_FIELD}(?:D{_SIMPLE_FIELD})*+\z")
+    without_quotes, with_quotes = fields('D"?+((?<=")[^"]*+|[^D]*+)'), fields(f"D((?:{_QUOTED})?+[^D]*+)")
+    inside, outside = literal(f'"({_INSIDE_QUOTES})'), literal(rf"\A{_QUOTED}")
+    return f"""
+        CASE WHEN NOT contains({record}, '"') THEN split({record}, escaped)
+             WHEN regexp_like({record}, {simple}) THEN {without_quotes}
+             ELSE transform({with_quotes}, field -> IF(
+                 startswith(field, '"'),
+                 concat(replace(regexp_extract(field, {inside}), '""', '"'), regexp_replace(field, {outside}, '')),
+                 field
+             )) END
+    """
 
 
 def widths(text: str) -> str:
-    """The number of values of every record, without building the values."""
-    opening = _pattern(rf'"(?<![^D\r\n]"){_INSIDE_QUOTES}"?+')
-    bare = f"""IF(contains({text}, '"'), regexp_replace({text}, {opening}, '"'), {text})"""
-    lines = rf"array_remove(split(replace({bare}, '\r', '\n'), '\n'), '')"
-    n_delimiters = "(octet_length(line) - octet_length(replace(line, delimiter))) DIV octet_length(delimiter)"
-    return f"transform({lines}, line -> int({n_delimiters}) + 1)"
+    """The number of values of every record, from an outline in which each value is a mere quote."""
+    outline = f"""regexp_replace({text}, {_pattern(_FILLED_FIELD)}, '"')"""
+    lines = rf"array_remove(split({outline}, '[\r\n]+'), '')"
+    return f"""transform({lines}, line -> length(replace(line, '"')) + 1)"""

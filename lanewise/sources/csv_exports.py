@@ -56,14 +56,14 @@ def scan_spans(files: DataFrame) -> DataFrame:
     usable = r"""length(field_delimiter) = 1 AND field_delimiter NOT IN ('"', '\n', '\r')"""
     n_bytes, largest = (size or 0 for size in files.selectExpr("sum(n_bytes)", "max(n_bytes)").first())
     n_tasks = task_count(files.sparkSession, n_bytes)
-    files = files.selectExpr("*", f"IF({usable}, field_delimiter, NULL) AS delimiter")
-    needs_cuts = f"(delimiter IS NOT NULL AND n_bytes > {block_bytes})"
+    files = files.selectExpr("*", f"IF({usable}, field_delimiter, ',') AS delimiter", csv_text.ESCAPED)
+    needs_cuts = f"(delimiter = field_delimiter AND n_bytes > {block_bytes})"
     spans = files.where(f"NOT {needs_cuts}").selectExpr(
-        "*", "0L AS start", "false AS continues", "IF(delimiter IS NULL, 0, n_bytes) AS end"
+        "*", "0L AS start", "false AS continues", "IF(delimiter = field_delimiter, n_bytes, 0) AS end"
     )
     if largest > block_bytes:
         spans = spans.unionByName(_cut_at_records(files.where(needs_cuts), block_bytes, n_tasks))
-    return checkpoint(_with_verdict(_tallied(spans.repartition(n_tasks, "file", "start"))))
+    return checkpoint(_with_verdict(_tallied(spans.repartition(n_tasks))))
 
 
 def file_shapes(spans: DataFrame) -> DataFrame:
@@ -85,11 +85,12 @@ def read_records(spans: DataFrame, carry: Sequence[str] = ("object_key",)) -> Da
         width="size(header)",
     )
     described = [*carry, "headers", "columns", "width"]
-    spread = sound.select(*carry, *layout, "landing", *_RANGE, "delimiter", "first_row", "continues", "open_row")
-    spread = spread.repartition(task_count(spans.sparkSession, n_bytes or 0), "file", "start")
+    spread = sound.select(
+        *carry, *layout, "landing", *_RANGE, "delimiter", "escaped", "first_row", "continues", "open_row"
+    ).repartition(task_count(spans.sparkSession, n_bytes or 0))
 
     is_piece = "(continues OR source_row_number <=> open_row)"
-    kept = [*described, "delimiter", "source_row_number"]
+    kept = [*described, "delimiter", "escaped", "source_row_number"]
     records = _record_texts(spread).where(f"NOT {is_piece}").select(*kept, "record")
     if any_continues:
         pieces = _record_texts(spread.where("continues OR open_row IS NOT NULL")).where(is_piece)
@@ -133,7 +134,7 @@ def _cut_at_records(files: DataFrame, block_bytes: int, n_tasks: int) -> DataFra
         "*", f"explode(sequence(0L, greatest(n_bytes - 1, 0L), {block_bytes}L)) AS start"
     ).selectExpr("*", f"least(start + {block_bytes}, n_bytes) AS end")
     traces = "cut_outside bigint, opens boolean, cut_inside bigint, stays_open boolean"
-    spread = blocks.repartition(n_tasks, "file", "start")
+    spread = blocks.repartition(n_tasks)
     traced = run_tasks(spread, file_tasks.trace_quotes, ["file", "delimiter", "start", "end"], traces)
     # A block passes the quoting state on, flips it, or settles it whatever it was. The state
     # on entry is the last settled one, flipped once for every flipping block since.
@@ -229,7 +230,7 @@ def _with_verdict(spans: DataFrame) -> DataFrame:
     )
     verdict = """
         CASE WHEN NOT all_read THEN 'unreadable'
-             WHEN delimiter IS NULL THEN 'bad_delimiter'
+             WHEN delimiter <> field_delimiter THEN 'bad_delimiter'
              WHEN NOT all_utf8 THEN 'bad_encoding'
              WHEN too_long THEN 'record_too_long'
              WHEN n_columns = 0 THEN 'no_header'
