@@ -110,7 +110,7 @@ def test_a_request_is_filtered_sorted_and_capped(spark):
         {"table": "daily_total", "metrics": ["profit"]},
         {"table": "daily_total", "metrics": ["total_flow"], "dimensions": ["flow_sum"]},
         {"table": "daily_total", "metrics": ["total_flow"], "sort": ["-lane"]},
-        {"table": "daily_total", "metrics": ["total_flow"], "limit": 5_001},
+        {"table": "daily_total", "metrics": ["total_flow"], "limit": 0},
     ],
 )
 def test_invalid_requests_are_rejected(one_day, request_):
