@@ -14,6 +14,8 @@ from lanewise.operators.lineage import checkpoint
 
 # Day-to-day noise is taken to be at least one percent, so that a perfect fit has a finite score.
 _MIN_VARIANCE = 1e-4
+# A day whose level lies this far from the days around it saw a holiday or an incident.
+_ODD_DAY = math.log(1.25)
 
 
 def sensor_level_shifts(
@@ -31,8 +33,9 @@ def sensor_level_shifts(
     the level by ``min_change`` with a t-statistic of ``min_score``. Net of the level of its road,
     such a ``jump`` or ``drift`` points to miscalibration. If it only shows against the network,
     the whole road changed: that is real ``traffic``. A series whose last ``min_days`` days all
-    counted no vehicle is ``zero``. All series are judged twice, the second time without the first
-    look's suspects in the levels of road and network.
+    counted no vehicle is ``zero``. All series are judged twice, the second time without any site
+    that had a suspect series in the levels of road and network. Odd spells of under ``min_days``
+    days, such as holidays, count as noise but do not steer the fit.
 
     ``level_ratio`` is the new level over the old. ``n_road_sites`` and ``n_network_sites`` tell
     how many other sites the comparison usually rests on. ``register_changed`` marks a jump on the
@@ -42,8 +45,8 @@ def sensor_level_shifts(
     levels = days.where("own IS NOT NULL")
     shifted = f"{{0}}.score >= {min_score} AND abs({{0}}.change) >= {math.log1p(min_change)}".format
     first_look = _best_fits(levels.selectExpr("*", "false AS suspect"), register, min_days)
-    suspects = checkpoint(first_look.where(shifted("road")).selectExpr(*SERIES, "true AS suspect"))
-    sides = _best_fits(join_null_safe(levels, suspects, SERIES, "left"), register, min_days)
+    suspects = checkpoint(first_look.where(shifted("road")).selectExpr("site_id", "true AS suspect").distinct())
+    sides = _best_fits(levels.join(suspects, "site_id", "left"), register, min_days)
     verdict = f"""
         CASE WHEN size(dead_days) >= {min_days} THEN 'zero'
              WHEN road IS NULL THEN 'insufficient_data'
@@ -111,7 +114,7 @@ def _spans(days: DataFrame) -> DataFrame:
 def _best_fits(days: DataFrame, register: DataFrame, min_days: int) -> DataFrame:
     """Per series, the jump or drift that fits best against its ``road`` and against the ``network``."""
     gain = "greatest(jump.gain, line_gain)"
-    variance = f"greatest({ratio(f'squares - {gain}', 'n_days - 2')}, {_MIN_VARIANCE})"
+    variance = f"greatest({ratio(f'squares + odd_squares - {gain}', 'n_days - 2')}, {_MIN_VARIANCE})"
     fit = f"""struct(
         IF(is_jump, 'jump', 'drift') AS kind,
         IF(is_jump, jump.measure_date, first_date) AS since,
@@ -162,7 +165,14 @@ def _steps_and_lines(levels: DataFrame, min_days: int) -> DataFrame:
     series = f"PARTITION BY {', '.join(SERIES)}, against"
     in_order = f"{series} ORDER BY measure_date"
     earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    splits = levels.select(
+    around = f"{in_order} ROWS BETWEEN {min_days - 1} PRECEDING AND {min_days - 1} FOLLOWING"
+    # A running median follows a step or a drift, but not a short excursion.
+    evened = (
+        levels.withColumnRenamed("level", "measured")
+        .selectExpr("*", f"measured - percentile_approx(measured, 0.5) OVER ({around}) AS off")
+        .selectExpr("*", f"IF(abs(off) > {_ODD_DAY}, off, 0) AS odd", "measured - odd AS level")
+    )
+    splits = evened.select(
         "*",
         *named(
             n=f"count(*) OVER ({series})",
@@ -178,6 +188,7 @@ def _steps_and_lines(levels: DataFrame, min_days: int) -> DataFrame:
         first_date="min(measure_date)",
         n_sites="bigint(round(avg(n_sites)))",
         squares="var_pop(level) * count(*)",
+        odd_squares="sum(odd * odd)",
         jump=f"max(IF(least(n_before, n - n_before) >= {min_days}, {candidate}, NULL))",
         line_gain=ratio("pow(regr_sxy(level, day), 2)", "regr_sxx(level, day)"),
         rise="regr_slope(level, day) * (max(day) - min(day))",

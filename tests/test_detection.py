@@ -163,6 +163,14 @@ def test_every_series_gets_a_verdict_and_road_works_hide_no_jump(spark):
     ]
 
 
+def test_odd_days_do_not_turn_a_jump_into_a_drift(spark):
+    levels = {
+        "jumps": lambda day: 0.35 if day in (11, 12, 15) else 0.4 if day >= 20 else 1,
+        **dict.fromkeys("pqr", lambda day: 1),
+    }
+    assert verdicts(spark, levels)[0] == ("jumps", "jump", 26)
+
+
 def test_jumps_planted_in_the_sample_data_are_found(spark, sample_dir, sample_sql):
     longest = sample_sql.query("""
         SELECT site_id, quantile_disc(measure_date, 0.6) AS since FROM site_flows
