@@ -4,10 +4,13 @@ Each pass hashes every vector to the signs of random projections, sorts all vect
 bits, and compares each with a bounded window of the vectors after it. The verified pairs of all
 passes are united into components. A window sees only part of a large component, so the links
 within each are then counted exactly, in tiles.
+
+The passes move sketches of one byte a component. Each knows how far it lies from its vector, so
+the triangle inequality settles nearly every pair. Whole vectors are fetched only for the rest.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.expressions import named
+from lanewise.llm.arrays import list_array
 from lanewise.llm.links import Blocks, smallest_reachable
 from lanewise.llm.rows import one_per_id
 from lanewise.llm.vectors import IS_FINITE, by_length, matrix
@@ -29,19 +33,22 @@ from lanewise.operators.sequence import with_position
 CODE_BITS = 63
 
 _WINDOWS_PER_SEGMENT = 8
+# Far more than rounding can add to a distance between unit vectors.
+_ROUNDING = 1e-6
+_SCREENED = "id long, segment long, position long, root long, in_doubt boolean"
 
 
 @dataclass(frozen=True)
 class Projection:
     """Vectors link from a cosine of ``threshold``; a pair right at it is found with chance ``recall``.
 
-    Every pass shuffles all vectors, so only ``passes_at_once`` of them run together.
+    Every pass shuffles a sketch of all vectors, so only ``passes_at_once`` of them run together.
     """
 
     threshold: float = 0.95
     recall: float = 0.999
     window: int = 512
-    passes_at_once: int = 3
+    passes_at_once: int = 6
     block_vectors: int = 1_024
     seed: int = 0
 
@@ -66,8 +73,9 @@ def near_duplicate_vectors(embeddings: DataFrame, projection: Projection = Proje
     """
     rows = one_per_id(embeddings.selectExpr("CAST(vec_id AS long) AS id", "embedding"), "id", "embedding")
     vectors = rows.where(f"{IS_FINITE} AND exists(embedding, x -> x <> 0)")
-    waves = batched(range(projection.passes(vectors.count())), projection.passes_at_once)
-    edges = reduce(DataFrame.union, (save(_window_links(vectors, projection, passes)) for passes in waves))
+    sketches = save(vectors.mapInArrow(_sketches, "id long, embedding array<tinyint>, error double"))
+    waves = batched(range(projection.passes(sketches.count())), projection.passes_at_once)
+    edges = reduce(DataFrame.union, (save(_window_links(vectors, sketches, projection, passes)) for passes in waves))
     roots = connected_components(edges).toDF("id", "group")
     linked = save(roots.union(roots.select("group", "group").distinct()).join(vectors, "id"))
     counts = _link_counts(linked.withColumn("copies", F.lit(1).cast("long")), projection)
@@ -84,20 +92,36 @@ def near_duplicate_vectors(embeddings: DataFrame, projection: Projection = Proje
     )
 
 
-def _window_links(vectors: DataFrame, projection: Projection, passes: Sequence[int]) -> DataFrame:
+def _window_links(vectors: DataFrame, sketches: DataFrame, projection: Projection, passes: Sequence[int]) -> DataFrame:
     """Edges that span the verified pairs of some passes."""
     codes = vectors.mapInArrow(partial(_codes, projection, passes), "id long, pass int, length int, code long")
     ordered = with_position(save(codes), ["pass", "length", "code", "id"]).select("id", "position")
     # A segment also gets the first window of the next, so that no window is cut short.
     size = _WINDOWS_PER_SEGMENT * projection.window
     segments = f"array_distinct(array(position DIV {size}, (position - {projection.window}) DIV {size}))"
+    placed = ordered.join(sketches, "id").selectExpr("*", f"explode({segments}) AS segment")
+    screened = save(_per_segment(placed, partial(_screen_windows, projection), _SCREENED))
+    doubtful = screened.where("in_doubt").join(vectors, "id")
+    verified = _per_segment(doubtful, partial(_link_windows, projection), "a long, b long")
+    return verified.union(screened.where("id <> root").select("id", "root"))
+
+
+def _per_segment(placed: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    def in_order(segment: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([compare(rows) for rows in by_length(segment.sort_by("position"))])
+
+    return placed.groupBy("segment").applyInArrow(in_order, schema)
 
-    def link(segment: pa.Table) -> pa.Table:
-        edges = [_link_windows(projection, rows) for rows in by_length(segment.sort_by("position"))]
-        return pa.Table.from_batches(edges)
 
-    placed = ordered.join(vectors, "id").selectExpr("*", f"explode({segments}) AS segment")
-    return placed.groupBy("segment").applyInArrow(link, "a long, b long")
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every vector rounded to bytes, with the distance between the two at unit length as ``error``."""
+    for batch in batches:
+        for rows in by_length(pa.table(batch)):
+            units = _units(rows)
+            rounded = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True))
+            error = np.linalg.norm(units - rounded / np.linalg.norm(rounded, axis=1, keepdims=True), axis=1)
+            sketches = list_array(units.shape[1] * np.arange(len(units) + 1), rounded.astype(np.int8).ravel())
+            yield pa.record_batch({"id": rows["id"], "embedding": sketches, "error": error + _ROUNDING})
 
 
 def _codes(
@@ -119,14 +143,35 @@ def _codes(
                 )
 
 
+def _screen_windows(projection: Projection, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The ``root`` that a sketch is certain to reach, and whether a link beyond that is ``in_doubt``."""
+    ids, errors = rows["id"].to_numpy(), rows["error"].to_numpy()
+    reach = math.sqrt(2 - 2 * projection.threshold)
+    left, right, cosines = _close_pairs(_units(rows), projection.window, 1 - (reach + 2 * errors.max()) ** 2 / 2)
+    certain = np.sqrt(np.maximum(2 - 2 * cosines, 0)) + errors[left] + errors[right] <= reach
+    roots = smallest_reachable(ids, left[certain], right[certain])
+    apart = roots[left] != roots[right]
+    in_doubt = np.zeros(len(ids), bool)
+    in_doubt[left[apart]] = in_doubt[right[apart]] = True
+    places = {name: rows[name] for name in ("id", "segment", "position")}
+    return pa.record_batch({**places, "root": roots, "in_doubt": in_doubt}).filter(in_doubt | (roots != ids))
+
+
 def _link_windows(projection: Projection, rows: pa.RecordBatch) -> pa.RecordBatch:
-    ids, units, window = rows["id"].to_numpy(), _units(rows), projection.window
-    pairs = []
+    ids = rows["id"].to_numpy()
+    left, right, _ = _close_pairs(_units(rows), projection.window, projection.threshold)
+    roots = smallest_reachable(ids, left, right)
+    return pa.record_batch({"a": ids[roots != ids], "b": roots[roots != ids]})
+
+
+def _close_pairs(units: np.ndarray, window: int, threshold: float) -> list[np.ndarray]:
+    """Both indices and the cosine of the rows that reach ``threshold`` at most ``window`` places apart."""
+    found = []
     for start in range(0, len(units), window):
         cosines = units[start : start + window] @ units[start : start + 2 * window].T
-        pairs.append(start + np.argwhere(np.tril(np.triu(cosines >= projection.threshold, 1), window)))
-    roots = smallest_reachable(ids, *np.concatenate(pairs).T)
-    return pa.record_batch({"a": ids[roots != ids], "b": roots[roots != ids]})
+        left, right = np.nonzero(np.tril(np.triu(cosines >= threshold, 1), window))
+        found.append((start + left, start + right, cosines[left, right]))
+    return [np.concatenate(column) for column in zip(*found)]
 
 
 def _link_counts(linked: DataFrame, projection: Projection) -> DataFrame:

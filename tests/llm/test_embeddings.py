@@ -53,6 +53,17 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     assert len(pairs) > 0.99 * 1_500
 
 
+def test_pairs_that_rounding_to_bytes_would_tip_follow_their_true_cosine(spark):
+    def faint(axis: int, level: float) -> list[float]:
+        return [1.0 if n == axis else level / 127 for n in range(2_000)]
+
+    # The first two round to one vector but are at 0.944; the last two are at 0.99995 and round to 0.943.
+    vectors = [faint(0, 0.48), faint(0, -0.48), faint(1, 0.49), faint(1, 0.52)]
+    assert tuples(near_duplicate_vectors(table(spark, vectors)), "vec_id", "n_links", "component_id") == [
+        (0, 0, 0), (1, 0, 1), (2, 1, 2), (3, 1, 2),
+    ]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     vectors = [*UNUSABLE, [], [0.0, -0.0]] * 2 + [[1.0, 0.0], [2.0, 0.0], [1.0, 0.0, 0.0]]
     rows = [*enumerate(vectors), (14, vectors[14]), (None, [1.0, 0.0])]
