@@ -125,7 +125,11 @@ TRANSDUCERS = (
 )
 
 # Every text that a transducer can turn into an identifier matches this, in any letter case.
-TELLTALE = rf"[0-9@]|[^\x00-\x7f\xc0-\x{{24f}}]|\b(?:{_DIGIT_WORD}|dot)\b|[\[({{<_-] ?at ?[\])}}>_-]"
+TELLTALE = (
+    rf"[0-9@]|[^\x00-\x7f\xc0-\x{{24f}}]|\b(?:{_DIGIT_WORD}|dot)\b|[\[({{<_-] ?at ?[\])}}>_-]"
+    # A bare "at" before a domain, whose first dot may itself be disguised.
+    r"| at [\w-]+(?:[ \[({<]*\.|[_-]dot[_-])"
+)
 
 
 def normalise(text: str) -> Normalised:

@@ -72,6 +72,21 @@ def test_disguised_identifiers_map_back_to_their_source_characters(spark):
     ]
 
 
+def test_a_disguised_identifier_is_found_in_otherwise_plain_prose(spark):
+    # Made-up addresses, in every spelling of their two signs.
+    ats = [" at ", " AT ", " [at] ", "(at)", "_at_", "-at-", " @ "]
+    dots = [".", "[.]", " (.) ", " { . } ", "<.>", "_dot_", "-DOT_", "_dot-", "[dot]", " dot "]
+    cases = [*DISGUISED, *(("email", f"jane.doe{at}my-example{dot}org") for at in ats for dot in dots)]
+    before = "write to "
+    docs = documents(spark, [f"{before}{text}; end" for _, text in cases])
+    assert tuples(find_personal_data(docs), "doc_id", "spans") == [
+        (number, [(kind, len(before), len(before + text), True)]) for number, (kind, text) in enumerate(cases)
+    ]
+    assert tuples(redact_personal_data(docs), "doc_id", "text") == [
+        (number, f"{before}<{kind.upper()}>; end") for number, (kind, _) in enumerate(cases)
+    ]
+
+
 @pytest.mark.parametrize(
     "text",
     ["Look at example.com.", "Meet at the dot on it.", "One, two, three plus four.", "Version 1.2.3", "привет, мир"],
