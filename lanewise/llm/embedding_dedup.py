@@ -5,6 +5,10 @@ bits, and compares each with a bounded window of the vectors after it. The verif
 passes are united into components. A window sees only part of a large component, so the links
 within each are then counted exactly, in tiles.
 
+Vectors that agree on the leading bits form a bucket, and there are enough passes for a pair at the
+threshold to share one. A bucket that no window spans is compared in tiles as well, so the recall
+holds however densely the vectors lie. Their measured crowding decides how many bits lead.
+
 The passes move sketches of one byte a component. Each knows how far it lies from its vector, so
 the triangle inequality settles nearly every pair. Whole vectors are fetched only for the rest.
 """
@@ -33,8 +37,13 @@ from lanewise.operators.sequence import with_position
 CODE_BITS = 63
 
 _WINDOWS_PER_SEGMENT = 8
+_TRIAL_PASSES = 4
+_TRIAL_VECTORS_PER_WINDOW = 16
+# A tile moves whole vectors, of four bytes a component.
+_SKETCHES_PER_VECTOR = 4
 # Far more than rounding can add to a distance between unit vectors.
 _ROUNDING = 1e-6
+_CODES = "id long, pass int, length int, code long"
 _SCREENED = "id long, segment long, position long, root long, in_doubt boolean"
 
 
@@ -56,9 +65,8 @@ class Projection:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1 and self.window > 0):
             raise ValueError("Threshold and recall lie between 0 and 1, and a window is not empty.")
 
-    def passes(self, n_vectors: int) -> int:
-        """Two vectors share a window if they agree on the leading bits that narrow the corpus to one."""
-        bits = math.log2(max(n_vectors / self.window, 2))
+    def passes(self, bits: int) -> int:
+        """How many it takes for a pair at the threshold to agree on ``bits`` leading bits in one of them."""
         found = (1 - math.acos(self.threshold) / math.pi) ** bits
         return math.ceil(math.log1p(-self.recall) / math.log1p(-found))
 
@@ -74,9 +82,7 @@ def near_duplicate_vectors(embeddings: DataFrame, projection: Projection = Proje
     rows = one_per_id(embeddings.selectExpr("CAST(vec_id AS long) AS id", "embedding"), "id", "embedding")
     vectors = rows.where(f"{IS_FINITE} AND exists(embedding, x -> x <> 0)")
     sketches = save(vectors.mapInArrow(_sketches, "id long, embedding array<tinyint>, error double"))
-    waves = batched(range(projection.passes(sketches.count())), projection.passes_at_once)
-    edges = reduce(DataFrame.union, (save(_window_links(vectors, sketches, projection, passes)) for passes in waves))
-    roots = connected_components(edges).toDF("id", "group")
+    roots = _components(vectors, sketches, projection).toDF("id", "group")
     linked = save(roots.union(roots.select("group", "group").distinct()).join(vectors, "id"))
     counts = _link_counts(linked.withColumn("copies", F.lit(1).cast("long")), projection)
     return (
@@ -92,10 +98,97 @@ def near_duplicate_vectors(embeddings: DataFrame, projection: Projection = Proje
     )
 
 
-def _window_links(vectors: DataFrame, sketches: DataFrame, projection: Projection, passes: Sequence[int]) -> DataFrame:
+def _components(vectors: DataFrame, sketches: DataFrame, projection: Projection) -> DataFrame:
+    """Unite what the windows find, then add what they missed in crowded buckets."""
+    bits = _bucket_bits(sketches, projection)
+    passes = range(_TRIAL_PASSES, _TRIAL_PASSES + projection.passes(bits))
+    waves = [
+        save(vectors.mapInArrow(partial(_codes, projection, wave), _CODES))
+        for wave in batched(passes, projection.passes_at_once)
+    ]
+    edges = reduce(DataFrame.union, (save(_window_links(vectors, sketches, projection, codes)) for codes in waves))
+    roots = connected_components(edges)
+    crowds = (save(_crowded_buckets(codes, roots, projection, bits)) for codes in waves)
+    tiled = (save(_tile_links(vectors, crowd, projection)) for crowd in crowds if not crowd.isEmpty())
+    missed = [links for links in tiled if not links.isEmpty()]
+    return connected_components(reduce(DataFrame.union, [*missed, roots])) if missed else roots
+
+
+def _bucket_bits(sketches: DataFrame, projection: Projection) -> int:
+    """The number of leading bits that moves the least data: more need more passes, but fewer tiles.
+
+    Bucket sizes are estimated from trial passes over a sample, in which copies count once, as
+    tiles skip them. The estimate only divides the work: the recall holds for any number of bits.
+    """
+    n_vectors = sketches.count()
+    fewest = math.ceil(math.log2(max(n_vectors / projection.window, 2)))
+    step = max(projection.window // _TRIAL_VECTORS_PER_WINDOW, 1)
+    tile_rows = dict(
+        sketches.where(f"pmod(xxhash64(id), {step}) = 0")
+        .mapInArrow(partial(_codes, projection, range(_TRIAL_PASSES)), _CODES)
+        .select("pass", "length", "code")
+        .distinct()
+        .selectExpr("*", f"explode(sequence({fewest}, {CODE_BITS})) AS bits")
+        .groupBy("bits", F.expr(_bucket("bits")))
+        .agg(*named(size=f"double(count(*)) * {step}"))
+        .where(f"size > {projection.window}")
+        .groupBy("bits")
+        .agg(*named(n=f"sum(size * ceil(size / {projection.block_vectors})) / {_TRIAL_PASSES}"))
+        .collect()
+    )
+    return min(
+        range(fewest, CODE_BITS + 1),
+        key=lambda bits: projection.passes(bits) * (n_vectors + _SKETCHES_PER_VECTOR * tile_rows.get(bits, 0)),
+    )
+
+
+def _bucket(bits: int | str) -> str:
+    return f"struct(pass, length, shiftright(code, {CODE_BITS} - {bits}) AS prefix)"
+
+
+def _crowded_buckets(codes: DataFrame, roots: DataFrame, projection: Projection, bits: int) -> DataFrame:
+    """The members of every bucket, as ``group``, that exceeds a window and holds several components.
+
+    A vector has a new ``id`` in each. A bucket's largest ``component`` is its core: comparing that
+    with itself could unite nothing.
+    """
+    placed = codes.selectExpr("id AS vec_id", f"{_bucket(bits)} AS group")
+    crowded = placed.groupBy("group").count().where(f"count > {projection.window}").select("group")
+    members = (
+        lookup_join(placed, save(crowded), "group", spread_by="vec_id")
+        .join(roots.toDF("vec_id", "root"), "vec_id", "left")
+        .selectExpr("vec_id", "group", "coalesce(root, vec_id) AS component")
+    )
+    cores = (
+        members.groupBy("group", "component")
+        .count()
+        .groupBy("group")
+        .agg(*named(core="max(struct(count, component)).component", n_components="count(*)"))
+        .where("n_components > 1")
+    )
+    return lookup_join(members, save(cores), "group", spread_by="vec_id").selectExpr(
+        "monotonically_increasing_id() AS id", "vec_id", "group", "component", "component = core AS in_core"
+    )
+
+
+def _tile_links(vectors: DataFrame, crowd: DataFrame, projection: Projection) -> DataFrame:
+    """Edges between the components that link within a crowded bucket."""
+    members = crowd.withColumns({"copies": F.lit(1).cast("long"), "load": F.lit(1 / projection.block_vectors)})
+    contents = members.join(vectors.withColumnRenamed("id", "vec_id"), "vec_id").select("id", "copies", "embedding")
+    blocks = Blocks(members)
+    return (
+        blocks.link(blocks.own_group(), contents, partial(_compare, projection))
+        .join(crowd.selectExpr("id", "component AS a"), "id")
+        .join(crowd.selectExpr("id AS root", "component AS b"), "root")
+        .where("a <> b")
+        .select("a", "b")
+        .distinct()
+    )
+
+
+def _window_links(vectors: DataFrame, sketches: DataFrame, projection: Projection, codes: DataFrame) -> DataFrame:
     """Edges that span the verified pairs of some passes."""
-    codes = vectors.mapInArrow(partial(_codes, projection, passes), "id long, pass int, length int, code long")
-    ordered = with_position(save(codes), ["pass", "length", "code", "id"]).select("id", "position")
+    ordered = with_position(codes, ["pass", "length", "code", "id"]).select("id", "position")
     # A segment also gets the first window of the next, so that no window is cut short.
     size = _WINDOWS_PER_SEGMENT * projection.window
     segments = f"array_distinct(array(position DIV {size}, (position - {projection.window}) DIV {size}))"
@@ -174,12 +267,13 @@ def _close_pairs(units: np.ndarray, window: int, threshold: float) -> list[np.nd
     return [np.concatenate(column) for column in zip(*found)]
 
 
-def _link_counts(linked: DataFrame, projection: Projection) -> DataFrame:
-    def compare(left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
-        return _units(left) @ _units(right).T >= projection.threshold
+def _compare(projection: Projection, left: pa.RecordBatch, right: pa.RecordBatch) -> np.ndarray:
+    return _units(left) @ _units(right).T >= projection.threshold
+
 
+def _link_counts(linked: DataFrame, projection: Projection) -> DataFrame:
     blocks = Blocks(_with_cores(linked, projection).withColumn("load", F.lit(1 / projection.block_vectors)))
-    links = blocks.link(blocks.own_group(), linked.drop("group"), compare)
+    links = blocks.link(blocks.own_group(), linked.drop("group"), partial(_compare, projection))
     return links.groupBy("id").agg(*named(n_links="sum(n_links)"))
 
 

@@ -53,6 +53,28 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     assert len(pairs) > 0.99 * 1_500
 
 
+def test_pairs_inside_a_dense_topic_are_found(spark):
+    random = np.random.default_rng(12)
+    base = units(random.normal(size=(1_000, 64)))
+    topic = turned(random, np.repeat(base[:1], 1_500, axis=0), np.full(1_500, math.sqrt(0.85)))
+    vectors = np.vstack((base[1:], topic, turned(random, topic, np.full(1_500, 0.951))))
+    n_links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    result = near_duplicate_vectors(table(spark, vectors.tolist()), Projection(window=8))
+    found = np.array([count for _, count in tuples(result, "vec_id", "n_links")])
+    assert (found <= n_links).all()
+    assert found.sum() >= 0.995 * n_links.sum()
+
+
+def test_a_vector_linked_to_one_member_of_a_tight_crowd_joins_it(spark):
+    random = np.random.default_rng(13)
+    centre = units(random.normal(size=(1, 64)))
+    crowd = turned(random, np.repeat(centre, 2_000, axis=0), np.full(2_000, 0.995))
+    outwards = units(0.995 * crowd[:100] - centre)
+    vectors = np.vstack((crowd, 0.951 * crowd[:100] + math.sqrt(1 - 0.951**2) * outwards))
+    found = near_duplicate_vectors(table(spark, vectors.tolist()), Projection(window=16))
+    assert found.where("vec_id >= 2000 AND component_id = 0 AND n_links = 1").count() >= 99
+
+
 def test_pairs_that_rounding_to_bytes_would_tip_follow_their_true_cosine(spark):
     def faint(axis: int, level: float) -> list[float]:
         return [1.0 if n == axis else level / 127 for n in range(2_000)]
