@@ -39,8 +39,8 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's group of near copies, which overlap in 80% of their five-word shingles."""
-    return jaccard_components(read_table(spark, folder, "documents"))
+    """Every document's group and number of near copies, which overlap in 80% of their five-word shingles."""
+    return jaccard_components(read_table(spark, folder, "documents"), count_links=True)
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ WITH RECURSIVE words AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, n AS n_shingles, min(other) AS component_id
+SELECT doc_id, n AS n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n
 """

@@ -10,6 +10,7 @@ from lanewise.llm import queries, statements
 from lanewise.llm.rows import read_table
 from tests.builders import tuples
 from tests.comparison import assert_same_rows
+from tests.llm.corpora import documents
 
 
 @pytest.mark.parametrize(
@@ -28,6 +29,15 @@ def test_job_equals_sql(spark, sample_dir, job, sql):
     assert_same_rows(job(spark, sample_dir), connection.sql(sql).to_arrow_table())
 
 
+def test_near_copies_come_with_their_number_of_links(spark, tmp_path):
+    # A chain: each text links only to the one after it.
+    chain = [" ".join(f"w{n}" for n in range(start, start + 100)) for start in (0, 8, 16)]
+    documents(spark, [*chain, "unrelated"]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(queries.jaccard_join(spark, str(tmp_path)), "doc_id", "component_id", "n_links") == [
+        (0, 0, 1), (1, 0, 2), (2, 0, 1), (3, 3, 0),
+    ]
+
+
 def test_every_source_gives_its_target(spark, sample_dir):
     mix = queries.source_mixing(spark, sample_dir)
     sources = tuples(mix.groupBy("source", "source_size", "target").sum("taken"))
