@@ -13,6 +13,8 @@ _FLAG = r"[+-]?\d++"
 _DATE = r"(?!0000)\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
 _OFFSET = r"Z|[+-](?:0\d|1[0-5]):[0-5]\d"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_SPACE = r"[ \t\r\n]*+"
 
 # The usual spellings, which are readable without any check of range or calendar.
 _PLAIN_NUMBER = r"-?+\d{1,11}+(?:\.\d++)?+"
@@ -117,16 +119,27 @@ def utc_offset(text: str) -> str:
 
 def _braced(depth: int) -> str:
     nested = f"|{_braced(depth - 1)}" if depth > 1 else ""
-    return rf'\{{(?:[^"{{}}]++|"(?:[^"\\]++|\\.)*+"{nested})*+\}}'
+    return rf'\{{(?:[^"{{}}]++|{_JSON_STRING}{nested})*+\}}'
+
+
+def _closes_last(text: str) -> str:
+    """Whether the text opens with a brace that closes at its very end, however deep those between nest."""
+    braced = _matches(text, rf'{_JSON_SPACE}\{{(?:(?:[^"}}]++|{_JSON_STRING})*+\}})++{_JSON_SPACE}')
+    braces = f"""split(substr(regexp_replace({text}, r'[^"{{}}]++|{_JSON_STRING}', ''), 2), '')"""
+    # The depth turns null for good if any brace follows the closing one.
+    step = "(depth, brace) -> IF(depth > 0, depth + IF(brace = '{', 1, -1), NULL)"
+    return f"({braced} AND aggregate({braces}, 1, {step}) <=> 0)"
 
 
 def json_object(text: str, schema: str) -> str:
     """JSON text as the struct or map that the ``schema`` literal describes.
 
     Text that is not exactly one JSON object yields no values. Spark stops reading at the end of
-    the first object, so a text with a closing brace before its end has its braces matched first.
+    the first object, so a text with a closing brace before its end has its braces matched first:
+    by one pattern if they nest only a little, and otherwise by counting them.
     """
     one_brace = f"octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1"
-    closed = f"{one_brace} OR {_matches(text, rf'[ \t\r\n]*+{_braced(depth=8)}[ \t\r\n]*+')}"
-    options = f"map('allowSingleQuotes', 'false', 'maxStringLen', '{2**31 - 1}')"
+    shallow = _matches(text, f"{_JSON_SPACE}{_braced(depth=8)}{_JSON_SPACE}")
+    closed = f"{one_brace} OR {shallow} OR {_closes_last(text)}"
+    options = f"map('allowSingleQuotes', 'false', 'maxStringLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}')"
     return f"from_json(IF({closed}, {text}, NULL), {schema}, {options})"

@@ -1,15 +1,17 @@
 """Reading, staging and grading records."""
 
+import json
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from lanewise.functions.expressions import literal
+from lanewise.functions.parsing import json_object
 from lanewise.models import silver
 from lanewise.models.fields import FIELD_MAP
 from lanewise.models.staging import publish_staged
-from tests.builders import batch, measurements, reading, sources, tuples
+from tests.builders import batch, frame, measurements, reading, sources, tuples
 
 # The corrupt spellings in this module are made up for the test.
 SPELLINGS = {
@@ -65,6 +67,30 @@ def test_text_is_either_typed_or_set_aside(spark, field):
     ]
 
 
+@pytest.mark.parametrize(
+    ("schema", "deepest"),
+    [
+        ("'site string'", 5_000),
+        ("'map<string, string>'", 1_000),
+        pytest.param(
+            "'map<string, string>'",
+            5_000,
+            marks=pytest.mark.xfail(strict=True, reason="Spark cannot return so deep a value as text."),
+        ),
+    ],
+)
+def test_a_payload_is_one_object_however_deep_it_nests(spark, schema, deepest):
+    def payload(depth: int) -> str:
+        return '{"extra": ' * depth + json.dumps('}"{{\\') + "}" * (depth - 1) + ', "site": "A"}'
+
+    whole = [f" {payload(depth)}\n" for depth in (2, 8, 9, 500, deepest)]
+    # Corrupted on purpose, and made up for the test.
+    broken = [payload(9)[:-1], f"[{payload(9)}]", *(payload(9) + rest for rest in ("}", "{}", " x", '"}', "}{}{}"))]
+    rows = frame(spark, list(enumerate([*whole, *broken, "", None])), "n int, payload string")
+    found = tuples(rows, "n", f"{json_object('payload', schema)}['site']")
+    assert [site for _, site in found] == ["A"] * len(whole) + [None] * (len(broken) + 2)
+
+
 def test_status_and_usability_are_independent(spark):
     cases = [
         ({}, ("usable", True, True)),
