@@ -6,7 +6,7 @@ from lanewise.llm.embedding_dedup import near_duplicate_vectors
 from lanewise.llm.extraction import extract_main_text
 from lanewise.llm.jaccard import jaccard_components
 from lanewise.llm.mixing import Mix, Recipe, cyclic_weights
-from lanewise.llm.packing import cut_pieces, place_pieces
+from lanewise.llm.packing import pack_documents
 from lanewise.llm.personal_data import KINDS, find_personal_data
 from lanewise.llm.rows import read_table
 from lanewise.llm.search import top_k
@@ -33,9 +33,9 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    documents = read_table(spark, folder, "documents")
-    pieces = cut_pieces(documents).selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    return place_pieces(pieces, documents.count())
+    return pack_documents(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:

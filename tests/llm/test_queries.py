@@ -5,8 +5,9 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from lanewise.llm import queries, statements
+from lanewise.llm import packing, queries, statements
 from lanewise.llm.rows import read_table
 from tests.builders import tuples
 from tests.comparison import assert_same_rows
@@ -51,6 +52,12 @@ def test_sequences_have_little_padding(spark, sample_dir):
     assert pieces.selectExpr("sum(length) / 2048 / count(DISTINCT sequence_id)").first()[0] > 0.995
 
 
+def test_checksums_are_taken_of_the_ids_that_were_placed(spark, sample_dir, monkeypatch):
+    place = packing.place_pieces
+    monkeypatch.setattr(packing, "place_pieces", lambda *given: place(*given).withColumn("ids", F.lit(b"")))
+    assert tuples(queries.sequence_packing(spark, sample_dir).select("ids_crc32").distinct()) == [(0,)]
+
+
 def test_each_page_gives_its_article(spark, sample_dir):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])
