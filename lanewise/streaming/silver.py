@@ -1,18 +1,16 @@
 """Typing and grading records as soon as their batch is known to be loaded."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.models.fields import FIELD_MAP
-from lanewise.models.silver import loaded_batches
-from lanewise.models.staging import sort_records
+from lanewise.models.silver import loaded_batches, measurements
+from lanewise.models.staging import left_out_records
 from lanewise.operators.joins import BatchSet, join_batches
 from lanewise.operators.lineage import checkpoint
 from lanewise.operators.ranking import latest
-from lanewise.session import side_by_side
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.increments import start
 
@@ -73,12 +71,9 @@ def release_records(
     ledger = checkpoint(earlier.join(arrived, "batch_id", "left_semi").unionByName(new))
     ready = BatchSet(ledger)
     due = ready.only(records).unionByName(BatchSet(new).only(waiting.read()))
-    measurements, unreadable = sort_records(due, ledger, field_map)
-    side_by_side(
-        warehouse.spark,
-        partial(warehouse.measurements.append, measurements, increment),
-        partial(warehouse.quarantine.append, unreadable, increment),
-    )
+    warehouse.measurements.append(measurements(due, ledger, field_map), increment)
+    added = warehouse.measurements.read([increment])
+    warehouse.quarantine.append(left_out_records(due, ledger, added, field_map), increment)
     waiting.append(ready.others(records), increment)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrameWriter
 from lanewise.jobs import ready_made
 from lanewise.models import gold, silver
 from lanewise.plans import backup
-from tests.builders import HOUR, MONDAY, batch, reading, sources
+from lanewise.plans.incremental import refresh_silver
+from tests.builders import HOUR, MONDAY, batch, reading, sources, tuples
 from tests.comparison import assert_same_rows
 
 
@@ -56,3 +57,14 @@ def test_copies_are_compressed_and_restored_without_a_shuffle(spark, warehouse,
     assert not shuffled_columns(written)
     assert {file.suffixes[-2] for file in Path(tmp_path).rglob("*.parquet")} == {".zstd"}
     assert_same_rows(restored.facts.read(), facts)
+
+
+def test_silver_copies_no_records_and_misses_no_unreadable_one(warehouse, deliveries, measured, monkeypatch):
+    records, ledger = deliveries
+    copied, checkpoint = [], type(records).checkpoint
+    monkeypatch.setattr(type(records), "checkpoint", lambda rows: copied.extend(rows.columns) or checkpoint(rows))
+    unnumbered = records.selectExpr("batch_id", "bigint(NULL)", "payload", "ingested_at")
+    refresh_silver(warehouse, records.union(records).union(unnumbered), ledger)
+    assert "source_row_number" not in copied
+    assert warehouse.measurements.read().count() == 3 * measured.count()
+    assert tuples(warehouse.quarantine.read(), "source_row_number") == [(None,), (43,), (43,)]
