@@ -2,21 +2,37 @@
 
 import inspect
 from collections.abc import Callable
+from functools import cache, wraps
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.session import size_tasks
+from lanewise.sources.dataset import Dataset
+
 Job = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = ("ingest", "models", "plans", "metrics", "quality", "analytics", "learning", "streaming")
 
 
 def ready_made() -> dict[str, Job]:
-    """The public functions of every package's ``queries`` module, by name."""
+    """The public functions of every package's ``queries`` module, by name, ``with_sized_tasks``."""
     modules = (import_module(f"lanewise.{package}.queries") for package in PACKAGES)
     return {
-        name: job
+        name: with_sized_tasks(job)
         for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+@cache
+def with_sized_tasks(job: Job) -> Job:
+    """The same job, which first fits its session's tasks to the dataset with ``size_tasks``."""
+
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str, *options, **named_options) -> DataFrame:
+        size_tasks(spark, Dataset(spark, data_dir).n_bytes("raw_records"))
+        return job(spark, data_dir, *options, **named_options)
+
+    return run

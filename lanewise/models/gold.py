@@ -22,6 +22,10 @@ from lanewise.operators.ranking import latest
 IS_TOTAL = f"(vehicle_category <=> '{TOTAL_CATEGORY}')"
 
 _FULL = "is_full_hour"
+_KEY_TEXTS = ", ".join(f"CAST({column} AS string)" for column in MEASUREMENT_KEY)
+
+# These digests don't compress, so they are best derived after a shuffle.
+FACT_IDS = {"natural_key": f"md5(to_json(array({_KEY_TEXTS})))", "record_id": RECORD_ID}
 
 
 def outside_files(measurements: DataFrame, names: Sequence[str] = TEST_FILES) -> DataFrame:
@@ -43,10 +47,8 @@ def as_facts(measurements: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     What follows from key and version is derived here, after the ranking. It then stays out of
     the shuffle, and filters on the key can move ahead of the ranking.
     """
-    key = ", ".join(f"CAST({column} AS string)" for column in MEASUREMENT_KEY)
     return measurements.selectExpr(
-        f"md5(to_json(array({key}))) AS natural_key",
-        f"{RECORD_ID} AS record_id",
+        *(f"{sql} AS {name}" for name, sql in FACT_IDS.items()),
         "batch_id", "source_row_number", "object_key", "file_name", "batch_time",
         "site_id", "site_index", "period_start", "period_end",
         "CAST(period_start AS date) AS measure_date",
@@ -61,6 +63,11 @@ def as_facts(measurements: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_ids(facts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """These columns of facts, with the ``FACT_IDS`` among them derived anew from key and version."""
+    return facts.selectExpr(*(f"{FACT_IDS.get(name, f'`{name}`')} AS `{name}`" for name in columns))
+
+
 def total_hours(facts: DataFrame) -> DataFrame:
     """The full hours of total traffic at known sites: at most one per series and start."""
     return facts.where("is_total AND is_full_hour AND site_id IS NOT NULL")

@@ -29,6 +29,11 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), F.expr(same), how).drop(*aliases.values())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size. For a plain scan that is the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether rows are within ``spark.lanewise.broadcastBytes``.
 
@@ -36,8 +41,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     that look too large are measured.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate * _EXPANSION <= limit:
+    if estimated_bytes(rows) * _EXPANSION <= limit:
         return True
     measured = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
     return (measured or 0) <= limit

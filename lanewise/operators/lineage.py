@@ -1,13 +1,14 @@
 """Computing rows once, into the shared folder, where they outlive any executor."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lanewise.functions.expressions import named
 from lanewise.session import job_folder, shared_folder
-from lanewise.sources.folder import Folder
+from lanewise.sources.folder import Folder, compressed
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -33,6 +34,17 @@ def save(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def saved_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``save``, for large rows: their new folder is removed when the block ends."""
+    folder = Folder(rows.sparkSession, job_folder(rows.sparkSession, "step"))
+    try:
+        compressed(rows).parquet(folder.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove(folder.path)
+
+
 def save_columns(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """``save`` only some columns. Plans may still name the others, but fail if they really read one."""
     others = {

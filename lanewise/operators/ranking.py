@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lanewise.functions.expressions import key_hash
+from lanewise.operators.joins import KeySieve
 
 
 def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
@@ -36,3 +37,9 @@ def latest(
         .where("_rank = 1")
         .drop("_hash", "_rank")
     )
+
+
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> KeySieve:
+    """A sieve for the keys that have several rows, and so need ranking. Only hashes are shuffled."""
+    sizes = rows.selectExpr(f"{key_hash(key)} AS _hash").groupBy("_hash").count()
+    return KeySieve(sizes.where("count > 1").select("_hash"), key)

@@ -5,6 +5,8 @@ stops anywhere is simply started again.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,27 +15,37 @@ from pyspark.sql import functions as F
 from lanewise.models import gold, silver
 from lanewise.models.fields import FIELD_MAP, MEASUREMENT_KEY, TEST_FILES, VERSION_ORDER
 from lanewise.models.staging import left_out_records
-from lanewise.operators.joins import BatchSet, broadcast_if_small
-from lanewise.operators.lineage import checkpoint
-from lanewise.operators.ranking import latest
+from lanewise.operators.joins import BatchSet
+from lanewise.operators.lineage import checkpoint, saved_meanwhile
+from lanewise.operators.ranking import latest, repeated_keys
 from lanewise.session import side_by_side
 from lanewise.sources.table import Table, Version, date_of, on_dates
 from lanewise.sources.warehouse import Warehouse
 
-# Gives all the measurements of a set of batches.
-MeasurementSource = Callable[[BatchSet], DataFrame]
+
+@dataclass(frozen=True)
+class MeasurementSource:
+    """Gives all the measurements of a set of batches. Those that are stored are cheap to read again."""
+
+    pick: Callable[[BatchSet], DataFrame]
+    is_stored: bool = False
+
+    def __call__(self, batches: BatchSet) -> DataFrame:
+        return self.pick(batches)
 
 
 def from_raw(
     records: DataFrame, ledger: DataFrame, field_map: Mapping[str, str] = FIELD_MAP
 ) -> MeasurementSource:
     """Measurements straight from raw records. Only the batches asked for are parsed."""
-    return lambda batches: silver.measurements(batches.only(records), batches.only(ledger), field_map)
+    return MeasurementSource(
+        lambda batches: silver.measurements(batches.only(records), batches.only(ledger), field_map)
+    )
 
 
 def from_silver(measurements: DataFrame) -> MeasurementSource:
     """Measurements from a stored silver table."""
-    return lambda batches: batches.only(measurements)
+    return MeasurementSource(lambda batches: batches.only(measurements), is_stored=True)
 
 
 def without_batches(listed: Table, rows: DataFrame) -> DataFrame:
@@ -129,11 +141,11 @@ def refresh_facts(
     run = Run(warehouse.gold_batches, batches, run_number, full_refresh)
     if not run.is_needed:
         return
-    delta = fact_rows(warehouse, source(run.pending), run.number, excluded_files)
+    delta = fact_versions(warehouse, source(run.pending), run.number, excluded_files)
     if run.from_scratch:
-        warehouse.facts.replace(delta)
+        replace_facts(warehouse.facts, delta, source.is_stored)
     else:
-        merge_facts(warehouse.facts, delta)
+        merge_facts(warehouse.facts, delta, source.is_stored)
     run.finish()
 
 
@@ -147,28 +159,70 @@ def fact_rows(
 
     The stamp is the given run, or else the last one that finished.
     """
+    number = run_number or warehouse.gold_batches.version().notes.get("run", 0)
+    return gold.hourly_facts(_admitted(warehouse, measurements), excluded_files).withColumn("last_run", F.lit(number))
+
+
+def fact_versions(
+    warehouse: Warehouse, measurements: DataFrame, run_number: int, excluded_files: Sequence[str] = TEST_FILES
+) -> DataFrame:
+    """``fact_rows`` before their ranking, which ``replace_facts`` and ``merge_facts`` do themselves."""
+    admitted = gold.outside_files(_admitted(warehouse, measurements), excluded_files)
+    return gold.as_facts(admitted).withColumn("last_run", F.lit(run_number))
+
+
+def _admitted(warehouse: Warehouse, measurements: DataFrame) -> DataFrame:
     for listed in (warehouse.withdrawn_batches, warehouse.set_aside_batches):
         measurements = without_batches(listed, measurements)
-    number = run_number or warehouse.gold_batches.version().notes.get("run", 0)
-    return gold.hourly_facts(measurements, excluded_files).withColumn("last_run", F.lit(number))
+    return measurements
+
+
+def replace_facts(facts: Table, versions: DataFrame, is_stored: bool = False) -> Table:
+    """Replace the table whole by the newest of the ``versions`` of every fact, and return it.
+
+    Keys with one version pass the ranking by, and cross only the shuffle that groups them by date.
+    ``is_stored`` says that the versions are cheap to read again.
+    """
+    with _rereadable(versions, is_stored) as new:
+        contested = repeated_keys(new, MEASUREMENT_KEY)
+        winners = latest(contested.candidates(new), MEASUREMENT_KEY, VERSION_ORDER)
+        newest = facts.grouped(winners.unionByName(contested.others(new)), whole=True)
+        return facts.replace(gold.with_ids(newest, versions.columns), is_grouped=True)
 
 
-def merge_facts(facts: Table, delta: DataFrame) -> None:
-    """Rank new facts against the stored ones with their keys, and rewrite only the parts that hold those.
+def merge_facts(facts: Table, delta: DataFrame, is_stored: bool = False) -> None:
+    """Rank new versions against the stored facts with their keys, and rewrite only the parts that hold those.
 
     The newest version wins whenever it arrived, so the order of merges makes no difference
     and repeating one changes nothing. A key's part never changes, and its other rows pass through.
     """
     if not facts.exists():
-        facts.replace(delta)
+        replace_facts(facts, delta, is_stored)
         return
-    delta, parts = facts.locate(delta)
-    if parts:
-        facts.sync_columns(delta.schema)
-        stored, keys = facts.read(parts), broadcast_if_small(delta.select("natural_key"))
-        contested, untouched = (stored.join(keys, "natural_key", how) for how in ("left_semi", "left_anti"))
-        winners = latest(delta.unionByName(contested), MEASUREMENT_KEY, VERSION_ORDER, highest=["last_run"])
-        facts.replace_parts(parts, winners.unionByName(untouched))
+    with _rereadable(delta, is_stored) as new:
+        if parts := facts.parts_for(new):
+            facts.sync_columns(delta.schema)
+            stored = facts.read(parts)
+            old = stored.drop(*gold.FACT_IDS)
+            contested = repeated_keys(new.unionByName(old), MEASUREMENT_KEY)
+            challengers = latest(contested.candidates(new), MEASUREMENT_KEY, VERSION_ORDER)
+            rivals = challengers.unionByName(contested.candidates(old))
+            winners = latest(rivals, MEASUREMENT_KEY, VERSION_ORDER, highest=["last_run"])
+            added = gold.with_ids(winners.unionByName(contested.others(new)), delta.columns)
+            rewrite_facts(facts, parts, added, contested.others(stored))
+
+
+def rewrite_facts(facts: Table, parts: Collection[str], added: DataFrame, kept: DataFrame) -> None:
+    """Swap some parts for ``added`` facts and those ``kept`` of their own, which already lie by part."""
+    if facts.worth_regrouping(parts):
+        facts.replace_parts(parts, added.unionByName(kept))
+    else:
+        grouped = gold.with_ids(facts.grouped(added), added.columns)
+        facts.replace_parts(parts, grouped.unionByName(kept), is_grouped=True)
+
+
+def _rereadable(versions: DataFrame, is_stored: bool) -> AbstractContextManager[DataFrame]:
+    return (nullcontext if is_stored else saved_meanwhile)(versions.drop(*gold.FACT_IDS))
 
 
 def _daily_total(facts: DataFrame) -> DataFrame:

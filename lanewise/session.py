@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BYTES_PER_TASK = 64 * 1024 * 1024
+# Compressed records grow some twentyfold in memory, so a task takes few of them.
+SPLIT_BYTES = 16 * 1024 * 1024
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,6 +61,29 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_tasks(spark: SparkSession, n_bytes: int) -> SparkSession:
+    """Let the number of tasks, rather than their size, grow with ``n_bytes`` of stored records.
+
+    Spark's own sizes give one task millions of records, whose sorts then spill. Nothing changes
+    while a split per core holds the input, and sizes that the session has set are left alone.
+    """
+    n_splits = n_bytes // SPLIT_BYTES
+    if n_splits <= spark.sparkContext.defaultParallelism:
+        return spark
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": SPLIT_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * SPLIT_BYTES,
+    }
+    for name, size in sizes.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, size)
+    # Shuffles start finely divided; Spark joins their partitions again up to the advisory size.
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    current = spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(initial, max(int(current), 4 * n_splits))
+    return spark
+
+
 def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
     """How many tasks to spread work over that Spark cannot size itself, such as ``n_bytes`` in files."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.sources import schemas
+from lanewise.sources.folder import Folder
 
 
 class Dataset:
@@ -18,6 +19,11 @@ class Dataset:
         """Where a table lies; it may be one Parquet file or a folder of them."""
         return f"{self.folder}/{table}.parquet"
 
+    def n_bytes(self, table: str) -> int:
+        """The size of a table's files; zero if the dataset lacks it."""
+        folder, name = Folder(self.spark, self.folder), f"{table}.parquet"
+        return folder.usage(name)[0] if folder.has(name) else 0
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanewise.operators.joins import estimated_bytes
 from lanewise.operators.lineage import checkpoint, checkpoint_with_totals
 from lanewise.operators.upsert import ColumnChanges, column_changes, conform, upsert
 from lanewise.sources.folder import Folder, compressed
@@ -33,6 +34,8 @@ log = logging.getLogger(__name__)
 
 NULL_DATE = "__HIVE_DEFAULT_PARTITION__"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+SMALL_BYTES = 16 * 1024 * 1024
+MAX_SMALL_FILES_PER_PART = 8
 BUCKETS_SETTING = "spark.lanewise.siteBuckets"
 
 _WRITE = r"/write=(\w+)"
@@ -183,11 +186,27 @@ class Table:
         """Checkpoint incoming rows, and name the parts in which their keys can lie."""
         if not self.partition_by:
             return checkpoint(rows), set(self.version().parts)
-        day, *bucket = self._folder_columns(self._base()).values()
-        part = ", ".join([f"coalesce(string({day}), '{NULL_DATE}')", *bucket])
-        rows, totals = checkpoint_with_totals(rows, parts=f"collect_set(concat_ws('/', {part}))")
+        rows, totals = checkpoint_with_totals(rows, parts=f"collect_set({self._part_name()})")
         return rows, set(totals["parts"])
 
+    def parts_for(self, rows: DataFrame) -> set[str]:
+        """``locate`` for rows that are cheap to read again, and so need no checkpoint."""
+        if not self.partition_by:
+            return set(self.version().parts)
+        return {row[0] for row in rows.selectExpr(self._part_name()).distinct().collect()}
+
+    def grouped(self, rows: DataFrame, whole: bool = False) -> DataFrame:
+        """Shuffle rows by part, as a write of some parts or of the ``whole`` table would."""
+        columns = self._folder_columns(self._rebucketed(self.version()) if whole else self._base())
+        return _with_columns(rows, columns).hint("rebalance", *columns).select(*rows.columns)
+
+    def worth_regrouping(self, parts: Collection[str]) -> bool:
+        """Whether a rewrite should shuffle these parts: they are tiny, or lie in many small files."""
+        stored = self.read(parts)
+        n_bytes = estimated_bytes(stored)
+        allowed = MAX_SMALL_FILES_PER_PART * len(self.version().named(parts)) + n_bytes / TARGET_FILE_BYTES
+        return n_bytes < SMALL_BYTES or len(stored.inputFiles()) > allowed
+
     def parts_holding(self, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
         """The parts of every write that holds a row chosen by ``pick``."""
         current = self.version()
@@ -269,6 +288,11 @@ class Table:
             columns["bucket"] = f"pmod(xxhash64({self._bucket_by}), {version.n_buckets})"
         return columns
 
+    def _part_name(self) -> str:
+        day, *bucket = self._folder_columns(self._base()).values()
+        names = ", ".join([f"coalesce(string({day}), '{NULL_DATE}')", *bucket])
+        return f"concat_ws('/', {names})"
+
     def _schema(self, version: Version) -> StructType:
         if version.schema:
             return StructType.fromJson(version.schema)
@@ -296,7 +320,7 @@ class Table:
             compressed(rows.repartition(n_files) if n_files else rows).parquet(path)
             made.add(path)
             return {name or write: path}
-        rows = rows.withColumns({column: F.expr(sql) for column, sql in columns.items() if column != sql})
+        rows = _with_columns(rows, columns)
         order = [*columns, *self._sort_by]
         # Rebalancing gives a small date one file and spreads a large one over many tasks.
         clustered = rows.repartitionByRange(n_files, *order) if n_files else rows.hint("rebalance", *columns)
@@ -327,6 +351,10 @@ def on_dates(column: str, parts: Collection[str]) -> str:
     return f"({column} IS NOT NULL AND {listed})"
 
 
+def _with_columns(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return rows.withColumns({column: F.expr(sql) for column, sql in columns.items() if column != sql})
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:010}.json"
 

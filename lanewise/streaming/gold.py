@@ -12,7 +12,7 @@ from lanewise.models import gold, silver
 from lanewise.models.fields import SERIES, VERSION_ORDER
 from lanewise.operators.lineage import checkpoint
 from lanewise.operators.ranking import latest
-from lanewise.plans.incremental import fact_rows, merge_facts, refresh_daily
+from lanewise.plans.incremental import fact_versions, merge_facts, refresh_daily
 from lanewise.sources.warehouse import Warehouse
 from lanewise.streaming.increments import start
 
@@ -32,7 +32,7 @@ def stream_facts(
 
     def merge(increment: DataFrame, number: int) -> None:
         measurements = silver.measurements(increment, ledger)
-        merge_facts(warehouse.facts, fact_rows(warehouse, measurements, number + 1))
+        merge_facts(warehouse.facts, fact_versions(warehouse, measurements, number + 1))
         refresh_daily(warehouse, daily_tables)
 
     tables = [warehouse.facts, *map(warehouse.gold_table, daily_tables)]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewise.session import job_folder
+from lanewise.sources.folder import compressed
 from lanewise.sources.table import Table
 from lanewise.sources.warehouse import Warehouse
 
@@ -32,7 +33,7 @@ def replay(rows: DataFrame, schema: str, increments: int) -> DataFrame:
     spark = rows.sparkSession
     folder = job_folder(spark, "replay")
     rows_per_file = math.ceil(rows.count() / (increments * spark.sparkContext.defaultParallelism))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    compressed(rows).option("maxRecordsPerFile", rows_per_file).parquet(folder)
     n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
     return file_stream(spark, folder, schema, max(math.ceil(n_files / increments), 1))
 

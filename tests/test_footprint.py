@@ -9,7 +9,8 @@ from pyspark.sql import DataFrameWriter
 from lanewise.jobs import ready_made
 from lanewise.models import gold, silver
 from lanewise.plans import backup
-from lanewise.plans.incremental import refresh_silver
+from lanewise.plans.incremental import fact_versions, merge_facts, refresh_silver
+from lanewise.session import size_tasks
 from tests.builders import HOUR, MONDAY, batch, reading, sources, tuples
 from tests.comparison import assert_same_rows
 
@@ -43,6 +44,20 @@ def written(spark, monkeypatch):
     return plans
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """No stored table counts as small enough to shuffle whole."""
+    monkeypatch.setattr("lanewise.sources.table.SMALL_BYTES", 0)
+
+
+@pytest.fixture(scope="module")
+def data_dir(deliveries, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("deliveries")
+    for rows, name in zip(deliveries, ("raw_records", "ingestion_batches")):
+        rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def shuffled_columns(plans: list[str]) -> set[str]:
     assert plans
     inputs = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
@@ -68,3 +83,39 @@ def test_silver_copies_no_records_and_misses_no_unreadable_one(warehouse, delive
     assert "source_row_number" not in copied
     assert warehouse.measurements.read().count() == 3 * measured.count()
     assert tuples(warehouse.quarantine.read(), "source_row_number") == [(None,), (43,), (43,)]
+
+
+def test_a_stream_shuffles_neither_stored_facts_nor_digests(spark, data_dir, measured, written, large_tables):
+    facts = ready_made()["stream_hourly_upsert"](spark, data_dir)
+    assert shuffled_columns(written).isdisjoint({"natural_key", "record_id"})
+    assert_same_rows(facts, gold.hourly_facts(measured).select(*facts.columns))
+
+
+def test_merges_stay_exact_with_a_crowded_sieve_and_leave_no_working_files(
+    warehouse, measured, large_tables, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("lanewise.operators.joins.SIEVE_WORDS", 1)
+    monkeypatch.setattr("lanewise.session.shared_folder", lambda spark: str(tmp_path))
+    for batch_id in ("fix", "all"):
+        merge_facts(warehouse.facts, fact_versions(warehouse, measured.where(measured.batch_id == batch_id), 1))
+    assert_same_rows(warehouse.facts.read().drop("last_run"), gold.hourly_facts(measured))
+    assert list((tmp_path / "lanewise").iterdir()) == []
+
+
+def test_a_date_in_many_small_files_is_regrouped_by_its_next_merge(warehouse, measured, large_tables, setting):
+    versions = fact_versions(warehouse, measured.where("measure_date = '2025-01-06'"), 1)
+    setting("spark.sql.files.maxRecordsPerFile", 1)
+    merge_facts(warehouse.facts, versions)
+    setting("spark.sql.files.maxRecordsPerFile", 0)
+    merge_facts(warehouse.facts, versions.where("batch_id = 'fix'"))
+    assert len(warehouse.facts.read().inputFiles()) == 1
+
+
+def test_tasks_are_sized_only_for_large_inputs_and_where_the_user_has_not(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "7m")
+    before = session.conf.getAll
+    assert size_tasks(session, 2**20).conf.getAll == before
+    size_tasks(session, 2**36)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "7m"
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "16384"
