@@ -114,8 +114,8 @@ def job_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lanewise/{purpose}-{uuid.uuid4().hex}"
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Submit independent Spark actions together, wait for all, and return their results."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+def side_by_side(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
+    """Submit independent Spark actions, all or ``at_once`` at a time, and return all their results."""
+    with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -20,6 +20,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from pyspark.sql.types import StructType
 from lanewise.operators.joins import estimated_bytes
 from lanewise.operators.lineage import checkpoint, checkpoint_with_totals
 from lanewise.operators.upsert import ColumnChanges, column_changes, conform, upsert
+from lanewise.session import side_by_side
 from lanewise.sources.folder import Folder, compressed
 
 log = logging.getLogger(__name__)
@@ -230,12 +232,14 @@ class Table:
         usage = {part: self._folder.usage(folder) for part, folder in base.parts.items()}
         if self.partition_by:
             fresh = (part for part, folder in base.parts.items() if not _write_of(folder).startswith(_COMPACTED))
-            small = {part for part in fresh if usage[part][1] > math.ceil(usage[part][0] / file_bytes)}
+            needed = {part: math.ceil(usage[part][0] / file_bytes) for part in fresh}
+            small = {part: n_files for part, n_files in needed.items() if usage[part][1] > n_files}
+            merged = self._join_files(base, small) if small else {}
         else:
             small = {part for part in list(usage)[:-1] if usage[part][0] < file_bytes / 2}
-        if len(small) > (0 if self.partition_by else 1):
             n_files = math.ceil(sum(usage[part][0] for part in small) / file_bytes)
-            merged = self._write(base, self._scan(base, small), None, n_files)
+            merged = self._write(base, self._scan(base, small), None, n_files) if len(small) > 1 else {}
+        if merged:
             self._publish(base, self._schema(base), merged | base.without(small), base.notes)
 
     def superseded_folders(self, history: int = 0, pinned: Collection[str] = ()) -> list[str]:
@@ -309,22 +313,41 @@ class Table:
         rows = reader.parquet(*folders).selectExpr(*(f"`{name}`" for name in schema.names), *more)
         return rows if folders else rows.limit(0)
 
+    def _new_write(self, is_compacted: bool) -> tuple[str, str, set[str]]:
+        """The name and path of a new write, and the set in which to note the part folders made there."""
+        write = f"{_COMPACTED if is_compacted else 'w'}{uuid.uuid4().hex}"
+        path = f"{self._folder.path}/data/write={write}"
+        return write, path, _made_in_this_run[self._folder.path].setdefault(path, set())
+
+    def _join_files(self, base: Version, n_files: dict[str, int]) -> dict[str, str]:
+        """Rewrite date parts in so many files each. A job per part needs no shuffle."""
+        _, path, made = self._new_write(is_compacted=True)
+        schema = StructType([column for column in self._schema(base) if column.name != self.partition_by])
+        depth = len(self._folder_columns(base))
+        folders = {part: "/".join([path, *base.parts[part].split("/")[-depth:]]) for part in sorted(n_files)}
+        made.update(folders.values())
+
+        def rewrite(part: str) -> None:
+            rows = self.spark.read.schema(schema).parquet(base.parts[part]).coalesce(n_files[part])
+            compressed(rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows).parquet(folders[part])
+
+        rewrites = (partial(rewrite, part) for part in folders)
+        side_by_side(self.spark, *rewrites, at_once=2 * self.spark.sparkContext.defaultParallelism)
+        return folders
+
     def _write(
         self, base: Version, rows: DataFrame, name: str | None, n_files: int = 0, is_grouped: bool = False
     ) -> dict[str, str]:
-        write = f"{_COMPACTED if n_files else 'w'}{uuid.uuid4().hex}"
-        path = f"{self._folder.path}/data/write={write}"
-        made = _made_in_this_run[self._folder.path][path] = set()
+        write, path, made = self._new_write(is_compacted=n_files > 0)
         columns = self._folder_columns(base)
         if not columns:
             compressed(rows.repartition(n_files) if n_files else rows).parquet(path)
             made.add(path)
             return {name or write: path}
         rows = _with_columns(rows, columns)
-        order = [*columns, *self._sort_by]
         # Rebalancing gives a small date one file and spreads a large one over many tasks.
-        clustered = rows.repartitionByRange(n_files, *order) if n_files else rows.hint("rebalance", *columns)
-        compressed((rows if is_grouped else clustered).sortWithinPartitions(*order)).partitionBy(*columns).parquet(path)
+        clustered = rows if is_grouped else rows.hint("rebalance", *columns)
+        compressed(clustered.sortWithinPartitions(*columns, *self._sort_by)).partitionBy(*columns).parquet(path)
         made.update(self._folder.paths(f"data/write={write}{'/*=*' * len(columns)}"))
         return {re.sub(r"\w+=", "", folder.removeprefix(f"{path}/")): folder for folder in sorted(made)}
 

@@ -11,6 +11,7 @@ from lanewise.models import gold, silver
 from lanewise.plans import backup
 from lanewise.plans.incremental import fact_versions, merge_facts, refresh_silver
 from lanewise.session import size_tasks
+from lanewise.sources.table import BUCKETS_SETTING
 from tests.builders import HOUR, MONDAY, batch, reading, sources, tuples
 from tests.comparison import assert_same_rows
 
@@ -119,3 +120,16 @@ def test_tasks_are_sized_only_for_large_inputs_and_where_the_user_has_not(spark)
     size_tasks(session, 2**36)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "7m"
     assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "16384"
+
+
+def test_files_are_joined_without_a_shuffle(warehouse, measured, written, setting):
+    setting(BUCKETS_SETTING, 2)
+    setting("spark.sql.files.maxRecordsPerFile", 2)
+    table = warehouse.facts.replace(gold.hourly_facts(measured))
+    setting("spark.sql.files.maxRecordsPerFile", 0)
+    written.clear()
+    table.compact()
+    table.free_superseded()
+    assert not shuffled_columns(written)
+    assert len(table.read().inputFiles()) == len(table.version().parts) == 5
+    assert_same_rows(table.read_all_files().drop("file"), gold.hourly_facts(measured))
