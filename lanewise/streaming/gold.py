@@ -10,6 +10,7 @@ from lanewise.functions.clock import hours_between, month_start
 from lanewise.functions.expressions import named
 from lanewise.models import gold, silver
 from lanewise.models.fields import SERIES, VERSION_ORDER
+from lanewise.operators.joins import fits_broadcast
 from lanewise.operators.lineage import checkpoint
 from lanewise.operators.ranking import latest
 from lanewise.plans.incremental import fact_versions, merge_facts, refresh_daily
@@ -31,7 +32,7 @@ def stream_facts(
     """
 
     def merge(increment: DataFrame, number: int) -> None:
-        measurements = silver.measurements(increment, ledger)
+        measurements = silver.measurements(increment, ledger_for(increment, ledger))
         merge_facts(warehouse.facts, fact_versions(warehouse, measurements, number + 1))
         refresh_daily(warehouse, daily_tables)
 
@@ -39,6 +40,13 @@ def stream_facts(
     return start(warehouse, "facts", records, merge, tables, every)
 
 
+def ledger_for(increment: DataFrame, ledger: DataFrame) -> DataFrame:
+    """A large ledger cut to the increment's batches, which may fit a broadcast and so spare a shuffle."""
+    if fits_broadcast(ledger):
+        return ledger
+    return checkpoint(ledger.join(increment.select("batch_id").distinct(), "batch_id", "left_semi"))
+
+
 def stream_latest_readings(
     warehouse: Warehouse,
     records: DataFrame,

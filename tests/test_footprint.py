@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from lanewise.jobs import ready_made
 from lanewise.models import gold, silver
+from lanewise.operators.joins import BROADCAST_SETTING
 from lanewise.plans import backup
 from lanewise.plans.incremental import fact_versions, merge_facts, refresh_silver
 from lanewise.session import size_tasks
@@ -133,3 +134,14 @@ def test_files_are_joined_without_a_shuffle(warehouse, measured, written, settin
     assert not shuffled_columns(written)
     assert len(table.read().inputFiles()) == len(table.version().parts) == 5
     assert_same_rows(table.read_all_files().drop("file"), gold.hourly_facts(measured))
+
+
+def test_a_stream_broadcasts_its_share_of_a_large_ledger(spark, deliveries, measured, written, setting, tmp_path):
+    records, ledger = deliveries
+    _, idle = sources(spark, *((batch(f"idle{n}"), []) for n in range(100)))
+    records.write.parquet(f"{tmp_path}/raw_records.parquet")
+    ledger.union(idle).write.parquet(f"{tmp_path}/ingestion_batches.parquet")
+    setting(BROADCAST_SETTING, 2_000)
+    days = ready_made()["stream_daily_total"](spark, str(tmp_path))
+    assert not any("_salt" in plan for plan in written)
+    assert_same_rows(days, gold.daily_total(gold.hourly_facts(measured)))
