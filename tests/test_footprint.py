@@ -145,3 +145,9 @@ def test_a_stream_broadcasts_its_share_of_a_large_ledger(spark, deliveries, meas
     days = ready_made()["stream_daily_total"](spark, str(tmp_path))
     assert not any("_salt" in plan for plan in written)
     assert_same_rows(days, gold.daily_total(gold.hourly_facts(measured)))
+
+
+def test_incremental_runs_shuffle_neither_stored_facts_nor_digests(spark, data_dir, measured, written, large_tables):
+    facts = ready_made()["hourly_incremental"](spark, data_dir)
+    assert shuffled_columns(written).isdisjoint({"natural_key", "record_id"})
+    assert_same_rows(facts, gold.hourly_facts(measured))
