@@ -151,3 +151,10 @@ def test_incremental_runs_shuffle_neither_stored_facts_nor_digests(spark, data_d
     facts = ready_made()["hourly_incremental"](spark, data_dir)
     assert shuffled_columns(written).isdisjoint({"natural_key", "record_id"})
     assert_same_rows(facts, gold.hourly_facts(measured))
+
+
+def test_facts_that_pass_a_merge_by_keep_their_run(spark, data_dir, measured, written, large_tables):
+    days = ready_made()["daily_incremental"](spark, data_dir)
+    assert shuffled_columns(written).isdisjoint({"natural_key", "record_id"})
+    assert tuples(days.where("last_run <> 1"), "site_id", "last_run") == [("7", 2), ("A", 2), ("new", 2)]
+    assert_same_rows(days.drop("last_run"), gold.daily_total(gold.hourly_facts(measured)))
