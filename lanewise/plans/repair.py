@@ -5,10 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from lanewise.functions.expressions import key_hash
 from lanewise.models.fields import MEASUREMENT_KEY, TEST_FILES
-from lanewise.operators.joins import BatchSet, join_null_safe
+from lanewise.operators.joins import BatchSet, KeySieve, join_null_safe
 from lanewise.operators.lineage import checkpoint
-from lanewise.plans.incremental import DAILY_MODELS, fact_rows, refresh_daily
+from lanewise.plans.incremental import DAILY_MODELS, fact_rows, refresh_daily, rewrite_facts
 from lanewise.sources.table import NULL_DATE, date_of, on_dates
 from lanewise.sources.warehouse import Warehouse
 
@@ -58,12 +59,13 @@ def withdraw_batches(
             *MEASUREMENT_KEY, "measure_date", "record_id AS old_record_id"
         )
     )
-    nearby = measurements.where(on_dates("measure_date", dates))
+    lost_keys = KeySieve(lost.selectExpr(key_hash(MEASUREMENT_KEY)), MEASUREMENT_KEY)
+    nearby = lost_keys.candidates(measurements.where(on_dates("measure_date", dates)))
     remaining = fact_rows(warehouse, nearby, None, excluded_files)
     restored = checkpoint(join_null_safe(remaining, lost, MEASUREMENT_KEY, "left_semi"))
     if dates:
         facts.sync_columns(restored.schema)
-        facts.replace_parts(dates, faulty.others(facts.read(dates)).unionByName(restored))
+        rewrite_facts(facts, dates, restored, faulty.others(facts.read(dates)))
     _refresh_published_days(warehouse)
     return join_null_safe(lost, restored, MEASUREMENT_KEY, "left").selectExpr(
         *MEASUREMENT_KEY,

@@ -158,3 +158,11 @@ def test_facts_that_pass_a_merge_by_keep_their_run(spark, data_dir, measured, wr
     assert shuffled_columns(written).isdisjoint({"natural_key", "record_id"})
     assert tuples(days.where("last_run <> 1"), "site_id", "last_run") == [("7", 2), ("A", 2), ("new", 2)]
     assert_same_rows(days.drop("last_run"), gold.daily_total(gold.hourly_facts(measured)))
+
+
+def test_a_withdrawal_leaves_the_other_facts_out_of_the_shuffle(spark, data_dir, written, large_tables):
+    changes = ready_made()["batch_retraction"](spark, data_dir)
+    assert shuffled_columns(written).isdisjoint({"natural_key", "record_id"})
+    assert tuples(changes, "site_id", "outcome", "flow") == [
+        ("7", "restored", 100), ("A", "restored", 100), ("new", "removed", None)
+    ]
