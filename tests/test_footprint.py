@@ -10,7 +10,7 @@ from lanewise.jobs import ready_made
 from lanewise.models import gold, silver
 from lanewise.operators.joins import BROADCAST_SETTING
 from lanewise.plans import backup
-from lanewise.plans.incremental import fact_versions, merge_facts, refresh_silver
+from lanewise.plans.incremental import fact_versions, from_silver, merge_facts, refresh_facts, refresh_silver
 from lanewise.session import size_tasks
 from lanewise.sources.table import BUCKETS_SETTING
 from tests.builders import HOUR, MONDAY, batch, reading, sources, tuples
@@ -166,3 +166,10 @@ def test_a_withdrawal_leaves_the_other_facts_out_of_the_shuffle(spark, data_dir,
     assert tuples(changes, "site_id", "outcome", "flow") == [
         ("7", "restored", 100), ("A", "restored", 100), ("new", "removed", None)
     ]
+
+
+def test_facts_from_stored_silver_take_one_write_and_shuffle_no_digests(warehouse, deliveries, measured, written):
+    refresh_facts(warehouse, from_silver(measured), deliveries[1])
+    assert sum("period_start" in plan for plan in written) == 1
+    assert shuffled_columns(written).isdisjoint({"natural_key", "record_id"})
+    assert_same_rows(warehouse.facts.read().drop("last_run"), gold.hourly_facts(measured))
