@@ -9,6 +9,7 @@ from lanewise.functions.expressions import literal
 from lanewise.models import gold, history, silver, sites, variants
 from lanewise.models.layers import Layers
 from lanewise.models.staging import publish_staged
+from lanewise.plans.incremental import replace_facts
 from lanewise.sources.dataset import Dataset
 from lanewise.sources.warehouse import Warehouse, publish_view
 
@@ -39,7 +40,8 @@ def status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table: the latest version of every measurement, with its source row."""
-    return Warehouse.fresh(spark).facts.replace(Layers(spark, data_dir).facts()).read()
+    versions = gold.as_facts(gold.outside_files(Layers(spark, data_dir).measurements()))
+    return replace_facts(Warehouse.fresh(spark).facts, versions).read()
 
 
 def daily_total(spark: SparkSession, data_dir: str) -> DataFrame:

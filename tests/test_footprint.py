@@ -173,3 +173,10 @@ def test_facts_from_stored_silver_take_one_write_and_shuffle_no_digests(warehous
     assert sum("period_start" in plan for plan in written) == 1
     assert shuffled_columns(written).isdisjoint({"natural_key", "record_id"})
     assert_same_rows(warehouse.facts.read().drop("last_run"), gold.hourly_facts(measured))
+
+
+def test_a_rebuild_thins_versions_and_shuffles_no_digests(spark, data_dir, measured, written):
+    facts = ready_made()["hourly_facts"](spark, data_dir)
+    assert re.search(r"row_number\(\), 1, Partial", written[-1])
+    assert shuffled_columns(written).isdisjoint({"natural_key", "record_id"})
+    assert_same_rows(facts, gold.hourly_facts(measured))
