@@ -180,3 +180,13 @@ def test_a_rebuild_thins_versions_and_shuffles_no_digests(spark, data_dir, measu
     assert re.search(r"row_number\(\), 1, Partial", written[-1])
     assert shuffled_columns(written).isdisjoint({"natural_key", "record_id"})
     assert_same_rows(facts, gold.hourly_facts(measured))
+
+
+@pytest.mark.parametrize("name", ["sensor_fault_runs"])
+def test_a_job_over_large_records_gives_each_task_a_bounded_share(spark, data_dir, monkeypatch, name):
+    session, n_splits = spark.newSession(), 2 * spark.sparkContext.defaultParallelism
+    (file,) = Path(data_dir, "raw_records.parquet").glob("*.parquet")
+    monkeypatch.setattr("lanewise.session.SPLIT_BYTES", file.stat().st_size // n_splits)
+    ready_made()[name](session, data_dir).collect()
+    assert session.read.parquet(str(file)).rdd.getNumPartitions() >= n_splits
+    assert int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 4 * n_splits
