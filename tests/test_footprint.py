@@ -182,7 +182,7 @@ def test_a_rebuild_thins_versions_and_shuffles_no_digests(spark, data_dir, measu
     assert_same_rows(facts, gold.hourly_facts(measured))
 
 
-@pytest.mark.parametrize("name", ["sensor_fault_runs", "flow_forecast", "check_suite"])
+@pytest.mark.parametrize("name", ["sensor_fault_runs", "flow_forecast", "check_suite", "hourly_facts_utc"])
 def test_a_job_over_large_records_gives_each_task_a_bounded_share(spark, data_dir, monkeypatch, name):
     session, n_splits = spark.newSession(), 2 * spark.sparkContext.defaultParallelism
     (file,) = Path(data_dir, "raw_records.parquet").glob("*.parquet")
