@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.functions.expressions import key_hash
 from lanewise.models import gold, silver
 from lanewise.models.fields import FIELD_MAP, MEASUREMENT_KEY, TEST_FILES, VERSION_ORDER
 from lanewise.models.staging import left_out_records
-from lanewise.operators.joins import BatchSet
+from lanewise.operators.joins import BatchSet, KeySieve
 from lanewise.operators.lineage import checkpoint, saved_meanwhile
 from lanewise.operators.ranking import latest, repeated_keys
 from lanewise.session import side_by_side
@@ -205,13 +206,19 @@ def merge_facts(facts: Table, delta: DataFrame, is_stored: bool = False) -> None
             stored = facts.read(parts)
             old = stored.drop(*gold.FACT_IDS)
             contested = repeated_keys(new.unionByName(old), MEASUREMENT_KEY)
-            challengers = latest(contested.candidates(new), MEASUREMENT_KEY, VERSION_ORDER)
-            rivals = challengers.unionByName(contested.candidates(old))
-            winners = latest(rivals, MEASUREMENT_KEY, VERSION_ORDER, highest=["last_run"])
+            winners = _winners(contested.candidates(new), contested.candidates(old))
             added = gold.with_ids(winners.unionByName(contested.others(new)), delta.columns)
             rewrite_facts(facts, parts, added, contested.others(stored))
 
 
+def _winners(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The newest version of every key. Only keys that may have an ``old`` fact are ranked a second time."""
+    held = KeySieve(old.selectExpr(key_hash(MEASUREMENT_KEY)), MEASUREMENT_KEY)
+    challengers = latest(held.candidates(new), MEASUREMENT_KEY, VERSION_ORDER)
+    replaced = latest(challengers.unionByName(old), MEASUREMENT_KEY, VERSION_ORDER, highest=["last_run"])
+    return replaced.unionByName(latest(held.others(new), MEASUREMENT_KEY, VERSION_ORDER))
+
+
 def rewrite_facts(facts: Table, parts: Collection[str], added: DataFrame, kept: DataFrame) -> None:
     """Swap some parts for ``added`` facts and those ``kept`` of their own, which already lie by part."""
     if facts.worth_regrouping(parts):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from lanewise.jobs import ready_made
 from lanewise.models import gold, silver
 from lanewise.operators.joins import BROADCAST_SETTING
+from lanewise.operators.ranking import latest
 from lanewise.plans import backup
 from lanewise.plans.incremental import fact_versions, from_silver, merge_facts, refresh_facts, refresh_silver
 from lanewise.session import size_tasks
@@ -190,3 +191,24 @@ def test_a_job_over_large_records_gives_each_task_a_bounded_share(spark, data_di
     ready_made()[name](session, data_dir).collect()
     assert session.read.parquet(str(file)).rdd.getNumPartitions() >= n_splits
     assert int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 4 * n_splits
+
+
+def test_keys_without_a_stored_fact_are_ranked_once(spark, warehouse, monkeypatch):
+    versions = silver.measurements(
+        *sources(
+            spark,
+            (batch("first", "2025-01-10"), [reading()]),
+            (batch("second"), [reading(site_id=site, flow_raw=flow) for site in "AB" for flow in (1, 2)]),
+        )
+    )
+    ranked_again = []
+
+    def spy(rows, key, version, highest=()):
+        ranked_again.extend(tuples(rows, "site_id") if highest else [])
+        return latest(rows, key, version, highest)
+
+    monkeypatch.setattr("lanewise.plans.incremental.latest", spy)
+    for number, name in enumerate(["first", "second"], 1):
+        merge_facts(warehouse.facts, fact_versions(warehouse, versions.where(versions.batch_id == name), number))
+    assert ranked_again == [("A",), ("A",)]
+    assert tuples(warehouse.facts.read(), "site_id", "flow", "last_run") == [("A", 2, 2), ("B", 2, 2)]
