@@ -187,7 +187,7 @@ def replace_facts(facts: Table, versions: DataFrame, is_stored: bool = False) ->
     with _rereadable(versions, is_stored) as new:
         contested = repeated_keys(new, MEASUREMENT_KEY)
         winners = latest(contested.candidates(new), MEASUREMENT_KEY, VERSION_ORDER)
-        newest = facts.grouped(winners.unionByName(contested.others(new)), whole=True)
+        newest = facts.grouped(_as_delivered(winners).unionByName(contested.others(new)), whole=True)
         return facts.replace(gold.with_ids(newest, versions.columns), is_grouped=True)
 
 
@@ -207,7 +207,7 @@ def merge_facts(facts: Table, delta: DataFrame, is_stored: bool = False) -> None
             old = stored.drop(*gold.FACT_IDS)
             contested = repeated_keys(new.unionByName(old), MEASUREMENT_KEY)
             winners = _winners(contested.candidates(new), contested.candidates(old))
-            added = gold.with_ids(winners.unionByName(contested.others(new)), delta.columns)
+            added = gold.with_ids(_as_delivered(winners).unionByName(contested.others(new)), delta.columns)
             rewrite_facts(facts, parts, added, contested.others(stored))
 
 
@@ -219,6 +219,13 @@ def _winners(new: DataFrame, old: DataFrame) -> DataFrame:
     return replaced.unionByName(latest(held.others(new), MEASUREMENT_KEY, VERSION_ORDER))
 
 
+def _as_delivered(ranked: DataFrame) -> DataFrame:
+    """Ranking scatters a batch's rows. Side by side again, they compress far better in the next shuffle."""
+    # Spark drops a plain sort ahead of a shuffle, but keeps one whose rows are observed.
+    in_order = ranked.sortWithinPartitions("batch_time", "batch_id", "source_row_number")
+    return in_order.observe("ranked_facts", F.count("*").alias("n_facts"))
+
+
 def rewrite_facts(facts: Table, parts: Collection[str], added: DataFrame, kept: DataFrame) -> None:
     """Swap some parts for ``added`` facts and those ``kept`` of their own, which already lie by part."""
     if facts.worth_regrouping(parts):

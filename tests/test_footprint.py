@@ -212,3 +212,9 @@ def test_keys_without_a_stored_fact_are_ranked_once(spark, warehouse, monkeypatc
         merge_facts(warehouse.facts, fact_versions(warehouse, versions.where(versions.batch_id == name), number))
     assert ranked_again == [("A",), ("A",)]
     assert tuples(warehouse.facts.read(), "site_id", "flow", "last_run") == [("A", 2, 2), ("B", 2, 2)]
+
+
+def test_ranked_facts_are_put_back_in_batch_order_before_they_are_grouped_by_date(warehouse, measured, written):
+    merge_facts(warehouse.facts, fact_versions(warehouse, measured, 1), is_stored=True)
+    assert re.search(r"Arguments: \[batch_time#\d+ ASC.*REBALANCE", written[-1], re.DOTALL)
+    assert_same_rows(warehouse.facts.read().drop("last_run"), gold.hourly_facts(measured))
