@@ -128,14 +128,13 @@ def batch_retraction(spark: SparkSession, data_dir: str, faulty: str = JANUARY_B
 def build_with_test_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a gated build gets on the sources as they are, and after each kind of screening."""
     data = Dataset(spark, data_dir)
-    sources = {"all": (data.records, data.ledger)}
-    sources["sound"] = screening.with_sound_ledger(*sources["all"])
-    sources["clean"] = screening.with_complete_keys(*sources["sound"])
-    reports = [
-        build(Warehouse.fresh(spark), *tables).models.selectExpr(f"{literal(name)} AS build", "*")
-        for name, tables in sources.items()
-    ]
-    return reduce(DataFrame.union, reports)
+    reports = {"all": build(Warehouse.fresh(spark), data.records, data.ledger)}
+    sound, warehouse = screening.with_sound_ledger(data.records, data.ledger), Warehouse.fresh(spark)
+    reports["sound"] = build(warehouse, *sound)
+    stored = warehouse.measurements.read() if warehouse.measurements.exists() else None
+    reports["clean"] = build(Warehouse.fresh(spark), *screening.with_complete_keys(*sound, stored))
+    models = (report.models.selectExpr(f"{literal(name)} AS build", "*") for name, report in reports.items())
+    return reduce(DataFrame.union, models)
 
 
 def exports_to_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

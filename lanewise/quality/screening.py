@@ -17,8 +17,14 @@ def with_sound_ledger(records: DataFrame, ledger: DataFrame) -> tuple[DataFrame,
     return BatchSet(known).only(records), known
 
 
-def with_complete_keys(records: DataFrame, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records and ledger without batches that hold a measurement with an unusable key."""
-    offenders = broken_rules(silver.measurements(records, ledger), key_rules(), ["batch_id"])
+def with_complete_keys(
+    records: DataFrame, ledger: DataFrame, stored: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Records and ledger without batches that hold a measurement with an unusable key.
+
+    If the measurements of these very sources are ``stored``, no payload is parsed again.
+    """
+    measurements = silver.measurements(records, ledger) if stored is None else stored
+    offenders = broken_rules(measurements, key_rules(), ["batch_id"])
     faulty = BatchSet(checkpoint(offenders.select("batch_id").distinct()))
     return faulty.others(records), faulty.others(ledger)

@@ -12,6 +12,7 @@ from lanewise.operators.joins import BROADCAST_SETTING
 from lanewise.operators.ranking import latest
 from lanewise.plans import backup
 from lanewise.plans.incremental import fact_versions, from_silver, merge_facts, refresh_facts, refresh_silver
+from lanewise.quality import screening
 from lanewise.session import size_tasks
 from lanewise.sources.table import BUCKETS_SETTING
 from tests.builders import HOUR, MONDAY, batch, reading, sources, tuples
@@ -218,3 +219,11 @@ def test_ranked_facts_are_put_back_in_batch_order_before_they_are_grouped_by_dat
     merge_facts(warehouse.facts, fact_versions(warehouse, measured, 1), is_stored=True)
     assert re.search(r"Arguments: \[batch_time#\d+ ASC.*REBALANCE", written[-1], re.DOTALL)
     assert_same_rows(warehouse.facts.read().drop("last_run"), gold.hourly_facts(measured))
+
+
+def test_screening_parses_nothing_when_silver_is_stored(spark, warehouse, monkeypatch):
+    delivered = sources(spark, (batch("good"), [reading()]), (batch("bad"), [reading(), reading(site_id=None)]))
+    refresh_silver(warehouse, *delivered)
+    monkeypatch.delattr(silver, "field_texts")
+    for rows in screening.with_complete_keys(*delivered, warehouse.measurements.read()):
+        assert tuples(rows, "batch_id") == [("good",)]
