@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lanewise.functions.expressions import literal, named, one_of
-from lanewise.operators.joins import join_null_safe, lookup_join
+from lanewise.functions.expressions import key_hash, literal, named, one_of
+from lanewise.operators.joins import fits_broadcast, join_null_safe, lookup_join
 from lanewise.operators.lineage import save
 
 Tables = Mapping[str, DataFrame]
@@ -81,6 +82,19 @@ class Unique(Check):
         return self._repeated(rows, by), "count(*)"
 
 
+class UniqueDigest(Unique):
+    """``Unique`` for long keys that don't compress, in rows that are cheap to read again.
+
+    Short hashes are counted first. Only keys whose hash repeats are then compared in full.
+    """
+
+    def _repeated(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        hashed = rows.selectExpr("*", f"{key_hash(self.key)} AS _hash")
+        shared = save(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+        suspects = hashed.join(F.broadcast(shared), "_hash", "left_semi") if fits_broadcast(shared) else rows
+        return super()._repeated(suspects, by)
+
+
 class Relationship(Check):
     """Fails for every row whose value is missing from the same column of the ``parent`` table.
 

@@ -17,6 +17,7 @@ from lanewise.quality.checks import (
     Rule,
     Tables,
     Unique,
+    UniqueDigest,
     count_failures,
 )
 
@@ -46,7 +47,7 @@ SUITE: Suite = {
     "silver_measurements": [
         *_not_null("record_id", "batch_id", "source_row_number", "site_id"),
         *_not_null("period_start", "period_end", "quality_status"),
-        Unique("record_id"),
+        UniqueDigest("record_id"),
         AcceptedValues("quality_status", QUALITY_STATUSES),
         PERIOD_ORDER,
     ],
@@ -54,7 +55,7 @@ SUITE: Suite = {
     "status_daily": _not_null("measure_date", "quality_status"),
     "hourly_facts": [
         *_not_null("natural_key", *REQUIRED_FIELDS, "is_total", "quality_status"),
-        Unique("natural_key"),
+        UniqueDigest("natural_key"),
         NO_TEST_FILE,
         TOTAL_FLAG,
     ],

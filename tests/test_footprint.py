@@ -13,9 +13,11 @@ from lanewise.operators.ranking import latest
 from lanewise.plans import backup
 from lanewise.plans.incremental import fact_versions, from_silver, merge_facts, refresh_facts, refresh_silver
 from lanewise.quality import screening
+from lanewise.quality.checks import count_failures
+from lanewise.quality.suite import SUITE
 from lanewise.session import size_tasks
 from lanewise.sources.table import BUCKETS_SETTING
-from tests.builders import HOUR, MONDAY, batch, reading, sources, tuples
+from tests.builders import HOUR, MONDAY, batch, frame, reading, sources, tuples
 from tests.comparison import assert_same_rows
 
 
@@ -62,6 +64,10 @@ def data_dir(deliveries, tmp_path_factory):
     return str(folder)
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def shuffled_columns(plans: list[str]) -> set[str]:
     assert plans
     inputs = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
@@ -227,3 +233,13 @@ def test_screening_parses_nothing_when_silver_is_stored(spark, warehouse, monkey
     monkeypatch.delattr(silver, "field_texts")
     for rows in screening.with_complete_keys(*delivered, warehouse.measurements.read()):
         assert tuples(rows, "batch_id") == [("good",)]
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_only_digests_whose_hash_repeats_are_compared_in_full(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr("lanewise.quality.checks.key_hash", lambda key: "length(record_id)")
+    rows = frame(spark, [(value,) for value in [*"aaabcdd", None, None]], "record_id string")
+    failures = count_failures(rows, [check for check in SUITE["silver_measurements"] if check.name == "unique"])
+    assert re.search(r"hashpartitioning\(record_id.*LeftSemi", plan_of(failures), re.DOTALL)
+    assert tuples(failures, "n_failures") == [(2,)]
