@@ -6,8 +6,8 @@ from lanewise.functions.clock import month_start
 from lanewise.functions.expressions import named
 from lanewise.functions.measures import ratio
 from lanewise.models.fields import SERIES
-from lanewise.operators.joins import join_null_safe
-from lanewise.operators.lineage import checkpoint
+from lanewise.operators.joins import as_lookup, join_null_safe
+from lanewise.operators.lineage import save
 from lanewise.operators.quantiles import exact_quantiles
 from lanewise.operators.timeline import unbroken_runs
 
@@ -20,13 +20,13 @@ _PERIOD = ("period_start", "period_end")
 
 def with_free_speed(hours: DataFrame) -> DataFrame:
     """The hours with a usable ``speed``, their usable ``vehicles`` and their series' free speed."""
-    speeds = checkpoint(
+    speeds = save(
         hours.where("speed_usable").selectExpr(
             *SERIES, *_PERIOD, "measure_date", "speed", "IF(flow_usable, flow, NULL) AS vehicles"
         )
     )
     free = exact_quantiles(speeds, SERIES, "speed", {"free_speed": FREE_SPEED_PERCENTILE})
-    return join_null_safe(speeds, free, SERIES)
+    return join_null_safe(speeds, as_lookup(free), SERIES)
 
 
 def congestion_episodes(hours: DataFrame) -> DataFrame:

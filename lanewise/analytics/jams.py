@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 
 from lanewise.analytics.congestion import IS_CONGESTED, with_free_speed
 from lanewise.functions.clock import hours_between
-from lanewise.functions.expressions import named
+from lanewise.functions.expressions import key_hash, named
 from lanewise.functions.geo import NETWORK_AREA, Area, distance_metres
 from lanewise.models.sites import with_place_of_the_day, with_version_of_the_day
 from lanewise.operators.graph import connected_components
-from lanewise.operators.lineage import checkpoint
+from lanewise.operators.joins import KeySieve
+from lanewise.operators.lineage import checkpoint, save
 from lanewise.operators.spatial import nearby_pairs, with_search_cells
 from lanewise.operators.timeline import unbroken_runs
 
@@ -104,9 +105,11 @@ class Carriageways(Roads):
 
 def congestion_spread(hours: DataFrame, roads: Roads) -> DataFrame:
     """One row per jam: the site where it began, its road, and how far and how soon it spread."""
-    site_hours = checkpoint(
+    # A site's day stays together, so that the ends of adjacent hours meet before they are shuffled.
+    site_hours = save(
         with_free_speed(hours)
-        .groupBy("site_id", *_PERIOD)
+        .repartition("site_id", "measure_date")
+        .groupBy("site_id", "measure_date", *_PERIOD)
         .agg(*named(speed=f"min(IF({IS_CONGESTED}, speed, NULL))", n_hours="1L"))
     )
     spells = checkpoint(_spells(site_hours.where("speed IS NOT NULL"), roads))
@@ -149,9 +152,14 @@ def _moments(spells: DataFrame, free_hours: DataFrame, roads: Roads) -> DataFram
         "spell.site_id", "spell.start + make_dt_interval(0, elapsed) AS moment", "spell"
     )
     free = free_hours.selectExpr("site_id", "explode(array(period_start, period_end)) AS moment")
+    # Choosing among spells takes a sort, which the many moments outside any spell are spared.
+    key = ("site_id", "moment")
+    in_spell = KeySieve(congested.selectExpr(key_hash(key)), key)
     measuring = (
-        congested.unionByName(free, allowMissingColumns=True)
-        .groupBy("site_id", "moment", *named(measure_date="date(moment)"))
+        congested.unionByName(in_spell.candidates(free), allowMissingColumns=True)
+        .groupBy(*key)
         .agg(*named(spell="max(spell)"))
+        .unionByName(in_spell.others(free).distinct(), allowMissingColumns=True)
+        .selectExpr(*key, "date(moment) AS measure_date", "spell")
     )
     return roads.placed(measuring).where("road IS NOT NULL")

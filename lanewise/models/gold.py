@@ -17,7 +17,8 @@ from lanewise.models.fields import (
     VERSION_ORDER,
 )
 from lanewise.models.silver import RECORD_ID
-from lanewise.operators.ranking import latest
+from lanewise.operators.lineage import save
+from lanewise.operators.ranking import latest, latest_of_stored
 
 IS_TOTAL = f"(vehicle_category <=> '{TOTAL_CATEGORY}')"
 
@@ -81,9 +82,11 @@ def traffic_hours(facts: DataFrame, corridor_hours: DataFrame) -> DataFrame:
         "false AS is_fact",
     )
     measured = total_hours(facts).selectExpr(
-        *SERIES, "period_start", "IF(flow_usable, flow, NULL)", "IF(speed_usable, speed, NULL)", "true"
+        *SERIES, "period_start",
+        *(f"IF({name}_usable, {name}, NULL) AS {name}" for name in ("flow", "speed")),
+        "true AS is_fact",
     )
-    return latest(corridors.union(measured), [*SERIES, "period_start"], ["is_fact"]).selectExpr(
+    return latest_of_stored(corridors.union(save(measured)), [*SERIES, "period_start"], ["is_fact"]).selectExpr(
         "*",
         "period_start + INTERVAL 1 HOUR AS period_end",
         "CAST(period_start AS date) AS measure_date",

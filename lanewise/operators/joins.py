@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.expressions import key_hash, named, one_of
-from lanewise.operators.lineage import checkpoint
+from lanewise.operators.lineage import checkpoint, save
 from lanewise.session import task_count
 
 BROADCAST_SETTING = "spark.lanewise.broadcastBytes"
@@ -52,6 +52,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Save rows that are unique on their join key, and mark them so that a join never sorts its other side."""
+    rows = save(rows)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("shuffle_hash")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

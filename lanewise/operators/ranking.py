@@ -39,6 +39,12 @@ def latest(
     )
 
 
+def latest_of_stored(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """``latest`` for rows that are cheap to read again. Keys with one row pass the sorts and the shuffle by."""
+    contested = repeated_keys(rows, key)
+    return latest(contested.candidates(rows), key, version).unionByName(contested.others(rows))
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> KeySieve:
     """A sieve for the keys that have several rows, and so need ranking. Only hashes are shuffled."""
     sizes = rows.selectExpr(f"{key_hash(key)} AS _hash").groupBy("_hash").count()

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from lanewise.analytics import congestion
 from lanewise.jobs import ready_made
 from lanewise.models import gold, silver
 from lanewise.operators.joins import BROADCAST_SETTING
@@ -16,6 +17,7 @@ from lanewise.quality import screening
 from lanewise.quality.checks import count_failures
 from lanewise.quality.suite import SUITE
 from lanewise.session import size_tasks
+from lanewise.sources import schemas
 from lanewise.sources.table import BUCKETS_SETTING
 from tests.builders import HOUR, MONDAY, batch, frame, reading, sources, tuples
 from tests.comparison import assert_same_rows
@@ -243,3 +245,19 @@ def test_only_digests_whose_hash_repeats_are_compared_in_full(spark, monkeypatch
     failures = count_failures(rows, [check for check in SUITE["silver_measurements"] if check.name == "unique"])
     assert re.search(r"hashpartitioning\(record_id.*LeftSemi", plan_of(failures), re.DOTALL)
     assert tuples(failures, "n_failures") == [(2,)]
+
+
+def test_hours_meet_their_free_speed_unsorted_even_without_a_broadcast(measured, setting):
+    setting(BROADCAST_SETTING, -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    speeds = congestion.with_free_speed(gold.total_hours(gold.hourly_facts(measured)))
+    assert "Sort" not in plan_of(speeds)
+    assert tuples(speeds, "free_speed") == [(80,)] * 41
+
+
+def test_only_corridor_hours_with_a_rival_are_ranked(spark, measured):
+    lane = {"site_index": "1", "lane": "lane1", "period_start": MONDAY}
+    corridors = frame(spark, [{"site_id": site, **lane} for site in ("new", "x", "y", "y")], schemas.CORRIDOR_HOURS)
+    hours = gold.traffic_hours(gold.hourly_facts(measured), corridors)
+    assert re.search("Window.*LeftSemi.*LeftAnti", plan_of(hours), re.DOTALL)
+    assert tuples(hours.where("lane IS NOT NULL"), "site_id", "flow") == [("new", 100), ("x", None), ("y", None)]
