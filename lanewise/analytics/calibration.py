@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 
 from lanewise.analytics.peers import PEERS, with_peer_keys
-from lanewise.functions.expressions import named
+from lanewise.functions.expressions import key_hash, named
 from lanewise.functions.measures import ratio
 from lanewise.models.fields import SERIES
 from lanewise.models.sites import with_version_of_the_day
@@ -83,20 +83,32 @@ def _days(hours: DataFrame, min_hours: int) -> DataFrame:
     A day's level is the median over its hours, so a spike or a stuck spell doesn't move it.
     """
     flow = "IF(flow_usable AND flow > 0, ln(flow), NULL)"
+    # A series grows only with the calendar, so one shuffle serves both its habit and its days.
     return (
-        with_peer_keys(hours)
+        with_peer_keys(hours.repartition(*SERIES))
         .selectExpr("*", f"{flow} - avg({flow}) OVER ({PEERS}) AS above_habit")
-        .groupBy(*SERIES, "measure_date")
+        .groupBy(*named(day_hash=key_hash([*SERIES, "measure_date"])), *SERIES, "measure_date")
         .agg(
             *named(
-                own=f"IF(count(above_habit) >= {min_hours}, median(above_habit), NULL)",
+                own=f"IF(count(above_habit) >= {min_hours}, {_median('above_habit')}, NULL)",
                 is_alive="count(above_habit) > 0",
                 is_dead=f"count(above_habit) = 0 AND count_if(flow_usable) >= {min_hours}",
             )
         )
+        .drop("day_hash")
     )
 
 
+def _middle(value: str, over: str = "", upper: bool = False) -> str:
+    """The lower or ``upper`` middle value of a small group, or of a window's frame."""
+    return f"get(sort_array(collect_list({value}) {over}), int((count({value}) {over} - {int(not upper)}) DIV 2))"
+
+
+def _median(value: str) -> str:
+    """The median of a small group. Spark's own has a high fixed cost for every group."""
+    return f"(0.5D * {_middle(value)} + 0.5D * {_middle(value, upper=True)})"
+
+
 def _spans(days: DataFrame) -> DataFrame:
     """Every series with its dates, and the ``dead_days`` since it last counted a vehicle."""
     spans = days.groupBy(*SERIES).agg(
@@ -138,7 +150,7 @@ def _net_levels(days: DataFrame, register: DataFrame) -> DataFrame:
     to the wider level: the network's for a road, and no change for the network. A lone site has
     only that wider level to go by.
     """
-    site_levels = days.groupBy("site_id", "measure_date").agg(*named(site="median(IF(suspect, NULL, own))"))
+    site_levels = days.groupBy("site_id", "measure_date").agg(*named(site=_median("IF(suspect, NULL, own)")))
     site_days = checkpoint(
         with_version_of_the_day(site_levels, register, "road_number", "equipment", "lane_count")
     )
@@ -169,7 +181,7 @@ def _steps_and_lines(levels: DataFrame, min_days: int) -> DataFrame:
     # A running median follows a step or a drift, but not a short excursion.
     evened = (
         levels.withColumnRenamed("level", "measured")
-        .selectExpr("*", f"measured - percentile_approx(measured, 0.5) OVER ({around}) AS off")
+        .selectExpr("*", f"measured - {_middle('measured', f'OVER ({around})')} AS off")
         .selectExpr("*", f"IF(abs(off) > {_ODD_DAY}, off, 0) AS odd", "measured - odd AS level")
     )
     splits = evened.select(

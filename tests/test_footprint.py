@@ -1,12 +1,13 @@
 """What jobs write, shuffle and hold in one task. None of it shows in their results."""
 
+import math
 import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from lanewise.analytics import congestion
+from lanewise.analytics import calibration, congestion
 from lanewise.jobs import ready_made
 from lanewise.models import gold, silver
 from lanewise.operators.joins import BROADCAST_SETTING
@@ -19,6 +20,7 @@ from lanewise.quality.suite import SUITE
 from lanewise.session import size_tasks
 from lanewise.sources import schemas
 from lanewise.sources.table import BUCKETS_SETTING
+from tests import builders
 from tests.builders import HOUR, MONDAY, batch, frame, reading, sources, tuples
 from tests.comparison import assert_same_rows
 
@@ -261,3 +263,11 @@ def test_only_corridor_hours_with_a_rival_are_ranked(spark, measured):
     hours = gold.traffic_hours(gold.hourly_facts(measured), corridors)
     assert re.search("Window.*LeftSemi.*LeftAnti", plan_of(hours), re.DOTALL)
     assert tuples(hours.where("lane IS NOT NULL"), "site_id", "flow") == [("new", 100), ("x", None), ("y", None)]
+
+
+def test_daily_levels_are_exact_medians_from_one_shuffle(spark):
+    flows = {0: 100, 1: 100, 2: 100, 24: 400, 25: 1600}
+    hours = builders.hours(spark, [reading(MONDAY + n * HOUR, flow_raw=flow) for n, flow in flows.items()])
+    days = calibration._days(hours.localCheckpoint(), min_hours=2)
+    assert plan_of(days).count("Exchange") == 1
+    assert [own for _, own in tuples(days, "measure_date", "own")] == pytest.approx([-math.log(2), math.log(8) / 2])
