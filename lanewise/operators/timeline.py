@@ -72,9 +72,13 @@ def unbroken_runs(
             f"lag(_month) {window} {month_before} _month",
             *(f"lag({column}) {window} <=> {column}" for column in same),
         ]
+        # Most pieces are a run by themselves. Those that fail ``keep`` never enter the grouping's memory.
+        untied = f"lag({start}) {window} < {start} AND {start} < lead({start}) {window}"
+        is_alone = f"coalesce(_opens = 1 AND lead(_opens) {window} = 1 AND {untied}, false)"
         return (
             pieces.selectExpr("*", f"IF({' AND '.join(continues)}, 0, 1) AS _opens")
-            .selectExpr("*", f"sum(_opens) {window} AS _run")
+            .selectExpr("*", f"sum(_opens) {window} AS _run", f"{is_alone} AS _is_alone")
+            .where(f"NOT _is_alone OR _at_edge OR {keep}")
             .groupBy(*scope, *series, "_run", *same)
             .agg(*named(**totals, _at_edge="max(_at_edge)"))
             .drop("_run")

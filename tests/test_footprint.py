@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from lanewise.analytics import calibration, congestion
+from lanewise.analytics import calibration, congestion, sensors
 from lanewise.jobs import ready_made
 from lanewise.models import gold, silver
 from lanewise.operators.joins import BROADCAST_SETTING
@@ -271,3 +271,12 @@ def test_daily_levels_are_exact_medians_from_one_shuffle(spark):
     days = calibration._days(hours.localCheckpoint(), min_hours=2)
     assert plan_of(days).count("Exchange") == 1
     assert [own for _, own in tuples(days, "measure_date", "own")] == pytest.approx([-math.log(2), math.log(8) / 2])
+
+
+def test_hours_outside_any_fault_run_are_not_grouped(spark, monkeypatch):
+    flows = [1, 2, 3, 7, 7, 7, 4, 5, 6]
+    hours = builders.hours(spark, [reading(MONDAY + n * HOUR, flow_raw=flow) for n, flow in enumerate(flows)])
+    grouped, group = [], type(hours).groupBy
+    monkeypatch.setattr(type(hours), "groupBy", lambda rows, *key: grouped.append(rows) or group(rows, *key))
+    assert tuples(sensors.sensor_fault_runs(hours), "stuck_flow", "n_hours") == [(7, 3)]
+    assert tuples(grouped[0], "stuck_flow") == [(1,), (6,), (7,), (7,), (7,)]
