@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from lanewise.analytics.peers import PEERS, SAME_HOUR, with_peer_keys
 from lanewise.functions.expressions import named
 from lanewise.models.fields import SERIES
-from lanewise.operators.joins import join_null_safe
-from lanewise.operators.lineage import checkpoint
+from lanewise.operators.joins import as_lookup, join_null_safe
+from lanewise.operators.lineage import save
 
 _MIN_WEEKS = 4
 
@@ -20,10 +20,10 @@ def flow_forecast(
     of the week if there are enough weeks, else of the same hour on the same kind of day.
     Without either it falls back on the mean at that hour, and then on the series' mean.
     """
-    flows = checkpoint(hours.where("flow_usable").select(*SERIES, "period_start", "flow"))
+    flows = save(hours.where("flow_usable").select(*SERIES, "period_start", "flow"))
     ends = flows.groupBy(*SERIES).agg(*named(last_start="max(period_start)"))
     held_back = f"period_start > last_start - INTERVAL {horizon_hours} HOUR"
-    split = join_null_safe(flows, ends, SERIES).selectExpr(
+    split = join_null_safe(flows, as_lookup(ends), SERIES).selectExpr(
         "*",
         f"IF({held_back}, NULL, double(flow)) AS known",
         "date(period_start) AS measure_date",
@@ -45,7 +45,7 @@ def flow_forecast(
         .selectExpr("*", f"median(known) OVER ({PEERS}) AS by_kind")
         .selectExpr("*", f"avg(known) OVER ({SAME_HOUR}) AS by_hour")
     )
-    return join_null_safe(patterns.where("known IS NULL"), trained, SERIES).selectExpr(
+    return join_null_safe(patterns.where("known IS NULL"), as_lookup(trained), SERIES).selectExpr(
         *SERIES,
         "period_start",
         "flow AS actual_flow",

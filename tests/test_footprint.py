@@ -280,3 +280,9 @@ def test_hours_outside_any_fault_run_are_not_grouped(spark, monkeypatch):
     monkeypatch.setattr(type(hours), "groupBy", lambda rows, *key: grouped.append(rows) or group(rows, *key))
     assert tuples(sensors.sensor_fault_runs(hours), "stuck_flow", "n_hours") == [(7, 3)]
     assert tuples(grouped[0], "stuck_flow") == [(1,), (6,), (7,), (7,), (7,)]
+
+
+def test_a_forecast_sorts_its_hours_for_no_join(spark, data_dir, setting):
+    setting(BROADCAST_SETTING, -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "SortMergeJoin" not in plan_of(ready_made()["flow_forecast"](spark, data_dir))
