@@ -72,16 +72,17 @@ def kpi_restatement(measurements: DataFrame, was_known: str) -> DataFrame:
     )
 
 
-def delivery_latency(measurements: DataFrame, late_after_hours: float = 168) -> DataFrame:
+def delivery_latency(measurements: DataFrame, late_after_hours: float = 168, batch: str = "batch_id") -> DataFrame:
     """Per day, how long measurements took to arrive and how many came more than once.
 
-    The measurements need their batch's ``updated_at``.
+    The measurements need their batch's ``updated_at``. The column ``batch`` tells batches apart:
+    text makes Spark sort all measurements, which a number from ``numbered_batches`` spares.
     """
     arrivals = (
         gold.outside_files(measurements)
         .where("period_start IS NOT NULL AND period_end IS NOT NULL")
         .groupBy("period_start", "period_end", *SERIES, "vehicle_category")
-        .agg(*named(arrived="min(updated_at)", is_redelivered="min(batch_id) < max(batch_id)"))
+        .agg(*named(arrived="min(updated_at)", is_redelivered=f"min({batch}) < max({batch})"))
         .selectExpr(
             "CAST(period_start AS date) AS measure_date",
             f"{hours_between('period_end', local_time('arrived'))} AS delay",

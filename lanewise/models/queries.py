@@ -96,7 +96,10 @@ def kpi_restatement(
 
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long measurements took to arrive and how many came again."""
-    return history.delivery_latency(Layers(spark, data_dir).measurements(["updated_at"]))
+    data = Dataset(spark, data_dir)
+    ledger = silver.numbered_batches(data.ledger)
+    measurements = silver.measurements(data.records, ledger, keep=["updated_at", "batch_number"])
+    return history.delivery_latency(measurements, batch="batch_number")
 
 
 def site_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

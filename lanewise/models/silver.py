@@ -10,6 +10,7 @@ from lanewise.functions.expressions import literal, named
 from lanewise.functions.parsing import TEXT, any_unreadable, json_object, non_negative, trimmed
 from lanewise.models.fields import CORE_FIELDS, EXTRA_FIELDS, FIELD_MAP
 from lanewise.operators.joins import fits_broadcast, row_stretch, salted_join
+from lanewise.operators.lineage import save
 
 RECORD_ID = "md5(concat(batch_id, ':', source_row_number))"
 # A stream cannot tell beforehand which stretches a batch has, so every batch gets this many salts.
@@ -29,6 +30,12 @@ def loaded_batches(ledger: DataFrame, before: str | None = None) -> DataFrame:
     return loaded if before is None else loaded.where(f"updated_at < TIMESTAMP {literal(before)}")
 
 
+def numbered_batches(ledger: DataFrame) -> DataFrame:
+    """The ledger with a ``batch_number`` that is equal exactly where the ``batch_id`` is."""
+    rows = ledger.withColumn("batch_number", F.monotonically_increasing_id())
+    return save(save(rows).withColumn("batch_number", F.expr("min(batch_number) OVER (PARTITION BY batch_id)")))
+
+
 def field_texts(
     records: DataFrame,
     ledger: DataFrame,

@@ -286,3 +286,16 @@ def test_a_forecast_sorts_its_hours_for_no_join(spark, data_dir, setting):
     setting(BROADCAST_SETTING, -1)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     assert "SortMergeJoin" not in plan_of(ready_made()["flow_forecast"](spark, data_dir))
+
+
+def test_redeliveries_are_found_without_sorting_the_measurements(spark, tmp_path, monkeypatch):
+    twice = builders.records("a", [reading(), reading(site_id="B"), reading(site_id="B")])
+    ledger = [batch("a"), batch("a"), batch("b")]
+    folder = builders.write_tables(
+        tmp_path, ingestion_batches=ledger, raw_records=[*twice, *builders.records("b", [reading()])]
+    )
+    kind = type(spark.range(0))
+    plans, checkpoint = [], kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    assert tuples(ready_made()["delivery_latency"](spark, folder), "n_keys", "n_redelivered") == [(2, 1)]
+    assert plans and not any("SortAggregate" in plan for plan in plans)
