@@ -35,10 +35,17 @@ def outside_files(measurements: DataFrame, names: Sequence[str] = TEST_FILES) ->
 
 
 def hourly_facts(
-    measurements: DataFrame, excluded_files: Sequence[str] = TEST_FILES, keep: Sequence[str] = ()
+    measurements: DataFrame,
+    excluded_files: Sequence[str] = TEST_FILES,
+    keep: Sequence[str] = (),
+    is_stored: bool = False,
 ) -> DataFrame:
-    """The newest version of every measurement; a newer bad reading beats an older good one."""
-    newest = latest(outside_files(measurements, excluded_files), MEASUREMENT_KEY, VERSION_ORDER)
+    """The newest version of every measurement; a newer bad reading beats an older good one.
+
+    ``is_stored`` says that the measurements are cheap to read again; only repeated keys are then sorted.
+    """
+    rank = latest_of_stored if is_stored else latest
+    newest = rank(outside_files(measurements, excluded_files), MEASUREMENT_KEY, VERSION_ORDER)
     return as_facts(newest, keep)
 
 

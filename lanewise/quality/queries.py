@@ -18,7 +18,7 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Layers(spark, data_dir)
     tested = [*MEASUREMENT_KEY, "measure_date", "quality_status", "file_name"]
     measurements = save_columns(data.measurements(), [*tested, *VERSION_ORDER, "record_id"])
-    facts = save_columns(gold.hourly_facts(measurements), [*tested, "natural_key", "is_total"])
+    facts = save_columns(gold.hourly_facts(measurements, is_stored=True), [*tested, "natural_key", "is_total"])
     return run_suite(
         {
             "ingestion_batches": data.ledger,

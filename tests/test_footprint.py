@@ -299,3 +299,9 @@ def test_redeliveries_are_found_without_sorting_the_measurements(spark, tmp_path
     monkeypatch.setattr(kind, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
     assert tuples(ready_made()["delivery_latency"](spark, folder), "n_keys", "n_redelivered") == [(2, 1)]
     assert plans and not any("SortAggregate" in plan for plan in plans)
+
+
+def test_the_suite_sorts_only_measurements_with_a_rival(spark, data_dir, written):
+    ready_made()["check_suite"](spark, data_dir)
+    (ranking,) = (plan for plan in written if "Window" in plan)
+    assert re.search("Window.*LeftSemi.*LeftAnti", ranking, re.DOTALL)
