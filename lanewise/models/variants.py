@@ -11,6 +11,7 @@ from lanewise.functions.measures import ratio
 from lanewise.functions.parsing import non_negative, utc_offset
 from lanewise.models.fields import MEASUREMENT_KEY, SERIES, VERSION_ORDER
 from lanewise.models.gold import outside_files
+from lanewise.models.silver import RECORD_ID
 from lanewise.operators.ranking import latest
 
 REFERENCE_FIELDS = ("reference_type", "reference_flow", "reference_speed")
@@ -118,6 +119,6 @@ def hourly_facts_utc(measurements: DataFrame) -> DataFrame:
     key = ["site_id", "site_index", "start_utc", "end_utc", "lane", "vehicle_category"]
     return latest(timed, key, VERSION_ORDER).selectExpr(
         *key,
-        "record_id", "flow", "speed", "quality_status",
+        f"{RECORD_ID} AS record_id", "flow", "speed", "quality_status",
         "unix_micros(end_utc) - unix_micros(start_utc) = 3600000000 AS is_full_hour",
     )

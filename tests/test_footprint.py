@@ -305,3 +305,8 @@ def test_the_suite_sorts_only_measurements_with_a_rival(spark, data_dir, written
     ready_made()["check_suite"](spark, data_dir)
     (ranking,) = (plan for plan in written if "Window" in plan)
     assert re.search("Window.*LeftSemi.*LeftAnti", ranking, re.DOTALL)
+
+
+def test_facts_on_true_instants_are_ranked_without_their_digests(spark, data_dir, written, tmp_path):
+    ready_made()["hourly_facts_utc"](spark, data_dir).write.parquet(f"{tmp_path}/facts")
+    assert "record_id" not in shuffled_columns(written)
