@@ -28,14 +28,19 @@ def file_stream(
     return reader.parquet(str(folder))
 
 
-def replay(rows: DataFrame, schema: str, increments: int) -> DataFrame:
-    """A stored table as a stream that delivers all its rows over several increments."""
-    spark = rows.sparkSession
-    folder = job_folder(spark, "replay")
-    rows_per_file = math.ceil(rows.count() / (increments * spark.sparkContext.defaultParallelism))
-    compressed(rows).option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    return file_stream(spark, folder, schema, max(math.ceil(n_files / increments), 1))
+def replay(spark: SparkSession, path: str, schema: str, increments: int) -> DataFrame:
+    """A stored table as a stream that delivers all its rows over several increments.
+
+    An increment is a set of whole files, so a table with too few to share out is first copied into more.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    n_files = len(rows.inputFiles())
+    if n_files <= increments**2:
+        path = job_folder(spark, "replay")
+        rows_per_file = math.ceil(rows.count() / (increments * spark.sparkContext.defaultParallelism))
+        compressed(rows).option("maxRecordsPerFile", rows_per_file).parquet(path)
+        n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    return file_stream(spark, path, schema, max(math.ceil(n_files / increments), 1))
 
 
 def start(

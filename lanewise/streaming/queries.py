@@ -16,7 +16,7 @@ _GRADED = ("flow", "speed", "quality_status", "flow_usable", "speed_usable")
 
 
 def _record_stream(data: Dataset) -> DataFrame:
-    return replay(data.records, schemas.RECORDS, INCREMENTS)
+    return replay(data.spark, data.path("raw_records"), schemas.RECORDS, INCREMENTS)
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         _, uploads = landing.unpack(files, folder)
         bronze.load_arrivals(warehouse, folder, uploads=uploads, requests=data.requests)
 
-    deliveries = replay(data.export_files, schemas.EXPORT_FILES, INCREMENTS)
+    deliveries = replay(spark, data.path("export_files"), schemas.EXPORT_FILES, INCREMENTS)
     start(warehouse, "deliveries", deliveries, land, [warehouse.ledger], every=None).awaitTermination()
     return warehouse.ledger.read().selectExpr(
         "object_key", "file_name", "checksum_sha256", "status",
@@ -40,7 +40,7 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table, from records and ledger rows that arrive independently."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.fresh(spark)
-    ledger = replay(data.ledger, schemas.LEDGER, INCREMENTS)
+    ledger = replay(spark, data.path("ingestion_batches"), schemas.LEDGER, INCREMENTS)
     silver.stream_measurements(warehouse, _record_stream(data), ledger).awaitTermination()
     return warehouse.measurements.read().select(
         "record_id", "batch_id", "source_row_number", "batch_time", *MEASUREMENT_KEY, *_GRADED
