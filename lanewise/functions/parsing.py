@@ -67,7 +67,7 @@ def _is_flag(text: str) -> str:
 
 def _to_time(text: str) -> str:
     # Offsets are cut off: the cast ignores one too, but slowly, and only after seconds.
-    length = f"IF(substr({text}, 17, 1) <> ':', 16, IF(substr({text}, 20, 1) <> '.', 19, 32))"
+    length = f"IF(substr({text}, 17, 1) <> ':', 16, IF(contains({text}, '.'), 32, 19))"
     return f"try_cast(substr({text}, 1, {length}) AS timestamp_ntz)"
 
 
@@ -138,7 +138,9 @@ def json_object(text: str, schema: str) -> str:
     the first object, so a text with a closing brace before its end has its braces matched first:
     by one pattern if they nest only a little, and otherwise by counting them.
     """
-    one_brace = f"octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1"
+    # Cutting bytes is a plain copy, whereas cutting text first walks over all its characters.
+    before_end = f"string(substr(binary({text}), 1, octet_length({text}) - 1))"
+    one_brace = f"(endswith({text}, '}}') AND NOT contains({before_end}, '}}'))"
     shallow = _matches(text, f"{_JSON_SPACE}{_braced(depth=8)}{_JSON_SPACE}")
     closed = f"{one_brace} OR {shallow} OR {_closes_last(text)}"
     options = f"map('allowSingleQuotes', 'false', 'maxStringLen', '{2**31 - 1}', 'maxNestingDepth', '{2**31 - 1}')"
